@@ -1,0 +1,35 @@
+"""Replaying stored rows as a stream of several micro-batches, in a stated order."""
+
+import math
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from aerolake.sinks.folders import Folder, FolderSeries
+from aerolake.sources.tables import stream_parquet
+
+
+def replay_in_order(
+    rows: DataFrame, order: Sequence[str], path: str, batches: int, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream ``rows`` in about ``batches`` micro-batches, each holding later rows than the one before.
+
+    The rows are written to ``path`` as consecutive ranges of ``order``. The file source takes the oldest files
+    first, so their modification times are set in that order, which needs a file system that stores them, such as
+    HDFS. A replay that finds its files complete reuses them, so that a restarted job resumes in the same place.
+    """
+    spark = rows.sparkSession
+    series = FolderSeries(spark, path)
+    if series.newest() is None:
+        version = series.next_version()
+        ranges = version / "ranges"
+        file_count = batches * (files_per_batch or spark.sparkContext.defaultParallelism)
+        ranges.write_parquet(rows.repartitionByRange(file_count, *order))
+        names = sorted(ranges.names(), key=lambda name: int(name.split("-")[1]))
+        first_second = int(time.time()) - len(names)
+        for place, name in enumerate(names):
+            (ranges / name).set_modified(1000 * (first_second + place))
+        version.mark_complete()
+    ranges = Folder(spark, series.newest().path) / "ranges"
+    return stream_parquet(spark, ranges.path, rows.schema, math.ceil(len(ranges.names()) / batches))

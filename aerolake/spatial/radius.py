@@ -1,0 +1,50 @@
+"""The radius join: an equi-join on grid cells, followed by the exact distance test."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aerolake.operators.frames import as_other
+from aerolake.operators.skew import block_join
+from aerolake.spatial.sphere import AXES, cube_indexes, is_within
+
+# With cells three radii wide, a search meets fewer than five of them on average.
+_CELL_IN_RADII = 3
+
+# Up to this crowding, the pairs within a radius are a small multiple of the points and may simply be listed.
+SPARSE = 64
+
+
+def pairs_within(left: DataFrame, right: DataFrame, chord: float, same: Sequence[str] = ()) -> DataFrame:
+    """Each left point with each right point, as ``other_*``, that is within ``chord`` and equal in ``same``."""
+    pairs = join_cells(in_nearby_cells(left, chord, same), in_home_cell(right, chord, same), chord)
+    return pairs.where(" AND ".join(f"{name} = other_{name}" for name in same)) if same else pairs
+
+
+def in_home_cell(points: DataFrame, chord: float, same: Sequence[str] = ()) -> DataFrame:
+    """Add ``cell``, the key of the grid cell that holds each point."""
+    return points.withColumn("cell", F.xxhash64(*cube_indexes(_CELL_IN_RADII * chord), *same))
+
+
+def in_nearby_cells(points: DataFrame, chord: float, same: Sequence[str] = ()) -> DataFrame:
+    """Repeat each point for every ``cell``, eight at most, that may hold a point within ``chord`` of it."""
+    side, reach = _CELL_IN_RADII * chord, chord * (1 + 1e-9)
+    ranges = (
+        f"explode(sequence(floor(({axis} - {reach}D) / {side}D), floor(({axis} + {reach}D) / {side}D))) AS cube_{axis}"
+        for axis in AXES
+    )
+    cell = F.xxhash64(*(f"cube_{axis}" for axis in AXES), *same)
+    return points.selectExpr("*", *ranges).select(*points.columns, cell.alias("cell"))
+
+
+def join_cells(searchers: DataFrame, residents: DataFrame, chord: float) -> DataFrame:
+    """The pairs that share a ``cell`` and are within ``chord``. Crowded cells are spread over many tasks."""
+    others = as_other(residents).withColumnRenamed("other_cell", "cell")
+    return block_join(searchers, others, "cell").where(is_within(chord)).drop("cell")
+
+
+def crowding(points: DataFrame, chord: float) -> float:
+    """How many points the average point shares its cell with: a forecast of the work per point in a self-join."""
+    sizes = in_home_cell(points, chord).groupBy("cell").count()
+    return sizes.selectExpr("coalesce(sum(double(count) * count) / sum(count), 0)").first()[0]
