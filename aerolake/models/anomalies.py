@@ -16,66 +16,75 @@ from aerolake.session import scratch_path
 from aerolake.sinks.parquet_table import write_table
 from aerolake.sources.tables import read_table
 
-_AREA_DEGREES = 10
-
-
-def _bin(value: Column, width: float, limit: float) -> Column:
-    """A bin number. Everything beyond ±``limit`` shares two bins, so no trait can have many values."""
-    return F.when(value > limit, limit / width + 1).when(value < -limit, -limit / width - 1).otherwise(F.round(value / width))
-
-
-def _traits() -> dict[str, tuple[Column, Column]]:
-    """The context and the value of each trait. A null value is not judged."""
-    category = category_of("airport_type")
-    cell = F.expr(f"floor(longitude / {_AREA_DEGREES}) || ',' || floor(latitude / {_AREA_DEGREES})")
-    area = F.when(has_usable_position(), cell).otherwise("nowhere")
+# The context and the value of each trait, by their names in ``_with_features``. A null value is not judged.
+TRAITS = {
+    "runways_for_category": ("category", "runways"),
+    "flags_for_category": ("category", "flags"),
+    "position_for_country": ("country_code", "area"),
+    "elevation_for_area": ("area", "elevation"),
+    "declination_for_area": ("area", "declination"),
+    "heights_disagree": ("anywhere", "height_gap"),
+}
+
+
+def _with_features(airports: DataFrame) -> DataFrame:
+    """Add ``features``, a struct of short labels. None can take many values, however large the table is."""
+    cell = F.expr("floor(longitude / 10) * 10 || ',' || floor(latitude / 10) * 10")
     elevation = finite("elevation_meters")
-    flags = F.expr("struct(ppr IS TRUE, is_private IS TRUE, skydive_activity IS TRUE, winch_only IS TRUE)")
-    country = F.expr("regexp_extract(upper(trim(country)), '^[A-Z]{2}$', 0)")
-    return {
-        "runways_for_category": (category, _bin(F.expr("nullif(runway_count, -1)"), 1, 10)),
-        "flags_for_category": (category, flags),
-        "position_for_country": (country, area),
-        "elevation_for_area": (area, _bin(elevation, 500, 9000)),
-        "declination_for_area": (area, _bin(finite("mag_declination"), 5, 180)),
-        "heights_disagree": (F.lit(""), _bin(finite("hae") - finite("geoid_height") - elevation, 100, 1000)),
+    flags = (F.when(F.col(name), name) for name in ("ppr", "is_private", "skydive_activity", "winch_only"))
+    features = {
+        "anywhere": F.lit(""),
+        "category": category_of("airport_type"),
+        "country_code": F.upper(F.regexp_extract("country", r"\A *([A-Za-z]{2}) *\z", 1)),
+        "area": F.when(has_usable_position(), cell).otherwise("nowhere"),
+        "flags": F.concat_ws("+", *flags),
+        "runways": _bin(F.expr("nullif(runway_count, -1)"), 1, 10),
+        "elevation": _bin(elevation, 500, 9500),
+        "declination": _bin(finite("mag_declination"), 5, 185),
+        "height_gap": _bin(finite("hae") - finite("geoid_height") - elevation, 100, 500),
     }
+    return airports.withColumn("features", F.struct(*(value.alias(name) for name, value in features.items())))
 
 
-def _keys(context: Column, value: Column) -> dict[str, Column]:
-    return {"context": context.cast("string"), "value": value.cast("string")}
+def _bin(value: Column, width: int, limit: int) -> Column:
+    """The nearest multiple of ``width``, as text. Everything beyond ±``limit`` falls into the outermost bins."""
+    clamped = F.signum(value) * F.least(F.abs(value.cast("double")), F.lit(limit))
+    return (F.floor(clamped / width + 0.5) * width).cast("string")
 
 
 def learn_surprises(airports: DataFrame) -> DataFrame:
     """The model: the ``surprise`` of each ``trait``, ``context`` and ``value`` that occurs, in one pass."""
-    cells = (
-        F.struct(F.lit(name).alias("trait"), *(key.alias(part) for part, key in _keys(*trait).items()))
-        for name, trait in _traits().items()
-    )
-    counts = airports.select(F.inline(F.array(*cells))).where("value IS NOT NULL").groupBy("trait", "context", "value").count()
+    cells = ", ".join(f"'{name}', features.{context}, features.{value}" for name, (context, value) in TRAITS.items())
+    seen = _with_features(airports).selectExpr(f"stack({len(TRAITS)}, {cells}) AS (trait, context, value)")
+    counts = seen.where("value IS NOT NULL").groupBy(*seen.columns).count()
     commonest = F.max("count").over(Window.partitionBy("trait", "context"))
-    return counts.select("trait", "context", "value", F.log(commonest / F.col("count")).alias("surprise"))
+    return counts.select(*seen.columns, F.log(commonest / F.col("count")).alias("surprise"))
 
 
 def score_records(airports: DataFrame, surprises: DataFrame) -> DataFrame:
-    """Add ``score`` and ``reason``, the most surprising trait. A value that the model never saw is its rarest."""
-    rarest = surprises.agg(F.zeroifnull(F.max("surprise"))).scalar()
-    rows, traits = airports, _traits()
-    for name, trait in traits.items():
+    """Add ``score`` and ``reason``, the most surprising trait. A value the model never saw counts as its rarest."""
+    rows = _with_features(airports).withColumn("rarest", surprises.agg(F.zeroifnull(F.max("surprise"))).scalar())
+    for name, (context, value) in TRAITS.items():
         table = surprises.where(F.col("trait") == name).drop("trait")
-        looked_up = join_by(rows.withColumns(_keys(*trait)), table, ["context", "value"], "left")
-        surprise = F.when(F.isnull("value"), 0.0).otherwise(F.coalesce("surprise", rarest))
-        rows = looked_up.withColumn(name, surprise).drop(*table.columns)
-    strongest = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("trait")) for name in traits))
-    scored = rows.withColumn("score", F.expr(" + ".join(traits)))
-    return scored.withColumn("reason", F.when(F.col("score") > 0, strongest["trait"])).drop(*traits)
+        keyed = rows.selectExpr("*", f"features.{context} AS context", f"features.{value} AS value")
+        surprise = F.expr("if(value IS NULL, 0, coalesce(surprise, rarest))")
+        rows = join_by(keyed, table, ["context", "value"], "left").withColumn(name, surprise).drop(*table.columns)
+    strongest = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("trait")) for name in TRAITS))
+    scored = rows.withColumn("score", F.expr(" + ".join(TRAITS)))
+    return scored.select(*airports.columns, "score", F.when(F.col("score") > 0, strongest["trait"]).alias("reason"))
 
 
-def record_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all stored records for review, the most unusual first, each with the reason."""
-    airports = read_table(spark, data_dir, "airports")
-    surprises = write_table(learn_surprises(airports), scratch_path(spark, "surprises")).read()
+def rank_for_review(airports: DataFrame, model_path: str) -> DataFrame:
+    """Learn the model from ``airports``, store it at ``model_path``, and rank every row by falling score."""
+    surprises = write_table(learn_surprises(airports), model_path).read()
     shown = ("airport_id", "name", "country", "airport_type", "score", "reason")
-    scored = score_records(airports, surprises).selectExpr(*shown, "-score AS ordinary", "monotonically_increasing_id() AS copy")
-    ranked = scan_in_order(scored, [], ["ordinary", *shown, "copy"], ahead=total_before(F.lit(1)))
+    scored = score_records(airports, surprises).selectExpr(
+        *shown, "-score AS ordinariness", "monotonically_increasing_id() AS copy"
+    )
+    ranked = scan_in_order(scored, [], ["ordinariness", *shown, "copy"], ahead=total_before(F.lit(1)))
     return ranked.selectExpr("ahead + 1 AS rank", *shown)
+
+
+def record_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all stored records for review, the most unusual first, each with the reason."""
+    return rank_for_review(read_table(spark, data_dir, "airports"), scratch_path(spark, "surprises"))

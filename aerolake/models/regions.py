@@ -7,8 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.operators.frames import with_column_once
 from aerolake.plans.proximity import sites_of
-from aerolake.session import materialize_counting, scratch_path
+from aerolake.session import materialize, materialize_counting, scratch_path
 from aerolake.sinks.parquet_table import write_table
 from aerolake.sources.tables import read_table
 from aerolake.spatial.sphere import AXES, cube_indexes, with_xyz
@@ -45,7 +46,7 @@ def choose_centres(sites: DataFrame, k: int = 20, seed: int = 0) -> list[Point]:
 def with_region(sites: DataFrame, centres: list[Point]) -> DataFrame:
     """Add ``region_no``, the number of the nearest centre, and ``cost``, the squared distance to it."""
     costs = (" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(AXES, centre)) for centre in centres)
-    measured = sites.withColumn("costs", F.expr(f"CAST(array({', '.join(costs)}) AS array<double>)"))
+    measured = with_column_once(sites, "costs", F.expr(f"CAST(array({', '.join(costs)}) AS array<double>)"))
     return measured.selectExpr(
         *sites.columns, "int(array_position(costs, array_min(costs)) - 1) AS region_no", "array_min(costs) AS cost"
     )
@@ -53,7 +54,7 @@ def with_region(sites: DataFrame, centres: list[Point]) -> DataFrame:
 
 def divide_into_regions(airports: DataFrame, centres_path: str, k: int = 20) -> DataFrame:
     """Each site with its region and that region's centre. The centres are written to the table ``centres_path``."""
-    sites = with_xyz(sites_of(airports))
+    sites = materialize(with_xyz(sites_of(airports)))
     centres = choose_centres(sites, k)
     degrees = [[math.degrees(math.atan2(y, x)), math.degrees(math.atan2(z, math.hypot(x, y)))] for x, y, z in centres]
     listed = airports.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(degrees).cast("array<array<double>>")))

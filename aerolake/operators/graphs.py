@@ -1,4 +1,7 @@
-"""Connected components and hop counts on graphs of any size and diameter."""
+"""Connected components and hop counts on graphs of any size and diameter.
+
+Both repeat two steps: tasks solve blocks of edges of bounded size, and Spark merges their findings by node.
+"""
 
 import sys
 from collections.abc import Iterator
@@ -9,14 +12,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.operators.frames import as_other
+from aerolake.operators.frames import as_other, union_all
 from aerolake.operators.joins import join_by
-from aerolake.session import materialize, materialize_counting, stage, stage_counting
+from aerolake.operators.skew import heaviest
+from aerolake.session import materialize, stage_counting
 
 # Task code travels with the job, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EDGES_PER_BLOCK = 2_000_000
+BLOCK_EDGES = 1_000_000
 _UNREACHED = np.iinfo(np.int64).max
 
 
@@ -28,22 +32,26 @@ def group_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return join_by(members, groups, ["component"]).drop("component")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Label the nodes of undirected edges ``(node, other_node)``: one row ``(node, component)`` for each.
 
     A component is named after an arbitrary member. Nodes whose only edge is a loop are left out.
 
-    Each pass contracts every node into its neighbour of lowest hash, which shrinks the graph by a constant
-    factor, so even a long chain takes a logarithmic number of passes (Łącki, Mirrokni and Włodarczyk, 2018).
+    Each pass contracts every node into the one of lowest hash that any block connects it to. Even blocks of a
+    single edge shrink the graph by a constant factor, so a long chain takes a logarithmic number of passes
+    (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
+    node_type = edges.schema["node"].dataType.simpleString()
     contractions = []
-    edges, remaining = stage_counting(_simple(edges))
+    edges, remaining = stage_counting(_simple(edges.select("node", "other_node")))
     while remaining:
-        both_ways = edges.selectExpr("stack(2, node, other_node, other_node, node) AS (node, other_node)")
         seed = len(contractions)
-        lowest = f"min_by(other_node, xxhash64({seed}, other_node))"
-        parent = f"if(xxhash64({seed}, node) < xxhash64({seed}, {lowest}), node, {lowest})"
-        parents = materialize(both_ways.groupBy("node").agg(F.expr(parent).alias("component")))
+        ranked = edges.selectExpr("*", f"xxhash64({seed}, node) AS rank", f"xxhash64({seed}, other_node) AS other_rank")
+        roots = ranked.hint("rebalance").mapInPandas(
+            lambda batches: map(_local_roots, _blocks(batches, block_edges)),
+            f"node {node_type}, root {node_type}, rank bigint",
+        )
+        parents = materialize(roots.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
         contractions.append(parents)
         relabelled = join_by(join_by(edges, parents, ["node"]), as_other(parents), ["other_node"])
         edges, remaining = stage_counting(_simple(relabelled.select("component", "other_component")))
@@ -55,64 +63,95 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _simple(pairs: DataFrame) -> DataFrame:
-    """Two columns as edges without loops, direction or repeats."""
-    ends = pairs.toDF("a", "b").where("a != b")
-    return ends.selectExpr("least(a, b) AS node", "greatest(a, b) AS other_node").distinct()
-
-
-def fewest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def fewest_hops(nodes: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """For each node that a source reaches: ``(node, hops, source)``, with the least source at that distance.
 
-    ``edges`` are directed ``(area, node, other_node)`` with bigint columns; ``sources`` are ``(node, source)``
-    with a text label. In each pass, tasks follow the edges of their areas as far as those lead, and Spark merges
-    what they found. Any choice of areas gives the same result; the fewer paths cross them, the fewer passes run.
+    ``nodes`` are ``(area, node, source)``, where ``source`` is a text label or null. ``edges`` are directed
+    ``(area, node, other_node)`` and carry the area of their tail. Each pass follows the edges of an area as far as
+    they lead, and then wakes the areas into which it found a better way. Any choice of areas gives the same
+    result; the fewer paths cross them, the fewer passes run. Areas with too many edges are split.
     """
-    edges = stage(edges)
-    labels, improved = materialize_counting(sources.selectExpr("node", "0 AS hops", "source", "true AS improved"))
-    while improved:
-        active = join_by(edges, labels.where("improved").select("node"), ["node"], "left_semi").select("area")
-        work = join_by(join_by(edges, active.distinct(), ["area"], "left_semi"), labels, ["node"], "left")
-        offers = (
-            work.hint("rebalance", "area")
-            .sortWithinPartitions("area")
-            .select("node", "other_node", "hops", "source")
-            .mapInPandas(_relax_blocks, "node bigint, hops int, source string")
+    edges = materialize(edges)
+    crowded = heaviest(edges.groupBy("area").count(), F.col("count"), above=block_edges)
+    if crowded is not None:
+        part = F.expr(f"xxhash64(area, pmod(xxhash64(node), ceil(count / {block_edges})))")
+        nodes, edges = (rows.join(crowded, "area", "left").withColumn("area", part) for rows in (nodes, edges))
+
+    labels = nodes.selectExpr(
+        "area", "node", "if(source IS NULL, NULL, 0) AS hops", "source", "source IS NOT NULL AS wakes_area"
+    )
+    while True:
+        labels, waking = stage_counting(labels, F.col("wakes_area"))
+        reached = labels.where("source IS NOT NULL")
+        if not waking:
+            return reached.select("node", "hops", "source")
+        awake = labels.where("wakes_area").selectExpr("area AS awake").distinct()
+        paths, starts = (
+            rows.join(awake, F.expr("area = awake"), "left_semi").groupBy("area") for rows in (edges, reached)
+        )
+        offers = paths.cogroup(starts).applyInPandas(_relax, "node bigint, hops int, source string, found_in bigint")
+        # A node's present label has a null ``found_in``, so it wins against an offer that is no better.
+        best = F.expr("min(struct(hops, source, found_in)) FILTER (WHERE source IS NOT NULL) AS best")
+        labels = (
+            union_all([labels, offers])
+            .groupBy("node")
+            .agg(F.max("area").alias("area"), best)
+            .selectExpr("area", "node", "best.hops", "best.source", "best.found_in != area AS wakes_area")
         )
-        candidates = labels.withColumn("improved", F.lit(False)).union(offers.withColumn("improved", F.lit(True)))
-        best = candidates.groupBy("node").agg(F.min(F.struct("hops", "source", "improved")).alias("best"))
-        labels, improved = materialize_counting(best.select("node", "best.*"), F.col("improved"))
-    return labels.drop("improved")
 
 
-def _relax_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Relax a task's edges in blocks of bounded size."""
+def _simple(pairs: DataFrame) -> DataFrame:
+    """Two columns as edges without loops, direction or repeats."""
+    ends = pairs.toDF("a", "b").where("a != b")
+    return ends.selectExpr("least(a, b) AS node", "greatest(a, b) AS other_node").distinct()
+
+
+def _blocks(batches: Iterator[pd.DataFrame], block_edges: int) -> Iterator[pd.DataFrame]:
+    """A task's batches, joined until they reach ``block_edges`` rows."""
     block, size = [], 0
     for batch in batches:
         block.append(batch)
         size += len(batch)
-        if size >= _EDGES_PER_BLOCK:
-            yield _relax(pd.concat(block))
+        if size >= block_edges:
+            yield pd.concat(block)
             block, size = [], 0
     if size:
-        yield _relax(pd.concat(block))
+        yield pd.concat(block)
+
+
+def _local_roots(edges: pd.DataFrame) -> pd.DataFrame:
+    """For each node of these edges, the node of lowest rank that they connect it to."""
+    ends, nodes = pd.factorize(pd.concat([edges["node"], edges["other_node"]]))
+    ranks = np.empty(len(nodes), np.int64)
+    ranks[ends] = np.concatenate([edges["rank"], edges["other_rank"]])
+    by_rank = np.argsort(ranks)
+    first, second = np.split(np.argsort(by_rank)[ends], 2)
+
+    root = np.arange(len(nodes))
+    while len(first):
+        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[first] != root[second]
+        first, second = root[first[apart]], root[second[apart]]
+    return pd.DataFrame({"node": nodes[by_rank], "root": nodes[by_rank[root]], "rank": ranks[by_rank[root]]})
 
 
-def _relax(edges: pd.DataFrame) -> pd.DataFrame:
-    """The best label of every node that the labelled tails of these edges lead to."""
+def _relax(edges: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+    """The nodes to which one area's edges bring a better label, starting from its labelled nodes."""
     edges = edges.sort_values("node")
-    nodes, ends = np.unique(np.concatenate([edges["node"], edges["other_node"]]), return_inverse=True)
-    tails, heads = np.split(ends, 2)
+    mentioned = np.concatenate([edges["node"], edges["other_node"], starts["node"]])
+    nodes, places = np.unique(mentioned, return_inverse=True)
+    tails, heads, frontier = np.split(places, [len(edges), 2 * len(edges)])
     first_edge = np.searchsorted(tails, np.arange(len(nodes) + 1))
 
     # One integer orders labels by hops and then by source.
-    source_no, sources = pd.factorize(edges["source"], sort=True)
-    one_hop, labelled = max(len(sources), 1), source_no >= 0
+    source_no, sources = pd.factorize(starts["source"], sort=True)
+    one_hop = len(sources)
     label = np.full(len(nodes), _UNREACHED)
-    label[tails[labelled]] = edges["hops"].to_numpy()[labelled].astype(np.int64) * one_hop + source_no[labelled]
+    label[frontier] = starts["hops"].to_numpy(np.int64) * one_hop + source_no
     initial = label.copy()
 
-    frontier = np.flatnonzero(label < _UNREACHED)
     while len(frontier):
         degrees = first_edge[frontier + 1] - first_edge[frontier]
         leaving = np.repeat(first_edge[frontier + 1] - degrees.cumsum(), degrees) + np.arange(degrees.sum())
@@ -123,4 +162,5 @@ def _relax(edges: pd.DataFrame) -> pd.DataFrame:
 
     changed = label < initial
     hops, source_no = np.divmod(label[changed], one_hop)
-    return pd.DataFrame({"node": nodes[changed], "hops": hops.astype(np.int32), "source": sources.take(source_no)})
+    found = {"node": nodes[changed], "hops": hops.astype(np.int32), "source": sources[source_no]}
+    return pd.DataFrame(found).assign(found_in=starts["area"].iloc[0])

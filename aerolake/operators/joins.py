@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 8 * 2**20
@@ -27,15 +27,18 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], nulls_m
     return join_by(rows, (known if nulls_match else known.dropna()).distinct(), keys, "left_anti")
 
 
-def narrow_to_batch(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def keys_fit_broadcast(keys: Sequence[str]) -> Column:
+    """An aggregate: whether the key columns of all rows together stay within ``BROADCAST_BYTES``."""
+    width = " + ".join(f"{_BYTES_PER_FIELD} + coalesce(octet_length(string(`{key}`)), 0)" for key in keys)
+    return F.expr(f"coalesce(sum({width}), 0) <= {BROADCAST_BYTES}")
+
+
+def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the stored rows that cannot match a small batch, so that they are scanned but never shuffled.
 
-    The batch's keys are measured first, so it should be cached. If they exceed ``broadcast_bytes``, ``stored``
-    is returned as it is and the caller's join shuffles both sides.
+    The batch's keys are measured first, so it should be cheap to read. If they are too many to broadcast,
+    ``stored`` is returned as it is and the caller's join shuffles both sides.
     """
-    width = " + ".join(f"{_BYTES_PER_FIELD} + coalesce(octet_length(string(`{key}`)), 0)" for key in keys)
-    if batch.selectExpr(f"coalesce(sum({width}), 0)").first()[0] > broadcast_bytes:
+    if not batch.agg(keys_fit_broadcast(keys)).first()[0]:
         return stored
     return join_by(stored, F.broadcast(batch.select(*keys)), keys, "left_semi")

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
+from aerolake.operators.frames import with_column_once
+
 _FLAW = "_flawed_text"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FLAW}
 
@@ -42,14 +44,6 @@ def parse_objects(rows: DataFrame, text: Column, schema: StructType, into: str)
     return with_column_once(quick, into, F.expr(parsed)).drop("_text", "_quick")
 
 
-def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is computed once per row, however many later filters use it.
-
-    Spark copies a projected expression into each filter that it pushes down, but not the output of a generator.
-    """
-    return rows.withColumn(name, F.explode_outer(F.array(costly)))
-
-
 def json_type(variant: str) -> Column:
     """The JSON type of a variant value: string, number, boolean, array, object or null."""
     return F.expr(

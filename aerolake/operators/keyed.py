@@ -48,5 +48,5 @@ def nulls_last(*columns: str) -> list[Column]:
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Order, choose: Callable, count_as: str | None) -> DataFrame:
     counts = [count_as] if count_as else []
-    chosen = choose(F.struct(*rows.columns), F.struct(*order)).alias("_row")
+    chosen = choose(F.struct("*"), F.struct(*order)).alias("_row")
     return rows.groupBy(*keys).agg(chosen, *(F.count("*").alias(name) for name in counts)).select("_row.*", *counts)

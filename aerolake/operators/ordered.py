@@ -41,7 +41,7 @@ def total_before(value: Column) -> LookBack:
         value,
         lambda column, window: F.zeroifnull(F.sum(column).over(_earlier(window))),
         lambda column, _: F.sum(column),
-        lambda local, carried: local + carried,
+        lambda local, carried: local + F.zeroifnull(carried),
     )
 
 
@@ -89,8 +89,11 @@ def _scan_by_slices(
     carried = summaries.select(
         *slice_keys,
         *(look.over_earlier(F.col(name), across).alias(f"_carried_{name}") for name, look in outputs.items()),
+        (F.row_number().over(across) > 1).alias("_continued"),
     )
-    return join_by(_scan(sliced, slice_keys, order, outputs), carried, slice_keys).select(
+    # Only a slice's first key can continue from an earlier slice, so at most one row per slice is broadcast.
+    corrections = F.broadcast(carried.where("_continued"))
+    return join_by(_scan(sliced, slice_keys, order, outputs), corrections, slice_keys, "left").select(
         *rows.columns,
         *(look.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, look in outputs.items()),
     )

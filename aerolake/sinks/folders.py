@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_SUCCESS"
+_VISIBLE = "[^._]*"
+_NUMBERED_GLOB = f"[a-z]*-{'[0-9]' * 10}-{'?' * 8}"
 _NUMBERED = re.compile(r"(?P<kind>[a-z]+)-(?P<number>\d{10})-[0-9a-f]{8}")
 
 
@@ -32,10 +34,13 @@ class Folder:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
-    def names(self) -> list[str]:
-        """The visible entries, sorted. A missing folder has none; any other failure is raised."""
-        listed = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(name for name in (entry.getPath().getName() for entry in listed) if name[0] not in "._")
+    def names(self, pattern: str = _VISIBLE) -> list[str]:
+        """The entries that match a glob pattern. A missing folder has none; any other failure is raised."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def count(self, pattern: str = _VISIBLE) -> int:
+        """The number of :meth:`names`, without fetching them."""
+        return len(self._matches(pattern))
 
     def set_modified(self, epoch_millis: int) -> None:
         """Set the modification time. Object stores ignore the request, which is raised as an error."""
@@ -55,6 +60,9 @@ class Folder:
         rows.write.partitionBy(*partition_by).parquet(self.path)
         self.mark_complete()
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
+
 
 class Numbered(NamedTuple):
     """One complete folder of a series."""
@@ -72,7 +80,7 @@ class FolderSeries:
 
     def newest_first(self) -> Iterator[Numbered]:
         """The complete folders, by falling number and then falling kind."""
-        matches = filter(None, map(_NUMBERED.fullmatch, self.root.names()))
+        matches = filter(None, map(_NUMBERED.fullmatch, self.root.names(_NUMBERED_GLOB)))
         for number, kind, name in sorted(((int(m["number"]), m["kind"], m[0]) for m in matches), reverse=True):
             folder = self.root / name
             if folder.is_complete():
@@ -83,7 +91,7 @@ class FolderSeries:
 
     def holds_other_files(self) -> bool:
         """Whether the root holds anything that is not part of a series."""
-        return not all(map(_NUMBERED.fullmatch, self.root.names()))
+        return self.root.is_file() or self.root.count() > self.root.count(_NUMBERED_GLOB)
 
     def attempt(self, kind: str, number: int) -> Folder:
         """An unused folder for the given number. Each attempt gets its own, so none meets another's debris."""

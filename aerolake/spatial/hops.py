@@ -32,10 +32,9 @@ def hops_to_source(points: DataFrame, km: float) -> DataFrame:
             return union_all(reached)
         hops += 1
 
-    pairs = pairs_within(points.select("node", *AXES), points.where("source IS NULL").select("node", *AXES), chord)
-    area = F.xxhash64(*cube_indexes(_AREA_IN_HOPS * chord)).alias("area")
-    edges = pairs.where("node != other_node").select(area, "node", "other_node")
-    rest = fewest_hops(edges, points.where("source IS NOT NULL"))
+    nodes = points.withColumn("area", F.xxhash64(*cube_indexes(_AREA_IN_HOPS * chord)))
+    pairs = pairs_within(nodes.drop("source"), points.where("source IS NULL").select("node", *AXES), chord)
+    rest = fewest_hops(nodes, pairs.where("node != other_node").select("area", "node", "other_node"))
     return union_all([*reached, rest.withColumn("hops", F.col("hops") + hops)])
 
 

@@ -34,8 +34,12 @@ def in_nearby_cells(points: DataFrame, chord: float, same: Sequence[str] = ()) -
         f"explode(sequence(floor(({axis} - {reach}D) / {side}D), floor(({axis} + {reach}D) / {side}D))) AS cube_{axis}"
         for axis in AXES
     )
+    # Cubes that lie wholly inside or outside the sphere hold no points.
+    steps = [f"double(greatest(cube_{axis}, -1 - cube_{axis}))" for axis in AXES]
+    nearest, farthest = (" + ".join(f"pow({step} + {corner}, 2)" for step in steps) for corner in (0, 1))
+    on_sphere = f"{nearest} <= {(1 + 1e-9) / side**2}D AND {farthest} >= {(1 - 1e-9) / side**2}D"
     cell = F.xxhash64(*(f"cube_{axis}" for axis in AXES), *same)
-    return points.selectExpr("*", *ranges).select(*points.columns, cell.alias("cell"))
+    return points.selectExpr("*", *ranges).where(on_sphere).select(*points.columns, cell.alias("cell"))
 
 
 def join_cells(searchers: DataFrame, residents: DataFrame, chord: float) -> DataFrame:
