@@ -13,6 +13,11 @@ def finite(number: str) -> Column:
     return F.when(F.abs(number) < math.inf, F.col(number))
 
 
+def clamp(number: Column, lowest: float, highest: float) -> Column:
+    """The nearest value within the bounds; null stays null."""
+    return F.when(number < lowest, lowest).when(number > highest, highest).otherwise(number)
+
+
 def bucket_start(number: str, width: float) -> Column:
     """The greatest multiple of ``width`` that is not above a finite number, else null.
 

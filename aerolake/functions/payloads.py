@@ -1,4 +1,6 @@
-"""Expressions on raw message bytes."""
+"""Expressions that read raw message bytes and write JSON text."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +14,14 @@ def utf8_text(payload: str) -> Column:
 def byte_length(payload: str) -> Column:
     """The number of bytes in a payload; a null payload has none."""
     return F.coalesce(F.octet_length(payload), F.lit(0)).cast("bigint")
+
+
+def as_json(columns: Sequence[str]) -> Column:
+    """The given columns as one compact JSON object, leaving out those that are null."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
+
+
+def json_object(**members: Column) -> Column:
+    """A JSON object of values that are JSON text already, which ``to_json`` would quote. Nulls are left out."""
+    pairs = (F.concat(F.lit(f'"{key}":'), value.cast("string")) for key, value in members.items())
+    return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.labels import category_of
-from aerolake.functions.numbers import finite, has_usable_position
+from aerolake.functions.numbers import clamp, finite, has_usable_position
 from aerolake.operators.joins import join_by
-from aerolake.operators.ordered import scan_in_order, total_before
-from aerolake.session import scratch_path
+from aerolake.operators.ordered import number_rows
+from aerolake.session import materialize, scratch_path
 from aerolake.sinks.parquet_table import write_table
 from aerolake.sources.tables import read_table
 
@@ -48,8 +48,7 @@ def _with_features(airports: DataFrame) -> DataFrame:
 
 def _bin(value: Column, width: int, limit: int) -> Column:
     """The nearest multiple of ``width``, as text. Everything beyond ±``limit`` falls into the outermost bins."""
-    clamped = F.signum(value) * F.least(F.abs(value.cast("double")), F.lit(limit))
-    return (F.floor(clamped / width + 0.5) * width).cast("string")
+    return (F.floor(clamp(value, -limit, limit) / width + 0.5) * width).cast("string")
 
 
 def learn_surprises(airports: DataFrame) -> DataFrame:
@@ -78,11 +77,10 @@ def rank_for_review(airports: DataFrame, model_path: str) -> DataFrame:
     """Learn the model from ``airports``, store it at ``model_path``, and rank every row by falling score."""
     surprises = write_table(learn_surprises(airports), model_path).read()
     shown = ("airport_id", "name", "country", "airport_type", "score", "reason")
-    scored = score_records(airports, surprises).selectExpr(
-        *shown, "-score AS ordinariness", "monotonically_increasing_id() AS copy"
-    )
-    ranked = scan_in_order(scored, [], ["ordinariness", *shown, "copy"], ahead=total_before(F.lit(1)))
-    return ranked.selectExpr("ahead + 1 AS rank", *shown)
+    # The row's own number comes last, so that the sort can spread any number of equal rows over several tasks.
+    scored = materialize(score_records(airports, surprises).selectExpr(*shown, "monotonically_increasing_id() AS copy"))
+    ranked, _ = number_rows(scored, [F.desc("score"), *shown, "copy"], "rank")
+    return ranked.select("rank", *shown)
 
 
 def record_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,55 +1,40 @@
 """Guessing an airport's ownership or category from the rest of its record, by logistic regression."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.labels import CATEGORY_CODES, UNKNOWN, category_of
-from aerolake.models.holdout import Evaluation, evaluate, fit_and_save, with_split
-from aerolake.session import scratch_path
+from aerolake.models.holdout import Evaluation, evaluate, saved_copy, with_split
+from aerolake.session import materialize, scratch_path
 from aerolake.sources.tables import read_table
 
-_SHARED_TRAITS = ("ppr", "skydive_activity", "winch_only", "least(runway_count, 6)", "iata != ''")
-# Tokens are hashed into a fixed number of weights, so the model does not grow with the vocabulary.
-_HASHED_FEATURES = 2**14
+# What the models look at besides the name, as SQL expressions.
+_TRAITS = {
+    "ppr": "ppr",
+    "skydive": "skydive_activity",
+    "winch": "winch_only",
+    "runways": "least(runway_count, 6)",
+    "iata": "iata != ''",
+}
+# A token gets a weight if it is among the commonest and occurs in this share of the train rows.
+_VOCABULARY_SIZE = 1000
+_MIN_TOKEN_SHARE = 0.001
 # The penalty on the weights counts as much as this many rows, and so fades as the table grows.
 _PRIOR_ROWS = 3
 _ITERATIONS = 15
 
 
-def _tokens(*traits: str) -> Column:
-    """The words of the name, and one ``trait=value`` token for each SQL expression; a null value is a value."""
-    values = ", ".join(f"'{n}=' || coalesce(string({trait}), '')" for n, trait in enumerate((*_SHARED_TRAITS, *traits)))
-    words = r"regexp_extract_all(lower(coalesce(name, '')), '[\\p{L}\\p{M}]+', 0)"
-    return F.expr(f"array({values}) || {words}")
-
-
-def _with_probabilities(rows: DataFrame, label_counts: dict[int, int], classes: int, model_path: str) -> DataFrame:
-    """Add ``chances``, one for each class, learned from the ``tokens`` and ``label`` of the train rows."""
-    if len(label_counts) < 2:
-        certain = [float(n in label_counts) if label_counts else 1 / classes for n in range(classes)]
-        return rows.withColumn("chances", F.lit(certain))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    penalty = _PRIOR_ROWS / sum(label_counts.values())
-    regression = LogisticRegression(maxIter=_ITERATIONS, regParam=penalty, standardization=False)
-    model = fit_and_save(Pipeline(stages=[hashing, regression]), rows.where("split = 'train'"), model_path)
-    return model.transform(rows).withColumn("chances", vector_to_array(F.col("probability")))
-
-
-def _label_counts(rows: DataFrame) -> dict[int, int]:
-    """The train rows per label; there are only as many labels as classes."""
-    return dict(rows.where("split = 'train'").groupBy("label").count().collect())
-
-
 def learn_ownership(airports: DataFrame, model_path: str) -> Evaluation:
     """Give every row ``p_private``, judged by its mean squared error against the overall private share."""
     rows = with_split(airports, F.col("is_private")).withColumn("category", category_of("airport_type"))
-    rows = rows.withColumns({"tokens": _tokens("category", "country"), "label": F.col("actual").cast("int")})
+    tokens = _tokens(category="category", country="country")
+    rows = rows.withColumns({"tokens": tokens, "label": F.col("actual").cast("int")})
     counts = _label_counts(rows)
-    scored = _with_probabilities(rows, counts, 2, model_path).selectExpr(
+    scored = _with_chances(rows, counts, 2, model_path).selectExpr(
         "airport_id", "split", "actual", "chances[1] AS p_private", "chances[1] >= 0.5 AS predicted"
     )
     truth, share = F.col("actual").cast("int"), counts.get(1, 0) / max(sum(counts.values()), 1)
@@ -63,11 +48,15 @@ def learn_category(airports: DataFrame, model_path: str) -> Evaluation:
     """
     categories = list(CATEGORY_CODES)
     rows = with_split(airports, F.nullif(category_of("airport_type"), F.lit(UNKNOWN)))
-    rows = rows.withColumns({"tokens": _tokens("is_private"), "label": F.array_position(F.lit(categories), F.col("actual")) - 1})
+    label = F.array_position(F.lit(categories), F.col("actual")) - 1
+    rows = rows.withColumns({"tokens": _tokens(private="is_private"), "label": label})
     counts = _label_counts(rows)
-    options = (F.struct(F.col("chances")[n].alias("confidence"), F.lit(categories[n]).alias("predicted")) for n in counts or [0])
+    options = (
+        F.struct(F.col("chances")[n].alias("confidence"), F.lit(categories[n]).alias("predicted"))
+        for n in counts or [0]
+    )
     scored = (
-        _with_probabilities(rows, counts, len(categories), model_path)
+        _with_chances(rows, counts, len(categories), model_path)
         .withColumn("best", F.array_max(F.array(*options)))
         .select("airport_id", "split", "actual", "best.predicted", "best.confidence")
     )
@@ -75,6 +64,39 @@ def learn_category(airports: DataFrame, model_path: str) -> Evaluation:
     return evaluate(scored, "accuracy", F.expr("predicted = actual"), F.col("actual") == commonest)
 
 
+def _tokens(**further_traits: str) -> Column:
+    """One ``trait=value`` token for each trait, null being a value, and the words of the name."""
+    traits = (f"'{name}=' || coalesce(string({value}), '')" for name, value in (_TRAITS | further_traits).items())
+    words = r"regexp_extract_all(lower(coalesce(name, '')), '[\\p{L}\\p{M}]+', 0)"
+    return F.expr(f"array({', '.join(traits)}) || {words}")
+
+
+def _label_counts(rows: DataFrame) -> dict[int, int]:
+    """The train rows per label; there are only as many labels as classes."""
+    return dict(rows.where("split = 'train'").groupBy("label").count().collect())
+
+
+def _with_chances(rows: DataFrame, label_counts: dict[int, int], classes: int, model_path: str) -> DataFrame:
+    """Add ``chances``, one for each class, learned from the ``tokens`` and ``label`` of the train rows."""
+    if len(label_counts) < 2:
+        certain = [float(n in label_counts) if label_counts else 1 / classes for n in range(classes)]
+        return rows.withColumn("chances", F.lit(certain))
+    model = saved_copy(_fit(rows.where("split = 'train'"), sum(label_counts.values())), model_path)
+    return model.transform(rows).withColumn("chances", vector_to_array(F.col("probability")))
+
+
+def _fit(train: DataFrame, train_rows: int) -> PipelineModel:
+    """Without their rare tokens most rows look alike, so the iterations run on one weighted row for each look."""
+    counts = train.select(F.explode_outer("tokens").alias("token")).groupBy("token").count()
+    common = counts.where(F.col("count") >= _MIN_TOKEN_SHARE * train_rows).orderBy(F.desc("count"), "token")
+    vocabulary = [row.token for row in common.take(_VOCABULARY_SIZE)]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features", binary=True)
+    looks = materialize(encoder.transform(train).groupBy("features", "label").count())
+    penalty = _PRIOR_ROWS / train_rows
+    regression = LogisticRegression(weightCol="count", maxIter=_ITERATIONS, regParam=penalty, standardization=False)
+    return PipelineModel([encoder, regression.fit(looks)])
+
+
 def predict_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how likely each airport is to be private, including those shown as unknown."""
     return learn_ownership(read_table(spark, data_dir, "airports"), scratch_path(spark, "ownership-model")).rows

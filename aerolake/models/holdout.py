@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -31,16 +31,17 @@ def with_split(rows: DataFrame, label: Column) -> DataFrame:
     return rows.withColumn("actual", label).withColumn("split", split)
 
 
-def fit_and_save(stages: Pipeline, train: DataFrame, path: str) -> PipelineModel:
-    """Fit a model, save it to the new folder ``path``, and return it as loaded from there."""
-    stages.fit(train).save(path)
+def saved_copy(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a model to the new folder ``path``, and return it as loaded from there."""
+    model.save(path)
     return PipelineModel.load(path)
 
 
 def evaluate(scored: DataFrame, metric: str, model: Column, baseline: Column) -> Evaluation:
     """Compute the ``scored`` rows once, and log the test means of the per-row ``model`` and ``baseline`` figures."""
     is_test, seen = F.col("split") == "test", Observation()
-    means = (F.avg(F.when(is_test, figure.cast("double"))).alias(name) for name, figure in (("score", model), ("baseline", baseline)))
+    figures = {"score": model, "baseline": baseline}
+    means = (F.avg(F.when(is_test, figure.cast("double"))).alias(name) for name, figure in figures.items())
     rows = materialize(scored.observe(seen, F.count_if(is_test).alias("test_rows"), *means))
     result = Evaluation(rows, **seen.get)
     log.info("%s on %s test rows: %s (baseline %s)", metric, *result[1:])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators.frames import with_column_once
 from aerolake.plans.proximity import sites_of
-from aerolake.session import materialize, materialize_counting, scratch_path
+from aerolake.session import materialize_counting, scratch_path
 from aerolake.sinks.parquet_table import write_table
 from aerolake.sources.tables import read_table
 from aerolake.spatial.sphere import AXES, cube_indexes, with_xyz
@@ -32,7 +32,7 @@ def choose_centres(sites: DataFrame, k: int = 20, seed: int = 0) -> list[Point]:
     centres = _rough_centres(sites, k, seed)
     for _ in range(_MAX_PASSES if centres else 0):
         regions = sorted(_describe_regions(sites, centres), key=lambda region: (-region.cost, region.region_no))
-        moved = [region.low if region.low == region.high else _direction(region.total, region.low) for region in regions]
+        moved = [r.low if r.low == r.high else _direction(r.total, r.low) for r in regions]
         gain = sum(math.hypot(*r.total) * math.dist(centres[r.region_no], to) ** 2 for r, to in zip(regions, moved))
         added = [tuple(region.farthest) for region in regions if region.low != region.high][: k - len(regions)]
         if not added and gain <= _TOLERANCE * sum(region.cost for region in regions):
@@ -54,10 +54,11 @@ def with_region(sites: DataFrame, centres: list[Point]) -> DataFrame:
 
 def divide_into_regions(airports: DataFrame, centres_path: str, k: int = 20) -> DataFrame:
     """Each site with its region and that region's centre. The centres are written to the table ``centres_path``."""
-    sites = materialize(with_xyz(sites_of(airports)))
+    sites = with_xyz(sites_of(airports))
     centres = choose_centres(sites, k)
     degrees = [[math.degrees(math.atan2(y, x)), math.degrees(math.atan2(z, math.hypot(x, y)))] for x, y, z in centres]
-    listed = airports.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(degrees).cast("array<array<double>>")))
+    one_row = airports.sparkSession.range(1, numPartitions=1)
+    listed = one_row.select(F.posexplode(F.lit(degrees).cast("array<array<double>>")))
     named = listed.selectExpr("pos AS region_no", "col[0] AS centre_longitude", "col[1] AS centre_latitude")
     stored = write_table(named, centres_path).read()
     return with_region(sites, centres).join(F.broadcast(stored), "region_no").select("airport_id", *stored.columns)

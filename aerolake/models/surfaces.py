@@ -7,50 +7,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.numbers import finite, has_usable_position, is_plausible_elevation
-from aerolake.models.holdout import Evaluation, evaluate_estimates, fit_and_save, train_median, with_split
+from aerolake.models.holdout import Evaluation, evaluate_estimates, saved_copy, train_median, with_split
 from aerolake.operators.joins import join_by
-from aerolake.session import materialize, scratch_path
+from aerolake.session import materialize, materialize_counting, scratch_path
 from aerolake.sources.tables import read_table
-from aerolake.spatial.nearest import nearest_places
-from aerolake.spatial.sphere import AXES, POSITION, with_xyz
+from aerolake.spatial.nearest import nearest_neighbours
+from aerolake.spatial.sphere import AXES, POSITION, cube_indexes, with_xyz
 
 # Polynomials in x, y and z are redundant on a sphere; a slight ridge makes the fit unique.
 _RIDGE = 1e-4
+# About 47,000 cubes of this side, 130 km on the ground, meet the unit sphere. Declination is nearly linear in each.
+_PATCH_SIDE = 0.02
+# Neighbours closer than this count about equally.
+_SOFTENING_KM = 2
 
 
 def learn_declination(airports: DataFrame, model_path: str, degree: int = 6) -> Evaluation:
-    """Fit magnetic declination as a polynomial on the unit sphere, in one pass over the train rows.
+    """Fit magnetic declination as a polynomial on the unit sphere, and save the model at ``model_path``.
 
-    Such polynomials span the spherical harmonics up to ``degree``, and have no seam at the date line.
+    Such polynomials span the spherical harmonics up to ``degree``, and have no seam at the date line. The fit sees
+    one weighted mean per patch of the map, so its cost does not depend on the size of the table.
     """
     rows = with_xyz(with_split(airports.where(has_usable_position()), finite("mag_declination")))
-    train, median = rows.where("split = 'train'"), train_median(rows)
-    if train.isEmpty():
-        return evaluate_estimates(rows.withColumn("estimate", F.lit(float(median))), median)
+    means = (F.avg(name).alias(name) for name in (*AXES, "actual"))
+    patches, patch_count = materialize_counting(
+        rows.where("split = 'train'").groupBy(*cube_indexes(_PATCH_SIDE)).agg(*means, F.count("*").alias("weight"))
+    )
+    median = train_median(rows)
+    if not patch_count:
+        return evaluate_estimates(rows.withColumn("estimate", F.lit(median)), median)
     stages = [
         VectorAssembler(inputCols=list(AXES), outputCol="point"),
         PolynomialExpansion(degree=degree, inputCol="point", outputCol="features"),
-        LinearRegression(labelCol="actual", predictionCol="estimate", solver="normal", regParam=_RIDGE),
+        LinearRegression(labelCol="actual", weightCol="weight", predictionCol="estimate", regParam=_RIDGE),
     ]
-    return evaluate_estimates(fit_and_save(Pipeline(stages=stages), train, model_path).transform(rows), median)
+    model = saved_copy(Pipeline(stages=stages).fit(patches), model_path)
+    return evaluate_estimates(model.transform(rows), median)
 
 
 def learn_elevation(airports: DataFrame, k: int = 5, max_km: float = 100) -> Evaluation:
-    """Estimate elevation as the median of the ``k`` nearest train positions, each weighted by its closeness.
+    """Estimate elevation as a median of the train positions at and nearest to each, weighted by their closeness.
 
-    A median shrugs off the neighbours that were entered in feet. Without any within ``max_km``, the estimate is
-    the median of all train rows.
+    A median shrugs off the neighbours that were entered in feet. Up to ``k`` of them count. Without any within
+    ``max_km``, the estimate is the median of all train rows.
     """
     label = F.when(is_plausible_elevation("elevation_meters"), F.col("elevation_meters"))
     rows = with_split(airports.where(has_usable_position()), label)
-    places = materialize(rows.groupBy(*POSITION).agg(F.expr("avg(actual) FILTER (WHERE split = 'train') AS content")))
+    spots = rows.groupBy(*POSITION).agg(F.expr("avg(actual) FILTER (WHERE split = 'train') AS height"))
+    places = materialize(spots.withColumn("node", F.monotonically_increasing_id()))
+
     # The weighted median is the value with the least weighted distance to all the values.
-    spread = "aggregate(nearest, 0D, (total, b) -> total + abs(a.content - b.content) / (b.distance_km + 2))"
-    local = nearest_places(places, places.dropna(), k, max_km).selectExpr(
-        *POSITION, f"array_min(transform(nearest, a -> struct({spread}, a.content))).content AS local"
+    gap = f"abs(a.neighbour - b.neighbour) / (b.distance_km + {_SOFTENING_KM})"
+    spread = f"aggregate(nearest, 0D, (total, b) -> total + {gap})"
+    weighted_median = f"array_min(transform(nearest, a -> struct({spread}, a.neighbour))).neighbour"
+    itself = "if(height IS NULL, NULL, struct(0D AS distance_km, height AS neighbour))"
+    local = (
+        places.join(nearest_neighbours(places, k, max_km, value="height"), "node", "left")
+        .withColumn("nearest", F.expr(f"array_compact(array({itself}) || coalesce(nearest, array()))"))
+        .selectExpr(*POSITION, f"{weighted_median} AS local")
     )
+
     median = train_median(rows)
-    scored = join_by(rows, local, POSITION, "left").withColumn("estimate", F.coalesce("local", F.lit(median)))
+    scored = join_by(rows, local, POSITION).withColumn("estimate", F.coalesce("local", F.lit(median)))
     return evaluate_estimates(scored, median)
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# SQL for a row's place within its task, from 0: the low 33 bits of the generated id.
+ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
+
 _RANGE_CHUNK = 10_000
 
 

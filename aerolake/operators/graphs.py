@@ -20,16 +20,14 @@ from aerolake.session import materialize, stage_counting
 # Task code travels with the job, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_EDGES = 1_000_000
+BLOCK_EDGES = 500_000
 _UNREACHED = np.iinfo(np.int64).max
 
 
-def group_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, group_id, group_size)`` for each of the distinct ``nodes``; a group is named after its least node."""
-    joined = nodes.select("node").join(connected_components(edges), "node", "left")
-    members = materialize(joined.selectExpr("node", "coalesce(component, node) AS component"))
-    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return join_by(members, groups, ["component"]).drop("component")
+def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the ``component`` of each ``node``, which is the node itself if it has no edges."""
+    labelled = nodes.join(connected_components(edges), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -39,24 +37,20 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
 
     Each pass contracts every node into the one of lowest hash that any block connects it to. Even blocks of a
     single edge shrink the graph by a constant factor, so a long chain takes a logarithmic number of passes
-    (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
+    (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). The first pass
+    takes the edges as they lie, so it achieves the most if neighbours lie together.
     """
-    node_type = edges.schema["node"].dataType.simpleString()
     contractions = []
-    edges, remaining = stage_counting(_simple(edges.select("node", "other_node")))
-    while remaining:
-        seed = len(contractions)
-        ranked = edges.selectExpr("*", f"xxhash64({seed}, node) AS rank", f"xxhash64({seed}, other_node) AS other_rank")
-        roots = ranked.hint("rebalance").mapInPandas(
-            lambda batches: map(_local_roots, _blocks(batches, block_edges)),
-            f"node {node_type}, root {node_type}, rank bigint",
-        )
+    edges, remaining = stage_counting(edges.select("node", "other_node").where("node != other_node"))
+    while remaining > max(1, block_edges // 10):
+        roots = _block_roots(edges, block_edges, seed=len(contractions))
         parents = materialize(roots.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
         contractions.append(parents)
         relabelled = join_by(join_by(edges, parents, ["node"]), as_other(parents), ["other_node"])
         edges, remaining = stage_counting(_simple(relabelled.select("component", "other_component")))
 
-    labels = contractions.pop() if contractions else edges.toDF("node", "component")
+    # What is left fills a tenth of a block at most, so one task can finish it.
+    labels = _block_roots(edges.coalesce(1), block_edges, seed=0).selectExpr("node", "root AS component")
     for parents in reversed(contractions):
         final = join_by(parents, labels.toDF("component", "final"), ["component"], "left")
         labels = final.selectExpr("node", "coalesce(final, component) AS component")
@@ -106,6 +100,16 @@ def _simple(pairs: DataFrame) -> DataFrame:
     return ends.selectExpr("least(a, b) AS node", "greatest(a, b) AS other_node").distinct()
 
 
+def _block_roots(edges: DataFrame, block_edges: int, seed: int) -> DataFrame:
+    """``(node, root, rank)`` for each node of each block of ``edges``."""
+    node_type = edges.schema["node"].dataType.simpleString()
+    ranked = edges.selectExpr("*", f"xxhash64({seed}, node) AS rank", f"xxhash64({seed}, other_node) AS other_rank")
+    return ranked.mapInPandas(
+        lambda batches: map(_local_roots, _blocks(batches, block_edges)),
+        f"node {node_type}, root {node_type}, rank bigint",
+    )
+
+
 def _blocks(batches: Iterator[pd.DataFrame], block_edges: int) -> Iterator[pd.DataFrame]:
     """A task's batches, joined until they reach ``block_edges`` rows."""
     block, size = [], 0

@@ -5,6 +5,8 @@ into text) and too harsh in another (one bad element voids a whole array). The f
 sign of either are read again as a variant, value by value.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
@@ -34,16 +36,31 @@ def parse_objects(rows: DataFrame, text: Column, schema: StructType, into: str)
     with_flaw = StructType([*schema, StructField(_FLAW, StringType())])
     flawed = f"_quick.{_FLAW} IS NOT NULL"
     declared = ", ".join(f"_quick.`{name}`" for name in schema.names)
+    untyped = f"try_cast(try_parse_json(_text) AS {_with_variant_leaves(schema)})"
     parsed = f"""
         CASE WHEN _quick IS NULL THEN NULL
              WHEN {_doubt("_quick", schema, flawed)}
-                  THEN transform(array(try_parse_json(_text)), root -> {_conform("root", schema)})[0]
+                  THEN transform(array({untyped}), root -> {_conform("root", schema)})[0]
              WHEN NOT {flawed} OR json_object_keys(_text) IS NOT NULL THEN struct({declared})
         END"""
     quick = rows.withColumn("_text", text).withColumn("_quick", F.from_json("_text", with_flaw, _STRICT_JSON))
     return with_column_once(quick, into, F.expr(parsed)).drop("_text", "_quick")
 
 
+def extract_json_paths(
+    rows: DataFrame, text: str, as_text: Mapping[str, str], as_number: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add a column for each JSON path, parsing ``text`` once. All are null unless it is one complete object.
+
+    ``as_text`` paths give a value of any type as text; ``as_number`` paths give a double if they hold a number.
+    """
+    root = F.when(F.col(text).rlike(r"\A\s*\{"), F.try_parse_json(text))
+    texts = {name: F.try_variant_get("_root", path, "string") for name, path in as_text.items()}
+    variants = {name: F.try_variant_get("_root", path, "variant") for name, path in (as_number or {}).items()}
+    numbers = {name: F.when(json_type(name) == "number", F.col(name).cast("double")) for name in variants}
+    return with_column_once(rows, "_root", root).withColumns(texts | variants).drop("_root").withColumns(numbers)
+
+
 def json_type(variant: str) -> Column:
     """The JSON type of a variant value: string, number, boolean, array, object or null."""
     return F.expr(
@@ -67,19 +84,25 @@ def _doubt(value: str, data_type: DataType, flawed: str, depth: int = 0) -> str:
     return "false"
 
 
-def _conform(variant: str, data_type: DataType, depth: int = 0) -> str:
-    """SQL that turns ``variant`` into ``data_type``, with null for each value of another JSON type."""
+def _with_variant_leaves(data_type: DataType) -> str:
+    """The SQL name of a type with the same arrays and structs, but whose values may be of any JSON type."""
+    if isinstance(data_type, ArrayType):
+        return f"array<{_with_variant_leaves(data_type.elementType)} >"
+    if isinstance(data_type, StructType):
+        fields = (f"`{field.name}`: {_with_variant_leaves(field.dataType)}" for field in data_type)
+        return f"struct< {', '.join(fields)} >"
+    return "variant"
+
+
+def _conform(value: str, data_type: DataType, depth: int = 0) -> str:
+    """SQL that gives the variant leaves of ``value`` their declared types, with null for each that has another."""
     if isinstance(data_type, VariantType):
-        return variant
+        return value
     if isinstance(data_type, ArrayType):
         element = f"element{depth}"
-        inner = _conform(element, data_type.elementType, depth + 1)
-        return f"transform(try_cast({variant} AS array<variant>), {element} -> {inner})"
+        return f"transform({value}, {element} -> {_conform(element, data_type.elementType, depth + 1)})"
     if isinstance(data_type, StructType):
-        fields = []
-        for field in data_type:
-            child = f"variant_get({variant}, '$.{field.name}')"
-            fields.append(f"{_conform(child, field.dataType, depth)} AS `{field.name}`")
-        return f"if(try_cast({variant} AS map<string, variant>) IS NULL, NULL, struct({', '.join(fields)}))"
+        fields = (f"{_conform(f'{value}.`{f.name}`', f.dataType, depth)} AS `{f.name}`" for f in data_type)
+        return f"if({value} IS NULL, NULL, struct({', '.join(fields)}))"
     name = data_type.simpleString()
-    return f"if(schema_of_variant({variant}) RLIKE '^({_ACCEPTED[name]})', try_cast({variant} AS {name}), NULL)"
+    return f"if(schema_of_variant({value}) RLIKE '^({_ACCEPTED[name]})', try_cast({value} AS {name}), NULL)"

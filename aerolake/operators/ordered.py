@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from aerolake.operators.frames import ROW_IN_TASK
 from aerolake.operators.joins import join_by
 from aerolake.operators.skew import heaviest
 from aerolake.session import materialize, materialize_counting
@@ -67,6 +68,20 @@ def scan_in_order(
     return _scan(ordinary, keys, order, outputs).unionByName(_scan_by_slices(heavy, keys, order, outputs))
 
 
+def number_rows(rows: DataFrame, order: Sequence[str | Column], number_as: str) -> tuple[DataFrame, int]:
+    """Number all rows from 1 along ``order``, and count them, without a window over the whole table.
+
+    Each range of the sorted rows numbers its own, and then adds the sizes of the ranges before it.
+    """
+    placed = rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _range", f"{ROW_IN_TASK} AS _place")
+    placed, total = materialize_counting(placed)
+    # There is one size for each shuffle partition, which bounds both this window and the broadcast.
+    before = F.zeroifnull(F.sum("count").over(_earlier(Window.orderBy("_range"))))
+    starts = placed.groupBy("_range").count().select("_range", before.alias("_start"))
+    numbered = placed.join(F.broadcast(starts), "_range").withColumn(number_as, F.expr("_start + _place + 1"))
+    return numbered.select(*rows.columns, number_as), total
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -22,7 +22,8 @@ BATCH_AUDIT = """
         SELECT epoch_id, sum(copies)::BIGINT AS received, count(*) AS unique_rows, count(*) FILTER (is_new) AS inserted
         FROM judged GROUP BY ALL)
     SELECT epoch_id, received, unique_rows,
-           ((SELECT count(*) FROM airports) + sum(inserted) OVER (ORDER BY epoch_id) - inserted)::BIGINT AS existing, inserted
+           ((SELECT count(*) FROM airports) + sum(inserted) OVER (ORDER BY epoch_id) - inserted)::BIGINT AS existing,
+           inserted
     FROM counts"""
 
 _LAST_KNOWN = ", ".join(

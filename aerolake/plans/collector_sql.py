@@ -6,7 +6,9 @@ PAGED_SOURCE = f"""
     WITH answers AS (
         SELECT *, row_number() OVER (PARTITION BY poll_id, page_no ORDER BY fetched_at, request_id) AS attempt
         FROM ({JUDGED_RESPONSES})),
-    tried AS (SELECT poll_id, page_no, coalesce(min(attempt) FILTER (usable), count(*)) AS attempt FROM answers GROUP BY ALL),
+    tried AS (
+        SELECT poll_id, page_no, coalesce(min(attempt) FILTER (usable), count(*)) AS attempt
+        FROM answers GROUP BY ALL),
     pages AS (SELECT * FROM tried LEFT JOIN (FROM answers WHERE usable) USING (poll_id, page_no, attempt)),
     polls AS (
         SELECT poll_id, coalesce(max(total_pages) FILTER (page_no = 1 AND total_pages > 0), 1) AS last_page

@@ -27,7 +27,8 @@ CATEGORY_BREAKDOWN = f"""
 ELEVATION_VALUES = "SELECT elevation_meters FROM airports"
 
 ELEVATION_HISTOGRAM = """
-    SELECT floor(elevation_meters::DOUBLE / 250) * 250 AS bucket_start, bucket_start + 250 AS bucket_end, count(*) AS count
+    SELECT floor(elevation_meters::DOUBLE / 250) * 250 AS bucket_start, bucket_start + 250 AS bucket_end,
+           count(*) AS count
     FROM airports WHERE isfinite(elevation_meters) GROUP BY ALL"""
 
 MAP_POINTS = "SELECT name, longitude, latitude FROM airports"

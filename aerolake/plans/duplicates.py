@@ -9,51 +9,36 @@ from aerolake.functions.numbers import has_usable_position
 from aerolake.functions.text import normal_code
 from aerolake.operators.frames import union_all
 from aerolake.operators.fuzzy import edit_signatures
-from aerolake.operators.graphs import group_nodes
+from aerolake.operators.graphs import with_component
 from aerolake.operators.joins import join_by
-from aerolake.session import materialize, stage_counting
+from aerolake.session import materialize, stage
 from aerolake.sources.tables import read_table
+from aerolake.spatial.grid import HOT_CELL, Grid
 from aerolake.spatial.linkage import spanning_links
-from aerolake.spatial.radius import in_home_cell, in_nearby_cells, join_cells
 from aerolake.spatial.sphere import AXES, POSITION, chord_for, distance_km, with_xyz
 
-# From this many entries in a grid cell on, it is cheaper to sort them by name signatures than to compare them all.
-CROWDED_CELL = 256
 
+def similar_pairs(entries: DataFrame, grid: Grid, max_edits: int) -> DataFrame:
+    """The pairs of near entries whose names are at most ``max_edits`` apart, with the lesser ``node`` first.
 
-def similar_pairs(entries: DataFrame, chord: float, max_edits: int) -> DataFrame:
-    """The pairs of entries within ``chord`` whose names are at most ``max_edits`` apart, the lesser ``node`` first."""
-    searchers, residents = in_nearby_cells(entries, chord), in_home_cell(entries, chord)
-    sizes = residents.groupBy("cell").agg(F.count("*").alias("crowd"))
-    crowded, any_crowded = stage_counting(sizes.where(F.col("crowd") >= CROWDED_CELL))
-    if any_crowded:
-        searchers, residents = (_split_by_name(side, crowded, max_edits) for side in (searchers, residents))
-    return (
-        join_cells(searchers, residents, chord)
-        .where("node < other_node")
-        .withColumn("name_edits", F.levenshtein("name", "other_name", max_edits))
-        .where("name_edits >= 0")
-    )
-
-
-def _split_by_name(rows: DataFrame, crowded: DataFrame, max_edits: int) -> DataFrame:
-    """Within the crowded cells, replace the ``cell`` key by one key for each signature of the name."""
-    signatures = F.when(F.isnotnull("crowd"), edit_signatures("name", max_edits))
-    signed = join_by(rows, crowded, ["cell"], "left").withColumn("signature", F.explode_outer(signatures))
-    return signed.withColumn("cell", F.xxhash64("cell", "signature")).select(*rows.columns)
-
-
-def _entries(airports: DataFrame) -> DataFrame:
-    """The distinct combinations of id (as ``node``), comparable name and usable position."""
-    rows = airports.where(has_usable_position()).selectExpr("airport_id AS node", "lower(trim(name)) AS name", *POSITION)
-    return materialize(with_xyz(rows.where("node IS NOT NULL AND name != ''").distinct()))
+    Hot cells are divided by signatures of the names, under several of which one pair may be found.
+    """
+    sides = [grid.at_home(entries), grid.nearby(entries)]
+    if grid.has_hot_cells:
+        sizes = grid.at_home(entries).groupBy("cell").agg(F.count("*").alias("crowd"))
+        hot_cells = stage(sizes.where(F.col("crowd") > HOT_CELL))
+        sides = [_split_by_name(side, hot_cells, max_edits) for side in sides]
+    pairs = grid.join(*sides).where("node < other_node")
+    return pairs.withColumn("name_edits", F.levenshtein("name", "other_name", max_edits)).where("name_edits >= 0")
 
 
 def candidate_pairs(airports: DataFrame, km: float = 2, max_edits: int = 2) -> DataFrame:
     """The pairs of ids with rows close together and nearly the same name, each with its best match."""
-    matches = similar_pairs(_entries(airports), chord_for(km), max_edits)
+    entries = materialize(_entries(airports).distinct())
+    matches = similar_pairs(entries, Grid.fit(entries, chord_for(km)), max_edits)
     best = F.min(F.struct("name_edits", distance_km().alias("distance_km"))).alias("best")
-    return matches.groupBy("node", "other_node").agg(best).selectExpr("node AS airport_id", "other_node AS other_id", "best.*")
+    pairs = matches.groupBy("node", "other_node").agg(best)
+    return pairs.selectExpr("node AS airport_id", "other_node AS other_id", "best.*")
 
 
 def resolve_groups(airports: DataFrame, km: float = 2, max_edits: int = 2) -> DataFrame:
@@ -64,13 +49,30 @@ def resolve_groups(airports: DataFrame, km: float = 2, max_edits: int = 2) -> Da
     codes = airports.select(F.col("airport_id").alias("node"), normal_code("icao").alias("code")).dropna()
     entries, same_entry = _entries(airports), ["name", *AXES]
     distinct_entries = materialize(_least_and_greatest(entries, same_entry))
+    grid = Grid.fit(distinct_entries, chord_for(km))
     edges = [
         _stars(codes, _least_and_greatest(codes, ["code"]), ["code"]),
         _stars(entries, distinct_entries, same_entry),
-        spanning_links(distinct_entries.drop("greatest"), chord_for(km), ["name"], partial(similar_pairs, max_edits=max_edits)),
+        spanning_links(distinct_entries.drop("greatest"), grid, ["name"], partial(similar_pairs, max_edits=max_edits)),
     ]
     ids = airports.selectExpr("airport_id AS node").dropna().distinct()
-    return group_nodes(ids, union_all(edges)).withColumnRenamed("node", "airport_id")
+    members = materialize(with_component(ids, union_all(edges)))
+    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    return join_by(members, groups, ["component"]).selectExpr("node AS airport_id", "group_id", "group_size")
+
+
+def _entries(airports: DataFrame) -> DataFrame:
+    """The id (as ``node``), comparable name and position of each row that has all three."""
+    placed = airports.where(has_usable_position())
+    entries = placed.selectExpr("airport_id AS node", "lower(trim(name)) AS name", *POSITION)
+    return with_xyz(entries.where("node IS NOT NULL AND name != ''"))
+
+
+def _split_by_name(rows: DataFrame, hot_cells: DataFrame, max_edits: int) -> DataFrame:
+    """Within the hot cells, replace the ``cell`` key by one key for each signature of the name."""
+    signatures = F.when(F.isnotnull("crowd"), edit_signatures("name", max_edits))
+    signed = join_by(rows, hot_cells, ["cell"], "left").withColumn("signature", F.explode_outer(signatures))
+    return signed.withColumn("cell", F.xxhash64("cell", "signature")).select(*rows.columns)
 
 
 def _least_and_greatest(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,14 +12,16 @@ DUPLICATE_CANDIDATES = f"""
                list_distinct(a.letters || b.letters) AS alphabet, {DISTANCE_KM} AS distance_km
         FROM entries a JOIN entries b ON {near(2)} WHERE a.airport_id < b.airport_id)
     SELECT airport_id, other_id,
-           levenshtein(array_to_string([chr(list_position(alphabet, c)) FOR c IN letters], ''),
-                       array_to_string([chr(list_position(alphabet, c)) FOR c IN other_letters], ''))::INT AS name_edits,
+           levenshtein(
+               array_to_string([chr(list_position(alphabet, c)) FOR c IN letters], ''),
+               array_to_string([chr(list_position(alphabet, c)) FOR c IN other_letters], ''))::INT AS name_edits,
            distance_km
     FROM pairs WHERE name_edits <= 2
     QUALIFY row_number() OVER (PARTITION BY airport_id, other_id ORDER BY name_edits, distance_km) = 1"""
 
 DUPLICATE_GROUPS = f"""
-    WITH RECURSIVE codes AS (SELECT airport_id, {normal_code("icao")} AS code FROM airports WHERE airport_id IS NOT NULL),
+    WITH RECURSIVE codes AS (
+        SELECT airport_id, {normal_code("icao")} AS code FROM airports WHERE airport_id IS NOT NULL),
     pairs AS MATERIALIZED ({DUPLICATE_CANDIDATES}),
     links AS MATERIALIZED (
         SELECT airport_id, other_id FROM pairs UNION SELECT other_id, airport_id FROM pairs

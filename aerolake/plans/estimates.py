@@ -28,10 +28,11 @@ def daily_counters(deliveries: DataFrame) -> DataFrame:
 def rolling_distinct(counters: DataFrame, days: int = 30) -> DataFrame:
     """For each day that has a counter, the estimate for that day and for the ``days`` days that end with it."""
     own_day = F.when(F.col("days_later") == 0, F.hll_sketch_estimate("counter"))
+    all_days = F.hll_sketch_estimate(F.hll_union_agg("counter"))
     return (
         counters.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("received_date", "days_later").alias("received_date"))
-        .agg(F.max(own_day).alias("approx_day"), F.hll_sketch_estimate(F.hll_union_agg("counter")).alias(f"approx_{days}_days"))
+        .agg(F.max(own_day).alias("approx_day"), all_days.alias(f"approx_{days}_days"))
         .where("approx_day IS NOT NULL")
     )
 
@@ -39,12 +40,12 @@ def rolling_distinct(counters: DataFrame, days: int = 30) -> DataFrame:
 def elevation_quantiles(airports: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Approximate percentiles of the finite elevations, per category and under ``all`` for the whole table."""
     groups = F.explode(F.array(category_of("airport_type"), F.lit("all")))
-    fractions = [percentile / 100 for percentile in percentiles]
+    quantiles = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
     summaries = (
         airports.select(groups.alias("category"), finite("elevation_meters").alias("value"))
         .dropna()
         .groupBy("category")
-        .agg(F.count("*").alias("value_count"), F.percentile_approx("value", fractions, _QUANTILE_ACCURACY).alias("values"))
+        .agg(F.count("*").alias("value_count"), quantiles.alias("values"))
     )
     pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)), "values")).alias("percentile", "elevation")
     return summaries.select("*", pairs).select("category", "percentile", "value_count", "elevation")

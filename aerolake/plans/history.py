@@ -53,7 +53,7 @@ def validity_intervals(deliveries: DataFrame, tracked: Sequence[str] = TRACKED_C
     revisions = _with_state_before(deliveries, F.struct(*flat_columns(tracked)))
     changes = revisions.where("NOT state <=> before").drop("before")
     versions = scan_in_order(changes, ["airport_id"], ["updated"], earlier=total_before(F.lit(1)))
-    successors = versions.selectExpr("airport_id", "earlier - 1 AS earlier", "updated AS valid_to").where("earlier >= 0")
+    successors = versions.where("earlier > 0").selectExpr("airport_id", "earlier - 1 AS earlier", "updated AS valid_to")
     return versions.join(successors, ["airport_id", "earlier"], "left").selectExpr(
         "airport_id", "int(earlier + 1) AS version_no", "state.*", "updated AS valid_from", "valid_to"
     )
@@ -81,7 +81,8 @@ def monthly_counts(deliveries: DataFrame) -> DataFrame:
     """
     state = F.expr("struct(doc.country, doc.icaoCode IS NOT NULL AS counted, int(doc.private IS TRUE) AS private)")
     documents = _dated(deliveries, state.alias("state")).withColumn("month", utc_month("updated"))
-    states = materialize(last_per_key(documents, ["airport_id", "month"], REVISION_ORDER).select("airport_id", "month", "state.*"))
+    month_ends = last_per_key(documents, ["airport_id", "month"], REVISION_ORDER)
+    states = materialize(month_ends.select("airport_id", "month", "state.*"))
     steps = (
         states.withColumn("ends", F.lead("month").over(Window.partitionBy("airport_id").orderBy("month")))
         .where("counted")
@@ -101,7 +102,7 @@ def monthly_counts(deliveries: DataFrame) -> DataFrame:
     return (
         levels.where("total_airports > 0")
         .withColumn("until", F.coalesce("until", states.agg(F.max("month")).scalar()))
-        .withColumn("later", F.expr("explode(sequence(0, 12 * (year(until) - year(month)) + month(until) - month(month)))"))
+        .withColumn("later", F.expr("explode(sequence(0, int(months_between(until, month))))"))
         .select(F.add_months("month", "later").alias("month"), "country", "total_airports", "private_airports")
     )
 
@@ -119,7 +120,11 @@ def traffic_and_runways(deliveries: DataFrame) -> DataFrame:
         last_per_key(documents, ["airport_id"], REVISION_ORDER)
         .withColumn("traffic_type", F.explode_outer("traffic_types"))
         .groupBy("traffic_type", "category")
-        .agg(F.count("*").alias("airports"), F.sum("runways").alias("runways"), F.max("longest_runway").alias("longest_runway"))
+        .agg(
+            F.count("*").alias("airports"),
+            F.sum("runways").alias("runways"),
+            F.max("longest_runway").alias("longest_runway"),
+        )
     )
 
 
@@ -130,7 +135,11 @@ def editor_sittings(deliveries: DataFrame, gap: timedelta = timedelta(minutes=30
     return (
         label_sessions(saves, ["editor"], "updated", gap)
         .groupBy("editor", "started_at")
-        .agg(F.max("updated").alias("ended_at"), F.count("*").alias("saves"), F.count_distinct("airport_id").alias("airports"))
+        .agg(
+            F.max("updated").alias("ended_at"),
+            F.count("*").alias("saves"),
+            F.count_distinct("airport_id").alias("airports"),
+        )
     )
 
 

@@ -37,8 +37,8 @@ CATALOGUE_AS_OF = f"""
 TRAFFIC_RUNWAY_MIX = f"""
     WITH latest AS (FROM ({_REVISIONS}) QUALIFY updated = max(updated) OVER (PARTITION BY airport_id)),
     typed AS (
-        SELECT *, unnest(if(len(list_distinct(doc.trafficType)) > 0, list_distinct(doc.trafficType), [NULL])) AS traffic_type
-        FROM latest)
+        SELECT *, unnest(if(len(codes) > 0, codes, [NULL])) AS traffic_type
+        FROM (SELECT *, list_distinct(doc.trafficType) AS codes FROM latest))
     SELECT traffic_type, {category("airport_type")} AS category, count(*) AS airports,
            sum(greatest(runway_count, 0))::BIGINT AS runways,
            max(list_max([runway.meters FOR runway IN doc.runways])) AS longest_runway
@@ -50,6 +50,7 @@ EDITING_SESSIONS = f"""
         FROM airport_documents WHERE editor IS NOT NULL AND airport_id IS NOT NULL AND saved IS NOT NULL),
     marked AS (
         SELECT *, saved > lag(saved) OVER (PARTITION BY editor ORDER BY saved) + INTERVAL 30 MINUTE AS opens FROM saves)
-    SELECT editor, min(saved) AS started_at, max(saved) AS ended_at, count(*) AS saves, count(DISTINCT airport_id) AS airports
+    SELECT editor, min(saved) AS started_at, max(saved) AS ended_at,
+           count(*) AS saves, count(DISTINCT airport_id) AS airports
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY editor ORDER BY saved) AS sitting FROM marked)
     GROUP BY editor, sitting"""

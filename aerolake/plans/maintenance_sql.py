@@ -26,12 +26,14 @@ COMPACT_AIRPORTS = f"""
 
 PURGE_DELISTED_AIRPORTS = f"""
     WITH {POLLS},
-    latest AS (FROM complete QUALIFY row_number() OVER (PARTITION BY feed_url ORDER BY started_at DESC, poll_id DESC) = 1),
+    latest AS (
+        FROM complete QUALIFY row_number() OVER (PARTITION BY feed_url ORDER BY started_at DESC, poll_id DESC) = 1),
     delisted AS (
         SELECT airport_id, max(started_at) AS last_listed_at FROM listings JOIN complete USING (feed_url, poll_id)
         WHERE airport_id NOT IN (SELECT airport_id FROM listings JOIN latest USING (feed_url, poll_id))
         GROUP BY ALL)
-    SELECT airport_id, count(*) AS rows_deleted, last_listed_at FROM airports JOIN delisted USING (airport_id) GROUP BY ALL"""
+    SELECT airport_id, count(*) AS rows_deleted, last_listed_at
+    FROM airports JOIN delisted USING (airport_id) GROUP BY ALL"""
 
 TOPIC_BACKFILL = f"""
     SELECT msg_partition, msg_offset, item_pos, airport_id,

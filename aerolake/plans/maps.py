@@ -1,11 +1,12 @@
 """The map's markers in forms that a browser can handle: tiles, a fair sample, and GeoJSON files."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.numbers import finite, has_usable_position
+from aerolake.functions.numbers import clamp, finite, has_usable_position
 from aerolake.operators.keyed import top_per_key
 from aerolake.session import scratch_path
 from aerolake.sinks.parquet_table import write_table
@@ -22,12 +23,15 @@ def tile_pyramid(airports: DataFrame, max_zoom: int = 10) -> DataFrame:
 
     Rows are aggregated once, at the finest zoom. The coarser tiles are sums of those, found by dropping bits.
     """
-    n = 2**max_zoom
-    across, down = "(longitude + 180) / 360", "(1 - asinh(tan(radians(greatest(least(latitude, 89), -89)))) / pi()) / 2"
+    # The map ends near 85°, so clamping the latitude changes no tile, but keeps the tangent finite.
+    across = (F.col("longitude") + 180) / 360
+    down = (1 - F.asinh(F.tan(F.radians(clamp(F.col("latitude"), -89, 89)))) / math.pi) / 2
+    tiles = 2**max_zoom
+    x, y = (clamp(F.floor(tiles * share), 0, tiles - 1).cast("int") for share in (across, down))
     elevation = finite("elevation_meters")
     finest = (
         airports.where(has_usable_position())
-        .groupBy(*(F.expr(f"int(greatest(least(floor({n} * {share}), {n - 1}), 0)) AS {name}") for name, share in (("x", across), ("y", down))))
+        .groupBy(x.alias("x"), y.alias("y"))
         .agg(
             F.count("*").alias("points"),
             F.sum("longitude").alias("longitude"),
@@ -56,7 +60,8 @@ def sample_by_cell(airports: DataFrame, per_cell: int = 10, cell_degrees: float
     instead, and their times are generated in order: with n still waiting, the next comes n times as fast.
     """
     shown = ("airport_id", "name", "longitude", "latitude", "elevation_meters")
-    cell = {"cell_x": F.floor(F.col("longitude") / cell_degrees).cast("int"), "cell_y": F.floor(F.col("latitude") / cell_degrees).cast("int")}
+    axes = {"cell_x": "longitude", "cell_y": "latitude"}
+    cell = {name: F.floor(F.col(degrees) / cell_degrees).cast("int") for name, degrees in axes.items()}
     usable = airports.where(has_usable_position())
     variants = usable.groupBy(*shown).agg(F.first(F.struct(*shown)).alias("row"), F.count("*").alias("copies"))
 
@@ -72,10 +77,11 @@ def sample_by_cell(airports: DataFrame, per_cell: int = 10, cell_degrees: float
 
 def write_features(airports: DataFrame, path: str) -> int:
     """Write a GeoJSON Feature per line to the new folder ``path``; returns how many rows had no usable position."""
+    elevation = finite("elevation_meters").alias("elevation_meters")
     feature = F.struct(
         F.lit("Feature").alias("type"),
         F.expr("struct('Point' AS type, array(longitude, latitude) AS coordinates) AS geometry"),
-        F.struct("airport_id", "name", "icao", finite("elevation_meters").alias("elevation_meters")).alias("properties"),
+        F.struct("airport_id", "name", "icao", elevation).alias("properties"),
     )
     seen = Observation()
     observed = airports.observe(seen, F.count_if(~has_usable_position()).alias("unplaced"))

@@ -74,12 +74,15 @@ def diff_polls(polls: Polls) -> DataFrame:
     roles = chained.where("earlier IS NOT NULL").selectExpr(
         "feed_url", "poll_id AS later", "earlier", "stack(2, poll_id, true, earlier, false) AS (poll_id, is_later)"
     )
-    change = """CASE WHEN bool_and(is_later) THEN 'added' WHEN NOT bool_or(is_later) THEN 'removed'
-                     WHEN NOT max(if(is_later, version, NULL)) <=> max(if(is_later, NULL, version)) THEN 'changed' END"""
+    change = (
+        F.when(F.bool_and("is_later"), "added")
+        .when(~F.bool_or("is_later"), "removed")
+        .when(F.expr("NOT max(if(is_later, version, NULL)) <=> max(if(is_later, NULL, version))"), "changed")
+    )
     return (
         join_by(polls.listings, roles, POLL)
         .groupBy("feed_url", "later", "earlier", "airport_id")
-        .agg(F.expr(change).alias("change"))
+        .agg(change.alias("change"))
         .where("change IS NOT NULL")
         .withColumnsRenamed({"later": "poll_id", "earlier": "previous_poll_id"})
     )

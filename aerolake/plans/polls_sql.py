@@ -6,9 +6,11 @@ POLLS = f"""
     responses AS ({JUDGED_RESPONSES}),
     counted AS (
         FROM responses WHERE usable
-        QUALIFY row_number() OVER (PARTITION BY feed_url, poll_id, page_no ORDER BY fetched_at DESC, request_id DESC) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY feed_url, poll_id, page_no ORDER BY fetched_at DESC, request_id DESC) = 1),
     listings AS (
-        SELECT feed_url, poll_id, {typed("item", "$._id", "VARCHAR")} AS airport_id, max({typed("item", "$.__v", "INT")}) AS v
+        SELECT feed_url, poll_id, {typed("item", "$._id", "VARCHAR")} AS airport_id,
+               max({typed("item", "$.__v", "INT")}) AS v
         FROM (SELECT feed_url, poll_id, unnest(items) AS item FROM counted)
         WHERE airport_id IS NOT NULL GROUP BY ALL),
     stated AS (
@@ -16,8 +18,7 @@ POLLS = f"""
                sum(len(items)) AS items, list(page_no) AS present
         FROM counted GROUP BY ALL),
     polls AS (
-        SELECT *, if(total_pages IS NULL, NULL,
-                     len([n FOR n IN generate_series(1, total_pages) IF NOT list_contains(present, n)]))::INT AS missing_pages
+        SELECT *, len([n FOR n IN generate_series(1, total_pages) IF n NOT IN present])::INT AS missing_pages
         FROM (SELECT feed_url, poll_id, count(*) AS requests, count(*) FILTER (NOT usable) AS failed_requests,
                      {utc("min(fetched_at)")} AS started_at
               FROM responses GROUP BY ALL)
@@ -35,11 +36,13 @@ POLL_COMPLETENESS = f"""
 POLL_DIFF = f"""
     WITH {POLLS},
     steps AS (
-        SELECT feed_url, poll_id, lag(poll_id) OVER (PARTITION BY feed_url ORDER BY started_at, poll_id) AS previous_poll_id
+        SELECT feed_url, poll_id,
+               lag(poll_id) OVER (PARTITION BY feed_url ORDER BY started_at, poll_id) AS previous_poll_id
         FROM complete QUALIFY previous_poll_id IS NOT NULL),
     later AS (SELECT s.*, airport_id, v FROM steps s JOIN listings l USING (feed_url, poll_id)),
     earlier AS (
-        SELECT s.*, airport_id, v FROM steps s JOIN listings l ON l.feed_url = s.feed_url AND l.poll_id = s.previous_poll_id)
+        SELECT s.*, airport_id, v
+        FROM steps s JOIN listings l ON l.feed_url = s.feed_url AND l.poll_id = s.previous_poll_id)
     SELECT feed_url, poll_id, previous_poll_id, airport_id,
            CASE WHEN earlier.airport_id IS NULL THEN 'added' WHEN later.airport_id IS NULL THEN 'removed'
                 WHEN later.v IS DISTINCT FROM earlier.v THEN 'changed' END AS change

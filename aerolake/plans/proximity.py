@@ -1,26 +1,25 @@
-"""Questions about airports and their surroundings."""
+"""Questions about airports and their surroundings.
+
+Sites that share a position are reduced before any search, so that many ids in one spot never meet pair by pair.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.numbers import finite, has_usable_position
 from aerolake.operators.joins import join_by
-from aerolake.operators.keyed import top_per_key
 from aerolake.session import materialize
 from aerolake.sources.tables import read_table
 from aerolake.spatial.clusters import cluster_by_density
 from aerolake.spatial.hops import hops_to_source
 from aerolake.spatial.local_medians import local_outliers
-from aerolake.spatial.nearest import nearest_places
+from aerolake.spatial.nearest import nearest_neighbours
 from aerolake.spatial.polygons import locate
 from aerolake.spatial.sphere import POSITION, with_xyz
 
 
 def sites_of(airports: DataFrame, *carry: str) -> DataFrame:
-    """One row per id that has a usable position: its least position, and then the least of the ``carry`` columns.
-
-    The jobs here search from distinct positions, not from sites, so that many ids in one spot cost no more than one.
-    """
+    """One row per id that has a usable position: its least position, and then the least of the ``carry`` columns."""
     placed = airports.where(F.isnotnull("airport_id") & has_usable_position())
     least = placed.groupBy("airport_id").agg(F.min(F.struct(*POSITION, *carry)).alias("site"))
     return materialize(least.select("airport_id", "site.*"))
@@ -28,19 +27,10 @@ def sites_of(airports: DataFrame, *carry: str) -> DataFrame:
 
 def alternates(airports: DataFrame, k: int = 3, max_km: float = 100) -> DataFrame:
     """For each site, the ``k`` nearest other sites within ``max_km``; ties go by id."""
-    sites = sites_of(airports)
-    # One more than k is kept throughout, because a site may find itself.
-    places = materialize(
-        top_per_key(sites, POSITION, ["airport_id"], k + 1)
-        .groupBy(*POSITION)
-        .agg(F.expr("sort_array(collect_list(airport_id)) AS content"))
-    )
-    ids = "flatten(transform(nearest, place -> transform(place.content, id -> struct(place.distance_km, id))))"
-    others = f"slice(sort_array(filter({ids}, other -> other.id != airport_id)), 1, {k})"
     return (
-        join_by(sites, nearest_places(places, places, k + 1, max_km), POSITION)
-        .selectExpr("airport_id", f"posexplode({others}) AS (place, other)")
-        .selectExpr("airport_id", "place + 1 AS rank", "other.id AS neighbour_id", "other.distance_km")
+        nearest_neighbours(sites_of(airports).withColumnRenamed("airport_id", "node"), k, max_km)
+        .selectExpr("node AS airport_id", "posexplode(nearest) AS (place, near)")
+        .selectExpr("airport_id", "place + 1 AS rank", "near.neighbour AS neighbour_id", "near.distance_km")
     )
 
 
@@ -53,8 +43,8 @@ def odd_elevations(airports: DataFrame, km: float = 10, tolerance: float = 200,
 def dense_areas(airports: DataFrame, km: float = 10, min_neighbours: int = 4) -> DataFrame:
     """Each site's ``role`` (core, border or noise) and its cluster, named after the least core id."""
     sites = sites_of(airports)
-    places = materialize(with_xyz(sites.groupBy(*POSITION).agg(F.min("airport_id").alias("node"), F.count("*").alias("weight"))))
-    roles = places.join(cluster_by_density(places.drop(*POSITION), km, min_neighbours + 1), "node")
+    spots = sites.groupBy(*POSITION).agg(F.min("airport_id").alias("name"), F.count("*").alias("weight"))
+    roles = cluster_by_density(with_xyz(spots), km, min_neighbours + 1)
     return join_by(sites, roles, POSITION).selectExpr("airport_id", "role", "cluster AS cluster_id")
 
 

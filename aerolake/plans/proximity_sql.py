@@ -33,10 +33,13 @@ DENSITY_CLUSTERS = f"""
     core AS (SELECT airport_id FROM pairs GROUP BY ALL HAVING count(*) >= 4),
     reach(airport_id, origin) AS (
         SELECT airport_id, airport_id FROM core
-        UNION SELECT other, origin FROM reach JOIN pairs USING (airport_id) WHERE other IN (FROM core) AND origin < other),
+        UNION SELECT other, origin FROM reach JOIN pairs USING (airport_id)
+        WHERE other IN (FROM core) AND origin < other),
     clustered AS (SELECT airport_id, min(origin) AS own FROM reach GROUP BY ALL),
-    beside AS (SELECT p.airport_id, min(own) AS nearby FROM pairs p JOIN clustered c ON c.airport_id = other GROUP BY ALL)
-    SELECT airport_id, CASE WHEN own IS NOT NULL THEN 'core' WHEN nearby IS NOT NULL THEN 'border' ELSE 'noise' END AS role,
+    beside AS (
+        SELECT p.airport_id, min(own) AS nearby FROM pairs p JOIN clustered c ON c.airport_id = other GROUP BY ALL)
+    SELECT airport_id,
+           CASE WHEN own IS NOT NULL THEN 'core' WHEN nearby IS NOT NULL THEN 'border' ELSE 'noise' END AS role,
            coalesce(own, nearby) AS cluster_id
     FROM sites LEFT JOIN clustered USING (airport_id) LEFT JOIN beside USING (airport_id)"""
 
@@ -57,10 +60,13 @@ LOCATE_COUNTRY = f"""
         SELECT longitude, latitude, code
         FROM (SELECT DISTINCT longitude, latitude FROM airports WHERE {USABLE_POSITION})
         JOIN edges ON latitude >= least(p.latitude, q.latitude) AND latitude < greatest(p.latitude, q.latitude)
-        WHERE longitude < p.longitude + (latitude - p.latitude) * (q.longitude - p.longitude) / (q.latitude - p.latitude)
+        WHERE longitude - p.longitude
+              < (latitude - p.latitude) * (q.longitude - p.longitude) / (q.latitude - p.latitude)
         GROUP BY ALL HAVING count(*) % 2 = 1)
     SELECT airport_id, country, longitude, latitude, located_country,
            CASE WHEN NOT {USABLE_POSITION} THEN 'no_position' WHEN located_country IS NULL THEN 'outside'
-                WHEN country IS NULL THEN 'filled' WHEN country = located_country THEN 'match' ELSE 'mismatch' END AS verdict
+                WHEN country IS NULL THEN 'filled' WHEN country = located_country THEN 'match'
+                ELSE 'mismatch' END AS verdict
     FROM airports
-    LEFT JOIN (SELECT longitude, latitude, min(code) AS located_country FROM inside GROUP BY ALL) USING (longitude, latitude)"""
+    LEFT JOIN (SELECT longitude, latitude, min(code) AS located_country FROM inside GROUP BY ALL)
+    USING (longitude, latitude)"""

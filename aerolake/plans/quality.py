@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, NumericType, StringType
+from pyspark.sql.types import FractionalType, NumericType, StringType, StructField
 
 from aerolake.functions.numbers import finite, has_usable_position, is_plausible_elevation
 from aerolake.functions.text import normal_code, tidy_code, tidy_name
@@ -56,12 +56,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     The table is read once, as a list of cells in which equal values are counted before the shuffle.
     """
-    cells, numeric = [], []
-    for place, field in enumerate(rows.schema):
-        is_text = isinstance(field.dataType, StringType)
-        cells.append(f"{place}, `{field.name}`, double(NULL)" if is_text else f"{place}, string(NULL), double(`{field.name}`)")
-        if isinstance(field.dataType, NumericType):
-            numeric.append(place)
+    fields = list(enumerate(rows.schema))
+    numeric = [place for place, field in fields if isinstance(field.dataType, NumericType)]
+    cells = [f"{place}, {_text_and_number(field)}" for place, field in fields]
     values = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, text, number)")
     # A cell that counts for nothing keeps each column in the result when the table is empty.
     blanks = rows.sparkSession.range(len(cells), numPartitions=1).selectExpr("int(id)", "NULL", "NULL", "0")
@@ -83,11 +80,19 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return profile.select(F.lit(rows.columns)[F.col("place")].alias("column_name"), *profile.columns[1:])
 
 
+def _text_and_number(field: StructField) -> str:
+    if isinstance(field.dataType, StringType):
+        return f"`{field.name}`, double(NULL)"
+    return f"string(NULL), double(`{field.name}`)"
+
+
 def shared_codes(airports: DataFrame) -> DataFrame:
     """The ICAO and IATA codes, in normal form, that at least two different ids hold."""
     both = F.stack(F.lit(2), F.lit("icao"), normal_code("icao"), F.lit("iata"), normal_code("iata"))
-    claims = airports.select("airport_id", "country", both.alias("code_kind", "code")).dropna(subset=["airport_id", "code"])
-    holders = claims.groupBy("code_kind", "code").agg(F.min("airport_id").alias("first_id"), F.max("airport_id").alias("last_id"))
+    identified = airports.where("airport_id IS NOT NULL")
+    claims = identified.select("airport_id", "country", both.alias("code_kind", "code")).where("code IS NOT NULL")
+    extremes = (F.min("airport_id").alias("first_id"), F.max("airport_id").alias("last_id"))
+    holders = claims.groupBy("code_kind", "code").agg(*extremes)
     # Nearly every code has one holder, so the costly distinct counts are taken only for the others.
     return (
         join_by(claims, holders.where("first_id != last_id"), ["code_kind", "code"])
@@ -113,8 +118,10 @@ def check_elevation_units(deliveries: DataFrame, tolerance_meters: float = 1) ->
         .when(F.expr("abs(implied - meters)") <= tolerance_meters, "consistent")
         .otherwise("inconsistent")
     )
-    meters = F.coalesce(*(F.when(unit == code, raw.cast("double") * factor) for code, factor in METERS_PER_UNIT.items()))
-    checked = readings.where(raw.isNotNull()).withColumn("meters", meters).withColumn("verdict", verdict)
+    factor = F.coalesce(*(F.when(unit == code, meters) for code, meters in METERS_PER_UNIT.items()))
+    converted = readings.where(raw.isNotNull()).withColumn("meters", raw.cast("double") * factor)
+    checked = converted.withColumn("verdict", verdict)
+    # With the text columns among the keys, Spark can weed out the copies by hashing instead of sorting.
     return checked.drop("implied").dropDuplicates(["delivery_id", "airport_id", "verdict"])
 
 

@@ -90,12 +90,10 @@ def highest_per_country(airports: DataFrame, k: int = 3) -> DataFrame:
 
 def growth_by_region(airports: DataFrame, countries: DataFrame) -> DataFrame:
     """The ids created per world region and UTC month, with a running total over each region's months."""
-    dated = airports.select("airport_id", "country", instant_of("created_at").alias("created_at"))
-    per_country = (
-        first_per_key(dated.dropna(subset=["airport_id", "created_at"]), ["airport_id"], ["created_at", *nulls_last("country")])
-        .groupBy("country", utc_month("created_at").alias("month"))
-        .count()
-    )
+    rows = airports.select("airport_id", "country", instant_of("created_at").alias("created_at"))
+    dated = rows.dropna(subset=["airport_id", "created_at"])
+    firsts = first_per_key(dated, ["airport_id"], ["created_at", *nulls_last("country")])
+    per_country = firsts.groupBy("country", utc_month("created_at").alias("month")).count()
     return (
         per_country.join(countries.select("country", "world_region"), "country", "left")
         .groupBy("world_region", "month")

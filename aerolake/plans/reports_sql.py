@@ -22,7 +22,8 @@ CATEGORY_BREAKDOWN_BY_RULES = """
         SELECT scheme, (SELECT arg_min(r.category, rule_id) FROM category_rules r
                         WHERE r.scheme = a.scheme AND r.category IS NOT NULL
                           AND list_contains(type_codes, airport_type)) AS label
-        FROM (SELECT airport_type, unnest((SELECT list(DISTINCT scheme) FROM category_rules)) AS scheme FROM airports) a)
+        FROM (SELECT airport_type, unnest((SELECT list(DISTINCT scheme) FROM category_rules)) AS scheme
+              FROM airports) a)
     SELECT scheme, coalesce(label, 'Inconnu') AS category, count(*) AS total,
            100 * count(*) / (SELECT count(*) FROM airports) AS percent
     FROM labelled GROUP BY scheme, category"""

@@ -11,7 +11,8 @@ from aerolake.schemas import AIRPORT_COLUMNS
 COLUMNS = ", ".join(AIRPORT_COLUMNS)
 USABLE_POSITION = """coalesce(longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
                               AND NOT (longitude = 0 AND latitude = 0), false)"""
-OWNERSHIP = f"if(is_private IS NULL, '{UNKNOWN}', if(is_private, '{OWNERSHIP_LABELS[True]}', '{OWNERSHIP_LABELS[False]}'))"
+OWNERSHIP = f"""CASE is_private WHEN true THEN '{OWNERSHIP_LABELS[True]}' WHEN false THEN '{OWNERSHIP_LABELS[False]}'
+                                ELSE '{UNKNOWN}' END"""
 
 _NUMBERS = "'BIGINT', 'UBIGINT', 'DOUBLE'"
 _JSON_TYPES = {
@@ -52,13 +53,16 @@ def instant(text: str) -> str:
 
 def typed(json: str, path: str, sql_type: str) -> str:
     """The value at a JSON path if it has the declared type, else null."""
-    return f"if(json_type({json}, '{path}') IN ({_JSON_TYPES[sql_type]}), try_cast(({json} ->> '{path}') AS {sql_type}), NULL)"
+    value = f"try_cast(({json} ->> '{path}') AS {sql_type})"
+    return f"if(json_type({json}, '{path}') IN ({_JSON_TYPES[sql_type]}), {value}, NULL)"
 
 
 def _pages(table: str, text: str) -> str:
     return f"""
-        SELECT *, {typed("root", "$.limit", "INT")} AS page_limit, {typed("root", "$.totalCount", "INT")} AS total_count,
-               {typed("root", "$.totalPages", "INT")} AS total_pages, {typed("root", "$.page", "INT")} AS page,
+        SELECT *, {typed("root", "$.limit", "INT")} AS page_limit,
+               {typed("root", "$.totalCount", "INT")} AS total_count,
+               {typed("root", "$.totalPages", "INT")} AS total_pages,
+               {typed("root", "$.page", "INT")} AS page,
                if(json_type(root, '$.items') = 'ARRAY', json_extract(root, '$.items[*]'), NULL) AS items
         FROM (SELECT *, if(json_type(try_cast({text} AS JSON)) = 'OBJECT', {text}, NULL) AS root FROM {table})"""
 

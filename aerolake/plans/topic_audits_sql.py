@@ -31,7 +31,8 @@ ICAO_COVERAGE = f"""
         FROM ({FLAT_ITEMS}) WHERE airport_id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY airport_id ORDER BY msg_partition, msg_offset, item_pos) = 1)
     SELECT country, count(*) AS airports_seen, count(*) FILTER (coded = 0) AS airports_lost,
-           count(*) FILTER (coded > 0 AND icao IS NULL) AS coded_later, 100 * airports_lost / airports_seen AS lost_percent
+           count(*) FILTER (coded > 0 AND icao IS NULL) AS coded_later,
+           100 * airports_lost / airports_seen AS lost_percent
     FROM firsts GROUP BY country"""
 
 TOPIC_TABLE_RECONCILIATION = f"""

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,8 +29,21 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the ``settings`` that the session leaves unset."""
+    missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in missing.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
+    """This application's part of the folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
     Only a session on a single machine may go without the setting; it gets a temporary folder.
     """

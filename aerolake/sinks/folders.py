@@ -42,6 +42,10 @@ class Folder:
         """The number of :meth:`names`, without fetching them."""
         return len(self._matches(pattern))
 
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def set_modified(self, epoch_millis: int) -> None:
         """Set the modification time. Object stores ignore the request, which is raised as an error."""
         self._files.setTimes(self._path, epoch_millis, -1)

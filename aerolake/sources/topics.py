@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.operators.frames import empty_frame
+from aerolake.operators.frames import ROW_IN_TASK
 from aerolake.schemas import MESSAGE
 from aerolake.sinks.folders import Folder
 from aerolake.sources.tables import stream_parquet
@@ -73,11 +73,12 @@ class FolderTopic(Topic):
         return (messages.where(F.col("topic") == self.name) if self.name else messages).selectExpr(*MESSAGE.names)
 
     def _send(self, records: DataFrame) -> None:
-        retained = self.read() if Folder(self.spark, self.path).exists() else empty_frame(self.spark, MESSAGE)
-        next_offset = retained.selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
-        # Each task writes one partition of the log; the low 33 bits of the generated id count its rows.
+        next_offset = 0
+        if Folder(self.spark, self.path).exists():
+            next_offset = self.read().selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
+        # Each task writes one partition of the log.
         records.selectExpr(
-            f"{next_offset}L + (monotonically_increasing_id() & {2**33 - 1}) AS msg_offset",
+            f"{next_offset}L + {ROW_IN_TASK} AS msg_offset",
             "spark_partition_id() AS msg_partition",
             "topic",
             "key AS msg_key",

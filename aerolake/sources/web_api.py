@@ -60,8 +60,8 @@ class HttpTransport:
             except urllib.error.HTTPError as refusal:
                 response = refusal
             with response:
-                wait = response.headers.get("Retry-After", "")
-                return Answer(response.status, response.read().decode(errors="replace"), int(wait) if wait.isdigit() else 0)
+                body, wait = response.read().decode(errors="replace"), response.headers.get("Retry-After", "")
+                return Answer(response.status, body, int(wait) if wait.isdecimal() else 0)
         except (OSError, http.client.HTTPException):
             return Answer(None, None)
 

@@ -3,42 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.operators.graphs import group_nodes
+from aerolake.operators.graphs import with_component
 from aerolake.operators.joins import join_by
-from aerolake.operators.keyed import top_per_key
 from aerolake.session import materialize
+from aerolake.spatial.grid import Grid
 from aerolake.spatial.linkage import spanning_links
-from aerolake.spatial.radius import pairs_within
 from aerolake.spatial.sphere import AXES, chord_for, clique_side, cube_indexes
 
 
 def cluster_by_density(points: DataFrame, km: float, min_weight: int) -> DataFrame:
-    """Give each point ``(node, weight, x, y, z)`` a ``role`` and a ``cluster``, named after its least core node.
+    """Add a ``role`` and a ``cluster`` to points that have a unique ``name``, a ``weight`` and ``x, y, z``.
 
-    A point is core if the points within ``km``, itself included, weigh ``min_weight`` or more. Any other is
-    border, and joins the least cluster among the core points near it, or else noise.
+    A point is core if the points within ``km``, itself included, weigh ``min_weight`` or more. Chains of core
+    points form a cluster, which takes the least of their names. Any other point is border, and joins the least
+    cluster among the core points near it, or else noise.
     """
-    chord = chord_for(km)
-    # A small cube that is heavy enough makes all its points core, so only points in light cubes have to search.
-    # Few of those fit around any place, which keeps the search linear.
-    cubed = points.withColumn("cube", F.struct(*cube_indexes(clique_side(chord))))
-    heavy = cubed.groupBy("cube").agg(F.sum("weight").alias("total")).where(F.col("total") >= min_weight)
-    searchers = materialize(join_by(cubed, heavy, ["cube"], "left_anti").select("node", *AXES))
-    pairs = pairs_within(searchers, points, chord).select("node", "other_node", "other_weight")
-    outsiders = materialize(
-        top_per_key(pairs, ["node"], ["other_node"], min_weight)
-        .groupBy("node")
-        .agg(F.sum("other_weight").alias("total"), F.collect_list("other_node").alias("near"))
-        .where(F.col("total") < min_weight)
-    )
+    numbered = materialize(points.withColumn("node", F.monotonically_increasing_id()))
+    grid = Grid.fit(numbered, chord_for(km))
+    outsiders = materialize(_outsiders(numbered, grid, min_weight))
+
+    core = materialize(numbered.join(outsiders, "node", "left_anti"))
+    members = materialize(with_component(core, spanning_links(core.select("node", *AXES), grid)))
+    names = members.groupBy("component").agg(F.min("name").alias("cluster"))
+    clustered = materialize(join_by(members, names, ["component"]))
 
-    core = materialize(points.join(outsiders, "node", "left_anti").select("node", *AXES))
-    clustered = materialize(group_nodes(core, spanning_links(core, chord)).selectExpr("node", "group_id AS cluster"))
-    attached = (
-        outsiders.select("node", F.explode("near").alias("neighbour"))
-        .join(clustered.withColumnRenamed("node", "neighbour"), "neighbour", "left")
-        .groupBy("node")
-        .agg(F.min("cluster").alias("cluster"))
-        .withColumn("role", F.expr("if(cluster IS NULL, 'noise', 'border')"))
+    beside = grid.around_few(outsiders.select("node", *AXES), clustered.select("cluster", *AXES))
+    attached = outsiders.join(beside.groupBy("node").agg(F.min("other_cluster").alias("cluster")), "node", "left")
+    return clustered.selectExpr(*points.columns, "'core' AS role", "cluster").union(
+        attached.selectExpr(*points.columns, "if(cluster IS NULL, 'noise', 'border')", "cluster")
     )
-    return clustered.withColumn("role", F.lit("core")).union(attached)
+
+
+def _outsiders(points: DataFrame, grid: Grid, min_weight: int) -> DataFrame:
+    """The points that are not core.
+
+    On a crowded map, a small cube that is heavy enough makes all its points core, and only those in light cubes
+    have to search. Few of them fit around any place, which keeps the search linear.
+    """
+    searchers = points
+    if grid.is_crowded:
+        cubed = points.withColumn("cube", F.struct(*cube_indexes(clique_side(grid.chord))))
+        heavy = cubed.groupBy("cube").agg(F.sum("weight").alias("total")).where(F.col("total") >= min_weight)
+        searchers = materialize(join_by(cubed, heavy, ["cube"], "left_anti").drop("cube"))
+    surroundings = grid.around(searchers, points.select("weight", *AXES)).groupBy("cell", *points.columns)
+    weighed = surroundings.agg(F.sum("other_weight").alias("total"))
+    return weighed.where(F.col("total") < min_weight).select(*points.columns)

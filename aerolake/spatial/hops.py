@@ -8,7 +8,7 @@ from aerolake.operators.graphs import fewest_hops
 from aerolake.operators.joins import join_by
 from aerolake.operators.keyed import top_per_key
 from aerolake.session import materialize, stage_counting
-from aerolake.spatial.radius import SPARSE, crowding, in_home_cell, in_nearby_cells, join_cells, pairs_within
+from aerolake.spatial.grid import Grid
 from aerolake.spatial.sphere import AXES, chord_for, cube_indexes
 
 # Paths are followed inside one task as long as they stay within an area this many hops wide.
@@ -23,35 +23,35 @@ def hops_to_source(points: DataFrame, km: float) -> DataFrame:
     areas are soon left behind, and the sparse rest, where the long paths are, is solved as a graph.
     """
     chord, hops, reached = chord_for(km), 0, []
-    while crowding(points, chord) > SPARSE:
+    while (grid := Grid.fit(points, chord)).is_crowded:
         frontier = points.where("source IS NOT NULL")
         reached.append(frontier.selectExpr("node", f"{hops} AS hops", "source"))
         waiting = points.where("source IS NULL").drop("source")
-        points, advanced = stage_counting(_with_least_source(waiting, frontier, chord), F.isnotnull("source"))
+        points, advanced = stage_counting(_with_least_source(waiting, frontier, grid), F.isnotnull("source"))
         if not advanced:
             return union_all(reached)
         hops += 1
 
     nodes = points.withColumn("area", F.xxhash64(*cube_indexes(_AREA_IN_HOPS * chord)))
-    pairs = pairs_within(nodes.drop("source"), points.where("source IS NULL").select("node", *AXES), chord)
+    pairs = grid.around(nodes.drop("source"), points.where("source IS NULL").select("node", *AXES))
     rest = fewest_hops(nodes, pairs.where("node != other_node").select("area", "node", "other_node"))
     return union_all([*reached, rest.withColumn("hops", F.col("hops") + hops)])
 
 
-def _with_least_source(waiting: DataFrame, frontier: DataFrame, chord: float) -> DataFrame:
-    """Add to each waiting point the least ``source`` among the frontier points within ``chord``, if any.
+def _with_least_source(waiting: DataFrame, frontier: DataFrame, grid: Grid) -> DataFrame:
+    """Add to each waiting point the least ``source`` among the frontier points within reach, if any.
 
     Points first try the few least sources of each nearby cell. They search the rest of a cell only if it could
     still hold something less than what they have found.
     """
-    residents = in_home_cell(frontier, chord)
-    leaders = materialize(top_per_key(residents, ["cell"], ["source", "node"], _LEADERS_PER_CELL))
-    guessed = materialize(waiting.join(_least_source(in_nearby_cells(waiting, chord), leaders, chord, "guess"), "node", "left"))
-    cutoffs = leaders.where(F.col("rank") == _LEADERS_PER_CELL).selectExpr("cell", "source AS cutoff")
-    unsure = join_by(in_nearby_cells(guessed, chord), cutoffs, ["cell"]).where("guess IS NULL OR guess > cutoff")
-    checked = guessed.join(_least_source(materialize(unsure), residents, chord, "found"), "node", "left")
-    return checked.select(*waiting.columns, F.least("guess", "found").alias("source"))
 
+    def least_source(searchers: DataFrame, residents: DataFrame, name: str) -> DataFrame:
+        return grid.join(searchers, residents).groupBy("node").agg(F.min("other_source").alias(name))
 
-def _least_source(searchers: DataFrame, residents: DataFrame, chord: float, name: str) -> DataFrame:
-    return join_cells(searchers, residents, chord).groupBy("node").agg(F.min("other_source").alias(name))
+    sources = grid.at_home(frontier)
+    leaders = materialize(top_per_key(sources, ["cell"], ["source", "node"], _LEADERS_PER_CELL))
+    guessed = materialize(waiting.join(least_source(grid.nearby(waiting), leaders, "guess"), "node", "left"))
+    cutoffs = leaders.where(F.col("rank") == _LEADERS_PER_CELL).selectExpr("cell", "source AS cutoff")
+    unsure = join_by(grid.nearby(guessed), cutoffs, ["cell"]).where("guess IS NULL OR guess > cutoff")
+    checked = guessed.join(least_source(materialize(unsure), sources, "found"), "node", "left")
+    return checked.select(*waiting.columns, F.least("guess", "found").alias("source"))

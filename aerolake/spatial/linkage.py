@@ -2,82 +2,95 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.operators.frames import as_other, union_all
 from aerolake.operators.joins import join_by
 from aerolake.session import materialize, stage, stage_counting
-from aerolake.spatial.radius import SPARSE, crowding, pairs_within
+from aerolake.spatial.grid import Grid
 from aerolake.spatial.sphere import AXES, clique_side, cube_indexes, is_within
 
-PairFinder = Callable[[DataFrame, float], DataFrame]
+PairFinder = Callable[[DataFrame, Grid], DataFrame]
 
+_EDGE = ["node", "other_node"]
 # Two boxes are compared point by point only if that takes no more tests than this.
 _DIRECT_TESTS = 4096
 # Boxes below this side, a few nanometres on the ground, cannot be told apart in double precision.
 _SMALLEST_SIDE = 1e-15
 
 
-def near_pairs(points: DataFrame, chord: float) -> DataFrame:
-    """The pairs of points within ``chord``, with the lesser ``node`` first."""
-    return pairs_within(points, points, chord).where("node < other_node")
+def near_pairs(points: DataFrame, grid: Grid) -> DataFrame:
+    """The pairs of points within the grid's reach, with the lesser ``node`` first."""
+    return grid.around(points, points).where("node < other_node")
 
 
 def spanning_links(
-    points: DataFrame, chord: float, labels: Sequence[str] = (), find_pairs: PairFinder = near_pairs
+    points: DataFrame, grid: Grid, labels: Sequence[str] = (), find_pairs: PairFinder = near_pairs
 ) -> DataFrame:
-    """Edges ``(node, other_node)`` with the same connected components as ``find_pairs(points, chord)``.
+    """Edges ``(node, other_node)`` with the same connected components as ``find_pairs(points, grid)``.
 
     ``find_pairs`` may demand more than nearness, but only of the ``labels`` columns, and must accept equal ones.
     On a crowded map, points with equal labels are packed into boxes so small that all members are linked. Each
     then needs one edge to its box's least node, and two boxes need one edge if any of their members are near.
     """
-    if crowding(points, chord) <= SPARSE:
-        return find_pairs(points, chord).select("node", "other_node")
-    side = clique_side(chord)
+    if not grid.is_crowded:
+        return find_pairs(points, grid).select(*_EDGE)
+    side = clique_side(grid.chord)
     members = _boxed(points, labels, side)
     boxes = materialize(_summaries(members))
-    inside = join_by(members, boxes.selectExpr("box", "node AS other_node"), ["box"]).select("node", "other_node")
-    centres = boxes.selectExpr(
-        "*", *(f"box.{name}" for name in labels), *(f"(low.{axis} + high.{axis}) / 2 AS {axis}" for axis in AXES)
-    )
-    return union_all([inside, *_touching(find_pairs(centres, 2 * chord), points, labels, side, chord)])
+    inside = join_by(members, boxes.selectExpr("box", "node AS other_node"), ["box"]).select(*_EDGE)
+    middle = (f"(low.{axis} + high.{axis}) / 2 AS {axis}" for axis in AXES)
+    centres = boxes.selectExpr("*", *(f"box.{name}" for name in labels), *middle)
+    box_pairs = find_pairs(centres, Grid.fit(centres, 2 * grid.chord))
+    return union_all([inside, *_touching(box_pairs, points, labels, side, grid.chord)])
 
 
-def _touching(pairs: DataFrame, points: DataFrame, labels: Sequence[str], side: float, chord: float) -> Iterator[DataFrame]:
+def _touching(
+    pairs: DataFrame, points: DataFrame, labels: Sequence[str], side: float, chord: float
+) -> Iterator[DataFrame]:
     """The edges of those box pairs that have two members within ``chord``.
 
     Most pairs are settled by their bounds or by one sample point of each box, and small ones by their members.
     Those that are left are split into pairs of smaller boxes, which face the same tests.
     """
-    edge = ["node", "other_node"]
-    gaps = (f"pow(greatest(low.{axis} - other_high.{axis}, other_low.{axis} - high.{axis}, 0), 2)" for axis in AXES)
-    may_touch = F.expr(" + ".join(gaps)) <= chord * chord
     while True:
-        is_small = (F.expr("double(size) * other_size") <= _DIRECT_TESTS) | F.lit(side < _SMALLEST_SIDE)
-        verdict = F.when(is_within(chord, "sample.", "other_sample."), "touch").when(is_small, "compare").otherwise("split")
-        judged = stage(pairs.where(may_touch).select(*edge, "box", "other_box", verdict.alias("verdict")))
+        judged = stage(pairs.where(_may_touch(chord)).select(*_EDGE, "box", "other_box", _verdict(side, chord)))
         members = _boxed(points, labels, side).select("box", *AXES)
         compared = judged.where("verdict = 'compare'").join(members, "box").join(as_other(members), "other_box")
-        proven = judged.where("verdict = 'touch'").select(*edge).union(compared.where(is_within(chord)).select(*edge))
-        links = stage(proven.distinct())
+        proven = (judged.where("verdict = 'touch'"), compared.where(is_within(chord)))
+        links = stage(union_all(part.select(*_EDGE) for part in proven).distinct())
         yield links
 
-        unsettled, remaining = stage_counting(judged.where("verdict = 'split'").join(links, edge, "left_anti"))
+        unsettled, remaining = stage_counting(judged.where("verdict = 'split'").join(links, _EDGE, "left_anti"))
         if not remaining:
             return
         side /= 2
-        parent = [*(f"box.{name}" for name in labels), *(f"shiftright(box.cube_{axis}, 1) AS cube_{axis}" for axis in AXES)]
-        halves = _summaries(_boxed(points, labels, side)).drop("node").selectExpr("*", f"struct({', '.join(parent)}) AS parent")
-        parents = unsettled.selectExpr(*edge, "box AS parent", "other_box AS other_parent")
+        halves = _summaries(_boxed(points, labels, side)).drop("node").withColumn("parent", _parent_box(labels))
+        parents = unsettled.selectExpr(*_EDGE, "box AS parent", "other_box AS other_parent")
         pairs = parents.join(halves, "parent").join(as_other(halves), "other_parent")
 
 
+def _may_touch(chord: float) -> Column:
+    gaps = (f"greatest(low.{axis} - other_high.{axis}, other_low.{axis} - high.{axis}, 0)" for axis in AXES)
+    return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= chord * chord
+
+
+def _verdict(side: float, chord: float) -> Column:
+    is_small = (F.expr("double(size) * other_size") <= _DIRECT_TESTS) | F.lit(side < _SMALLEST_SIDE)
+    samples_touch = is_within(chord, "sample.", "other_sample.")
+    return F.when(samples_touch, "touch").when(is_small, "compare").otherwise("split").alias("verdict")
+
+
 def _boxed(points: DataFrame, labels: Sequence[str], side: float) -> DataFrame:
     return points.withColumn("box", F.struct(*labels, *cube_indexes(side)))
 
 
+def _parent_box(labels: Sequence[str]) -> Column:
+    cubes = (F.shiftright(f"box.cube_{axis}", 1).alias(f"cube_{axis}") for axis in AXES)
+    return F.struct(*(F.col(f"box.{name}").alias(name) for name in labels), *cubes)
+
+
 def _summaries(members: DataFrame) -> DataFrame:
     return members.groupBy("box").agg(
         F.min("node").alias("node"),

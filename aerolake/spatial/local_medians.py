@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators.joins import join_by
 from aerolake.session import materialize
-from aerolake.spatial.radius import pairs_within
+from aerolake.spatial.grid import Grid
 from aerolake.spatial.sphere import AXES, POSITION, chord_for, with_xyz
 
 # Values fall into bands a quarter of the tolerance wide. The outermost two bands are open-ended.
@@ -20,30 +20,31 @@ def local_outliers(readings: DataFrame, value: str, km: float, tolerance: float,
     never store the neighbours. The first counts them per band of value, which locates the median roughly and
     clears most positions. The second looks, for the others, only into the bands that hold the middle ranks.
     """
-    chord, width = chord_for(km), tolerance / _BANDS_PER_TOLERANCE
+    width = tolerance / _BANDS_PER_TOLERANCE
     counted = readings.groupBy(*POSITION, F.col(value).cast("double").alias("value")).agg(F.count("*").alias("weight"))
     band = F.expr(f"greatest(least(floor(value / {width}D), {_LAST_BAND}), -{_LAST_BAND})")
     values = materialize(with_xyz(counted).withColumn("band", band))
-    bands = materialize(_middle_bands(values, chord, width, tolerance, min_neighbours))
+    grid = Grid.fit(values, chord_for(km))
+    bands = materialize(_middle_bands(values, grid, width, tolerance, min_neighbours))
 
     # Leaving out a reading's own value moves every rank from its place on up by one.
     lower = f"if(first < {value}, first, second)"
     upper = f"if(total % 2 = 0, {lower}, if(second < {value}, second, third))"
-    judged = join_by(readings, _middle_values(bands, values, chord), POSITION).selectExpr(
+    judged = join_by(readings, _middle_values(bands, values, grid), POSITION).selectExpr(
         *readings.columns, "total - 1 AS neighbours", f"({lower} + {upper}) / 2 AS local_median"
     )
     return judged.where(F.abs(F.col(value) - F.col("local_median")) > tolerance)
 
 
-def _middle_bands(values: DataFrame, chord: float, width: float, tolerance: float, min_neighbours: int) -> DataFrame:
+def _middle_bands(values: DataFrame, grid: Grid, width: float, tolerance: float, min_neighbours: int) -> DataFrame:
     """For each position that may hold an outlier, the bands with the three middle ranks of its surroundings."""
     places = values.groupBy(*POSITION, *AXES).agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
-    place = Window.partitionBy(*POSITION)
+    place = Window.partitionBy(*POSITION, "cell")
     may_stray = f"""abs(band) = {_LAST_BAND} OR highest - band * {width}D > {tolerance}
                     OR (band + 1) * {width}D - lowest > {tolerance}"""
     return (
-        pairs_within(places, values.select(*AXES, "band", "weight"), chord)
-        .groupBy(*POSITION, "lowest", "highest", F.col("other_band").alias("band"))
+        grid.around(places, values.select(*AXES, "band", "weight"))
+        .groupBy(*POSITION, "cell", "lowest", "highest", F.col("other_band").alias("band"))
         .agg(F.sum("other_weight").alias("weight"))
         .withColumns({"through": F.sum("weight").over(place.orderBy("band")), "total": F.sum("weight").over(place)})
         .where(f"total > {min_neighbours} AND through >= total div 2 AND through - weight < total div 2 + 2")
@@ -53,12 +54,12 @@ def _middle_bands(values: DataFrame, chord: float, width: float, tolerance: floa
     )
 
 
-def _middle_values(bands: DataFrame, values: DataFrame, chord: float) -> DataFrame:
+def _middle_values(bands: DataFrame, values: DataFrame, grid: Grid) -> DataFrame:
     """For each position in ``bands``, its ``total`` and the values at rank ``total div 2`` and the next two."""
     ranks = enumerate(("first", "second", "third"))
     in_band = Window.partitionBy(*POSITION, "band").orderBy("other_value")
     return (
-        pairs_within(with_xyz(bands), values.drop(*POSITION), chord, same=["band"])
+        grid.around_few(with_xyz(bands), values.drop(*POSITION), same=["band"])
         .groupBy(*bands.columns, "other_value")
         .agg(F.sum("other_weight").alias("weight"))
         .withColumn("through", F.col("below") + F.sum("weight").over(in_band))

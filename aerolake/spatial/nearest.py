@@ -6,38 +6,49 @@ from pyspark.sql import functions as F
 from aerolake.operators.frames import union_all
 from aerolake.operators.keyed import top_per_key
 from aerolake.session import materialize, materialize_counting
-from aerolake.spatial.radius import SPARSE, crowding, pairs_within
-from aerolake.spatial.sphere import POSITION, chord_for, distance_km, with_xyz
+from aerolake.spatial.grid import Grid
+from aerolake.spatial.sphere import AXES, POSITION, chord_for, distance_km, with_xyz
 
 _WIDEN_BY = 4
 _SMALLEST_RADIUS_KM = 1e-6
 
 
-def nearest_places(queries: DataFrame, places: DataFrame, k: int, max_km: float) -> DataFrame:
-    """For each query position that has any: ``nearest``, its ``k`` nearest places within ``max_km``.
+def nearest_neighbours(points: DataFrame, k: int, max_km: float, value: str = "node") -> DataFrame:
+    """For each point, its ``k`` nearest other points within ``max_km``, among those whose ``value`` is not null.
 
-    Both inputs hold distinct positions, and ``places`` a column ``content``, which also breaks ties. ``nearest`` is
-    a sorted array of ``struct(distance_km, content)``.
+    Points have a unique ``node`` and a position, and should be cheap to read. Each that finds any gets a row with
+    ``nearest``, a sorted array of ``struct(distance_km, neighbour)`` in which ``neighbour`` is the other's value.
 
-    The search starts at a radius that is sparse even where the map is dense. A query that finds ``k`` places is
-    finished, since anything unseen is farther away; only the others search again, four times as far.
+    The search starts at a radius that is sparse even where the map is dense. A point that finds ``k`` others is
+    finished, since anything unseen is farther away; only the rest search again, four times as far.
     """
-    places = materialize(with_xyz(places.select(*POSITION, "content")))
+    searchers = with_xyz(points.select("node", *POSITION))
+    # Of many points in one spot only the first k can be anyone's answer, and one more for when they ask themselves.
+    valued = points.selectExpr("node", *POSITION, f"{value} AS value").where("value IS NOT NULL")
+    leaders = top_per_key(valued, POSITION, ["value", "node"], k + 1)
+    residents, full_spots = materialize_counting(with_xyz(leaders), F.col("rank") > k)
+    spots = searchers.select(*AXES).distinct() if full_spots else searchers
+
     radii = [max_km]
-    while radii[0] > _SMALLEST_RADIUS_KM and crowding(places, chord_for(radii[0])) > SPARSE:
+    while (grid := Grid.fit(spots, chord_for(radii[0]))).is_crowded and radii[0] > _SMALLEST_RADIUS_KM:
         radii.insert(0, radii[0] / _WIDEN_BY)
+    found = _best((Grid(grid.chord) if full_spots else grid).around(searchers, residents), ["node", "cell"], k)
 
-    searching, finished = with_xyz(queries.select(*POSITION)), []
-    for km in radii[:-1]:
-        finished.append(materialize(_nearest_within(searching, places, k, km).where(F.size("nearest") == k)))
-        searching, remaining = materialize_counting(searching.join(finished[-1], list(POSITION), "left_anti"))
+    finished = []
+    for km in radii[1:]:
+        finished.append(materialize(found.where(F.size("nearest") == k)))
+        searchers, remaining = materialize_counting(searchers.join(finished[-1], "node", "left_anti"))
         if not remaining:
-            return union_all(finished)
-    return union_all([*finished, _nearest_within(searching, places, k, max_km)])
-
-
-def _nearest_within(queries: DataFrame, places: DataFrame, k: int, km: float) -> DataFrame:
-    pairs = pairs_within(queries, places, chord_for(km))
-    candidates = pairs.select(*POSITION, distance_km().alias("distance_km"), F.col("other_content").alias("content"))
-    best = top_per_key(candidates, POSITION, ["distance_km", "content"], k)
-    return best.groupBy(*POSITION).agg(F.expr("sort_array(collect_list(struct(distance_km, content))) AS nearest"))
+            break
+        found = _best(Grid(chord_for(km)).around_few(searchers, residents), ["node"], k)
+    else:
+        finished.append(found)
+    return union_all(finished)
+
+
+def _best(pairs: DataFrame, searcher: list[str], k: int) -> DataFrame:
+    """For each searcher that has any, the sorted array ``nearest`` of its best ``k`` pairs."""
+    others = pairs.where("node != other_node").withColumn("distance_km", distance_km())
+    candidates = others.selectExpr(*searcher, "distance_km", "other_value AS neighbour")
+    best = top_per_key(candidates, searcher, ["distance_km", "neighbour"], k).groupBy(*searcher)
+    return best.agg(F.expr("sort_array(collect_list(struct(distance_km, neighbour))) AS nearest")).drop("cell")

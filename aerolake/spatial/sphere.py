@@ -14,7 +14,8 @@ def with_xyz(rows: DataFrame) -> DataFrame:
     """Add the point for each position. Different spellings of one place, such as ±180°, give the same point."""
     angle = "radians(if(longitude = 180, -180, longitude))"
     ring = _ring_radius("latitude")
-    return rows.selectExpr("*", f"{ring} * cos({angle}) AS x", f"{ring} * sin({angle}) AS y", "sin(radians(latitude)) AS z")
+    point = (f"{ring} * cos({angle}) AS x", f"{ring} * sin({angle}) AS y", "sin(radians(latitude)) AS z")
+    return rows.selectExpr("*", *point)
 
 
 def chord_for(km: float) -> float:

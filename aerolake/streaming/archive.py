@@ -56,7 +56,7 @@ def _archived_topic(spark: SparkSession, data_dir: str) -> TopicArchive:
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the topic from its first offsets, and list each message that landed with a digest of its payload."""
     landed = _archived_topic(spark, data_dir).result()
-    return landed.select(*MESSAGE_PLACE, "topic", "msg_key", "msg_time", F.sha2("msg_value", 256).alias("payload_sha256"))
+    return landed.selectExpr(*MESSAGE_PLACE, "topic", "msg_key", "msg_time", "sha2(msg_value, 256) AS payload_sha256")
 
 
 def stream_archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,26 @@
-"""What all streaming jobs share: how they are paced, where they keep progress, and a memory of seen keys."""
+"""What all streaming jobs share: how they are paced, where they keep progress, and how they publish results."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aerolake.operators.frames import cached
-from aerolake.operators.joins import absent_from, narrow_to_batch
+from aerolake.session import fallback_settings
 from aerolake.sinks.batch_log import BatchLog
 
 DEFAULT_INTERVAL = "30 seconds"
 
+# State with an entry per airport outgrows an executor's heap, so it goes to disk unless the session says otherwise.
+_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start_query(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
     """Start a query that records its progress at ``progress``.
@@ -23,10 +32,7 @@ def start_query(writer: DataStreamWriter, progress: str, interval: str | None) -
 
 
 class StreamJob(ABC):
-    """A job whose progress, state and output live together in one folder. Starting it again resumes it.
-
-    No job sets a watermark: messages come days late and must still count, so nothing is dropped or forgotten.
-    """
+    """A job whose progress, state and output live together in one folder. Starting it again resumes it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -41,7 +47,8 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start or resume the job."""
-        return start_query(self.writer(*streams), f"{self.folder}/progress", interval)
+        with fallback_settings(self.spark, _STATE_ON_DISK):
+            return start_query(self.writer(*streams), f"{self.folder}/progress", interval)
 
     def drain(self, *streams: DataFrame) -> DataFrame:
         """Process what the streams hold now, and return the result."""
@@ -49,23 +56,47 @@ class StreamJob(ABC):
         return self.result()
 
 
-def log_updates(aggregated: DataFrame, updates: BatchLog) -> DataStreamWriter:
-    """Write the rows of a streaming aggregation that each micro-batch changes to a log."""
+def allow_lateness(stream: DataFrame, event_time: str, lateness: str | None) -> DataFrame:
+    """Let Spark forget state, and drop rows, that lie more than ``lateness`` behind. None keeps everything."""
+    return stream.withWatermark(event_time, lateness) if lateness else stream
+
+
+def track_keys(stream: DataFrame, keys: Sequence[str | Column], *aggregates: Column) -> DataFrame:
+    """Aggregate a stream by ``keys``, and add ``is_new``: whether this micro-batch is the first with that key.
+
+    Unlike streaming ``dropDuplicates``, it reduces each task's rows before the shuffle, so a hot key stays cheap.
+    Batches are told apart by the current time, which Spark fixes for each and repeats when it retries one.
+    """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(*aggregates, is_new.alias("is_new"))
+
+
+def log_updates(
+    aggregated: DataFrame, log: BatchLog, summarise: Callable[[DataFrame], DataFrame] | None = None
+) -> DataStreamWriter:
+    """Add the rows of a streaming aggregation that each micro-batch touches, or a summary of them, to ``log``."""
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if updates.holds(batch_id):
-            # The rows are stored already, but Spark commits its state only when the batch has been computed.
-            batch.write.format("noop").mode("append").save()
+    def publish(updates: DataFrame, batch_id: int) -> None:
+        if log.holds(batch_id):
+            _advance_state(updates)
         else:
-            updates.add(batch_id, batch)
+            log.add(batch_id, summarise(updates) if summarise else updates)
+
+    return aggregated.writeStream.outputMode("update").foreachBatch(publish)
+
+
+def on_updates(aggregated: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand the rows that each micro-batch touches to ``apply``, which may read them often or not at all."""
+
+    def publish(updates: DataFrame, batch_id: int) -> None:
+        with cached(updates):
+            _advance_state(updates)
+            apply(updates, batch_id)
 
     return aggregated.writeStream.outputMode("update").foreachBatch(publish)
 
 
-def admit_unseen(seen: BatchLog, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to ``seen``, and return, those ``rows`` whose key no earlier batch had. Keys must be unique in ``rows``."""
-    if seen.is_empty(before=batch_id) or seen.holds(batch_id):
-        return seen.add(batch_id, rows)
-    with cached(rows):
-        earlier = narrow_to_batch(seen.unmerged(before=batch_id).select(*keys), rows, keys)
-        return seen.add(batch_id, absent_from(rows, earlier, keys).hint("rebalance"))
+def _advance_state(updates: DataFrame) -> None:
+    """Compute a micro-batch in full, without which Spark does not commit its state."""
+    updates.write.format("noop").mode("append").save()

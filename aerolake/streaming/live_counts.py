@@ -1,9 +1,10 @@
 """Exact counts of distinct airports, kept up to date as they arrive.
 
-Each job logs the keys it has seen and derives its counts from those that are new in a batch, so nothing is
-recounted. Rows are reduced per key before any shuffle, which streaming ``dropDuplicates`` does not do.
+Spark's state remembers which airports have been seen, and each micro-batch stores what it adds to the counts.
+Nothing is recounted, so the cost of a batch follows its own size and not that of the history.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -12,97 +13,100 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aerolake.functions.labels import RED_FROM, band_of
-from aerolake.operators.frames import cached
-from aerolake.operators.joins import absent_from, join_by, narrow_to_batch
-from aerolake.operators.keyed import first_per_key, top_per_key
+from aerolake.operators.joins import absent_from, join_by
+from aerolake.operators.keyed import top_per_key
 from aerolake.plans.batches import ARRIVAL_ORDER
 from aerolake.plans.ingest import airport_rows
 from aerolake.plans.reports import DIMENSIONS, count_by_dimensions
-from aerolake.schemas import FLAG, INSTANT, INT, LONG, TEXT, record
+from aerolake.schemas import INSTANT, LONG, TEXT, record
 from aerolake.session import scratch_path
 from aerolake.sinks.batch_log import BatchLog
 from aerolake.sources.tables import stream_table
-from aerolake.streaming.jobs import StreamJob, admit_unseen
+from aerolake.streaming.jobs import StreamJob, allow_lateness, log_updates, on_updates, track_keys
 
+log = logging.getLogger(__name__)
 
-def _add_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in keys))
+_SUMMARY = record(country=TEXT, category=TEXT, status=TEXT, total=LONG, total_airports=LONG)
+_WINDOW_COUNTS = record(window_start=INSTANT, country=TEXT, deliveries=LONG, airports=LONG)
+_COUNTRY_TOTAL = record(country=TEXT, total_airports=LONG)
+_ARRIVAL = record(country=TEXT, airport_id=TEXT, since=INSTANT)
+_ALERT = record(country=TEXT, red_since=INSTANT, batch_id=LONG)
 
 
 class LiveDashboard(StreamJob):
-    """The dashboard's counts per country, category and ownership, over the first arrival of each airport."""
+    """The dashboard's counts per country, category and ownership, over the first arrival of each airport.
+
+    ``order`` names the columns of the flat rows that tell which of two came first.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, order: Sequence[str] = ARRIVAL_ORDER):
         super().__init__(spark, folder)
-        counted = record(airport_id=TEXT, country=TEXT, airport_type=INT, is_private=FLAG)
-        summary = record(country=TEXT, category=TEXT, status=TEXT, total=LONG, total_airports=LONG)
-        self._seen = BatchLog(spark, f"{folder}/seen", counted)
-        self._summary = BatchLog(spark, f"{folder}/summary", summary, partial(_add_up, keys=DIMENSIONS))
+        self.order = order
+        self._summary = BatchLog(spark, f"{folder}/summary", _SUMMARY, partial(_add_up, keys=DIMENSIONS))
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.select(*ARRIVAL_ORDER, *self._seen.schema.names).writeStream.foreachBatch(self._apply)
+        first = F.min_by(F.struct("country", "airport_type", "is_private"), F.struct(*self.order)).alias("first")
+        new_airports = track_keys(rows, ["airport_id"], first).where("is_new").select("airport_id", "first.*")
+        return log_updates(new_airports, self._summary, count_by_dimensions)
 
     def result(self) -> DataFrame:
         return self._summary.read()
 
-    def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        firsts = first_per_key(rows, ["airport_id"], ARRIVAL_ORDER)
-        self._summary.add(batch_id, count_by_dimensions(admit_unseen(self._seen, batch_id, firsts, ["airport_id"])))
-
 
 class SlidingCountryCounts(StreamJob):
-    """Deliveries and distinct airports per country, over windows of ``hours`` hours that start every hour."""
+    """Deliveries and distinct airports per country, over windows of ``hours`` hours that start every hour.
 
-    _GROUP = ("window_start", "country")
+    Windows stay open for ever, unless ``lateness`` says how long they should wait for messages.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, hours: int = 6):
+    def __init__(self, spark: SparkSession, folder: str, hours: int = 6, lateness: str | None = None):
         super().__init__(spark, folder)
-        self.hours = hours
-        counts = record(window_start=INSTANT, country=TEXT, deliveries=LONG, airports=LONG)
-        self._seen = BatchLog(spark, f"{folder}/seen", record(hour=INSTANT, country=TEXT, airport_id=TEXT, rows=LONG))
-        self._counts = BatchLog(spark, f"{folder}/counts", counts, partial(_add_up, keys=self._GROUP))
+        self.hours, self.lateness = hours, lateness
+        self._counts = BatchLog(spark, f"{folder}/counts", _WINDOW_COUNTS, self._merge)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        rows = airport_rows(messages, ("airport_id", "country"), carry=["msg_time"])
-        return rows.writeStream.foreachBatch(self._apply)
+        timed = allow_lateness(messages, "msg_time", self.lateness)
+        # A delivery counts under its own id and under the null id, whose count is thus that of the whole group.
+        members = airport_rows(timed, ("airport_id", "country"), carry=["msg_time"]).withColumn(
+            "airport_id", F.expr("explode(if(airport_id IS NULL, array(airport_id), array(airport_id, NULL)))")
+        )
+        window = F.window("msg_time", f"{self.hours} hours", "1 hour")
+        tracked = track_keys(members, [window, "country", "airport_id"], F.count("*").alias("deliveries"))
+        updates = tracked.selectExpr(
+            "window.start AS window_start",
+            "country",
+            "deliveries",
+            "bigint(is_new AND airport_id IS NOT NULL) AS airports",
+        )
+        return log_updates(updates, self._counts, self._merge)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
-    def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        hourly = rows.groupBy(F.window("msg_time", "1 hour").start.alias("hour"), "country", "airport_id")
-        sightings = self._seen.add(batch_id, hourly.agg(F.count("*").alias("rows")))
-        relevant = sightings.withColumn("is_new", F.lit(True))
-        if not self._seen.is_empty(before=batch_id):
-            earlier = narrow_to_batch(self._seen.unmerged(before=batch_id), sightings, ["country", "airport_id"])
-            relevant = relevant.union(earlier.withColumns({"rows": F.lit(0), "is_new": F.lit(False)}))
-        members = (
-            relevant.withColumn("window_start", F.window("hour", f"{self.hours} hours", "1 hour").start)
-            .groupBy(*self._GROUP, "airport_id")
-            .agg(F.sum("rows").alias("deliveries"), F.expr("int(bool_and(is_new) AND airport_id IS NOT NULL) AS airports"))
-        )
-        self._counts.add(batch_id, _add_up(members.where("deliveries > 0").drop("airport_id"), self._GROUP))
+    @staticmethod
+    def _merge(updates: DataFrame) -> DataFrame:
+        """An update states all deliveries so far, but only the airports that it adds."""
+        groups = updates.groupBy("window_start", "country")
+        return groups.agg(F.max("deliveries").alias("deliveries"), F.sum("airports").alias("airports"))
 
 
 class ThresholdAlerts(StreamJob):
     """Each country's distinct airports against a threshold, with one alert when it first gets there.
 
-    Only a country's ``threshold`` earliest airports can decide since when it is red, so only those keep a time.
+    Only a country's ``threshold`` earliest airports can decide since when it is red, so only those are published.
     Late messages can move that time back; the alert keeps the time that was known when it was raised.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int = RED_FROM):
         super().__init__(spark, folder)
         self.threshold = threshold
-        totals, arrivals = record(country=TEXT, total_airports=LONG), record(country=TEXT, airport_id=TEXT, since=INSTANT)
-        self._seen = BatchLog(spark, f"{folder}/seen", record(country=TEXT, airport_id=TEXT))
-        self._totals = BatchLog(spark, f"{folder}/totals", totals, partial(_add_up, keys=["country"]))
-        self._earliest = BatchLog(spark, f"{folder}/earliest", arrivals, lambda rows: self._leading(_arrivals(rows)))
-        self._alerts = BatchLog(spark, f"{folder}/alerts", record(country=TEXT, red_since=INSTANT, batch_id=LONG))
+        self._totals = BatchLog(spark, f"{folder}/totals", _COUNTRY_TOTAL, partial(_add_up, keys=["country"]))
+        self._earliest = BatchLog(spark, f"{folder}/earliest", _ARRIVAL, self._merge_earliest)
+        self._alerts = BatchLog(spark, f"{folder}/alerts", _ALERT)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         rows = airport_rows(messages, ("airport_id", "country"), carry=["msg_time"]).where("airport_id IS NOT NULL")
-        return rows.withColumnRenamed("msg_time", "since").writeStream.foreachBatch(self._apply)
+        return on_updates(track_keys(rows, ["country", "airport_id"], F.min("msg_time").alias("since")), self._apply)
 
     def result(self) -> DataFrame:
         totals = self._totals.read().withColumn("band", band_of("total_airports", self.threshold))
@@ -112,24 +116,28 @@ class ThresholdAlerts(StreamJob):
         """One row for each country that has turned red, with the micro-batch that showed it."""
         return self._alerts.read()
 
-    def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(_arrivals(rows)) as arrivals:
-            self._earliest.add(batch_id, self._leading(arrivals))
-            new = admit_unseen(self._seen, batch_id, arrivals.drop("since"), ["country", "airport_id"])
-        self._totals.add(batch_id, new.groupBy("country").agg(F.count("*").alias("total_airports")))
+    def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
+        self._totals.add(batch_id, arrivals.groupBy("country").agg(F.count_if("is_new").alias("total_airports")))
+        self._earliest.add(batch_id, self._leading(arrivals))
         turned = absent_from(self._red_countries(), self._alerts.read(before=batch_id), ["country"])
-        self._alerts.add(batch_id, turned.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        alerts = self._alerts.add(batch_id, turned.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if raised := alerts.count():
+            log.warning("batch %s: %s countries reached %s airports", batch_id, raised, self.threshold)
 
     def _leading(self, arrivals: DataFrame) -> DataFrame:
         return top_per_key(arrivals, ["country"], ["since", "airport_id"], self.threshold)
 
+    def _merge_earliest(self, arrivals: DataFrame) -> DataFrame:
+        return self._leading(arrivals.groupBy("country", "airport_id").agg(F.min("since").alias("since")))
+
     def _red_countries(self) -> DataFrame:
-        leaders = self._earliest.read().groupBy("country").agg(F.count("*").alias("count"), F.max("since").alias("red_since"))
-        return leaders.where(F.col("count") == self.threshold).drop("count")
+        leaders = self._earliest.read().groupBy("country")
+        standing = leaders.agg(F.count("*").alias("count"), F.max("since").alias("red_since"))
+        return standing.where(F.col("count") == self.threshold).drop("count")
 
 
-def _arrivals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("country", "airport_id").agg(F.min("since").alias("since"))
+def _add_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in keys))
 
 
 def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

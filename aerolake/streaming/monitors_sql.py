@@ -3,12 +3,13 @@
 from aerolake.plans.shared_sql import MESSAGE_PAGES, typed, utc
 
 _PAYLOAD_BYTES = "coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS payload_bytes"
+_ICAO = typed("item", "$.icaoCode", "VARCHAR")
 
 STREAM_METRICS = f"""
     SELECT time_bucket(INTERVAL 30 SECOND, {utc("msg_time")}) AS window_start, count(*) AS messages, {_PAYLOAD_BYTES},
            count(*) FILTER (octet_length(msg_value) > 0 AND root IS NULL) AS corrupt,
            coalesce(sum(len(items)), 0)::BIGINT AS items,
-           coalesce(sum(list_count([{typed("item", "$.icaoCode", "VARCHAR")} FOR item IN items])), 0)::BIGINT AS kept_rows
+           coalesce(sum(list_count([{_ICAO} FOR item IN items])), 0)::BIGINT AS kept_rows
     FROM ({MESSAGE_PAGES}) GROUP BY window_start"""
 
 STREAM_FEED_SESSIONS = f"""

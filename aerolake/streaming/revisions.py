@@ -13,23 +13,26 @@ from aerolake.operators.ordered import highest_before, scan_in_order
 from aerolake.plans.ingest import airport_rows
 from aerolake.schemas import AIRPORT, AIRPORT_COLUMNS, INSTANT, INT, LOG_ORDER, LONG, TEXT, record
 from aerolake.session import scratch_path
-from aerolake.sinks.batch_log import FOLD_EVERY, BatchLog
+from aerolake.sinks.batch_log import FOLD_AFTER, BatchLog
 from aerolake.sources.tables import stream_table
-from aerolake.streaming.jobs import StreamJob, admit_unseen
+from aerolake.streaming.jobs import StreamJob, on_updates, track_keys
+
+_PLACED_AIRPORT = StructType([*AIRPORT, *record(msg_partition=INT, msg_offset=LONG, item_pos=INT)])
+_MARKED_DELIVERY = record(delivery_id=LONG, airport_id=TEXT, updated=INSTANT, newest_before=INSTANT, status=TEXT)
+_NEWEST_TIME = record(airport_id=TEXT, updated=INSTANT)
 
 
 class LatestRevisions(StreamJob):
     """A table of each airport's newest revision; an older one that comes late never replaces it.
 
     Rewriting the table for every batch would cost its whole size each time. A batch therefore stores only its own
-    newest rows, readers get the merge, and every ``fold_every`` batches the merged table is written out. Rows
-    keep their place in the log, which settles ties between batches.
+    newest rows, readers get the merge, and the merged table is written out once enough batches have gathered.
+    Rows keep their place in the log, which settles ties between batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fold_every: int = FOLD_EVERY):
+    def __init__(self, spark: SparkSession, folder: str, fold_after: int = FOLD_AFTER):
         super().__init__(spark, folder)
-        placed = StructType([*AIRPORT, *record(msg_partition=INT, msg_offset=LONG, item_pos=INT)])
-        self._table = BatchLog(spark, f"{folder}/airports", placed, self._newest, fold_every)
+        self._table = BatchLog(spark, f"{folder}/airports", _PLACED_AIRPORT, self._newest, fold_after)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return airport_rows(messages).where("airport_id IS NOT NULL").writeStream.foreachBatch(self._apply)
@@ -42,40 +45,42 @@ class LatestRevisions(StreamJob):
 
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows.withColumn("updated", instant_of("updated_at")), ["airport_id"], ["updated", *LOG_ORDER])
+        dated = rows.withColumn("updated", instant_of("updated_at"))
+        return last_per_key(dated, ["airport_id"], ["updated", *LOG_ORDER])
 
 
 class ChangeFeed(StreamJob):
     """Each delivery of a document, marked as new, newer, a repeat or late against that airport's earlier ones.
 
-    The newest time per airport is kept in a log instead of per-key state, because a stateful function would have
-    to sort all of a busy airport's deliveries in one task.
+    Spark's state weeds out copies of a delivery. The newest time per airport is kept in a table instead, because
+    a stateful function would have to sort all of a busy airport's deliveries in one task.
     """
 
-    _STATUS = """CASE WHEN newest_before IS NULL THEN 'new' WHEN updated > newest_before THEN 'newer'
-                      WHEN updated = newest_before THEN 'repeat' ELSE 'late' END"""
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        delivery = record(delivery_id=LONG, received_at=INSTANT, airport_id=TEXT, updated=INSTANT)
-        marked = record(delivery_id=LONG, airport_id=TEXT, updated=INSTANT, newest_before=INSTANT, status=TEXT)
-        self._seen = BatchLog(spark, f"{folder}/seen", delivery)
-        self._feed = BatchLog(spark, f"{folder}/feed", marked, fold_every=None)
-        self._newest = BatchLog(spark, f"{folder}/newest", record(airport_id=TEXT, updated=INSTANT), self._highest)
+        self._feed = BatchLog(spark, f"{folder}/feed", _MARKED_DELIVERY, fold_after=None)
+        self._newest = BatchLog(spark, f"{folder}/newest", _NEWEST_TIME, self._highest)
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
         identity = (F.col("doc._id").alias("airport_id"), instant_of("doc.updatedAt").alias("updated"))
-        return deliveries.select("delivery_id", "received_at", *identity).writeStream.foreachBatch(self._apply)
+        rows = deliveries.select("delivery_id", "received_at", *identity)
+        return on_updates(track_keys(rows, rows.columns).where("is_new").drop("is_new"), self._apply)
 
     def result(self) -> DataFrame:
         return self._feed.read()
 
-    def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        deliveries = admit_unseen(self._seen, batch_id, rows.distinct(), ["delivery_id"])
+    def _apply(self, deliveries: DataFrame, batch_id: int) -> None:
         is_usable = F.isnotnull("airport_id") & F.isnotnull("updated")
+        status = (
+            F.when(~is_usable, "unusable")
+            .when(F.isnull("newest_before"), "new")
+            .when(F.col("updated") > F.col("newest_before"), "newer")
+            .when(F.col("updated") == F.col("newest_before"), "repeat")
+            .otherwise("late")
+        )
         usable = deliveries.where(is_usable)
-        marked = self._with_newest_before(usable, batch_id).withColumn("status", F.expr(self._STATUS))
-        self._feed.add(batch_id, union_all([marked, deliveries.where(~is_usable).withColumn("status", F.lit("unusable"))]))
+        compared = union_all([self._with_newest_before(usable, batch_id), deliveries.where(~is_usable)])
+        self._feed.add(batch_id, compared.withColumn("status", status))
         self._newest.add(batch_id, self._highest(usable))
 
     def _with_newest_before(self, usable: DataFrame, batch_id: int) -> DataFrame:
