@@ -52,12 +52,18 @@ def _bin(value: Column, width: int, limit: int) -> Column:
 
 
 def learn_surprises(airports: DataFrame) -> DataFrame:
-    """The model: the ``surprise`` of each ``trait``, ``context`` and ``value`` that occurs, in one pass."""
+    """The model: the ``surprise`` of each ``trait``, ``context`` and ``value`` that occurs, in one pass.
+
+    A record does not vouch for itself: in place of its own count, a value gets its share of the whole table. So
+    what is rare everywhere stands out even in a context with few records.
+    """
     cells = ", ".join(f"'{name}', features.{context}, features.{value}" for name, (context, value) in TRAITS.items())
     seen = _with_features(airports).selectExpr(f"stack({len(TRAITS)}, {cells}) AS (trait, context, value)")
     counts = seen.where("value IS NOT NULL").groupBy(*seen.columns).count()
-    commonest = F.max("count").over(Window.partitionBy("trait", "context"))
-    return counts.select(*seen.columns, F.log(commonest / F.col("count")).alias("surprise"))
+    with_value, with_trait = (F.sum("count").over(Window.partitionBy("trait", *more)) for more in (["value"], []))
+    supported = counts.withColumn("support", F.col("count") - 1 + with_value / with_trait)
+    commonest = F.max("support").over(Window.partitionBy("trait", "context"))
+    return supported.select(*seen.columns, F.log(commonest / F.col("support")).alias("surprise"))
 
 
 def score_records(airports: DataFrame, surprises: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from importlib import import_module
 from importlib.util import find_spec
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows as sorted tuples, or as plain values if there is one column. Nulls come last."""
     found = [tuple(row) for row in rows.select(*columns or rows.columns).collect()]

@@ -10,13 +10,13 @@ from random import Random
 from tests.support.rows import at, message, response
 
 NAMES = [
-    None, "", "  ", "Alpha Field", "alpha field ", "ALPHA FIELT", "Alpha  Feld", " Bravo\tStrip ",
-    "Cédre", "Cédre", "Cedre", 'Say "hi"\\ /\n\x01', "Дельта", "дельфа", "空港 🛫", "空港 🛬", "true",
+    None, "", "  ", "Alpha Field", "alpha field ", "ALPHA FIELT", "Alpha  Feld", "\u00a0Bravo\tStrip\u2003",
+    "Ce\u0301dre", "Cédre", "Cedre", 'Say "hi"\\ /\n\x01', "Дельта", "дельфа", "空港 🛫", "空港 🛬", "true",
     "[old] Echo", "x" * 3000 + "a", "x" * 3000 + "bcd",
 ]
 ICAO_CODES = [None, "", " ", "ab12", " AB12 ", "AB12", "AB12\n", "ÄBCD", "äbcd", "TOOLONGCODE"]
 IATA_CODES = [None] * 12 + ["", " ", "abc", "ABC", "XYZ"]
-COUNTRIES = [None, "", "AA", "AA", "AA", "AA", "aa", " AA ", "BB", "CC", "DD", "ZZ", "É", "É", "￿", "😀"]
+COUNTRIES = [None, "", "AA", "AA", "AA", "AA", "aa", " AA ", "BB", "CC", "DD", "ZZ", "É", "E\u0301", "\uffff", "😀"]
 TYPES = [None, -1, 0, *range(1, 23)]
 ELEVATIONS = [None, math.nan, math.inf, -math.inf, -9999, -500, -250, -1, -0.0, 0, 249.75, 250, 9000, 9000.5]
 FLAGS = [None, True, False]

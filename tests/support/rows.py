@@ -50,10 +50,18 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> D
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def tuples(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """Rows given by position, under columns such as ``"key string, step int"``."""
+    schema = StructType.fromDDL(columns)
+    return frame(spark, (dict(zip(schema.names, row, strict=True)) for row in rows), schema)
+
+
 def add_file(folder: Path, rows: Iterable[Mapping], schema: StructType) -> None:
-    """Add one Parquet file to a folder, as a producer would."""
+    """Add one Parquet file to a folder, as a producer would: hidden until it is complete."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, schema), folder / f"part-{len(list(folder.iterdir())):05d}.parquet")
+    name = f"part-{len(list(folder.iterdir())):05d}.parquet"
+    pq.write_table(arrow_table(rows, schema), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
