@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.numbers import finite, has_usable_position, is_plausible_elevation
@@ -56,16 +56,15 @@ def learn_elevation(airports: DataFrame, k: int = 5, max_km: float = 100) -> Eva
     spots = rows.groupBy(*POSITION).agg(F.expr("avg(actual) FILTER (WHERE split = 'train') AS height"))
     places = materialize(spots.withColumn("node", F.monotonically_increasing_id()))
 
-    # The weighted median is the value with the least weighted distance to all the values.
-    gap = f"abs(a.neighbour - b.neighbour) / (b.distance_km + {_SOFTENING_KM})"
-    spread = f"aggregate(nearest, 0D, (total, b) -> total + {gap})"
-    weighted_median = f"array_min(transform(nearest, a -> struct({spread}, a.neighbour))).neighbour"
-    itself = "if(height IS NULL, NULL, struct(0D AS distance_km, height AS neighbour))"
-    local = (
-        places.join(nearest_neighbours(places, k, max_km, value="height"), "node", "left")
-        .withColumn("nearest", F.expr(f"array_compact(array({itself}) || coalesce(nearest, array()))"))
-        .selectExpr(*POSITION, f"{weighted_median} AS local")
+    place, weight = Window.partitionBy("node"), F.sum(1 / (F.col("distance_km") + _SOFTENING_KM))
+    medians = (
+        nearest_neighbours(places, k, max_km, value="height", include_self=True)
+        .withColumn("share", weight.over(place.orderBy("neighbour")) / weight.over(place))
+        .where("share >= 0.5")
+        .groupBy("node")
+        .agg(F.min("neighbour").alias("local"))
     )
+    local = places.select("node", *POSITION).join(medians, "node", "left")
 
     median = train_median(rows)
     scored = join_by(rows, local, POSITION).withColumn("estimate", F.coalesce("local", F.lit(median)))

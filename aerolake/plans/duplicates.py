@@ -11,7 +11,7 @@ from aerolake.operators.frames import union_all
 from aerolake.operators.fuzzy import edit_signatures
 from aerolake.operators.graphs import with_component
 from aerolake.operators.joins import join_by
-from aerolake.session import materialize, stage
+from aerolake.session import materialize
 from aerolake.sources.tables import read_table
 from aerolake.spatial.grid import HOT_CELL, Grid
 from aerolake.spatial.linkage import spanning_links
@@ -24,9 +24,7 @@ def similar_pairs(entries: DataFrame, grid: Grid, max_edits: int) -> DataFrame:
     Hot cells are divided by signatures of the names, under several of which one pair may be found.
     """
     sides = [grid.at_home(entries), grid.nearby(entries)]
-    if grid.has_hot_cells:
-        sizes = grid.at_home(entries).groupBy("cell").agg(F.count("*").alias("crowd"))
-        hot_cells = stage(sizes.where(F.col("crowd") > HOT_CELL))
+    if (hot_cells := grid.cells_above(sides[0], HOT_CELL)) is not None:
         sides = [_split_by_name(side, hot_cells, max_edits) for side in sides]
     pairs = grid.join(*sides).where("node < other_node")
     return pairs.withColumn("name_edits", F.levenshtein("name", "other_name", max_edits)).where("name_edits >= 0")

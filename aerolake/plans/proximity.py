@@ -15,7 +15,7 @@ from aerolake.spatial.hops import hops_to_source
 from aerolake.spatial.local_medians import local_outliers
 from aerolake.spatial.nearest import nearest_neighbours
 from aerolake.spatial.polygons import locate
-from aerolake.spatial.sphere import POSITION, with_xyz
+from aerolake.spatial.sphere import AXES, POSITION, with_xyz
 
 
 def sites_of(airports: DataFrame, *carry: str) -> DataFrame:
@@ -27,17 +27,17 @@ def sites_of(airports: DataFrame, *carry: str) -> DataFrame:
 
 def alternates(airports: DataFrame, k: int = 3, max_km: float = 100) -> DataFrame:
     """For each site, the ``k`` nearest other sites within ``max_km``; ties go by id."""
-    return (
-        nearest_neighbours(sites_of(airports).withColumnRenamed("airport_id", "node"), k, max_km)
-        .selectExpr("node AS airport_id", "posexplode(nearest) AS (place, near)")
-        .selectExpr("airport_id", "place + 1 AS rank", "near.neighbour AS neighbour_id", "near.distance_km")
-    )
+    nearest = nearest_neighbours(sites_of(airports).withColumnRenamed("airport_id", "node"), k, max_km)
+    return nearest.withColumnsRenamed({"node": "airport_id", "neighbour": "neighbour_id"})
 
 
 def odd_elevations(airports: DataFrame, km: float = 10, tolerance: float = 200, min_neighbours: int = 3) -> DataFrame:
     """The sites whose elevation is more than ``tolerance`` from the median of the others within ``km``."""
     sites = sites_of(airports.where(F.isnotnull(finite("elevation_meters"))), "elevation_meters")
-    return local_outliers(sites, "elevation_meters", km, tolerance, min_neighbours).drop(*POSITION)
+    readings = with_xyz(sites).selectExpr("airport_id AS node", "double(elevation_meters) AS value", *AXES)
+    return local_outliers(readings, km, tolerance, min_neighbours).selectExpr(
+        "node AS airport_id", "float(value) AS elevation_meters", "neighbours", "local_median"
+    )
 
 
 def dense_areas(airports: DataFrame, km: float = 10, min_neighbours: int = 4) -> DataFrame:

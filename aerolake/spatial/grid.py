@@ -6,7 +6,6 @@ can be aggregated without a further shuffle.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,21 +14,41 @@ from pyspark.sql import functions as F
 
 from aerolake.operators.frames import as_other
 from aerolake.operators.skew import block_join
-from aerolake.spatial.sphere import AXES, cube_indexes, is_within
+from aerolake.session import stage_counting
+from aerolake.spatial.sphere import AXES, is_within
 
 # The width of a cell, in radii. A point is copied to about four of the narrowest cells, and 1.2 of the widest.
-_NARROWEST, _WIDEST = 3, 24
+NARROWEST, _WIDEST = 3, 24
 # While the average point shares its cell with no more than this many, listing all near pairs is linear work.
 _SPARSE_CELL = 64
 HOT_CELL = 512
 
 
+def in_own_cell(points: DataFrame, side: str) -> DataFrame:
+    """Add ``cell``, a hash of the cube that holds each point. ``side`` is SQL for the cubes' side."""
+    return points.selectExpr("*", f"xxhash64({side}, {', '.join(f'floor({axis} / {side})' for axis in AXES)}) AS cell")
+
+
+def in_cells_around(points: DataFrame, side: str, reach: str) -> DataFrame:
+    """Repeat each point for every ``cell`` within ``reach`` of it: eight at most, if that is under half a side."""
+    cubes = [f"cube_{axis}" for axis in AXES]
+    ranges = (
+        f"explode(sequence(floor(({axis} - {reach}) / {side}), floor(({axis} + {reach}) / {side}))) AS {cube}"
+        for axis, cube in zip(AXES, cubes)
+    )
+    # Cubes that lie wholly inside or outside the sphere hold no points.
+    steps = [f"double(greatest({cube}, -1 - {cube}))" for cube in cubes]
+    nearest, farthest = (" + ".join(f"pow(({step} + {corner}) * {side}, 2)" for step in steps) for corner in (0, 1))
+    copies = points.selectExpr("*", *ranges).where(f"{nearest} <= 1 + 1e-9 AND {farthest} >= 1 - 1e-9")
+    return copies.selectExpr(*points.columns, f"xxhash64({side}, {', '.join(cubes)}) AS cell")
+
+
 @dataclass(frozen=True)
 class Grid:
     """Cubic cells for finding the points within ``chord`` of each other. Any grid finds the same pairs."""
 
     chord: float
-    width: float = _NARROWEST
+    width: float = NARROWEST
     is_crowded: bool = True
     has_hot_cells: bool = True
 
@@ -40,26 +59,22 @@ class Grid:
         figures = ("sum(double(count) * count) / sum(count)", "max(count)")
         typical, largest = sizes.selectExpr(*(f"coalesce({figure}, 1)" for figure in figures)).first()
         room = math.sqrt(max(1, min(_SPARSE_CELL / typical, HOT_CELL / largest)))
-        return cls(chord, min(_NARROWEST * room, _WIDEST), typical > _SPARSE_CELL, largest > HOT_CELL)
-
-    def at_home(self, points: DataFrame, same: Sequence[str] = ()) -> DataFrame:
-        """Add ``cell``, a hash of the cell that holds each point and of its ``same`` columns."""
-        return points.withColumn("cell", F.xxhash64(*cube_indexes(self.width * self.chord), *same))
-
-    def nearby(self, points: DataFrame, same: Sequence[str] = ()) -> DataFrame:
-        """Repeat each point for every ``cell``, eight at most, that may hold a point within reach of it."""
-        side, reach = self.width * self.chord, self.chord * (1 + 1e-9)
-        cubes = [f"cube_{axis}" for axis in AXES]
-        ranges = (
-            f"explode(sequence(floor(({axis} - {reach}D) / {side}D), floor(({axis} + {reach}D) / {side}D))) AS {cube}"
-            for axis, cube in zip(AXES, cubes)
-        )
-        # Cubes that lie wholly inside or outside the sphere hold no points.
-        steps = [f"double(greatest({cube}, -1 - {cube}))" for cube in cubes]
-        nearest, farthest = (" + ".join(f"pow({step} + {corner}, 2)" for step in steps) for corner in (0, 1))
-        on_sphere = f"{nearest} <= {(1 + 1e-9) / side**2}D AND {farthest} >= {(1 - 1e-9) / side**2}D"
-        copies = points.selectExpr("*", *ranges).where(on_sphere)
-        return copies.select(*points.columns, F.xxhash64(*cubes, *same).alias("cell"))
+        return cls(chord, min(NARROWEST * room, _WIDEST), typical > _SPARSE_CELL, largest > HOT_CELL)
+
+    def at_home(self, points: DataFrame) -> DataFrame:
+        """Each point in its own ``cell``."""
+        return in_own_cell(points, f"{self.width * self.chord}D")
+
+    def nearby(self, points: DataFrame) -> DataFrame:
+        """Each point in every ``cell`` that may hold a point within reach of it."""
+        return in_cells_around(points, f"{self.width * self.chord}D", f"{self.chord * (1 + 1e-9)}D")
+
+    def cells_above(self, placed: DataFrame, most: int) -> DataFrame | None:
+        """The cells with a ``crowd`` of more than ``most`` of the ``placed`` rows; None if no cell is hot."""
+        if not self.has_hot_cells:
+            return None
+        cells, found = stage_counting(placed.groupBy("cell").agg(F.count("*").alias("crowd")).where(f"crowd > {most}"))
+        return cells if found else None
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Each left row with each right row, as ``other_*``, that shares its ``cell`` and is within reach."""
@@ -72,7 +87,6 @@ class Grid:
         """Each searcher, in its own ``cell``, with the residents within reach of it."""
         return self.join(self.at_home(searchers), self.nearby(residents))
 
-    def around_few(self, searchers: DataFrame, residents: DataFrame, same: Sequence[str] = ()) -> DataFrame:
-        """The same pairs for searchers that are far fewer than the residents, and equal in the ``same`` columns."""
-        pairs = self.join(self.nearby(searchers, same), self.at_home(residents, same)).drop("cell")
-        return pairs.where(" AND ".join(f"{name} = other_{name}" for name in same)) if same else pairs
+    def around_few(self, searchers: DataFrame, residents: DataFrame) -> DataFrame:
+        """The same pairs, for searchers that are far fewer than the residents."""
+        return self.join(self.nearby(searchers), self.at_home(residents)).drop("cell")

@@ -1,68 +1,46 @@
 """Readings that stray from the exact median of the other readings around them."""
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from aerolake.operators.frames import union_all
 from aerolake.operators.joins import join_by
-from aerolake.session import materialize
+from aerolake.spatial.crowd_medians import crowd_medians
 from aerolake.spatial.grid import Grid
-from aerolake.spatial.sphere import AXES, POSITION, chord_for, with_xyz
+from aerolake.spatial.sphere import AXES, chord_for
 
-# Values fall into bands a quarter of the tolerance wide. The outermost two bands are open-ended.
-_BANDS_PER_TOLERANCE = 4
-_LAST_BAND = 1000
+# Neighbours are listed one by one only in cells that no more readings than this can reach.
+_MOST_LISTED = 2048
 
 
-def local_outliers(readings: DataFrame, value: str, km: float, tolerance: float, min_neighbours: int) -> DataFrame:
+def local_outliers(readings: DataFrame, km: float, tolerance: float, min_neighbours: int) -> DataFrame:
     """The readings more than ``tolerance`` from ``local_median``, taken over their ``neighbours`` within ``km``.
 
-    Readings at one position share their surroundings, so the search is made once per position, in two steps that
-    never store the neighbours. The first counts them per band of value, which locates the median roughly and
-    clears most positions. The second looks, for the others, only into the bands that hold the middle ranks.
+    Readings have a unique ``node``, a finite double ``value`` and ``x, y, z``, and should be cheap to read.
+    """
+    grid = Grid.fit(readings, chord_for(km))
+    sides, judged = [grid.at_home(readings), grid.nearby(readings)], []
+    if (hot_cells := grid.cells_above(sides[1], _MOST_LISTED)) is not None:
+        searchers, residents = (side.join(hot_cells, "cell", "left_semi").drop("cell") for side in sides)
+        medians = crowd_medians(residents.distinct(), grid.chord, tolerance)
+        judged.append(join_by(searchers, medians, [*AXES, "value"]))
+        sides = [side.join(hot_cells, "cell", "left_anti") for side in sides]
+    judged.append(_listed_medians(*sides, replace(grid, has_hot_cells=False), tolerance))
+    outliers = union_all(judged).where(f"neighbours >= {min_neighbours} AND abs(value - local_median) > {tolerance}")
+    return outliers.select("node", "value", "neighbours", "local_median")
+
+
+def _listed_medians(searchers: DataFrame, residents: DataFrame, grid: Grid, tolerance: float) -> DataFrame:
+    """The medians of the few searchers that have half of their neighbours too far below, or too far above.
+
+    Both joins and both aggregations go by cell, so they share one shuffle.
     """
-    width = tolerance / _BANDS_PER_TOLERANCE
-    counted = readings.groupBy(*POSITION, F.col(value).cast("double").alias("value")).agg(F.count("*").alias("weight"))
-    band = F.expr(f"greatest(least(floor(value / {width}D), {_LAST_BAND}), -{_LAST_BAND})")
-    values = materialize(with_xyz(counted).withColumn("band", band))
-    grid = Grid.fit(values, chord_for(km))
-    bands = materialize(_middle_bands(values, grid, width, tolerance, min_neighbours))
-
-    # Leaving out a reading's own value moves every rank from its place on up by one.
-    lower = f"if(first < {value}, first, second)"
-    upper = f"if(total % 2 = 0, {lower}, if(second < {value}, second, third))"
-    judged = join_by(readings, _middle_values(bands, values, grid), POSITION).selectExpr(
-        *readings.columns, "total - 1 AS neighbours", f"({lower} + {upper}) / 2 AS local_median"
-    )
-    return judged.where(F.abs(F.col(value) - F.col("local_median")) > tolerance)
-
-
-def _middle_bands(values: DataFrame, grid: Grid, width: float, tolerance: float, min_neighbours: int) -> DataFrame:
-    """For each position that may hold an outlier, the bands with the three middle ranks of its surroundings."""
-    places = values.groupBy(*POSITION, *AXES).agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
-    place = Window.partitionBy(*POSITION, "cell")
-    may_stray = f"""abs(band) = {_LAST_BAND} OR highest - band * {width}D > {tolerance}
-                    OR (band + 1) * {width}D - lowest > {tolerance}"""
-    return (
-        grid.around(places, values.select(*AXES, "band", "weight"))
-        .groupBy(*POSITION, "cell", "lowest", "highest", F.col("other_band").alias("band"))
-        .agg(F.sum("other_weight").alias("weight"))
-        .withColumns({"through": F.sum("weight").over(place.orderBy("band")), "total": F.sum("weight").over(place)})
-        .where(f"total > {min_neighbours} AND through >= total div 2 AND through - weight < total div 2 + 2")
-        .withColumn("suspect", F.bool_or(F.expr(may_stray)).over(place))
-        .where("suspect")
-        .selectExpr(*POSITION, "band", "through - weight AS below", "total")
-    )
 
+    def surroundings(rows: DataFrame) -> GroupedData:
+        return grid.join(rows, residents).where("node != other_node").groupBy(*searchers.columns)
 
-def _middle_values(bands: DataFrame, values: DataFrame, grid: Grid) -> DataFrame:
-    """For each position in ``bands``, its ``total`` and the values at rank ``total div 2`` and the next two."""
-    ranks = enumerate(("first", "second", "third"))
-    in_band = Window.partitionBy(*POSITION, "band").orderBy("other_value")
-    return (
-        grid.around_few(with_xyz(bands), values.drop(*POSITION), same=["band"])
-        .groupBy(*bands.columns, "other_value")
-        .agg(F.sum("other_weight").alias("weight"))
-        .withColumn("through", F.col("below") + F.sum("weight").over(in_band))
-        .groupBy(*POSITION, "total")
-        .agg(*(F.expr(f"min(other_value) FILTER (WHERE through >= total div 2 + {n}) AS {name}") for n, name in ranks))
-    )
+    far_off = f"greatest(count_if(value - other_value > {tolerance}), count_if(other_value - value > {tolerance}))"
+    suspects = surroundings(searchers).agg(F.expr(f"2 * {far_off} >= count(*) AS suspect")).where("suspect")
+    return surroundings(suspects).agg(F.count("*").alias("neighbours"), F.median("other_value").alias("local_median"))

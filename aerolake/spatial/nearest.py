@@ -1,54 +1,121 @@
-"""Exact nearest neighbours, at a cost that does not rise with the density of the map."""
+"""Exact nearest neighbours, in a fixed number of passes however dense the map is.
 
+Points are sorted along a space-filling curve. A point's neighbours on the curve prove how far its nearest can be
+at most, and one join then searches just that far, on a grid as fine as the map is dense there. The bound is that
+of Connor and Kumar, "Fast Construction of k-Nearest Neighbor Graphs for Point Clouds", 2010.
+"""
+
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from aerolake.operators.frames import union_all
 from aerolake.operators.keyed import top_per_key
-from aerolake.session import materialize, materialize_counting
-from aerolake.spatial.grid import Grid
-from aerolake.spatial.sphere import AXES, POSITION, chord_for, distance_km, with_xyz
+from aerolake.schemas import DOUBLE, record
+from aerolake.session import materialize
+from aerolake.spatial.grid import NARROWEST, Grid, in_cells_around, in_own_cell
+from aerolake.spatial.sphere import AXES, POSITION, chord_for, distance_km, squared_chord, with_xyz
 
-_WIDEN_BY = 4
-_SMALLEST_RADIUS_KM = 1e-6
+# Task code travels with the job, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Each grid is this many times finer than the one before.
+_REFINE_BY = 8
+# Where a map needs more grids than this, a coarse cell can hold a whole crowd.
+_GRIDS_OF_AN_EVEN_MAP = 3
+# The cells of a grid with no more searchers than this are broadcast, which spares its other cells the shuffle.
+_FEW_SEARCHERS = 20_000
+# Added to every bound, so that rounding cannot hide a neighbour. It is under a tenth of a millimetre.
+_MARGIN = 1e-11
+# The shifts and masks that move 21 bits three places apart.
+_CURVE_BITS = 21
+_SPREADING = {
+    32: 0x001F00000000FFFF,
+    16: 0x001F0000FF0000FF,
+    8: 0x100F00F00F00F00F,
+    4: 0x10C30C30C30C30C3,
+    2: 0x1249249249249249,
+}
 
-def nearest_neighbours(points: DataFrame, k: int, max_km: float, value: str = "node") -> DataFrame:
-    """For each point, its ``k`` nearest other points within ``max_km``, among those whose ``value`` is not null.
 
-    Points have a unique ``node`` and a position, and should be cheap to read. Each that finds any gets a row with
-    ``nearest``, a sorted array of ``struct(distance_km, neighbour)`` in which ``neighbour`` is the other's value.
+def nearest_neighbours(
+    points: DataFrame, k: int, max_km: float, value: str = "node", include_self: bool = False
+) -> DataFrame:
+    """For each point, its ``k`` nearest points within ``max_km``, among those whose ``value`` is not null.
 
-    The search starts at a radius that is sparse even where the map is dense. A point that finds ``k`` others is
-    finished, since anything unseen is farther away; only the rest search again, four times as far.
+    Points have a unique ``node`` and a position, and should be cheap to read. The result is rows
+    ``(node, rank, neighbour, distance_km)``, where ``neighbour`` is the other's value, which also settles ties.
     """
-    searchers = with_xyz(points.select("node", *POSITION))
-    # Of many points in one spot only the first k can be anyone's answer, and one more for when they ask themselves.
-    valued = points.selectExpr("node", *POSITION, f"{value} AS value").where("value IS NOT NULL")
-    leaders = top_per_key(valued, POSITION, ["value", "node"], k + 1)
-    residents, full_spots = materialize_counting(with_xyz(leaders), F.col("rank") > k)
-    spots = searchers.select(*AXES).distinct() if full_spots else searchers
-
-    radii = [max_km]
-    while (grid := Grid.fit(spots, chord_for(radii[0]))).is_crowded and radii[0] > _SMALLEST_RADIUS_KM:
-        radii.insert(0, radii[0] / _WIDEN_BY)
-    found = _best((Grid(grid.chord) if full_spots else grid).around(searchers, residents), ["node", "cell"], k)
-
-    finished = []
-    for km in radii[1:]:
-        finished.append(materialize(found.where(F.size("nearest") == k)))
-        searchers, remaining = materialize_counting(searchers.join(finished[-1], "node", "left_anti"))
-        if not remaining:
-            break
-        found = _best(Grid(chord_for(km)).around_few(searchers, residents), ["node"], k)
-    else:
-        finished.append(found)
-    return union_all(finished)
-
-
-def _best(pairs: DataFrame, searcher: list[str], k: int) -> DataFrame:
-    """For each searcher that has any, the sorted array ``nearest`` of its best ``k`` pairs."""
-    others = pairs.where("node != other_node").withColumn("distance_km", distance_km())
-    candidates = others.selectExpr(*searcher, "distance_km", "other_value AS neighbour")
-    best = top_per_key(candidates, searcher, ["distance_km", "neighbour"], k).groupBy(*searcher)
-    return best.agg(F.expr("sort_array(collect_list(struct(distance_km, neighbour))) AS nearest")).drop("cell")
+    chord = chord_for(max_km)
+    placed = with_xyz(points.selectExpr("node", *POSITION, f"{value} AS value"))
+    searchers = materialize(_with_reach_and_side(placed, k, chord))
+    # Fewer than a dozen grids lie between the whole globe and the margin.
+    searchers_by_side = dict(searchers.groupBy("side").count().collect())
+
+    grid = Grid(chord, has_hot_cells=len(searchers_by_side) > _GRIDS_OF_AN_EVEN_MAP)
+    residents = _in_searched_cells(_possible_answers(searchers, k), searchers, searchers_by_side)
+    pairs = grid.join(in_cells_around(searchers, "side", "reach"), residents)
+    near = pairs.where(squared_chord() <= F.expr("reach * reach")).where(f"{include_self} OR node != other_node")
+    candidates = near.select("node", F.col("other_value").alias("neighbour"), distance_km().alias("distance_km"))
+    best = top_per_key(candidates, ["node"], ["distance_km", "neighbour"], k)
+    return best.select("node", "rank", "neighbour", "distance_km")
+
+
+def _possible_answers(searchers: DataFrame, k: int) -> DataFrame:
+    """The valued points. Of many in one spot only the first k count, and one more for when they ask themselves."""
+    valued, is_piled = searchers.where("value IS NOT NULL"), F.col("reach") == _MARGIN
+    leaders = top_per_key(valued.where(is_piled), AXES, ["value", "node"], k + 1).drop("rank")
+    return valued.where(~is_piled).union(leaders).drop("reach", "side")
+
+
+def _in_searched_cells(residents: DataFrame, searchers: DataFrame, searchers_by_side: dict[float, int]) -> DataFrame:
+    """Each resident in its ``cell`` of every grid in use, except where it is known that nobody will look."""
+    is_rare = F.col("side").isin([side for side, count in searchers_by_side.items() if count <= _FEW_SEARCHERS])
+    visited = in_cells_around(searchers.where(is_rare), "side", "reach").selectExpr("cell", "true AS visited")
+    copies = residents.withColumn("side", F.explode(F.lit(list(searchers_by_side)).cast("array<double>")))
+    homes = in_own_cell(copies, "side").join(F.broadcast(visited.distinct()), "cell", "left")
+    return homes.where(F.col("visited") | ~is_rare).select(*residents.columns, "cell")
+
+
+def _with_reach_and_side(points: DataFrame, k: int, chord: float) -> DataFrame:
+    """Add the ``reach`` within which a point's ``k`` nearest lie, and the ``side`` of the cells that it searches."""
+    schema = StructType([*points.schema, *record(bound=DOUBLE, spacing=DOUBLE)])
+    measured = _along_curve(points).mapInArrow(partial(_measure_along_curve, k=k), schema)
+    reach = f"least(bound, {chord}D) + {_MARGIN}D"
+    # A chance clump of k points is no reason to open a finer grid, so the wider spacing has a say.
+    level = f"greatest(int(log({_REFINE_BY}, {chord}D / greatest({reach}, spacing / 2))), 0)"
+    side = f"{NARROWEST * chord}D / pow({_REFINE_BY}, {level})"
+    return measured.selectExpr(*points.columns, f"{reach} AS reach", f"{side} AS side")
+
+
+def _along_curve(points: DataFrame) -> DataFrame:
+    """The points in Z-order, which interleaves the bits of the axes. Two words of them resolve a few micrometres."""
+    steps = {axis: f"floor(({axis} + 1) * {2 ** (2 * _CURVE_BITS - 1) - 1}D)" for axis in AXES}
+    digits = {f"coarse_{axis}": f"{step} >> {_CURVE_BITS}" for axis, step in steps.items()}
+    digits |= {f"fine_{axis}": f"{step} % {2**_CURVE_BITS}" for axis, step in steps.items()}
+    rows = points.withColumns({name: F.expr(bits) for name, bits in digits.items()})
+    for shift, mask in _SPREADING.items():
+        spread = (f"({name} | ({name} << {shift})) & {mask} AS {name}" for name in digits)
+        rows = rows.selectExpr(*points.columns, *spread)
+    words = (f"4 * {word}_x + 2 * {word}_y + {word}_z AS {word}" for word in ("coarse", "fine"))
+    return rows.selectExpr(*points.columns, *words).orderBy("coarse", "fine", "node").select(*points.columns)
+
+
+def _measure_along_curve(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Among the 4k valued points before each point and the 4k after it, the k-th and the 4k-th least chord."""
+    steps = np.arange(4 * k)
+    nowhere = np.full((len(steps), len(AXES)), np.inf)
+    for batch in batches:
+        places = np.column_stack([batch[axis] for axis in AXES])
+        is_valued = np.asarray(batch["value"].is_valid())
+        valued, through = np.vstack([nowhere, places[is_valued], nowhere]), np.cumsum(is_valued)
+        beside = np.hstack([(through - is_valued)[:, None] + steps, (through + len(steps))[:, None] + steps])
+        chords = np.sort(np.linalg.norm(valued[beside] - places[:, None], axis=2))
+        bound, spacing = pa.array(chords[:, k - 1]), pa.array(chords[:, len(steps) - 1])
+        yield batch.append_column("bound", bound).append_column("spacing", spacing)

@@ -23,10 +23,15 @@ def chord_for(km: float) -> float:
     return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
+def squared_chord(first: str = "", second: str = "other_") -> Column:
+    """The squared straight-line distance between two points, given by the prefixes of their columns."""
+    squares = (f"({first}{axis} - {second}{axis}) * ({first}{axis} - {second}{axis})" for axis in AXES)
+    return F.expr(" + ".join(squares))
+
+
 def is_within(chord: float, first: str = "", second: str = "other_") -> Column:
     """Whether two points, given by the prefixes of their columns, are at most ``chord`` apart."""
-    squares = (f"({first}{axis} - {second}{axis}) * ({first}{axis} - {second}{axis})" for axis in AXES)
-    return F.expr(" + ".join(squares)) <= chord * chord
+    return squared_chord(first, second) <= chord * chord
 
 
 def distance_km() -> Column:
