@@ -63,11 +63,8 @@ def extract_json_paths(
 
 def json_type(variant: str) -> Column:
     """The JSON type of a variant value: string, number, boolean, array, object or null."""
-    return F.expr(
-        f"""CASE left(coalesce(schema_of_variant({variant}), 'VOID'), 4)
-                 WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'ARRA' THEN 'array'
-                 WHEN 'OBJE' THEN 'object' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
-    )
+    names = "map('STRI', 'string', 'BOOL', 'boolean', 'ARRA', 'array', 'OBJE', 'object', 'VOID', 'null')"
+    return F.expr(f"coalesce({names}[left(coalesce(schema_of_variant({variant}), 'VOID'), 4)], 'number')")
 
 
 def _doubt(value: str, data_type: DataType, flawed: str, depth: int = 0) -> str:

@@ -67,9 +67,13 @@ def track_keys(stream: DataFrame, keys: Sequence[str | Column], *aggregates: Col
     Unlike streaming ``dropDuplicates``, it reduces each task's rows before the shuffle, so a hot key stays cheap.
     Batches are told apart by the current time, which Spark fixes for each and repeats when it retries one.
     """
-    is_new = F.min("_batch_time") == F.max("_batch_time")
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(*aggregates, is_new.alias("is_new"))
+    return stamped.groupBy(*keys).agg(*aggregates, first_seen_now(F.lit(True)).alias("is_new"))
+
+
+def first_seen_now(condition: Column) -> Column:
+    """An aggregate for :func:`track_keys`: whether this micro-batch brought the key's first row with ``condition``."""
+    return F.min(F.when(condition, F.col("_batch_time"))) == F.max("_batch_time")
 
 
 def log_updates(

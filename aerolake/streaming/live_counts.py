@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aerolake.functions.labels import RED_FROM, band_of
+from aerolake.functions.times import MICROS_PER_SECOND, micros_between
 from aerolake.operators.joins import absent_from, join_by
 from aerolake.operators.keyed import top_per_key
 from aerolake.plans.batches import ARRIVAL_ORDER
@@ -22,10 +23,12 @@ from aerolake.schemas import INSTANT, LONG, TEXT, record
 from aerolake.session import scratch_path
 from aerolake.sinks.batch_log import BatchLog
 from aerolake.sources.tables import stream_table
-from aerolake.streaming.jobs import StreamJob, allow_lateness, log_updates, on_updates, track_keys
+from aerolake.streaming.jobs import StreamJob, allow_lateness, first_seen_now, log_updates, on_updates, track_keys
 
 log = logging.getLogger(__name__)
 
+_MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
+
 _SUMMARY = record(country=TEXT, category=TEXT, status=TEXT, total=LONG, total_airports=LONG)
 _WINDOW_COUNTS = record(window_start=INSTANT, country=TEXT, deliveries=LONG, airports=LONG)
 _COUNTRY_TOTAL = record(country=TEXT, total_airports=LONG)
@@ -56,7 +59,8 @@ class LiveDashboard(StreamJob):
 class SlidingCountryCounts(StreamJob):
     """Deliveries and distinct airports per country, over windows of ``hours`` hours that start every hour.
 
-    Windows stay open for ever, unless ``lateness`` says how long they should wait for messages.
+    One entry of state covers an airport in a whole run of ``hours`` successive windows, so a delivery touches two
+    entries at most. Windows stay open for ever, unless ``lateness`` says how long they should at least wait.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 6, lateness: str | None = None):
@@ -67,17 +71,21 @@ class SlidingCountryCounts(StreamJob):
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         timed = allow_lateness(messages, "msg_time", self.lateness)
         # A delivery counts under its own id and under the null id, whose count is thus that of the whole group.
-        members = airport_rows(timed, ("airport_id", "country"), carry=["msg_time"]).withColumn(
-            "airport_id", F.expr("explode(if(airport_id IS NULL, array(airport_id), array(airport_id, NULL)))")
-        )
-        window = F.window("msg_time", f"{self.hours} hours", "1 hour")
-        tracked = track_keys(members, [window, "country", "airport_id"], F.count("*").alias("deliveries"))
-        updates = tracked.selectExpr(
-            "window.start AS window_start",
-            "country",
-            "deliveries",
-            "bigint(is_new AND airport_id IS NOT NULL) AS airports",
+        members = (
+            airport_rows(timed, ("airport_id", "country"), carry=["msg_time"])
+            .withColumn("run", F.window("msg_time", f"{2 * self.hours - 1} hours", f"{self.hours} hours"))
+            .withColumn("hour", F.floor(micros_between("run.start", "msg_time") / _MICROS_PER_HOUR))
+            .withColumn("airport_id", F.expr("explode(nvl2(airport_id, array(airport_id, NULL), array(airport_id)))"))
         )
+        figures, windows = [], []
+        for n in range(self.hours):
+            is_inside = F.col("hour").between(n, n + self.hours - 1)
+            figures += [F.count_if(is_inside).alias(f"deliveries{n}"), first_seen_now(is_inside).alias(f"is_new{n}")]
+            start = f"timestamp_micros(unix_micros(run.start) + {n * _MICROS_PER_HOUR})"
+            windows.append(f"{start}, deliveries{n}, bigint(is_new{n} AND airport_id IS NOT NULL)")
+        tracked = track_keys(members, ["run", "country", "airport_id"], *figures)
+        unpacked = f"stack({self.hours}, {', '.join(windows)}) AS (window_start, deliveries, airports)"
+        updates = tracked.selectExpr("country", unpacked).where("deliveries > 0")
         return log_updates(updates, self._counts, self._merge)
 
     def result(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from aerolake.functions.times import instant_of
 from aerolake.operators.frames import union_all
-from aerolake.operators.joins import join_by, narrow_to_batch
+from aerolake.operators.joins import narrow_to_batch
 from aerolake.operators.keyed import last_per_key
 from aerolake.operators.ordered import highest_before, scan_in_order
 from aerolake.plans.ingest import airport_rows
@@ -84,13 +84,14 @@ class ChangeFeed(StreamJob):
         self._newest.add(batch_id, self._highest(usable))
 
     def _with_newest_before(self, usable: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches knew enters as one more row per airport, which has no arrival and so sorts first."""
+        rows = usable
+        if not self._newest.is_empty(before=batch_id):
+            earlier = narrow_to_batch(self._newest.unmerged(before=batch_id), usable, ["airport_id"])
+            rows = union_all([usable, self._highest(earlier)])
         arrival = ["received_at", "delivery_id"]
-        scanned = scan_in_order(usable, ["airport_id"], arrival, newest_before=highest_before(F.col("updated")))
-        if self._newest.is_empty(before=batch_id):
-            return scanned
-        earlier = self._highest(narrow_to_batch(self._newest.unmerged(before=batch_id), usable, ["airport_id"]))
-        known = join_by(scanned, earlier.withColumnRenamed("updated", "known"), ["airport_id"], "left")
-        return known.withColumn("newest_before", F.greatest("newest_before", "known"))
+        scanned = scan_in_order(rows, ["airport_id"], arrival, newest_before=highest_before(F.col("updated")))
+        return scanned.where("delivery_id IS NOT NULL")
 
     @staticmethod
     def _highest(rows: DataFrame) -> DataFrame:

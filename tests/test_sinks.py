@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aerolake.schemas import DOUBLE, FLAG, FLOAT, INT, LONG, TEXT, record
@@ -91,8 +92,14 @@ def test_files_of_another_tool_are_never_replaced(spark, tmp_path):
 def test_an_upload_that_a_repeated_task_doubled_is_made_again(spark, database, monkeypatch):
     table = JdbcTable(spark, database, "places", SCHEMA)
     table.reset()
-    upload, repeats = table._upload, iter([named(spark, "a")])
-    monkeypatch.setattr(table, "_upload", lambda rows, name: upload(rows.union(next(repeats, named(spark))), name))
+    save = DataFrameWriter.save
+
+    def save_twice(writer):
+        monkeypatch.undo()
+        save(writer)
+        save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice)
     table.append(named(spark, "a", "b"))
     assert values(table.read(), "name") == ["a", "b"]
 
