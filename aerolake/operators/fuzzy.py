@@ -16,8 +16,10 @@ def edit_signatures(text: str, max_edits: int) -> Column:
     choice of three. Every signature samples the text from end to end, so a common ending makes no hot key.
     """
     classes = 2 * max_edits + _CLASSES_PER_SIGNATURE
-    subsequence = f"filter(split(`{text}`, ''), letter -> ascii(letter) % {classes} = class)"
-    digests = f"transform(sequence(0, {classes - 1}), class -> xxhash64(class, {subsequence}))"
+    letters = f"transform(split(`{text}`, ''), letter -> ascii(letter))"
+    digests = ", ".join(f"xxhash64({n}, filter(letters, letter -> letter % {classes} = {n}))" for n in range(classes))
     choices = combinations(range(classes), _CLASSES_PER_SIGNATURE)
     signatures = ", ".join(f"xxhash64({', '.join(f'digests[{n}]' for n in choice)})" for choice in choices)
-    return F.expr(f"transform(array({digests}), digests -> array({signatures}))[0]")
+    # Arrays of one element give the two intermediate results a name, so that each is computed once.
+    named = f"transform(array({letters}), letters -> array({digests}))"
+    return F.expr(f"transform({named}, digests -> array({signatures}))[0]")

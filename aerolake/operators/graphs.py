@@ -63,14 +63,9 @@ def fewest_hops(nodes: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDG
     ``nodes`` are ``(area, node, source)``, where ``source`` is a text label or null. ``edges`` are directed
     ``(area, node, other_node)`` and carry the area of their tail. Each pass follows the edges of an area as far as
     they lead, and then wakes the areas into which it found a better way. Any choice of areas gives the same
-    result; the fewer paths cross them, the fewer passes run. Areas with too many edges are split.
+    result; the fewer paths cross them, the fewer passes run.
     """
-    edges = materialize(edges)
-    crowded = heaviest(edges.groupBy("area").count(), F.col("count"), above=block_edges)
-    if crowded is not None:
-        part = F.expr(f"xxhash64(area, pmod(xxhash64(node), ceil(count / {block_edges})))")
-        nodes, edges = (rows.join(crowded, "area", "left").withColumn("area", part) for rows in (nodes, edges))
-
+    nodes, edges = _in_fitting_areas(nodes, edges, block_edges)
     labels = nodes.selectExpr(
         "area", "node", "if(source IS NULL, NULL, 0) AS hops", "source", "source IS NOT NULL AS wakes_area"
     )
@@ -94,6 +89,18 @@ def fewest_hops(nodes: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDG
         )
 
 
+def _in_fitting_areas(nodes: DataFrame, edges: DataFrame, block_edges: int) -> list[DataFrame]:
+    """Split the areas that have more edges than a block, or join them all if together they fill half of one."""
+    edges, total = stage_counting(edges)
+    if total <= block_edges // 2:
+        return [rows.withColumn("area", F.lit(0).cast("bigint")) for rows in (nodes, edges)]
+    crowded = heaviest(edges.groupBy("area").count(), F.col("count"), above=block_edges)
+    if crowded is None:
+        return [nodes, edges]
+    part = F.expr(f"xxhash64(area, pmod(xxhash64(node), ceil(count / {block_edges})))")
+    return [rows.join(crowded, "area", "left").withColumn("area", part).drop("count") for rows in (nodes, edges)]
+
+
 def _simple(pairs: DataFrame) -> DataFrame:
     """Two columns as edges without loops, direction or repeats."""
     ends = pairs.toDF("a", "b").where("a != b")

@@ -9,6 +9,7 @@ from aerolake.session import materialize_counting
 # The choice affects how work is balanced, never which rows come out.
 MAX_HOT_KEYS = 100_000
 BLOCK_ROWS = 2048
+_SAMPLED_PER_BLOCK = 32
 
 
 def heaviest(counts: DataFrame, load: Column, above: int) -> DataFrame | None:
@@ -25,13 +26,13 @@ def block_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = BL
 
     Such a join is heavy where its output is large, which adaptive execution cannot see from the input sizes.
     Both sides of a hot key are therefore salted into blocks of about ``block_rows`` rows, and each pair of blocks
-    becomes a join key of its own. Every pair of rows still meets exactly once.
+    becomes a join key of its own. Sizes are estimated from a sample; every pair of rows still meets exactly once.
     """
     sides = left.selectExpr(key, "1 AS _left", "0 AS _right").union(right.selectExpr(key, "0", "1"))
-    blocks = sides.groupBy(key).agg(
-        F.ceil(F.sum("_left") / block_rows).alias("_left_blocks"),
-        F.ceil(F.sum("_right") / block_rows).alias("_right_blocks"),
-    )
+    sampled_per_block = min(_SAMPLED_PER_BLOCK, block_rows)
+    sample = sides.sample(sampled_per_block / block_rows, seed=0)
+    sizes = (f"greatest(ceil(sum({side}) / {sampled_per_block}), 1) AS {side}_blocks" for side in ("_left", "_right"))
+    blocks = sample.groupBy(key).agg(*map(F.expr, sizes))
     hot = heaviest(blocks, F.expr("double(_left_blocks) * _right_blocks"), above=1)
     salts = []
     if hot is not None:

@@ -20,7 +20,7 @@ from aerolake.spatial.sphere import AXES, is_within
 # The width of a cell, in radii. A point is copied to about four of the narrowest cells, and 1.2 of the widest.
 NARROWEST, _WIDEST = 3, 24
 # While the average point shares its cell with no more than this many, listing all near pairs is linear work.
-_SPARSE_CELL = 64
+SPARSE_CELL = 64
 HOT_CELL = 512
 
 
@@ -45,21 +45,30 @@ def in_cells_around(points: DataFrame, side: str, reach: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Grid:
-    """Cubic cells for finding the points within ``chord`` of each other. Any grid finds the same pairs."""
+    """Cubic cells for finding the points within ``chord`` of each other. Any grid finds the same pairs.
+
+    A fitted grid also knows how many ``points`` it measured, and how many ``pairs`` of them share a narrow cell.
+    """
 
     chord: float
     width: float = NARROWEST
-    is_crowded: bool = True
     has_hot_cells: bool = True
+    points: int = 0
+    pairs: float = math.inf
 
     @classmethod
     def fit(cls, points: DataFrame, chord: float) -> Self:
         """Measure ``points`` in one pass, and choose cells as wide as their density allows."""
         sizes = cls(chord).at_home(points).groupBy("cell").count()
-        figures = ("sum(double(count) * count) / sum(count)", "max(count)")
-        typical, largest = sizes.selectExpr(*(f"coalesce({figure}, 1)" for figure in figures)).first()
-        room = math.sqrt(max(1, min(_SPARSE_CELL / typical, HOT_CELL / largest)))
-        return cls(chord, min(NARROWEST * room, _WIDEST), typical > _SPARSE_CELL, largest > HOT_CELL)
+        figures = ("sum(count)", "sum(double(count) * count)", "max(count)")
+        count, pairs, largest = sizes.selectExpr(*(f"coalesce({figure}, 1)" for figure in figures)).first()
+        room = math.sqrt(max(1, min(SPARSE_CELL * count / pairs, HOT_CELL / largest)))
+        return cls(chord, min(NARROWEST * room, _WIDEST), largest > HOT_CELL, count, pairs)
+
+    @property
+    def is_crowded(self) -> bool:
+        """Whether the near pairs are too many to list."""
+        return self.pairs > SPARSE_CELL * self.points
 
     def at_home(self, points: DataFrame) -> DataFrame:
         """Each point in its own ``cell``."""

@@ -7,30 +7,32 @@ from aerolake.operators.frames import union_all
 from aerolake.operators.graphs import fewest_hops
 from aerolake.operators.joins import join_by
 from aerolake.operators.keyed import top_per_key
-from aerolake.session import materialize, stage_counting
-from aerolake.spatial.grid import Grid
+from aerolake.session import materialize, materialize_counting, stage_counting
+from aerolake.spatial.grid import SPARSE_CELL, Grid
 from aerolake.spatial.sphere import AXES, chord_for, cube_indexes
 
 # Paths are followed inside one task as long as they stay within an area this many hops wide.
 _AREA_IN_HOPS = 200
-_LEADERS_PER_CELL = 32
+_LEADERS_PER_CELL = 96
 
 
 def hops_to_source(points: DataFrame, km: float) -> DataFrame:
     """``(node, hops, source)`` for each point ``(node, source, x, y, z)`` that can reach one with a ``source``.
 
     While the map is crowded, the search advances one hop at a time on the geometry, without listing edges. Dense
-    areas are soon left behind, and the sparse rest, where the long paths are, is solved as a graph.
+    areas are soon left behind. Once the rest has no more edges than a sparse map would, it is solved as a graph.
     """
     chord, hops, reached = chord_for(km), 0, []
-    while (grid := Grid.fit(points, chord)).is_crowded:
+    grid = Grid.fit(points, chord)
+    affordable_pairs = SPARSE_CELL * grid.points
+    while grid.pairs > affordable_pairs:
         frontier = points.where("source IS NOT NULL")
         reached.append(frontier.selectExpr("node", f"{hops} AS hops", "source"))
-        waiting = points.where("source IS NULL").drop("source")
+        waiting = points.where("source IS NULL")
         points, advanced = stage_counting(_with_least_source(waiting, frontier, grid), F.isnotnull("source"))
         if not advanced:
             return union_all(reached)
-        hops += 1
+        hops, grid = hops + 1, Grid.fit(points, chord)
 
     nodes = points.withColumn("area", F.xxhash64(*cube_indexes(_AREA_IN_HOPS * chord)))
     pairs = grid.around(nodes.drop("source"), points.where("source IS NULL").select("node", *AXES))
@@ -41,17 +43,20 @@ def hops_to_source(points: DataFrame, km: float) -> DataFrame:
 def _with_least_source(waiting: DataFrame, frontier: DataFrame, grid: Grid) -> DataFrame:
     """Add to each waiting point the least ``source`` among the frontier points within reach, if any.
 
-    Points first try the few least sources of each nearby cell. They search the rest of a cell only if it could
-    still hold something less than what they have found.
+    Points first try the least sources that can reach their cell. They search the others only if one of those could
+    still be less than what they have found.
     """
 
-    def least_source(searchers: DataFrame, residents: DataFrame, name: str) -> DataFrame:
-        return grid.join(searchers, residents).groupBy("node").agg(F.min("other_source").alias(name))
-
-    sources = grid.at_home(frontier)
-    leaders = materialize(top_per_key(sources, ["cell"], ["source", "node"], _LEADERS_PER_CELL))
-    guessed = materialize(waiting.join(least_source(grid.nearby(waiting), leaders, "guess"), "node", "left"))
-    cutoffs = leaders.where(F.col("rank") == _LEADERS_PER_CELL).selectExpr("cell", "source AS cutoff")
-    unsure = join_by(grid.nearby(guessed), cutoffs, ["cell"]).where("guess IS NULL OR guess > cutoff")
-    checked = guessed.join(least_source(materialize(unsure), sources, "found"), "node", "left")
-    return checked.select(*waiting.columns, F.least("guess", "found").alias("source"))
+    def improved(rows: DataFrame, searchers: DataFrame, residents: DataFrame) -> DataFrame:
+        found = grid.join(searchers, residents).groupBy("node").agg(F.min("other_source").alias("found"))
+        return rows.join(found, "node", "left").withColumn("source", F.least("source", "found")).drop("found")
+
+    sources, is_last = grid.nearby(frontier), F.col("rank") == _LEADERS_PER_CELL
+    least = top_per_key(sources, ["cell"], ["source", "node"], _LEADERS_PER_CELL)
+    leaders, full_cells = materialize_counting(least, is_last)
+    guessed = improved(waiting, grid.at_home(waiting), leaders)
+    if not full_cells:
+        return guessed
+    guessed, cutoffs = materialize(guessed), leaders.where(is_last).selectExpr("cell", "source AS cutoff")
+    unsure = join_by(grid.at_home(guessed), cutoffs, ["cell"]).where("source IS NULL OR source > cutoff")
+    return improved(guessed, materialize(unsure), join_by(sources, cutoffs, ["cell"], "left_semi"))

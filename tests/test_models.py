@@ -134,7 +134,8 @@ def test_regions_are_compact_and_cannot_be_improved_by_one_step(spark, airports,
 
 @pytest.mark.parametrize("positions", [1, 7, 25])
 def test_close_positions_get_as_many_regions_as_they_can(spark, model_path, positions):
-    rows = [{"airport_id": f"{n}/{twin}", "longitude": 180 - n / 99, "latitude": 5} for n in range(positions) for twin in "ab"]
+    spots = [{"longitude": 180 - n / 99, "latitude": 5} for n in range(positions)]
+    rows = [spot | {"airport_id": f"{n}/{twin}"} for n, spot in enumerate(spots) for twin in "ab"]
     regions = defaultdict(set)
     for row in divide_into_regions(frame(spark, rows, AIRPORT), model_path).collect():
         regions[row.airport_id.split("/")[0]].add(row.region_no)

@@ -36,8 +36,9 @@ def test_looking_back_is_the_same_for_hot_and_ordinary_keys(spark, skewed, keys,
         known = [number for _, number in earlier if number is not None]
         expected.append((step, earlier[-1][0] if earlier else None, max(known, default=None), sum(known)))
         earlier.append((step, value))
-    looks = {"last": previous(F.col("step")), "top": highest_before(F.col("value")), "sum": total_before(F.col("value"))}
     rows = tuples(spark, skewed, "key string, step int, value int").repartition(5)
+    step, value = F.col("step"), F.col("value")
+    looks = {"last": previous(step), "top": highest_before(value), "sum": total_before(value)}
     assert values(scan_in_order(rows, keys, ["step"], hot_rows, **looks), "step", *looks) == expected
 
 
@@ -143,11 +144,12 @@ def test_components_follow_chains_of_any_length(spark, configure, block_edges):
     assert groups == {component: sorted(breadth_first(both_ways, {component: ""})) for component in groups}
 
 
-@pytest.mark.parametrize("block_edges", [150, 100_000])
+@pytest.mark.parametrize("block_edges", [150, 400, 100_000])
 def test_hops_are_exact_across_areas(spark, block_edges):
     draw, sources = Random(0), {0: "b", 150: "a", 151: "c"}
-    edges = [(n, n + 1) for n in range(150)] + [(draw.randrange(150, 200), draw.randrange(150, 230)) for _ in range(150)]
-    nodes = tuples(spark, [(n // 100, n, sources.get(n)) for n in range(240)], "area bigint, node bigint, source string")
-    paths = tuples(spark, [(a // 100, a, b) for a, b in edges], "area bigint, node bigint, other_node bigint")
+    tangle = [(draw.randrange(150, 200), draw.randrange(150, 230)) for _ in range(150)]
+    edges = [(n, n + 1) for n in range(150)] + tangle
+    nodes = tuples(spark, [(n // 100, n, sources.get(n)) for n in range(240)], "area long, node long, source string")
+    paths = tuples(spark, [(a // 100, a, b) for a, b in edges], "area long, node long, other_node long")
     expected = sorted((node, *label) for node, label in breadth_first(edges, sources).items())
     assert values(fewest_hops(nodes, paths, block_edges)) == expected
