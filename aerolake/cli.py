@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aerolake.catalog import all_jobs, purpose_of
-from aerolake.plans import collector, maintenance
+from aerolake.plans import collector, maintenance, repairs
 from aerolake.plans.batches import airport_database_table
 from aerolake.plans.dashboard import Dashboard, preview
 from aerolake.plans.ingest import airport_rows
 from aerolake.plans.polls import delisted_ids, read_polls
-from aerolake.schemas import AIRPORT, DELIVERY, LOG_ORDER, RESPONSE
+from aerolake.schemas import AIRPORT, COUNTRY, DELIVERY, LOG_ORDER, RESPONSE
 from aerolake.session import build_session
 from aerolake.sinks.jdbc_table import Database
 from aerolake.sinks.parquet_table import ParquetTable
@@ -56,6 +56,8 @@ _OPTIONS = {
     "--folder": {"required": True, "help": "where this command keeps its progress and its own output"},
     "--responses": {"required": True, "help": "Parquet files with the log of API responses"},
     "--documents": {"required": True, "help": "Parquet files with the archive of single documents"},
+    "--countries": {"required": True, "help": "Parquet files with the countries and their borders"},
+    "--only-missing": {"action": "store_true", "help": "leave out the responses that the topic already holds"},
     "--interval": {"default": DEFAULT_INTERVAL, "help": "the time between micro-batches (default: %(default)s)"},
     "--drain": {"action": "store_true", "help": "stop once the backlog is processed"},
     "--batch-size": {"type": int, "help": "the most messages (or files of a folder) in one micro-batch"},
@@ -86,7 +88,10 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the usable responses of a log to the topic."""
-    collector.publish_responses(_read(spark, args.responses, RESPONSE), _topic(spark, args), _rejects(spark, args))
+    responses, topic = _read(spark, args.responses, RESPONSE), _topic(spark, args)
+    if args.only_missing:
+        responses = collector.unpublished(responses, topic.read())
+    collector.publish_responses(responses, topic, _rejects(spark, args))
 
 
 def _republish(spark: SparkSession, args: Namespace) -> None:
@@ -139,6 +144,13 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
     maintenance.purge(_table(spark, args), delisted, ParquetTable(spark, f"{args.folder}/delisted", AIRPORT))
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Correct the table's wrong elevations and swapped coordinates, with a log of the changed rows."""
+    table, countries = _table(spark, args), _read(spark, args.countries, COUNTRY)
+    repairs.apply_repairs(table, repairs.with_true_elevation(table.snapshot()), f"{args.folder}/elevations")
+    repairs.apply_repairs(table, repairs.with_true_position(table.snapshot(), countries), f"{args.folder}/positions")
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming jobs that need only the topic."""
     job = TOPIC_WATCHERS[args.watcher](spark, args.folder)
@@ -174,7 +186,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], tuple[str, ...]]] = {
     "collect": (_collect, ("--feed", "--workers", "--rate", "--responses", *_TOPIC, "--folder")),
-    "publish": (_publish, ("--responses", *_TOPIC, "--folder")),
+    "publish": (_publish, ("--responses", *_TOPIC, "--folder", "--only-missing")),
     "republish": (_republish, ("--documents", *_TOPIC)),
     "load": (_load, (*_TOPIC, *_TABLE, "--folder", "--start", *_PACE, "--batch-size")),
     "preview": (_preview, _TABLE),
@@ -184,6 +196,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], tuple[str,
     "merge": (_merge, ("--documents", *_TABLE)),
     "compact": (_compact, (*_TABLE, "--folder")),
     "purge": (_purge, ("--responses", *_TABLE, "--folder")),
+    "repair": (_repair, ("--countries", *_TABLE, "--folder")),
     "watch": (_watch, ("watcher", *_TOPIC, "--folder", *_PACE, "--batch-size")),
     "live-dashboard": (_live_dashboard, (*_TOPIC, "--folder", *_PACE, "--batch-size")),
     "latency": (_latency, ("--responses", *_TOPIC, "--folder", *_PACE, "--batch-size")),

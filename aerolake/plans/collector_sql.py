@@ -36,3 +36,7 @@ ENRICH_WITH_COUNTRY = f"""
            {category("airport_type")} AS category
     FROM airport_batches b LEFT JOIN countries c ON c.country = {normal_code("b.country")}
     WHERE airport_id IS NOT NULL"""
+
+PUBLISH_BACKLOG = f"""
+    SELECT request_id, 'airports' AS topic, page_limit, total_count, total_pages, page, len(items)::INT AS item_count
+    FROM ({JUDGED_RESPONSES}) ANTI JOIN airport_messages USING (request_id) WHERE usable"""

@@ -1,5 +1,6 @@
 """Finding airports that were entered more than once under different ids."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,16 +8,20 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.numbers import has_usable_position
 from aerolake.functions.text import normal_code
+from aerolake.functions.times import instant_of
 from aerolake.operators.frames import union_all
 from aerolake.operators.fuzzy import edit_signatures
 from aerolake.operators.graphs import with_component
 from aerolake.operators.joins import join_by
+from aerolake.operators.keyed import last_known
 from aerolake.session import materialize
 from aerolake.sources.tables import read_table
 from aerolake.spatial.grid import HOT_CELL, Grid
 from aerolake.spatial.linkage import spanning_links
 from aerolake.spatial.sphere import AXES, POSITION, chord_for, distance_km, with_xyz
 
+MERGED_COLUMNS = ("name", "icao", "iata", "country", "airport_type", "elevation_meters", "is_private")
+
 
 def similar_pairs(entries: DataFrame, grid: Grid, max_edits: int) -> DataFrame:
     """The pairs of near entries whose names are at most ``max_edits`` apart, with the lesser ``node`` first.
@@ -59,6 +64,18 @@ def resolve_groups(airports: DataFrame, km: float = 2, max_edits: int = 2) -> Da
     return join_by(members, groups, ["component"]).selectExpr("node AS airport_id", "group_id", "group_size")
 
 
+def merge_groups(airports: DataFrame, groups: DataFrame, columns: Sequence[str] = MERGED_COLUMNS) -> DataFrame:
+    """One record for each group of several ids: its newest usable position, and the newest value of each column.
+
+    Unreadable times count as oldest. Of equally new values, the greatest wins.
+    """
+    rows = join_by(airports, groups.where("group_size > 1"), ["airport_id"]).withColumns(
+        {"updated": instant_of("updated_at"), "position": F.when(has_usable_position(), F.struct(*POSITION))}
+    )
+    newest = (last_known(name, ["updated", name]).alias(name) for name in ("position", *columns))
+    return rows.groupBy("group_id", "group_size").agg(*newest).select("group_id", "group_size", "position.*", *columns)
+
+
 def _entries(airports: DataFrame) -> DataFrame:
     """The id (as ``node``), comparable name and position of each row that has all three."""
     placed = airports.where(has_usable_position())
@@ -69,8 +86,9 @@ def _entries(airports: DataFrame) -> DataFrame:
 def _split_by_name(rows: DataFrame, hot_cells: DataFrame, max_edits: int) -> DataFrame:
     """Within the hot cells, replace the ``cell`` key by one key for each signature of the name."""
     signatures = F.when(F.isnotnull("crowd"), edit_signatures("name", max_edits))
-    signed = join_by(rows, hot_cells, ["cell"], "left").withColumn("signature", F.explode_outer(signatures))
-    return signed.withColumn("cell", F.xxhash64("cell", "signature")).select(*rows.columns)
+    signed = materialize(join_by(rows, hot_cells, ["cell"], "left").withColumn("signatures", signatures))
+    copies = signed.select(*rows.columns, F.explode_outer("signatures").alias("signature"))
+    return copies.withColumn("cell", F.xxhash64("cell", "signature")).drop("signature")
 
 
 def _least_and_greatest(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -90,3 +108,9 @@ def duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the ids that stand for one real airport into groups."""
     return resolve_groups(read_table(spark, data_dir, "airports"))
+
+
+def merged_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose one record for each airport that was entered under several ids, from the newest of their values."""
+    airports = read_table(spark, data_dir, "airports")
+    return merge_groups(airports, resolve_groups(airports))

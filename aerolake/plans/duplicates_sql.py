@@ -1,6 +1,12 @@
 """The results of :mod:`aerolake.plans.duplicates`, stated in DuckDB's SQL by comparing all pairs."""
 
-from aerolake.plans.shared_sql import DISTANCE_KM, USABLE_POSITION, near, normal_code
+from aerolake.plans.duplicates import MERGED_COLUMNS
+from aerolake.plans.shared_sql import DISTANCE_KM, USABLE_POSITION, instant, near, normal_code
+
+
+def _newest(column: str) -> str:
+    return f"last({column} ORDER BY updated NULLS FIRST, {column}) FILTER ({column} IS NOT NULL)"
+
 
 # DuckDB's levenshtein counts bytes, so each pair's letters are first renamed to one-byte characters.
 DUPLICATE_CANDIDATES = f"""
@@ -31,3 +37,10 @@ DUPLICATE_GROUPS = f"""
         UNION SELECT other_id, origin FROM reach JOIN links USING (airport_id) WHERE origin < other_id)
     SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
     FROM (SELECT airport_id, min(origin) AS group_id FROM reach GROUP BY ALL)"""
+
+MERGED_AIRPORTS = f"""
+    SELECT group_id, group_size, ({_newest("place")})[1] AS longitude, ({_newest("place")})[2] AS latitude,
+           {", ".join(f"{_newest(name)} AS {name}" for name in MERGED_COLUMNS)}
+    FROM (SELECT *, {instant("updated_at")} AS updated, if({USABLE_POSITION}, [longitude, latitude], NULL) AS place
+          FROM airports)
+    JOIN ({DUPLICATE_GROUPS}) USING (airport_id) WHERE group_size > 1 GROUP BY group_id, group_size"""

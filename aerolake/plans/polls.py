@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.functions.times import micros_between
 from aerolake.operators.joins import join_by
 from aerolake.operators.ordered import previous, scan_in_order
 from aerolake.plans.collector import judge_responses
@@ -101,6 +102,29 @@ def delisted_ids(polls: Polls) -> DataFrame:
     )
 
 
+def health_by_hour(responses: DataFrame) -> DataFrame:
+    """How requests failed and what retries achieved, for the pages first asked for in each hour."""
+    outcomes = {
+        "requests": "true",
+        "timeouts": "status_code IS NULL",
+        "throttled": "status_code = 429",
+        "errors": "status_code NOT IN (200, 429)",
+        "bad_bodies": "status_code = 200 AND NOT usable",
+    }
+    pages = judge_responses(responses).groupBy(*POLL, "page_no")
+    attempts = pages.agg(
+        F.min("fetched_at").alias("asked_at"),
+        F.expr("min(fetched_at) FILTER (WHERE usable) AS answered_at"),
+        *(F.expr(f"count_if({test}) AS {name}") for name, test in outcomes.items()),
+    )
+    return attempts.groupBy(F.window("asked_at", "1 hour")["start"].alias("hour")).agg(
+        F.count("*").alias("pages"),
+        *(F.sum(name).alias(name) for name in outcomes),
+        F.expr("count_if(answered_at IS NULL) AS lost_pages"),
+        F.max(micros_between("asked_at", "answered_at")).alias("longest_wait_micros"),
+    )
+
+
 def poll_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each poll for failed requests, missing pages, and skipped or repeated airports."""
     return check_completeness(read_polls(read_table(spark, data_dir, "api_responses")))
@@ -109,3 +133,8 @@ def poll_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the airports that appeared, vanished or changed between successive complete polls of each feed."""
     return diff_polls(read_polls(read_table(spark, data_dir, "api_responses")))
+
+
+def api_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour how the API failed and how many pages retries could not get, to tune the rate limit."""
+    return health_by_hour(read_table(spark, data_dir, "api_responses"))

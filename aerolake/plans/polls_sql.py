@@ -48,3 +48,16 @@ POLL_DIFF = f"""
                 WHEN later.v IS DISTINCT FROM earlier.v THEN 'changed' END AS change
     FROM later FULL JOIN earlier USING (feed_url, poll_id, previous_poll_id, airport_id)
     WHERE change IS NOT NULL"""
+
+API_HEALTH = f"""
+    WITH answers AS (
+        SELECT *, min(fetched_at) OVER same_page AS asked, min(fetched_at) FILTER (usable) OVER same_page AS answered,
+               min(request_id) OVER same_page AS page_key
+        FROM ({JUDGED_RESPONSES}) WINDOW same_page AS (PARTITION BY feed_url, poll_id, page_no))
+    SELECT date_trunc('hour', {utc("asked")}) AS hour, count(DISTINCT page_key) AS pages, count(*) AS requests,
+           requests - count(status_code) AS timeouts, count(*) FILTER (status_code = 429) AS throttled,
+           count(*) FILTER (status_code != 200) - throttled AS errors,
+           count(*) FILTER (NOT usable) - timeouts - throttled - errors AS bad_bodies,
+           count(DISTINCT page_key) FILTER (answered IS NULL) AS lost_pages,
+           max(epoch_us(answered) - epoch_us(asked)) AS longest_wait_micros
+    FROM answers GROUP BY hour"""

@@ -14,6 +14,22 @@ def _pairs(km: float) -> str:
     return f"FROM sites a JOIN sites b ON {near(km)} WHERE a.airport_id != b.airport_id"
 
 
+def countries_at(table: str) -> str:
+    """The ``located_country`` of each usable position in ``table`` that lies in any."""
+    return f"""
+        WITH edges AS (
+            SELECT country AS code, unnest(border) AS p, unnest(border[2:] || border[:1]) AS q FROM countries
+            WHERE len(border) >= 3 AND len([c FOR c IN border IF c.longitude + c.latitude IS NULL]) = 0),
+        inside AS (
+            SELECT longitude, latitude, code
+            FROM (SELECT DISTINCT longitude, latitude FROM {table} WHERE {USABLE_POSITION})
+            JOIN edges ON latitude >= least(p.latitude, q.latitude) AND latitude < greatest(p.latitude, q.latitude)
+            WHERE longitude - p.longitude
+                  < (latitude - p.latitude) * (q.longitude - p.longitude) / (q.latitude - p.latitude)
+            GROUP BY ALL HAVING count(*) % 2 = 1)
+        SELECT longitude, latitude, min(code) AS located_country FROM inside GROUP BY ALL"""
+
+
 NEAREST_AIRPORTS = f"""
     WITH sites AS ({_sites()}),
     pairs AS (SELECT a.airport_id, b.airport_id AS neighbour_id, {DISTANCE_KM} AS distance_km {_pairs(100)})
@@ -53,20 +69,8 @@ LEGS_TO_SERVED_AIRPORT = f"""
     SELECT airport_id, legs, served_id FROM sites LEFT JOIN reached USING (airport_id)"""
 
 LOCATE_COUNTRY = f"""
-    WITH edges AS (
-        SELECT country AS code, unnest(border) AS p, unnest(border[2:] || border[:1]) AS q FROM countries
-        WHERE len(border) >= 3 AND len([c FOR c IN border IF c.longitude + c.latitude IS NULL]) = 0),
-    inside AS (
-        SELECT longitude, latitude, code
-        FROM (SELECT DISTINCT longitude, latitude FROM airports WHERE {USABLE_POSITION})
-        JOIN edges ON latitude >= least(p.latitude, q.latitude) AND latitude < greatest(p.latitude, q.latitude)
-        WHERE longitude - p.longitude
-              < (latitude - p.latitude) * (q.longitude - p.longitude) / (q.latitude - p.latitude)
-        GROUP BY ALL HAVING count(*) % 2 = 1)
     SELECT airport_id, country, longitude, latitude, located_country,
            CASE WHEN NOT {USABLE_POSITION} THEN 'no_position' WHEN located_country IS NULL THEN 'outside'
                 WHEN country IS NULL THEN 'filled' WHEN country = located_country THEN 'match'
                 ELSE 'mismatch' END AS verdict
-    FROM airports
-    LEFT JOIN (SELECT longitude, latitude, min(code) AS located_country FROM inside GROUP BY ALL)
-    USING (longitude, latitude)"""
+    FROM airports LEFT JOIN ({countries_at("airports")}) USING (longitude, latitude)"""

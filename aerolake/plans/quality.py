@@ -13,8 +13,9 @@ from aerolake.session import scratch_path
 from aerolake.sinks.parquet_table import ParquetTable, write_table
 from aerolake.sources.tables import read_table
 
+METERS_PER_FOOT = 0.3048
 # Metres per unit, by the code in a document's ``elevation.unit``: metres and feet.
-METERS_PER_UNIT = {0: 1.0, 1: 0.3048}
+METERS_PER_UNIT = {0: 1.0, 1: METERS_PER_FOOT}
 
 
 def clean(airports: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.operators.frames import ROW_IN_TASK
+from aerolake.operators.frames import ROW_IN_TASK, empty_frame
 from aerolake.schemas import MESSAGE
 from aerolake.sinks.folders import Folder
 from aerolake.sources.tables import stream_parquet
@@ -64,6 +64,8 @@ class FolderTopic(Topic):
         self.path = path
 
     def read(self) -> DataFrame:
+        if not Folder(self.spark, self.path).exists():
+            return empty_frame(self.spark, MESSAGE)
         return self._own(self.spark.read.schema(MESSAGE).parquet(self.path))
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
@@ -73,9 +75,7 @@ class FolderTopic(Topic):
         return (messages.where(F.col("topic") == self.name) if self.name else messages).selectExpr(*MESSAGE.names)
 
     def _send(self, records: DataFrame) -> None:
-        next_offset = 0
-        if Folder(self.spark, self.path).exists():
-            next_offset = self.read().selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
+        next_offset = self.read().selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
         # Each task writes one partition of the log.
         records.selectExpr(
             f"{next_offset}L + {ROW_IN_TASK} AS msg_offset",

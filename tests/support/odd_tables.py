@@ -32,6 +32,7 @@ UNUSABLE_POSITIONS = [(None, 5), (5, None), (0, 0), (-0.0, 0), (181, 5), (5, -90
 CLUSTER_CENTRES = [(180, 10), (0, 89.9), (100, -89.9), (0, 0), (12, 12), (19, 18), (35, 5), (-60, -30)]
 BROKEN_PAYLOADS = [
     None, "", " ", "null", "7", '"text"', "{}", "[]", "<html>Bad gateway</html>", '{"items":[{"_id":"cut"},{"_id":',
+    '{"items":[{"_id":"whole","icaoCode":"X"},{"_id":"half","icaoCode":"X"',
     '{"page":1,"items":[]', '{"items":null}', '{"items":[]}', '{"items":{}}', '{"items":"[]"}', '{"items":[null]}',
     '{"Items":[{"_id":"case","icaoCode":"X"}]}', '[{"items":[{"_id":"boxed","icaoCode":"X"}]}]',
     '{"_id":"bare","icaoCode":"X"}', '{"message":"slow \\"down\\""}',
@@ -204,10 +205,16 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     make = _Maker(seed)
     airports = [make.flat_row(400) for _ in range(500)]
     airports += [row | {"airport_id": None} for row in airports[:4]] * 2 + make.sample(airports, 30)
-    incoming = [row | {"icao": row["icao"] or ""} for row in (make.flat_row(make.choice([20, 600])) for _ in range(300))]
+    mistaken = {"country": "bb", "longitude": 5, "latitude": 35, "elevation_meters": 100, "geoid_height": 0, "hae": 30}
+    airports.append(airports[0] | mistaken)
+    incoming = [make.flat_row(make.choice([20, 600])) for _ in range(300)]
+    batches = [
+        row | {"row_id": -n, "epoch_id": make.choice([0, 1, 5]), "icao": row["icao"] or ""}
+        for n, row in enumerate(incoming)
+    ]
     return {
         "airports": airports,
-        "airport_batches": [{"row_id": -n, "epoch_id": make.choice([0, 1, 5]), **row} for n, row in enumerate(incoming)],
+        "airport_batches": batches,
         "airport_messages": make.messages(),
         "api_responses": make.responses(),
         "airport_documents": make.deliveries(),

@@ -39,12 +39,13 @@ def test_a_second_run_of_the_chain_changes_no_figure(spark, run, tmp_path):
     assert ("total_airports", "all", 3) in figures[0]
 
 
-def test_the_table_is_caught_up_merged_and_purged(run, stored):
+def test_the_table_is_caught_up_merged_and_purged(run, stored, odd_dir):
     run("publish --responses ~/log --broker ~/topic --folder ~/work")
     run("backfill --broker ~/topic --table ~/airports --folder ~/work")
     run("merge --documents ~/archive --table ~/airports")
     run("compact --table ~/airports --folder ~/work")
     run("purge --responses ~/log --table ~/airports --folder ~/work")
+    run(f"repair --countries {odd_dir}/countries.parquet --table ~/airports --folder ~/work")
     assert stored() == [("b", "Bravo"), ("c", None)]
 
 
@@ -57,7 +58,8 @@ def test_the_loader_feeds_a_database(spark, run, capsys):
 
 
 def test_the_watchers_follow_the_same_topic(spark, run, tmp_path):
-    run("publish --responses ~/log --broker ~/topic --folder ~/work")
+    for _ in range(2):
+        run("publish --responses ~/log --broker ~/topic --folder ~/work --only-missing")
     run("watch metrics --broker ~/topic --folder ~/metrics --drain")
     run("live-dashboard --broker ~/topic --folder ~/live --drain")
     run("latency --responses ~/log --broker ~/topic --folder ~/latency --drain")
