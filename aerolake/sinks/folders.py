@@ -4,7 +4,6 @@ Nothing here overwrites or deletes. New content goes to a new numbered folder, w
 ``_SUCCESS`` marker exists, so a failed write leaves what was there before.
 """
 
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -13,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_SUCCESS"
 _VISIBLE = "[^._]*"
-_NUMBERED_GLOB = f"[a-z]*-{'[0-9]' * 10}-{'?' * 8}"
-_NUMBERED = re.compile(r"(?P<kind>[a-z]+)-(?P<number>\d{10})-[0-9a-f]{8}")
+# A number of ten digits, a kind, and a random tag.
+_NUMBERED_GLOB = f"{'[0-9]' * 10}-[a-z]*-{'[0-9a-f]' * 8}"
 
 
 class Folder:
@@ -22,7 +21,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -34,9 +33,12 @@ class Folder:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
-    def names(self, pattern: str = _VISIBLE) -> list[str]:
-        """The entries that match a glob pattern. A missing folder has none; any other failure is raised."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
+    def names(self, pattern: str = _VISIBLE) -> Iterator[str]:
+        """The entries that match a glob pattern, from the last name to the first, each fetched when it is needed.
+
+        A missing folder has none; any other failure is raised.
+        """
+        return (entry.getPath().getName() for entry in reversed(self._matches(pattern)))
 
     def count(self, pattern: str = _VISIBLE) -> int:
         """The number of :meth:`names`, without fetching them."""
@@ -84,11 +86,10 @@ class FolderSeries:
 
     def newest_first(self) -> Iterator[Numbered]:
         """The complete folders, by falling number and then falling kind."""
-        matches = filter(None, map(_NUMBERED.fullmatch, self.root.names(_NUMBERED_GLOB)))
-        for number, kind, name in sorted(((int(m["number"]), m["kind"], m[0]) for m in matches), reverse=True):
-            folder = self.root / name
+        for name in self.root.names(_NUMBERED_GLOB):
+            folder, (number, kind, _) = self.root / name, name.split("-")
             if folder.is_complete():
-                yield Numbered(number, kind, folder.path)
+                yield Numbered(int(number), kind, folder.path)
 
     def newest(self) -> Numbered | None:
         return next(self.newest_first(), None)
@@ -99,7 +100,7 @@ class FolderSeries:
 
     def attempt(self, kind: str, number: int) -> Folder:
         """An unused folder for the given number. Each attempt gets its own, so none meets another's debris."""
-        return self.root / f"{kind}-{number:010d}-{uuid.uuid4().hex[:8]}"
+        return self.root / f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
 
     def next_version(self) -> Folder:
         """An unused folder that will be the newest once it is complete."""

@@ -32,4 +32,4 @@ def replay_in_order(
             (ranges / name).set_modified(1000 * (first_second + place))
         version.mark_complete()
     ranges = Folder(spark, series.newest().path) / "ranges"
-    return stream_parquet(spark, ranges.path, rows.schema, math.ceil(len(ranges.names()) / batches))
+    return stream_parquet(spark, ranges.path, rows.schema, math.ceil(ranges.count() / batches))

@@ -20,8 +20,11 @@ TABLES = {
     "category_rules": schemas.CATEGORY_RULE,
 }
 
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table of the data folder lies."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -30,19 +33,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder as a stream, whose first micro-batch is all that the table holds so far.
+def stream_table(spark: SparkSession, data_dir: str, name: str, in_any_order: bool = False) -> DataFrame:
+    """A table of the data folder as a stream.
 
-    Files have no order among themselves, so smaller batches need :func:`aerolake.sources.replay.replay_in_order`.
+    Its files have no order among themselves. A job that can take rows ``in_any_order`` gets them in micro-batches
+    of bounded size. Any other gets the backlog as one, unless it uses :func:`aerolake.sources.replay.replay_in_order`.
     """
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism if in_any_order else None
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], bytes_per_batch=batch_bytes)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder of Parquet files, oldest first, or stream a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """Follow a folder of Parquet files, oldest first, or stream a single file. One limit at most may be given."""
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    reader = spark.readStream.schema(schema).options(**{option: limit for option, limit in limits.items() if limit})
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so a file is given as a pattern that only it matches.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)

@@ -124,25 +124,29 @@ class KafkaTopic(Topic):
 
 
 def to_kafka_records(records: DataFrame) -> DataFrame:
-    """The columns that the Kafka sink expects; the request id travels in a header."""
-    header = "named_struct('key', 'request_id', 'value', binary(string(request_id)))"
-    return records.selectExpr("key", "value", "topic", f"array({header}) AS headers")
+    """The columns that the Kafka sink expects. It has none for the request id or the time, so they go in headers."""
+    carried = {"request_id": "request_id", "epoch_micros": "unix_micros(timestamp)"}
+    headers = (f"struct('{name}' AS key, binary(string({number})) AS value)" for name, number in carried.items())
+    return records.selectExpr("key", "value", "topic", f"array({', '.join(headers)}) AS headers")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The Kafka source's columns as rows of ``schemas.MESSAGE``."""
-    header = "get(filter(headers, header -> header.key = 'request_id'), 0).value"
+    """The Kafka source's columns as rows of ``schemas.MESSAGE``. Other producers need not set any header."""
     return records.selectExpr(
         "offset AS msg_offset",
         "partition AS msg_partition",
         "topic",
         "string(key) AS msg_key",
-        "timestamp AS msg_time",
-        f"try_cast(string({header}) AS bigint) AS request_id",
+        f"coalesce(timestamp_micros({_number_in_header('epoch_micros')}), timestamp) AS msg_time",
+        f"{_number_in_header('request_id')} AS request_id",
         "value AS msg_value",
     )
 
 
+def _number_in_header(name: str) -> str:
+    return f"try_cast(string(get(filter(headers, header -> header.key = '{name}'), 0).value) AS bigint)"
+
+
 def open_topic(
     spark: SparkSession, address: str, name: str = DEFAULT_TOPIC, options: Mapping[str, str] | None = None
 ) -> Topic:

@@ -49,7 +49,7 @@ class TopicArchive(StreamJob):
 
 def _archived_topic(spark: SparkSession, data_dir: str) -> TopicArchive:
     archive = TopicArchive(spark, scratch_path(spark, "archive"))
-    archive.drain(stream_table(spark, data_dir, "airport_messages"))
+    archive.drain(stream_table(spark, data_dir, "airport_messages", in_any_order=True))
     return archive
 
 

@@ -19,7 +19,7 @@ _FETCH_ORDER = ("msg_time", "request_id", "item_pos")
 def run_chain(responses: DataFrame, topic: Topic, table: Table, folder: str) -> Dashboard:
     """Publish, load and refresh. ``folder`` keeps the rejected responses, the loader's progress and the dashboard."""
     spark = responses.sparkSession
-    publish_responses(responses, topic, ParquetTable(spark, f"{folder}/rejects", RESPONSE))
+    publish_responses(responses, topic, ParquetTable(spark, f"{folder}/rejects", RESPONSE), backdate=True)
     Loader(table, f"{folder}/progress", _FETCH_ORDER).drain(topic.stream())
     dashboard = Dashboard(spark, f"{folder}/dashboard")
     dashboard.refresh(table)

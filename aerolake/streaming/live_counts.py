@@ -157,10 +157,10 @@ def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_six_hour_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each country's deliveries and airports over six hours, sliding by the hour."""
     job = SlidingCountryCounts(spark, scratch_path(spark, "six-hours"))
-    return job.drain(stream_table(spark, data_dir, "airport_messages"))
+    return job.drain(stream_table(spark, data_dir, "airport_messages", in_any_order=True))
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a country reaches 80 airports, and record since when it has had them."""
     job = ThresholdAlerts(spark, scratch_path(spark, "alerts"))
-    return job.drain(stream_table(spark, data_dir, "airport_messages"))
+    return job.drain(stream_table(spark, data_dir, "airport_messages", in_any_order=True))

@@ -101,7 +101,7 @@ class ChangeFeed(StreamJob):
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each airport's newest revision fed from the topic."""
     job = LatestRevisions(spark, scratch_path(spark, "latest"))
-    return job.drain(stream_table(spark, data_dir, "airport_messages"))
+    return job.drain(stream_table(spark, data_dir, "airport_messages", in_any_order=True))
 
 
 def stream_revision_status(spark: SparkSession, data_dir: str) -> DataFrame:

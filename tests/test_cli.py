@@ -1,5 +1,7 @@
 """The commands, run one after another on folders as an operator would."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from aerolake.catalog import all_jobs
@@ -19,7 +21,8 @@ from tests.support.rows import add_file, at, document, page, response
 def run(spark, tmp_path):
     """Runs a command in which ``~`` is a folder with a log of two polls and an archive of one document."""
     polls = [page(document("a"), document("b"), totalPages=1), page(document("b"), document("c"), totalPages=1)]
-    add_file(tmp_path / "log", [response(n, body, poll_id=n) for n, body in enumerate(polls)], RESPONSE)
+    log = [response(n, body, poll_id=n, fetched_at=datetime.now(UTC)) for n, body in enumerate(polls)]
+    add_file(tmp_path / "log", log, RESPONSE)
     revised = document("b", name="Bravo", updatedAt="2025-01-01T00:00:00Z")
     add_file(tmp_path / "archive", [{"delivery_id": 1, "received_at": at(0), "doc": revised}], DELIVERY)
     return lambda command: main([word.replace("~", str(tmp_path)) for word in command.split()])
@@ -66,7 +69,8 @@ def test_the_watchers_follow_the_same_topic(spark, run, tmp_path):
     run("change-feed --documents ~/archive --folder ~/changes --drain")
     assert values(TrafficMetrics(spark, f"{tmp_path}/metrics").result(), "messages", "kept_rows") == [(2, 4)]
     assert values(LiveDashboard(spark, f"{tmp_path}/live").result(), "total") == [3]
-    assert values(PublishLatency(spark, f"{tmp_path}/latency").result(), "latency_micros") == [0, 0]
+    latencies = values(PublishLatency(spark, f"{tmp_path}/latency").result(), "latency_micros")
+    assert len(latencies) == 2 and min(latencies) > 0
     assert values(ChangeFeed(spark, f"{tmp_path}/changes").result(), "status") == ["new"]
 
 

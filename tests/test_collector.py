@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from aerolake.plans.collector import collect_and_publish, collect_from_api, publish_records, publish_responses
-from aerolake.schemas import BYTES, DOCUMENT, LONG, PAGING_COLUMNS, RESPONSE, TEXT, record
+from aerolake.schemas import BYTES, DOCUMENT, LONG, MESSAGE, PAGING_COLUMNS, RESPONSE, TEXT, record
 from aerolake.sinks.parquet_table import ParquetTable
 from aerolake.sources.tables import read_table
 from aerolake.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
 from aerolake.sources.web_api import Answer, ApiClient, HttpTransport, poll_feeds
 from tests.support.compare import assert_same_rows, values
-from tests.support.rows import FEED, at, document, frame, page, response
+from tests.support.rows import FEED, at, document, frame, message, page, response
 
 RECORD = record(key=TEXT, value=BYTES, request_id=LONG)
 
@@ -95,12 +95,14 @@ def test_later_messages_get_higher_offsets(spark, topic):
     assert [value for *_, value in places] == [b"early"] * 20 + [b"late"] * 20
 
 
-def test_kafka_records_carry_the_request_id_in_a_header(spark):
-    sent = frame(spark, [{"key": "AA", "value": b"{}", "request_id": 2**40}, {}], RECORD)
+def test_kafka_records_carry_the_request_id_and_the_time_in_headers(spark):
+    sent = frame(spark, [{"key": "AA", "value": b"{}", "request_id": 2**40}], RECORD)
     records = to_kafka_records(sent.withColumns({"topic": F.lit("airports"), "timestamp": F.lit(at(0))}))
-    by_broker = {"offset": F.lit(7), "partition": F.lit(1), "timestamp": F.lit(at(0)), "key": F.expr("binary(key)")}
-    received = from_kafka_records(records.withColumns(by_broker))
-    assert values(received, "msg_key", "msg_value", "request_id") == [("AA", b"{}", 2**40), (None, None, None)]
+    by_broker = {"offset": F.lit(7), "partition": F.lit(0), "timestamp": F.lit(at(7)), "key": F.expr("binary(key)")}
+    ours = records.withColumns(by_broker)
+    received = from_kafka_records(ours.union(ours.withColumn("headers", F.lit(None))))
+    plain = message(7, "{}", msg_key="AA")
+    assert_same_rows(received, frame(spark, [plain, plain | {"request_id": 2**40, "msg_time": at(0)}], MESSAGE))
 
 
 def test_a_kafka_topic_is_read_from_its_first_offsets(spark):

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from aerolake.operators.frames import union_all
 from aerolake.schemas import DOUBLE, FLAG, FLOAT, INT, LONG, TEXT, record
 from aerolake.sinks.batch_log import BatchLog
 from aerolake.sinks.jdbc_table import Database, JdbcTable, ReadSplit, embedded_database
@@ -38,8 +39,8 @@ def named(spark, *names):
 
 def failing_midway(rows):
     """Rows of which the last task fails, after the others may have finished."""
-    tasks = rows.sparkSession.range(4, numPartitions=4).join(rows)
-    return tasks.withColumn("name", F.expr("if(id = 3, raise_error('lost task'), name)")).drop("id")
+    tasks = rows.sparkSession.range(4, numPartitions=4)
+    return union_all([rows, tasks.selectExpr("if(id = 3, raise_error('lost task'), 'other') AS name")])
 
 
 def test_a_table_is_created_appended_to_replaced_and_reset(spark, table):

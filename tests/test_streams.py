@@ -132,6 +132,15 @@ def test_traffic_figures_appear_in_the_progress_of_the_query(spark, tmp_path, se
     assert [traffic[name] for name in ("messages", "corrupt", "items", "kept_rows")] == [2, 1, 2, 1]
 
 
+def test_a_large_backlog_is_taken_in_several_batches(spark, tmp_path, send, monkeypatch):
+    monkeypatch.setattr("aerolake.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    for offset in range(3):
+        send(message(offset, "{}"))
+    stream = stream_table(spark, str(tmp_path), TOPIC, in_any_order=True)
+    assert values(FeedSessions(spark, str(tmp_path / "job")).drain(stream), "messages") == [3]
+    assert len(list(tmp_path.glob("job/sessions/*-batch-*"))) == 3
+
+
 @pytest.mark.parametrize(("job_type", "windows_per_message"), [(TrafficMetrics, 1), (SlidingCountryCounts, 6)])
 def test_a_lateness_limit_closes_old_windows(spark, tmp_path, send, job_type, windows_per_message):
     job, payload, day = job_type(spark, str(tmp_path / "job"), lateness="2 days"), page(document("a")), 86_400
