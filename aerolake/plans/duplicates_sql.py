@@ -8,15 +8,18 @@ def _newest(column: str) -> str:
     return f"last({column} ORDER BY updated NULLS FIRST, {column}) FILTER ({column} IS NOT NULL)"
 
 
-# DuckDB's levenshtein counts bytes, so each pair's letters are first renamed to one-byte characters.
+# DuckDB's levenshtein counts bytes, so each pair's letters are first renamed to one-byte characters. Pairs that are
+# too far apart even with all their other letters made equal are not worth that.
 DUPLICATE_CANDIDATES = f"""
     WITH entries AS (
-        SELECT airport_id, string_split(lower(trim(name, ' ')), '') AS letters, longitude, latitude FROM airports
-        WHERE airport_id IS NOT NULL AND trim(name, ' ') != '' AND {USABLE_POSITION}),
+        SELECT airport_id, lower(trim(name, ' ')) AS plain, string_split(plain, '') AS letters,
+               regexp_replace(plain, '[^ -~]', '?', 'g') AS blurred, longitude, latitude
+        FROM airports WHERE airport_id IS NOT NULL AND trim(name, ' ') != '' AND {USABLE_POSITION}),
     pairs AS MATERIALIZED (
         SELECT a.airport_id, b.airport_id AS other_id, a.letters, b.letters AS other_letters,
                list_distinct(a.letters || b.letters) AS alphabet, {DISTANCE_KM} AS distance_km
-        FROM entries a JOIN entries b ON {near(2)} WHERE a.airport_id < b.airport_id)
+        FROM entries a JOIN entries b ON {near(2)}
+        WHERE a.airport_id < b.airport_id AND levenshtein(a.blurred, b.blurred) <= 2)
     SELECT airport_id, other_id,
            levenshtein(
                array_to_string([chr(list_position(alphabet, c)) FOR c IN letters], ''),

@@ -23,10 +23,10 @@ def local_outliers(readings: DataFrame, km: float, tolerance: float, min_neighbo
     grid = Grid.fit(readings, chord_for(km))
     sides, judged = [grid.at_home(readings), grid.nearby(readings)], []
     if (hot_cells := grid.cells_above(sides[1], _MOST_LISTED)) is not None:
-        searchers, residents = (side.join(hot_cells, "cell", "left_semi").drop("cell") for side in sides)
+        searchers, residents = (join_by(side, hot_cells, ["cell"], "left_semi").drop("cell") for side in sides)
         medians = crowd_medians(residents.distinct(), grid.chord, tolerance)
         judged.append(join_by(searchers, medians, [*AXES, "value"]))
-        sides = [side.join(hot_cells, "cell", "left_anti") for side in sides]
+        sides = [join_by(side, hot_cells, ["cell"], "left_anti") for side in sides]
     judged.append(_listed_medians(*sides, replace(grid, has_hot_cells=False), tolerance))
     outliers = union_all(judged).where(f"neighbours >= {min_neighbours} AND abs(value - local_median) > {tolerance}")
     return outliers.select("node", "value", "neighbours", "local_median")

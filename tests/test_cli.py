@@ -10,11 +10,12 @@ from aerolake.plans.dashboard import Dashboard
 from aerolake.schemas import AIRPORT, DELIVERY, RESPONSE
 from aerolake.sinks.jdbc_table import embedded_database
 from aerolake.sinks.parquet_table import ParquetTable
+from aerolake.sources.web_api import Answer
 from aerolake.streaming.live_counts import LiveDashboard
 from aerolake.streaming.monitors import PublishLatency, TrafficMetrics
 from aerolake.streaming.revisions import ChangeFeed
 from tests.support.compare import values
-from tests.support.rows import add_file, at, document, page, response
+from tests.support.rows import FEED, add_file, at, document, page, response
 
 
 @pytest.fixture
@@ -52,6 +53,19 @@ def test_the_table_is_caught_up_merged_and_purged(run, stored, odd_dir):
     assert stored() == [("b", "Bravo"), ("c", None)]
 
 
+def test_collected_pages_reach_the_table_and_the_dashboard(spark, run, stored, tmp_path, monkeypatch):
+    # The API and its key are made up for the test.
+    answers = {"secret": Answer(200, page(document("z", name="Zulu")))}
+    monkeypatch.setenv("AEROLAKE_API_HEADERS", '{"x-api-key": "secret"}')
+    monkeypatch.setattr("aerolake.cli.HttpTransport", lambda headers: lambda url: answers[headers["x-api-key"]])
+    run(f"collect --feed {FEED} --rate 1000 --responses ~/fetched --broker ~/topic --folder ~/work")
+    run("load --broker ~/topic --table ~/airports --folder ~/work --drain")
+    run("dashboard --table ~/airports --folder ~/work")
+    assert values(spark.read.parquet(f"{tmp_path}/fetched"), "feed_url", "status_code") == [(FEED, 200)]
+    assert stored() == [("z", "Zulu")]
+    assert values(Dashboard(spark, f"{tmp_path}/work/dashboard").panel("map_points"), "name") == ["Zulu"]
+
+
 def test_the_loader_feeds_a_database(spark, run, capsys):
     run("republish --documents ~/archive --broker ~/topic")
     with embedded_database(spark) as database:

@@ -1,6 +1,7 @@
 """On a crowded map, where the spatial jobs stop listing pairs, they still agree with comparing all of them."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -10,6 +11,7 @@ from aerolake.plans.proximity import density_clusters, elevation_outliers, legs_
 from tests.support.compare import assert_same_rows, run_sql, sql_of
 from tests.support.rows import write_data_folder
 
+JOBS = (nearest_airports, elevation_outliers, legs_to_served_airport, duplicate_candidates, duplicate_groups)
 KM_PER_DEGREE = 111.195
 
 
@@ -49,13 +51,17 @@ def crowded_dir(tmp_path_factory, odd_rows):
     return write_data_folder(tmp_path_factory.mktemp("crowded"), airports=airports)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [nearest_airports, elevation_outliers, legs_to_served_airport, duplicate_candidates, duplicate_groups],
-    ids=lambda job: job.__name__,
-)
-def test_job_agrees_with_comparing_all_pairs(spark, crowded_dir, job):
-    assert_same_rows(job(spark, crowded_dir), run_sql(sql_of(job), crowded_dir))
+@pytest.fixture(scope="module")
+def results(spark, crowded_dir):
+    """The future result of each job. Small jobs leave cores idle, so they run at once."""
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        yield {job: pool.submit(lambda run: run(spark, crowded_dir).toArrow(), job) for job in JOBS}
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_agrees_with_comparing_all_pairs(results, crowded_dir, job):
+    expected = run_sql(sql_of(job), crowded_dir)
+    assert_same_rows(results[job].result(), expected)
 
 
 def test_crowds_are_one_cluster_only_if_two_of_their_members_are_near(spark, tmp_path):
