@@ -3,13 +3,17 @@
 import math
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
+from statistics import median
 
 import pytest
 
 from aerolake.plans.duplicates import duplicate_candidates, duplicate_groups
 from aerolake.plans.proximity import density_clusters, elevation_outliers, legs_to_served_airport, nearest_airports
-from tests.support.compare import assert_same_rows, run_sql, sql_of
-from tests.support.rows import write_data_folder
+from aerolake.spatial.crowd_medians import crowd_medians
+from aerolake.spatial.nearest import nearest_neighbours
+from aerolake.spatial.sphere import AXES, chord_for, with_xyz
+from tests.support.compare import assert_same_rows, run_sql, sql_of, values
+from tests.support.rows import tuples, write_data_folder
 
 JOBS = (nearest_airports, elevation_outliers, legs_to_served_airport, duplicate_candidates, duplicate_groups)
 KM_PER_DEGREE = 111.195
@@ -70,3 +74,31 @@ def test_crowds_are_one_cluster_only_if_two_of_their_members_are_near(spark, tmp
     airports = [*town.crowd(550, 0, -8, 1), *town.crowd(100, 0, 0, 30), *(row for crowd in crowds for row in crowd)]
     data_dir = write_data_folder(tmp_path, airports=airports)
     assert_same_rows(density_clusters(spark, data_dir), run_sql(sql_of(density_clusters), data_dir))
+
+
+def test_medians_in_a_crowd_are_exact_for_ties_twins_and_extreme_values(spark):
+    draw, chord, tolerance = Random(2), chord_for(10), 200
+    spots = [(draw.gauss(0, 0.1), draw.gauss(0, 0.1)) for _ in range(250)]
+    heights = [0.0, -0.0, 200.0, 200.5, 400.0, -9999.0, 3e38, -3e38, 1e-30]
+    loners = [(50, 0, 0), (60, 0, 0), (60, 0, 900), (70, 0, 0), (70, 0.01, 500), (70, 0.01, 500)]
+    rows = [(*draw.choice(spots), draw.choice([*heights, draw.uniform(0, 400)])) for _ in range(600)] + loners
+    readings = with_xyz(tuples(spark, rows, "longitude double, latitude double, value double"))
+
+    points, expected = values(readings, *AXES, "value"), set()
+    for n, (*place, value) in enumerate(points):
+        around = [other[3] for m, other in enumerate(points) if m != n and math.dist(place, other[:3]) <= chord]
+        if around and abs(value - median(around)) > tolerance:
+            expected.add((*place, value, len(around), median(around)))
+    found = crowd_medians(readings, chord, tolerance).where(f"abs(value - local_median) > {tolerance}")
+    assert values(found, *AXES, "value", "neighbours", "local_median") == sorted(expected)
+
+
+def test_nearest_neighbours_do_not_depend_on_how_the_curve_is_cut(spark, configure):
+    draw = Random(3)
+    spots = [(draw.choice([180, -180, 3]), 90) for _ in range(20)] + [(7, 7)] * 30
+    spots += [(7 + draw.gauss(0, spread), 7 + draw.gauss(0, spread)) for spread in (1e-7, 1e-3, 1) for _ in range(60)]
+    rows = [(n, *spot, draw.choice([None, n, n])) for n, spot in enumerate(spots)]
+    points = tuples(spark, rows, "node int, longitude double, latitude double, label int")
+    whole = nearest_neighbours(points, 3, 100, value="label").toArrow()
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    assert_same_rows(nearest_neighbours(points, 3, 100, value="label"), whole)
