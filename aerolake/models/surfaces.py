@@ -18,6 +18,8 @@ from aerolake.spatial.sphere import AXES, POSITION, cube_indexes, with_xyz
 _RIDGE = 1e-4
 # About 47,000 cubes of this side, 130 km on the ground, meet the unit sphere. Declination is nearly linear in each.
 _PATCH_SIDE = 0.02
+# The terrain is modelled in spots about 100 m wide, so no number of rows can crowd the search.
+_SPOTS_PER_DEGREE = 1000
 # Neighbours closer than this count about equally.
 _SOFTENING_KM = 2
 
@@ -53,8 +55,10 @@ def learn_elevation(airports: DataFrame, k: int = 5, max_km: float = 100) -> Eva
     """
     label = F.when(is_plausible_elevation("elevation_meters"), F.col("elevation_meters"))
     rows = with_split(airports.where(has_usable_position()), label)
-    spots = rows.groupBy(*POSITION).agg(F.expr("avg(actual) FILTER (WHERE split = 'train') AS height"))
-    places = materialize(spots.withColumn("node", F.monotonically_increasing_id()))
+    spot = {f"spot_{name}": F.rint(F.col(name) * _SPOTS_PER_DEGREE) / _SPOTS_PER_DEGREE for name in POSITION}
+    rows = rows.withColumns(spot)
+    heights = rows.groupBy(*spot).agg(F.expr("avg(actual) FILTER (WHERE split = 'train')")).toDF(*POSITION, "height")
+    places = materialize(heights.withColumn("node", F.monotonically_increasing_id()))
 
     place, weight = Window.partitionBy("node"), F.sum(1 / (F.col("distance_km") + _SOFTENING_KM))
     medians = (
@@ -64,10 +68,10 @@ def learn_elevation(airports: DataFrame, k: int = 5, max_km: float = 100) -> Eva
         .groupBy("node")
         .agg(F.min("neighbour").alias("local"))
     )
-    local = places.select("node", *POSITION).join(medians, "node", "left")
+    local = places.select("node", *POSITION).toDF("node", *spot).join(medians, "node", "left")
 
     median = train_median(rows)
-    scored = join_by(rows, local, POSITION).withColumn("estimate", F.coalesce("local", F.lit(median)))
+    scored = join_by(rows, local, list(spot)).withColumn("estimate", F.coalesce("local", F.lit(median)))
     return evaluate_estimates(scored, median)
 
 

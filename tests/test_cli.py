@@ -66,6 +66,14 @@ def test_collected_pages_reach_the_table_and_the_dashboard(spark, run, stored, t
     assert values(Dashboard(spark, f"{tmp_path}/work/dashboard").panel("map_points"), "name") == ["Zulu"]
 
 
+def test_a_database_table_is_maintained_like_one_in_files(spark, run, capsys):
+    with embedded_database(spark) as database:
+        run(f"merge --documents ~/archive --table {database.url}")
+        run(f"compact --table {database.url} --folder ~/work")
+        run(f"preview --table {database.url}")
+    assert capsys.readouterr().out.count("Bravo") == 1
+
+
 def test_the_loader_feeds_a_database(spark, run, capsys):
     run("republish --documents ~/archive --broker ~/topic")
     with embedded_database(spark) as database:

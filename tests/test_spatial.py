@@ -41,8 +41,9 @@ class _Town(Random):
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory, odd_rows):
-    """A dense town with suburbs, one spot with many ids, two crowds almost in reach of each other, and a road."""
+    """A town with suburbs, a spot with many ids, an id with many spots, two crowds almost in reach, and a road."""
     town = _Town(0)
+    lookalikes = [("robot", "Robot Strip")] * 600 + [("before", "robot strap"), ("then", "Robots Strip")]
     airports = [
         *town.crowd(2200, 0, 0, 0.6, served=0.1),
         *town.crowd(500, 0, 0, 12),
@@ -50,6 +51,7 @@ def crowded_dir(tmp_path_factory, odd_rows):
         *town.crowd(150, 80, 0, 0.1),
         *town.crowd(150, 80, 10.45, 0.1),
         *(town.airport(-9.1 * step, 0.1 * step**2) for step in range(12)),
+        *(town.crowd(1, 2, 2, 0.01)[0] | {"airport_id": key, "name": name} for key, name in lookalikes),
         *odd_rows["airports"],
     ]
     return write_data_folder(tmp_path_factory.mktemp("crowded"), airports=airports)
