@@ -7,7 +7,7 @@ from aerolake.operators.frames import union_all
 from aerolake.operators.graphs import fewest_hops
 from aerolake.operators.joins import join_by
 from aerolake.operators.keyed import top_per_key
-from aerolake.session import materialize, materialize_counting, stage_counting
+from aerolake.session import materialize, stage, stage_counting
 from aerolake.spatial.grid import SPARSE_CELL, Grid
 from aerolake.spatial.sphere import AXES, chord_for, cube_indexes
 
@@ -44,17 +44,19 @@ def _with_least_source(waiting: DataFrame, frontier: DataFrame, grid: Grid) -> D
     """Add to each waiting point the least ``source`` among the frontier points within reach, if any.
 
     Points first try the least sources that can reach their cell. They search the others only if one of those could
-    still be less than what they have found.
+    still be less than what they have found. What derives from the frontier is staged, so that Spark knows its size
+    and leaves the waiting points unshuffled when it is small.
     """
 
     def improved(rows: DataFrame, searchers: DataFrame, residents: DataFrame) -> DataFrame:
-        found = grid.join(searchers, residents).groupBy("node").agg(F.min("other_source").alias("found"))
+        found = stage(grid.join(searchers, residents).groupBy("node").agg(F.min("other_source").alias("found")))
         return rows.join(found, "node", "left").withColumn("source", F.least("source", "found")).drop("found")
 
     sources, is_last = grid.nearby(frontier), F.col("rank") == _LEADERS_PER_CELL
     least = top_per_key(sources, ["cell"], ["source", "node"], _LEADERS_PER_CELL)
-    leaders, full_cells = materialize_counting(least, is_last)
-    guessed = improved(waiting, grid.at_home(waiting), leaders)
+    leaders, full_cells = stage_counting(least, is_last)
+    approached = join_by(grid.at_home(waiting), leaders.where("rank = 1").select("cell"), ["cell"], "left_semi")
+    guessed = improved(waiting, approached, leaders)
     if not full_cells:
         return guessed
     guessed, cutoffs = materialize(guessed), leaders.where(is_last).selectExpr("cell", "source AS cutoff")
