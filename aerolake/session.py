@@ -23,6 +23,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -80,10 +81,12 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet files in the shared folder.
 
-    Unlike a checkpoint, the files can be read by column and tell the optimizer their true size.
+    Unlike a checkpoint, the files can be read by column and tell the optimizer their true size. Nothing needs the
+    shuffles behind them afterwards, so Spark is told to release those at once.
     """
     path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    with fallback_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
