@@ -3,12 +3,10 @@
 Both repeat two steps: tasks solve blocks of edges of bounded size, and Spark merges their findings by node.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +15,6 @@ from aerolake.operators.joins import join_by
 from aerolake.operators.skew import heaviest
 from aerolake.session import materialize, stage_counting
 
-# Task code travels with the job, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BLOCK_EDGES = 500_000
 _UNREACHED = np.iinfo(np.int64).max
 

@@ -2,7 +2,6 @@
 
 import http.client
 import json
-import sys
 import time
 import urllib.error
 import urllib.request
@@ -13,7 +12,6 @@ from typing import NamedTuple
 from urllib.parse import parse_qsl, urlencode, urlsplit
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,9 +20,6 @@ from aerolake.operators.frames import repeat_rows
 from aerolake.schemas import INSTANT, INT, LONG, RESPONSE, TEXT, record
 from aerolake.session import stage
 
-# Task code travels with the job, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _ATTEMPT = record(
     poll_id=LONG, feed_url=TEXT, page_no=INT, attempt=INT, fetched_at=INSTANT, status_code=INT, body=TEXT, pages=INT
 )

@@ -5,13 +5,11 @@ at most, and one join then searches just that far, on a grid as fine as the map
 of Connor and Kumar, "Fast Construction of k-Nearest Neighbor Graphs for Point Clouds", 2010.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,9 +20,6 @@ from aerolake.session import materialize
 from aerolake.spatial.grid import NARROWEST, Grid, in_cells_around, in_own_cell
 from aerolake.spatial.sphere import AXES, POSITION, chord_for, distance_km, squared_chord, with_xyz
 
-# Task code travels with the job, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Each grid is this many times finer than the one before.
 _REFINE_BY = 8
 # Where a map needs more grids than this, a coarse cell can hold a whole crowd.
