@@ -27,6 +27,14 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, for readers that do not know Spark's default file system."""
+        return self._files.makeQualified(self._path).toString()
+
+    def create(self) -> None:
+        """Make this folder and those above it."""
+        self._files.mkdirs(self._path)
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
