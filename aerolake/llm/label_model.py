@@ -61,11 +61,11 @@ def unpack_votes(votes: np.ndarray, voters: int) -> np.ndarray:
     return votes[:, None] >> np.arange(voters) & 1
 
 
-def fit_label_model(rows: DataFrame, voters: int, max_steps: int = 25, tolerance: float = 1e-3) -> LabelModel:
+def fit_label_model(rows: DataFrame, voters: int, max_steps: int = 50, tolerance: float = 1e-3) -> LabelModel:
     """Fit the model to all ``(votes, label)``. A row's class is hidden where its label is null.
 
-    The fit starts from the labelled rows if they show both classes, and otherwise takes every vote at its word.
-    It stops once a step moves less than a share ``tolerance`` of the rows in any cell.
+    The fit starts from the labelled rows if they show both classes, and otherwise from the number of votes on each
+    row. It ends once a step moves less than a share ``tolerance`` of the rows in any cell.
     """
     if not 0 < voters <= MAX_VOTERS:
         raise ValueError(f"there must be 1 to {MAX_VOTERS} voters")
@@ -87,7 +87,8 @@ def _expected_counts(patterns: DataFrame, voters: int, model: LabelModel | None)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             votes, label, rows = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            positive = np.where(np.isnan(label), votes != 0 if model is None else model.posterior(votes), label)
+            guess = 1 - 0.5 ** np.bitwise_count(votes) if model is None else model.posterior(votes)
+            positive = np.where(np.isnan(label), guess, label)
             says = (unpack_votes(votes, voters)[:, :, None] == [0, 1]).reshape(len(votes), -1).astype(float)
             counts = np.ravel([(says.T * rows * share) @ says for share in (1 - positive, positive)])
             yield pa.record_batch({"cell": np.arange(len(counts)), "rows": counts})

@@ -66,7 +66,8 @@ def train_toxicity_model(
     is 0.5.
     """
     texts = texts.select("text", F.col("label").cast("int"))
-    panel = Panel({**lexicons, "mined": mine_lexicon(sample_texts(texts, max_seed_bytes))}, patterns)
+    lexicons = {**lexicons, "mined": mine_lexicon(sample_texts(texts, max_seed_bytes))}
+    panel = Panel({**lexicons, "all lexicons": " ".join(lexicons.values())}, patterns)
     bits = 1 << np.arange(len(panel.names()))
 
     def packed_votes(batch: pa.Array) -> pa.Array:

@@ -74,7 +74,7 @@ def mine_lexicon(seed: DataFrame, min_texts: int = 3, min_precision: float = 0.6
         F.expr("sum(weight * label) / sum(weight) AS precision"),
     )
     promising = counted.where((F.size("toxic") >= min_texts) & (F.col("precision") >= min_precision))
-    order = F.expr("-size(toxic) * precision"), F.desc("hits"), F.length("cue"), "cue"
+    order = F.expr("-size(toxic) * precision"), F.desc("hits"), -F.length("cue"), "cue"
     best = promising.orderBy(*order).take(candidates)
 
     queue = [(-len(row["toxic"]) * row["precision"], rank) for rank, row in enumerate(best)]
