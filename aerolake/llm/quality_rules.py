@@ -62,7 +62,7 @@ class DivergenceRules:
 
     references: dict[str, Reference]
     max_character_distance: float = 0.25
-    max_word_distance: float = 0.25
+    max_word_distance: float = 0.2
     min_characters: int = 100
     min_words: int = 30
     chance_allowance: float = 1.5
@@ -132,7 +132,7 @@ class DivergenceRules:
         return distance, distance / np.sqrt(limit**2 + self.chance_allowance * by_chance)
 
 
-def learn_references(docs: DataFrame, common_words: int = 10) -> dict[str, Reference]:
+def learn_references(docs: DataFrame, common_words: int = 20) -> dict[str, Reference]:
     """Count the references over all documents that pass the base rules, by their ``text`` and ``lang``.
 
     A character class gets its median share, which the junk among the documents cannot move. Rows without a language
