@@ -1,4 +1,4 @@
-"""Allowing or blocking URLs: by rules where one fits, and otherwise by gradient-boosted trees on how the URL is spelled.
+"""Allowing or blocking URLs: by rules where one fits, and otherwise by gradient-boosted trees on their spelling.
 
 A URL's host is what follows its first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and its path is
 what follows that up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Nothing here needs
@@ -50,7 +50,7 @@ class Rule(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """The trees, or None if the examples did not show both verdicts; the affix counts; the share of blocked examples."""
+    """The trees, or None if all examples had one label; the affix counts; and the share of blocked examples."""
 
     trees: GBTClassificationModel | None
     affixes: DataFrame

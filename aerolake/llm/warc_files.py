@@ -173,7 +173,8 @@ def _records_of(
     def record_id(of: str, role: str) -> str:
         return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{role} {digest.hex()} {of}')}>"
 
-    def record(kind: str, own_id: str, content_type: str, block: bytes, fields: str) -> bytes:
+    def record(kind: str, content_type: str, block: bytes, fields: str) -> bytes:
+        own_id = capture_id if kind in CAPTURE_TYPES else record_id(identity, kind)
         head = (
             f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {own_id}\r\nWARC-Date: {date}\r\n"
             f"WARC-Target-URI: {url}\r\n{fields}Content-Type: {content_type}\r\nContent-Length: {len(block)}\r\n\r\n"
@@ -190,10 +191,10 @@ def _records_of(
     else:
         block += payload
     if request is not None:
-        yield record("request", record_id(identity, "request"), "application/http; msgtype=request", request, concurrent)
-    yield record("revisit" if original else "response", capture_id, "application/http; msgtype=response", block, fields)
+        yield record("request", "application/http; msgtype=request", request, concurrent)
+    yield record("revisit" if original else "response", "application/http; msgtype=response", block, fields)
     if metadata is not None:
-        yield record("metadata", record_id(identity, "metadata"), "application/warc-fields", metadata, concurrent)
+        yield record("metadata", "application/warc-fields", metadata, concurrent)
 
 
 def _records_in(archive: str) -> Iterator[dict]:
