@@ -1,6 +1,7 @@
 """Joins between many rows and a side that holds each key once."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,3 +43,14 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     if not batch.agg(keys_fit_broadcast(keys)).first()[0]:
         return stored
     return join_by(stored, F.broadcast(batch.select(*keys)), keys, "left_semi")
+
+
+def within_times(
+    stored: DataFrame, stored_time: str, batch: DataFrame, batch_time: str, margin: timedelta = timedelta(0)
+) -> DataFrame:
+    """The stored rows that lie within ``margin`` of the time that a batch spans.
+
+    The bounds reach the scan as constants, so files from other times are skipped by their statistics.
+    """
+    span = batch.agg(F.unix_micros(F.min(batch_time) - margin), F.unix_micros(F.max(batch_time) + margin)).first()
+    return stored.where(F.col(stored_time).between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)))

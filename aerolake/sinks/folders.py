@@ -6,6 +6,7 @@ Nothing here overwrites or deletes. New content goes to a new numbered folder, w
 
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -56,11 +58,18 @@ class Folder:
         """The bytes in all files below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the modification time. Object stores ignore the request, which is raised as an error."""
-        self._files.setTimes(self._path, epoch_millis, -1)
-        if self._files.getFileStatus(self._path).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self.path} does not store modification times")
+    def read_text(self) -> str:
+        """The content of this file."""
+        with closing(self._files.open(self._path)) as source:
+            return bytes(source.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create this file, which must not exist yet. It appears with all of its content or not at all."""
+        draft = self._path.getParent().suffix(f"/.{self.name}-{uuid.uuid4().hex[:8]}")
+        with closing(self._files.create(draft, False)) as sink:
+            sink.write(text.encode())
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(f"another writer has created {self.path}")
 
     def is_complete(self) -> bool:
         return self._files.exists(self._path.suffix(f"/{_MARKER}"))

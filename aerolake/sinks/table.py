@@ -1,11 +1,13 @@
 """What the jobs need from a stored table, whether it lives in files or in a database."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aerolake.operators.frames import empty_frame
+from aerolake.operators.joins import absent_from
 
 
 class Table(ABC):
@@ -38,6 +40,14 @@ class Table(ABC):
     def replace(self, rows: DataFrame) -> None:
         """Swap the content for ``rows``, which may derive from this table. A failure keeps the old content."""
 
+    def read_near(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that may share their ``keys`` with a row of ``batch``; all, unless the layout tells more."""
+        return self.read()
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``rows`` in place of those with the same ``keys``. They are read more than once."""
+        self.replace(absent_from(self.read(), rows, keys).union(rows.select(*self.schema.names)))
+
     def reset(self) -> None:
         """Make this an empty table of its schema."""
         self.replace(self._no_rows())

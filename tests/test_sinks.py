@@ -1,6 +1,7 @@
 """Tables in files and in a database behave alike, and a failed or repeated write does no harm."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from aerolake.operators.frames import union_all
 from aerolake.schemas import DOUBLE, FLAG, FLOAT, INT, LONG, TEXT, record
 from aerolake.sinks.batch_log import BatchLog
+from aerolake.sinks.bucketed_table import BucketedTable
+from aerolake.sinks.folders import Folder
 from aerolake.sinks.jdbc_table import Database, JdbcTable, ReadSplit, embedded_database
 from aerolake.sinks.parquet_table import ParquetTable
 from tests.support.compare import assert_same_rows, values
@@ -26,10 +29,12 @@ def database(spark):
         yield database
 
 
-@pytest.fixture(params=["files", "database"])
+@pytest.fixture(params=["files", "buckets", "database"])
 def table(request, spark, tmp_path):
     if request.param == "files":
         return ParquetTable(spark, str(tmp_path / "table"), SCHEMA)
+    if request.param == "buckets":
+        return BucketedTable(spark, str(tmp_path / "table"), SCHEMA, "name", rows_per_bucket=2)
     return JdbcTable(spark, request.getfixturevalue("database"), "places", SCHEMA, ReadSplit("longitude", -180, 180))
 
 
@@ -74,6 +79,23 @@ def test_a_failed_write_leaves_the_old_content(spark, table, write):
     assert values(table.read(), "name") == ["old"]
 
 
+def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, table):
+    table.replace(named(spark, "a", "a", "b", None))
+    table.upsert(frame(spark, [{"name": name, "runways": 1} for name in ("a", "c", None)], SCHEMA), ["name"])
+    assert values(table.read(), "name", "runways") == [("a", 1), ("b", None), ("c", 1), (None, 1)]
+    assert table.count() == 4
+
+
+def test_many_small_appends_to_a_bucket_are_joined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("aerolake.sinks.bucketed_table._MAX_PARTS_PER_BUCKET", 2)
+    table = BucketedTable(spark, str(tmp_path), SCHEMA, "name")
+    for name in "abcd":
+        table.append(named(spark, name))
+    assert (values(table.read(), "name"), len(table.locations())) == (list("abcd"), 2)
+    with pytest.raises(ValueError, match="laid out by name"):
+        BucketedTable(spark, str(tmp_path), SCHEMA, "runways").read()
+
+
 def test_old_versions_stay_until_their_owner_removes_them(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), SCHEMA)
     for name in "abc":
@@ -141,3 +163,27 @@ def test_a_batch_log_refuses_progress_that_is_not_its_own(spark, tmp_path):
     log.add(5, rows)
     with pytest.raises(RuntimeError, match="already at batch 5"):
         log.add(0, rows)
+
+
+def test_a_batch_log_does_as_little_for_its_five_hundredth_batch_as_for_its_first(spark, tmp_path, monkeypatch):
+    calls, opened, rows = Counter(), [], frame(spark, [], COUNTS)
+
+    def counted(name, method):
+        return lambda *arguments: calls.update([name]) or method(*arguments)
+
+    for name in ("exists", "read_text", "_matches"):
+        monkeypatch.setattr(Folder, name, counted(name, getattr(Folder, name)))
+    # The rows are of no interest here, so a part is a file with one byte for each batch in it.
+    monkeypatch.setattr(BatchLog, "_open", lambda _, parts: opened.append(parts) or rows)
+    weight = {"batch": lambda: 1, "upto": lambda: sum(part.size for part in opened[-1])}
+    monkeypatch.setattr(Folder, "write_parquet", lambda to, _: to.write_text("x" * weight[to.name.split("-")[1]]()))
+    log, work = BatchLog(spark, str(tmp_path), COUNTS), []
+    for batch_id in range(500):
+        calls.clear()
+        log.add(batch_id, rows)
+        log.read()
+        work.append(calls.total() + len(opened[-1]))
+        assert not calls["_matches"] and sum(part.size for part in opened[-1]) == batch_id + 1
+    assert max(work[400:]) <= max(work[:100]) + 2
+    calls.clear()
+    assert BatchLog(spark, str(tmp_path), COUNTS).holds(499) and calls.total() < 25
