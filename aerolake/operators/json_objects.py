@@ -2,7 +2,8 @@
 
 ``from_json`` does nearly all of the work. It is too lenient in one way (it turns booleans, arrays and objects
 into text) and too harsh in another (one bad element voids a whole array). The few texts whose result shows a
-sign of either are read again as a variant, value by value.
+sign of either are read again as a variant, value by value. Variants cannot hold repeated keys; an object that has
+some keeps its first reading.
 """
 
 from collections.abc import Mapping
@@ -37,12 +38,10 @@ def parse_objects(rows: DataFrame, text: Column, schema: StructType, into: str)
     flawed = f"_quick.{_FLAW} IS NOT NULL"
     declared = ", ".join(f"_quick.`{name}`" for name in schema.names)
     untyped = f"try_cast(try_parse_json(_text) AS {_with_variant_leaves(schema)})"
-    parsed = f"""
-        CASE WHEN _quick IS NULL THEN NULL
-             WHEN {_doubt("_quick", schema, flawed)}
-                  THEN transform(array({untyped}), root -> {_conform("root", schema)})[0]
-             WHEN NOT {flawed} OR json_object_keys(_text) IS NOT NULL THEN struct({declared})
-        END"""
+    careful = f"transform(array({untyped}), root -> {_conform('root', schema)})[0]"
+    is_object = f"_quick IS NOT NULL AND (NOT {flawed} OR json_object_keys(_text) IS NOT NULL)"
+    parsed = f"""coalesce(if({_doubt("_quick", schema, flawed)}, {careful}, NULL),
+                          if({is_object}, struct({declared}), NULL))"""
     quick = rows.withColumn("_text", text).withColumn("_quick", F.from_json("_text", with_flaw, _STRICT_JSON))
     return with_column_once(quick, into, F.expr(parsed)).drop("_text", "_quick")
 
@@ -61,6 +60,12 @@ def extract_json_paths(
     return with_column_once(rows, "_root", root).withColumns(texts | variants).drop("_root").withColumns(numbers)
 
 
+def typed_member(variant: str, field: StructField) -> Column:
+    """The member of a variant object that ``field`` names, or null if it is missing or of another type."""
+    member = f"try_variant_get({variant}, '$.{field.name}', 'variant')"
+    return F.expr(_conform(member, field.dataType)).alias(field.name)
+
+
 def json_type(variant: str) -> Column:
     """The JSON type of a variant value: string, number, boolean, array, object or null."""
     names = "map('STRI', 'string', 'BOOL', 'boolean', 'ARRA', 'array', 'OBJE', 'object', 'VOID', 'null')"

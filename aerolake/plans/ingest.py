@@ -54,9 +54,10 @@ def fields_behind(columns: Sequence[str]) -> set[str]:
 def page_schema(fields: Collection[str]) -> StructType:
     """A page whose documents hold only ``fields``, so that the parser skips the rest.
 
-    Runways are only ever counted, so their elements may be of any JSON type.
+    Every element of ``runways`` counts, as does that of the undeclared ``frequencies``, whatever its JSON type.
     """
-    types = {field.name: field.dataType for field in DOCUMENT} | {"runways": ArrayType(VariantType())}
+    lists = dict.fromkeys(("runways", "frequencies"), ArrayType(VariantType()))
+    types = {field.name: field.dataType for field in DOCUMENT} | lists
     document = record(**{name: data_type for name, data_type in types.items() if name in fields})
     return record(**dict.fromkeys(PAGING_COLUMNS, INT), items=ArrayType(document))
 

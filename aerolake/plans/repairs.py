@@ -1,27 +1,20 @@
 """Putting right what the data itself proves wrong or lost: elevations, positions and pages that were cut off."""
 
-import codecs
-import json
-import re
-from contextlib import suppress
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.functions.json_text import split_object
 from aerolake.functions.numbers import is_plausible_elevation
+from aerolake.functions.payloads import json_object
 from aerolake.functions.text import normal_code
 from aerolake.plans.ingest import MESSAGE_PLACE, airport_rows, parse_messages
 from aerolake.plans.quality import METERS_PER_FOOT
-from aerolake.session import scratch_path
+from aerolake.session import scratch_path, stage_counting
 from aerolake.sinks.parquet_table import write_table
 from aerolake.sinks.table import Table
 from aerolake.sources.tables import read_table, working_copy
 from aerolake.spatial.polygons import locate
 
-# A page up to its first item: any paging fields, which hold no brackets, and then the opening of ``items``.
-_PAGE_HEAD = re.compile(r'\s*\{[^\[\]{}]*"items"\s*:\s*\[')
-_BETWEEN_ITEMS = re.compile(r"\s*,?\s*")
-
 
 def with_true_elevation(airports: DataFrame, tolerance_meters: float = 1) -> DataFrame:
     """Take the elevation from the two geoid heights where the stored one is in feet, missing or a placeholder.
@@ -51,33 +44,19 @@ def with_true_position(airports: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def apply_repairs(table: Table, repaired: DataFrame, log_path: str) -> DataFrame:
-    """Write the rows that have a ``repair`` to a log, then all rows to ``table``, and return the log."""
-    changed = write_table(repaired.where("repair IS NOT NULL"), log_path).read()
-    if not changed.isEmpty():
+    """Write all rows to ``table``, then those that have a ``repair`` to a log, and return the log."""
+    changed, count = stage_counting(repaired.where("repair IS NOT NULL"))
+    if count:
         table.replace(repaired)
-    return changed
+    return write_table(changed, log_path).read()
 
 
 def salvaged_rows(messages: DataFrame) -> DataFrame:
     """The flat rows of the complete documents in pages that break off, which the loader skips as a whole."""
     corrupt = parse_messages(messages).where("status = 'corrupt'")
-    return airport_rows(corrupt.select(*MESSAGE_PLACE, _closed_after_last_item("msg_value").alias("msg_value")))
-
-
-def _closed_after_last_item(payload: str) -> Column:
-    """Spark's parser keeps nothing of a broken text, so Python's finds where the last complete item ends."""
-
-    @F.udf("string", useArrow=True)
-    def close(data: bytes) -> str | None:
-        end = 0
-        with suppress(ValueError, RecursionError):
-            text = codecs.getincrementaldecoder("utf-8")().decode(data)
-            end = head.end() if (head := _PAGE_HEAD.match(text)) else 0
-            while end:
-                _, end = json.JSONDecoder().raw_decode(text, _BETWEEN_ITEMS.match(text, end).end())
-        return f"{text[:end]}]}}" if end else None
-
-    return close(payload)
+    items = F.array_join(split_object(F.col("msg_value"), (), "items")["items"], ",")
+    closed = json_object(items=F.concat(F.lit("["), items, F.lit("]")))
+    return airport_rows(corrupt.select(*MESSAGE_PLACE, closed.alias("msg_value")))
 
 
 def repair_elevations(spark: SparkSession, data_dir: str) -> DataFrame:

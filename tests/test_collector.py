@@ -61,6 +61,15 @@ def test_published_payloads_hold_exactly_the_paging_fields_and_items(spark, odd_
             assert row[column] == (body[key] if type(body.get(key)) is int and body[key] < 2**31 else None)
 
 
+def test_items_are_published_character_for_character(spark, topic, rejects):
+    items = f'{{"a": 1e400, "a": 12345678901234567890.5}},-0.0,{"9" * 5000},"\\u00e9 ]",[ ]'
+    spaced = f' {{"\\u0070age" : 1.0, "x": {{"items": 1}}, "items": [ {items} ] }} '
+    bodies = [spaced, '{"items":[]} x', '{"items":[NaN]}']
+    log = frame(spark, [response(n, body) for n, body in enumerate(bodies)], RESPONSE)
+    assert publish_responses(log, topic, rejects) == (1, 2)
+    assert values(topic.read(), "msg_value") == [f'{{"page":1.0,"items":[{items}]}}'.encode()]
+
+
 def test_unusable_responses_are_set_aside_with_their_status(spark, topic, rejects):
     log = [response(1, page(document("a"))), response(2, page(), status_code=503), response(3, "{}")]
     assert publish_responses(frame(spark, log, RESPONSE), topic, rejects) == (1, 2)

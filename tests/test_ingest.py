@@ -7,7 +7,7 @@ import pytest
 from aerolake.functions.text import normal_code, tidy_code, tidy_name
 from aerolake.functions.times import instant_of
 from aerolake.plans.ingest import airport_rows, flat_columns, parse_messages
-from aerolake.schemas import AIRPORT, DELIVERY, MESSAGE, TEXT, record
+from aerolake.schemas import AIRPORT, DELIVERY, DOCUMENT, MESSAGE, TEXT, record
 from tests.support.compare import values
 from tests.support.rows import document, frame, message, page
 
@@ -99,6 +99,14 @@ def test_bad_payloads_get_a_status_and_give_no_rows(spark):
     assert airport_rows(messages).isEmpty()
 
 
+@pytest.mark.parametrize("fields", [(), ("name",), ("runways", "geometry"), DOCUMENT.names], ids=len)
+def test_a_repeated_key_costs_a_page_none_of_its_items(spark, fields):
+    doubtful = ['"name":"[x]"', '"type":"3"', '"geometry":{"coordinates":["1",2]}', '"runways":[{"a":1,"a":2}]']
+    payloads = (f'{{"items":[{{{member}}},{{"extra":{{"k":1,"k":2}}}}]}}' for member in doubtful)
+    pages = parse_messages(frame(spark, [message(n, text) for n, text in enumerate(payloads)], MESSAGE), fields)
+    assert values(pages.selectExpr("status", "size(items) AS item_count")) == [("ok", 2)] * len(doubtful)
+
+
 def test_flat_rows_have_the_types_of_the_table(spark):
     rows = airport_rows(frame(spark, [], MESSAGE), carry=()).drop("item_pos")
     assert rows.schema.simpleString() == AIRPORT.simpleString()
