@@ -19,19 +19,22 @@ from aerolake.plans.ingest import airport_rows
 from aerolake.plans.polls import delisted_ids, read_polls
 from aerolake.schemas import AIRPORT, COUNTRY, DELIVERY, LOG_ORDER, RESPONSE
 from aerolake.session import build_session
+from aerolake.sinks.bucketed_table import BucketedTable
 from aerolake.sinks.jdbc_table import Database
 from aerolake.sinks.parquet_table import ParquetTable
 from aerolake.sinks.table import Table
 from aerolake.sources.tables import stream_parquet
-from aerolake.sources.topics import DEFAULT_TOPIC, Topic, open_topic
+from aerolake.sources.topics import DEFAULT_TOPIC, KafkaTopic, Topic, open_topic
 from aerolake.sources.web_api import ApiClient, HttpTransport, poll_feeds
 from aerolake.streaming.archive import TopicArchive
+from aerolake.streaming.details import DetailLoader
 from aerolake.streaming.end_to_end import run_chain
 from aerolake.streaming.jobs import DEFAULT_INTERVAL
 from aerolake.streaming.live_counts import LiveDashboard, SlidingCountryCounts, ThresholdAlerts
 from aerolake.streaming.loader import Loader
 from aerolake.streaming.monitors import FeedSessions, FeedVariety, PublishLatency, TrafficMetrics
 from aerolake.streaming.revisions import ChangeFeed, LatestRevisions
+from aerolake.streaming.routing import DocumentRouter
 
 # Environment variables that each hold a JSON object of text values.
 API_HEADERS = "AEROLAKE_API_HEADERS"
@@ -61,6 +64,8 @@ _OPTIONS = {
     "--interval": {"default": DEFAULT_INTERVAL, "help": "the time between micro-batches (default: %(default)s)"},
     "--drain": {"action": "store_true", "help": "stop once the backlog is processed"},
     "--batch-size": {"type": int, "help": "the most messages (or files of a folder) in one micro-batch"},
+    "--batch-bytes": {"type": int, "help": "about how many bytes one batch takes, in the order of the log"},
+    "--bucketed": {"action": "store_true", "help": "lay a new table out by id, so that a small batch reads little"},
     "--start": {
         "choices": ("resume", "replay", "full-refresh"),
         "default": "resume",
@@ -74,7 +79,8 @@ _OPTIONS = {
     "watcher": {"choices": TOPIC_WATCHERS},
     "job": {"choices": all_jobs(), "metavar": "JOB", "help": "a name from the jobs command"},
 }
-_TOPIC, _TABLE, _PACE = ("--broker", "--topic"), ("--table", "--table-name"), ("--interval", "--drain")
+_TOPIC, _PACE = ("--broker", "--topic"), ("--interval", "--drain")
+_TABLE = ("--table", "--table-name", "--bucketed")
 
 
 def _collect(spark: SparkSession, args: Namespace) -> None:
@@ -101,11 +107,11 @@ def _republish(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and store each airport once."""
-    loader = Loader(_table(spark, args), f"{args.folder}/progress")
+    loader = Loader(_table(spark, args), f"{args.folder}/progress", batch_bytes=args.batch_bytes)
     if args.start == "replay":
         loader.forget_progress()
     start = loader.full_refresh if args.start == "full-refresh" else loader.start
-    start(_topic(spark, args).stream(args.batch_size), _interval(args)).awaitTermination()
+    start(_topic(spark, args).stream(), _interval(args)).awaitTermination()
 
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
@@ -159,8 +165,21 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _live_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Keep the dashboard's counts up to date from the topic."""
-    rows = airport_rows(_topic(spark, args).stream(args.batch_size))
-    LiveDashboard(spark, args.folder, LOG_ORDER).start(rows, interval=_interval(args)).awaitTermination()
+    job = LiveDashboard(spark, args.folder, LOG_ORDER, args.batch_bytes)
+    job.start(airport_rows(_topic(spark, args).stream()), interval=_interval(args)).awaitTermination()
+
+
+def _load_details(spark: SparkSession, args: Namespace) -> None:
+    """Follow the topic and store each airport once, with its runways and frequencies."""
+    job = DetailLoader(spark, args.folder, args.batch_bytes)
+    job.start(_topic(spark, args).stream(), interval=_interval(args)).awaitTermination()
+
+
+def _route(spark: SparkSession, args: Namespace) -> None:
+    """Split the topic's pages into documents, and publish each to the topic of its category."""
+    topic = _topic(spark, args)
+    job = DocumentRouter(spark, args.folder, topic if isinstance(topic, KafkaTopic) else None)
+    job.start(topic.stream(args.batch_size), interval=_interval(args)).awaitTermination()
 
 
 def _latency(spark: SparkSession, args: Namespace) -> None:
@@ -172,7 +191,7 @@ def _latency(spark: SparkSession, args: Namespace) -> None:
 def _change_feed(spark: SparkSession, args: Namespace) -> None:
     """Follow the document archive and mark each delivery as new, newer, repeated or late."""
     deliveries = stream_parquet(spark, args.documents, DELIVERY)
-    ChangeFeed(spark, args.folder).start(deliveries, interval=_interval(args)).awaitTermination()
+    ChangeFeed(spark, args.folder, args.batch_bytes).start(deliveries, interval=_interval(args)).awaitTermination()
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -188,7 +207,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], tuple[str,
     "collect": (_collect, ("--feed", "--workers", "--rate", "--responses", *_TOPIC, "--folder")),
     "publish": (_publish, ("--responses", *_TOPIC, "--folder", "--only-missing")),
     "republish": (_republish, ("--documents", *_TOPIC)),
-    "load": (_load, (*_TOPIC, *_TABLE, "--folder", "--start", *_PACE, "--batch-size")),
+    "load": (_load, (*_TOPIC, *_TABLE, "--folder", "--start", *_PACE, "--batch-bytes")),
+    "load-details": (_load_details, (*_TOPIC, "--folder", *_PACE, "--batch-bytes")),
+    "route": (_route, (*_TOPIC, "--folder", *_PACE, "--batch-size")),
     "preview": (_preview, _TABLE),
     "dashboard": (_dashboard, (*_TABLE, "--folder")),
     "chain": (_chain, ("--responses", *_TOPIC, *_TABLE, "--folder")),
@@ -198,9 +219,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], tuple[str,
     "purge": (_purge, ("--responses", *_TABLE, "--folder")),
     "repair": (_repair, ("--countries", *_TABLE, "--folder")),
     "watch": (_watch, ("watcher", *_TOPIC, "--folder", *_PACE, "--batch-size")),
-    "live-dashboard": (_live_dashboard, (*_TOPIC, "--folder", *_PACE, "--batch-size")),
+    "live-dashboard": (_live_dashboard, (*_TOPIC, "--folder", *_PACE, "--batch-bytes")),
     "latency": (_latency, ("--responses", *_TOPIC, "--folder", *_PACE, "--batch-size")),
-    "change-feed": (_change_feed, ("--documents", "--folder", *_PACE)),
+    "change-feed": (_change_feed, ("--documents", "--folder", *_PACE, "--batch-bytes")),
     "run": (_run, ("job", "--data", "--output")),
 }
 
@@ -241,7 +262,8 @@ def _topic(spark: SparkSession, args: Namespace) -> Topic:
 def _table(spark: SparkSession, args: Namespace) -> Table:
     if args.table.startswith("jdbc:"):
         return airport_database_table(spark, Database(args.table, _secrets(JDBC_PROPERTIES)), args.table_name)
-    return ParquetTable(spark, args.table, AIRPORT)
+    bucketed, plain = BucketedTable(spark, args.table, AIRPORT, "airport_id"), ParquetTable(spark, args.table, AIRPORT)
+    return bucketed if bucketed.exists() or args.bucketed and not plain.exists() else plain
 
 
 def _rejects(spark: SparkSession, args: Namespace) -> Table:

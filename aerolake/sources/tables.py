@@ -33,13 +33,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def default_batch_bytes(spark: SparkSession) -> int:
+    """The size of a micro-batch that keeps every core busy for a while."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, in_any_order: bool = False) -> DataFrame:
     """A table of the data folder as a stream.
 
-    Its files have no order among themselves. A job that can take rows ``in_any_order`` gets them in micro-batches
-    of bounded size. Any other gets the backlog as one, unless it uses :func:`aerolake.sources.replay.replay_in_order`.
+    Its files have no order among themselves. A job that can take rows ``in_any_order`` gets a few files at a time.
+    Any other gets all that have arrived, and cuts them with :mod:`aerolake.streaming.ordered_batches`.
     """
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism if in_any_order else None
+    batch_bytes = default_batch_bytes(spark) if in_any_order else None
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name], bytes_per_batch=batch_bytes)
 
 

@@ -34,7 +34,10 @@ class Topic(ABC):
 
     @abstractmethod
     def stream(self, batch_size: int | None = None) -> DataFrame:
-        """The messages from the first offsets on, at most ``batch_size`` messages (or files) per micro-batch."""
+        """The messages from the first offsets on, at most ``batch_size`` messages (or files) per trigger.
+
+        Such a limit takes no heed of the log's order. Jobs that depend on it bound their batches themselves.
+        """
 
     def publish(self, messages: DataFrame) -> None:
         """Send rows of ``key`` and ``value``. A value above the size limit fails the job."""
@@ -125,9 +128,8 @@ class KafkaTopic(Topic):
 
 def to_kafka_records(records: DataFrame) -> DataFrame:
     """The columns that the Kafka sink expects. It has none for the request id or the time, so they go in headers."""
-    carried = {"request_id": "request_id", "epoch_micros": "unix_micros(timestamp)"}
-    headers = (f"struct('{name}' AS key, binary(string({number})) AS value)" for name, number in carried.items())
-    return records.selectExpr("key", "value", "topic", f"array({', '.join(headers)}) AS headers")
+    headers = numbers_as_headers({"request_id": "request_id", "epoch_micros": "unix_micros(timestamp)"})
+    return records.selectExpr("key", "value", "topic", headers)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -137,13 +139,20 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         "partition AS msg_partition",
         "topic",
         "string(key) AS msg_key",
-        f"coalesce(timestamp_micros({_number_in_header('epoch_micros')}), timestamp) AS msg_time",
-        f"{_number_in_header('request_id')} AS request_id",
+        f"coalesce(timestamp_micros({number_in_header('epoch_micros')}), timestamp) AS msg_time",
+        f"{number_in_header('request_id')} AS request_id",
         "value AS msg_value",
     )
 
 
-def _number_in_header(name: str) -> str:
+def numbers_as_headers(numbers: Mapping[str, str]) -> str:
+    """SQL for the column ``headers`` of a Kafka record, from the name and the SQL of each whole number."""
+    headers = (f"struct('{name}' AS key, binary(string({number})) AS value)" for name, number in numbers.items())
+    return f"array({', '.join(headers)}) AS headers"
+
+
+def number_in_header(name: str) -> str:
+    """SQL for the whole number in a Kafka record's header, or null."""
     return f"try_cast(string(get(filter(headers, header -> header.key = '{name}'), 0).value) AS bigint)"
 
 

@@ -10,9 +10,8 @@ from aerolake.functions.times import utc_date
 from aerolake.plans.ingest import MESSAGE_PLACE
 from aerolake.schemas import AIRPORT, MESSAGE, record
 from aerolake.session import scratch_path
-from aerolake.sinks.parquet_table import ParquetTable
-from aerolake.sources.replay import replay_in_order
-from aerolake.sources.tables import stream_table
+from aerolake.sinks.bucketed_table import BucketedTable
+from aerolake.sources.tables import stream_parquet, stream_table
 from aerolake.streaming.jobs import StreamJob
 from aerolake.streaming.loader import Loader
 
@@ -42,9 +41,9 @@ class TopicArchive(StreamJob):
             )
         )
 
-    def replay(self, path: str, batches: int) -> DataFrame:
-        """The archived messages as a stream in log order, laid out at ``path``."""
-        return replay_in_order(self.result().select(*MESSAGE.names), MESSAGE_PLACE, path, batches)
+    def stream(self) -> DataFrame:
+        """The archived messages as a stream, for a job that would otherwise read the topic."""
+        return stream_parquet(self.spark, f"{self.folder}/messages", _ARCHIVED).select(*MESSAGE.names)
 
 
 def _archived_topic(spark: SparkSession, data_dir: str) -> TopicArchive:
@@ -64,9 +63,9 @@ def stream_archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archived_topic(spark, data_dir).inventory()
 
 
-def restore_from_archive(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Archive the topic, then rebuild the airport table from the archive alone, in several micro-batches."""
+def restore_from_archive(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
+    """Archive the topic, then rebuild the airport table from the archive alone, in the order of the log."""
     folder = scratch_path(spark, "restore")
-    loader = Loader(ParquetTable(spark, f"{folder}/airports", AIRPORT), f"{folder}/progress")
-    loader.drain(_archived_topic(spark, data_dir).replay(f"{folder}/replay", batches))
-    return loader.target.read()
+    target = BucketedTable(spark, f"{folder}/airports", AIRPORT, "airport_id")
+    Loader(target, f"{folder}/progress", batch_bytes=batch_bytes).drain(_archived_topic(spark, data_dir).stream())
+    return target.read()

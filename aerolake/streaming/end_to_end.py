@@ -6,6 +6,7 @@ from aerolake.plans.collector import publish_responses
 from aerolake.plans.dashboard import Dashboard
 from aerolake.schemas import AIRPORT, RESPONSE
 from aerolake.session import scratch_path
+from aerolake.sinks.bucketed_table import BucketedTable
 from aerolake.sinks.parquet_table import ParquetTable
 from aerolake.sinks.table import Table
 from aerolake.sources.tables import read_table
@@ -13,22 +14,24 @@ from aerolake.sources.topics import DEFAULT_TOPIC, FolderTopic, Topic
 from aerolake.streaming.loader import Loader
 
 # Pages are published in parallel, so their offsets say nothing about which was fetched first.
-_FETCH_ORDER = ("msg_time", "request_id", "item_pos")
+_FETCH_ORDER = ("msg_time", "request_id")
 
 
-def run_chain(responses: DataFrame, topic: Topic, table: Table, folder: str) -> Dashboard:
+def run_chain(
+    responses: DataFrame, topic: Topic, table: Table, folder: str, batch_bytes: int | None = None
+) -> Dashboard:
     """Publish, load and refresh. ``folder`` keeps the rejected responses, the loader's progress and the dashboard."""
     spark = responses.sparkSession
     publish_responses(responses, topic, ParquetTable(spark, f"{folder}/rejects", RESPONSE), backdate=True)
-    Loader(table, f"{folder}/progress", _FETCH_ORDER).drain(topic.stream())
+    Loader(table, f"{folder}/progress", _FETCH_ORDER, batch_bytes).drain(topic.stream())
     dashboard = Dashboard(spark, f"{folder}/dashboard")
     dashboard.refresh(table)
     return dashboard
 
 
-def api_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_to_dashboard(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
     """Carry the API responses through a new topic and a new table, and return the dashboard's figures."""
     folder = scratch_path(spark, "chain")
     topic = FolderTopic(spark, f"{folder}/topic", DEFAULT_TOPIC)
-    table = ParquetTable(spark, f"{folder}/airports", AIRPORT)
-    return run_chain(read_table(spark, data_dir, "api_responses"), topic, table, folder).figures()
+    table = BucketedTable(spark, f"{folder}/airports", AIRPORT, "airport_id")
+    return run_chain(read_table(spark, data_dir, "api_responses"), topic, table, folder, batch_bytes).figures()

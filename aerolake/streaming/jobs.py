@@ -3,6 +3,8 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -65,15 +67,20 @@ def track_keys(stream: DataFrame, keys: Sequence[str | Column], *aggregates: Col
     """Aggregate a stream by ``keys``, and add ``is_new``: whether this micro-batch is the first with that key.
 
     Unlike streaming ``dropDuplicates``, it reduces each task's rows before the shuffle, so a hot key stays cheap.
-    Batches are told apart by the current time, which Spark fixes for each and repeats when it retries one.
+    Batches are told apart by their id, which Spark repeats when it retries one.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    stamped = stream.withColumn("_batch_id", F.arrow_udf(_batch_id, "bigint")(F.lit(True)))
     return stamped.groupBy(*keys).agg(*aggregates, first_seen_now(F.lit(True)).alias("is_new"))
 
 
 def first_seen_now(condition: Column) -> Column:
     """An aggregate for :func:`track_keys`: whether this micro-batch brought the key's first row with ``condition``."""
-    return F.min(F.when(condition, F.col("_batch_time"))) == F.max("_batch_time")
+    return F.min(F.when(condition, F.col("_batch_id"))) == F.max("_batch_id")
+
+
+def _batch_id(rows: pa.Array) -> pa.Array:
+    """No SQL function gives the id of the running micro-batch, but every task has it as a property."""
+    return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
 
 
 def log_updates(

@@ -1,6 +1,6 @@
 """Exact counts of distinct airports, kept up to date as they arrive.
 
-Spark's state remembers which airports have been seen, and each micro-batch stores what it adds to the counts.
+Each job remembers which airports it has seen, and each micro-batch stores what it adds to the counts.
 Nothing is recounted, so the cost of a batch follows its own size and not that of the history.
 """
 
@@ -22,8 +22,11 @@ from aerolake.plans.reports import DIMENSIONS, count_by_dimensions
 from aerolake.schemas import INSTANT, LONG, TEXT, record
 from aerolake.session import scratch_path
 from aerolake.sinks.batch_log import BatchLog
+from aerolake.sinks.bucketed_table import BucketedTable
+from aerolake.sinks.insert_if_absent import insert_if_absent
 from aerolake.sources.tables import stream_table
 from aerolake.streaming.jobs import StreamJob, allow_lateness, first_seen_now, log_updates, on_updates, track_keys
+from aerolake.streaming.ordered_batches import in_ordered_batches
 
 log = logging.getLogger(__name__)
 
@@ -39,22 +42,33 @@ _ALERT = record(country=TEXT, red_since=INSTANT, batch_id=LONG)
 class LiveDashboard(StreamJob):
     """The dashboard's counts per country, category and ownership, over the first arrival of each airport.
 
-    ``order`` names the columns of the flat rows that tell which of two came first.
+    ``order`` names the columns of the flat rows that tell which of two came first. Rows are taken in that order,
+    about ``batch_bytes`` at a time. The ids seen so far lie in a table of their own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, order: Sequence[str] = ARRIVAL_ORDER):
+    def __init__(
+        self, spark: SparkSession, folder: str, order: Sequence[str] = ARRIVAL_ORDER, batch_bytes: int | None = None
+    ):
         super().__init__(spark, folder)
-        self.order = order
+        self.order, self.batch_bytes = order, batch_bytes
         self._summary = BatchLog(spark, f"{folder}/summary", _SUMMARY, partial(_add_up, keys=DIMENSIONS))
+        self._seen = BucketedTable(spark, f"{folder}/seen", record(airport_id=TEXT), "airport_id")
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        first = F.min_by(F.struct("country", "airport_type", "is_private"), F.struct(*self.order)).alias("first")
-        new_airports = track_keys(rows, ["airport_id"], first).where("is_new").select("airport_id", "first.*")
-        return log_updates(new_airports, self._summary, count_by_dimensions)
+        counted = rows.select(*self.order, "airport_id", "country", "airport_type", "is_private")
+        return in_ordered_batches(counted, self.order, f"{self.folder}/batches", self._apply, self.batch_bytes)
 
     def result(self) -> DataFrame:
         return self._summary.read()
 
+    def _apply(self, rows: DataFrame, batch_id: int) -> None:
+        """The counts go first: a retry finds the same new ids or none, and the log takes no batch twice."""
+
+        def count(new_airports: DataFrame) -> None:
+            self._summary.add(batch_id, count_by_dimensions(new_airports))
+
+        insert_if_absent(rows, self._seen, ["airport_id"], self.order, before_write=count)
+
 
 class SlidingCountryCounts(StreamJob):
     """Deliveries and distinct airports per country, over windows of ``hours`` hours that start every hour.

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.operators.frames import union_all
-from aerolake.plans.ingest import airport_rows
-from aerolake.schemas import LOG_ORDER
+from aerolake.plans.ingest import MESSAGE_PLACE, airport_rows
+from aerolake.schemas import AIRPORT
 from aerolake.session import scratch_path
+from aerolake.sinks.bucketed_table import BucketedTable
 from aerolake.sinks.folders import FolderSeries
 from aerolake.sinks.insert_if_absent import BatchCounts, insert_if_absent
 from aerolake.sinks.table import Table
-from aerolake.sources.tables import stream_table, working_copy
+from aerolake.sources.tables import read_table, stream_table
 from aerolake.streaming.jobs import DEFAULT_INTERVAL, start_query
+from aerolake.streaming.ordered_batches import in_ordered_batches
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +26,15 @@ BatchListener = Callable[[int, BatchCounts], None]
 class Loader:
     """Appends to ``target`` the first delivery, by ``order``, of each airport that it lacks. Stored rows stay.
 
-    A failed batch stops the query and is retried at the next start. That is safe because the table, not the
-    progress folder, decides what is new.
+    Whatever has arrived is loaded in that order, about ``batch_bytes`` of messages at a time, so the size of the
+    batches never changes which rows are stored. A failed batch stops the query and is retried at the next start.
+    That is safe because the table, not the progress folder, decides what is new.
     """
 
-    def __init__(self, target: Table, progress: str, order: Sequence[str] = LOG_ORDER):
-        self.target, self.order = target, order
+    def __init__(
+        self, target: Table, progress: str, order: Sequence[str] = MESSAGE_PLACE, batch_bytes: int | None = None
+    ):
+        self.target, self.order, self.batch_bytes = target, order, batch_bytes
         self._progress = FolderSeries(target.spark, progress)
 
     def start(
@@ -40,9 +45,11 @@ class Loader:
         ``on_batch`` is called after a batch is written and before its progress is recorded. If the target has
         columns beyond the flat row, they are taken from the messages.
         """
+        carried = [name for name in messages.columns if name in {*self.order, *self.target.schema.names}]
 
         def load(batch: DataFrame, batch_id: int) -> None:
-            counts = insert_if_absent(batch, self.target, ["airport_id"], self.order)
+            rows = airport_rows(batch, carry=carried)
+            counts = insert_if_absent(rows, self.target, ["airport_id"], [*self.order, "item_pos"])
             log.info("batch %s: received=%s unique=%s existing=%s inserted=%s", batch_id, *counts)
             if on_batch:
                 on_batch(batch_id, counts)
@@ -50,9 +57,9 @@ class Loader:
         if self._progress.newest() is None:
             self.forget_progress()
         log.info("the target holds %s rows", self.target.count())
-        carried = [name for name in messages.columns if name in {*self.order, *self.target.schema.names}]
-        writer = airport_rows(messages, carry=carried).writeStream.foreachBatch(load)
-        return start_query(writer, f"{self._progress.newest().path}/stream", interval)
+        progress, payloads = self._progress.newest().path, messages.select(*carried, "msg_value")
+        writer = in_ordered_batches(payloads, self.order, f"{progress}/batches", load, self.batch_bytes)
+        return start_query(writer, f"{progress}/stream", interval)
 
     def drain(self, messages: DataFrame) -> list[BatchCounts]:
         """Load what the topic holds now, and return the counts of each batch."""
@@ -85,22 +92,29 @@ class Loader:
         )
 
 
-def stream_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def _loader_of_copy(spark: SparkSession, data_dir: str, batch_bytes: int | None) -> Loader:
+    folder = scratch_path(spark, "loader")
+    target = BucketedTable(spark, f"{folder}/airports", AIRPORT, "airport_id")
+    target.replace(read_table(spark, data_dir, "airports"))
+    return Loader(target, f"{folder}/progress", batch_bytes=batch_bytes)
+
+
+def stream_full_refresh(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
     """Empty a copy of the airport table and rebuild it from the whole topic."""
-    loader = Loader(working_copy(spark, data_dir), scratch_path(spark, "progress"))
+    loader = _loader_of_copy(spark, data_dir, batch_bytes)
     loader.full_refresh(stream_table(spark, data_dir, "airport_messages"), interval=None).awaitTermination()
     return loader.target.read()
 
 
-def stream_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_insert_if_absent(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
     """Feed a copy of the airport table from the topic, adding only the airports that it lacks."""
-    loader = Loader(working_copy(spark, data_dir), scratch_path(spark, "progress"))
+    loader = _loader_of_copy(spark, data_dir, batch_bytes)
     loader.drain(stream_table(spark, data_dir, "airport_messages"))
     return loader.target.read()
 
 
-def stream_replay_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_replay_idempotent(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
     """Replay the topic twice into a copy of the table, as after lost progress; the second pass adds nothing."""
-    loader = Loader(working_copy(spark, data_dir), scratch_path(spark, "progress"))
-    messages = stream_table(spark, data_dir, "airport_messages")
+    loader = _loader_of_copy(spark, data_dir, batch_bytes)
+    messages = stream_table(spark, data_dir, "airport_messages", in_any_order=True)
     return union_all(loader.replay(messages).selectExpr(f"{pass_no} AS pass_no", "*") for pass_no in (1, 2))

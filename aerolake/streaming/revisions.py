@@ -3,71 +3,87 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from aerolake.functions.times import instant_of
-from aerolake.operators.frames import union_all
-from aerolake.operators.joins import narrow_to_batch
+from aerolake.operators.frames import cached, union_all
+from aerolake.operators.joins import absent_from, narrow_to_batch, within_times
 from aerolake.operators.keyed import last_per_key
 from aerolake.operators.ordered import highest_before, scan_in_order
 from aerolake.plans.ingest import airport_rows
-from aerolake.schemas import AIRPORT, AIRPORT_COLUMNS, INSTANT, INT, LOG_ORDER, LONG, TEXT, record
-from aerolake.session import scratch_path
-from aerolake.sinks.batch_log import FOLD_AFTER, BatchLog
+from aerolake.schemas import AIRPORT, INSTANT, INT, LOG_ORDER, LONG, TEXT, record
+from aerolake.session import scratch_path, stage_counting
+from aerolake.sinks.batch_log import BatchLog
+from aerolake.sinks.bucketed_table import BucketedTable
+from aerolake.sinks.table import Table
 from aerolake.sources.tables import stream_table
-from aerolake.streaming.jobs import StreamJob, on_updates, track_keys
+from aerolake.streaming.jobs import StreamJob
+from aerolake.streaming.ordered_batches import in_ordered_batches
 
-_PLACED_AIRPORT = StructType([*AIRPORT, *record(msg_partition=INT, msg_offset=LONG, item_pos=INT)])
-_MARKED_DELIVERY = record(delivery_id=LONG, airport_id=TEXT, updated=INSTANT, newest_before=INSTANT, status=TEXT)
+_REVISION_ORDER = ("updated", *LOG_ORDER)
+_ARRIVAL_ORDER = ("received_at", "delivery_id")
+
+_STORED_REVISION = record(airport_id=TEXT, updated=INSTANT, msg_partition=INT, msg_offset=LONG, item_pos=INT)
+_MARKED_DELIVERY = record(
+    delivery_id=LONG, received_at=INSTANT, airport_id=TEXT, updated=INSTANT, newest_before=INSTANT, status=TEXT
+)
 _NEWEST_TIME = record(airport_id=TEXT, updated=INSTANT)
 
 
 class LatestRevisions(StreamJob):
-    """A table of each airport's newest revision; an older one that comes late never replaces it.
+    """Keeps one flat row for each airport in ``target``, that of its newest revision, after every micro-batch.
 
-    Rewriting the table for every batch would cost its whole size each time. A batch therefore stores only its own
-    newest rows, readers get the merge, and the merged table is written out once enough batches have gathered.
-    Rows keep their place in the log, which settles ties between batches.
+    The target may be any table that starts out empty. By default it is a bucketed one in the job's folder, of which
+    a batch rewrites only the buckets that it changes. Which revision each row is, with its place in the log to settle
+    ties, is noted in a second table. That is written last, so a retried batch stores the same rows again or none.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fold_after: int = FOLD_AFTER):
+    def __init__(self, spark: SparkSession, folder: str, target: Table | None = None):
         super().__init__(spark, folder)
-        self._table = BatchLog(spark, f"{folder}/airports", _PLACED_AIRPORT, self._newest, fold_after)
+        self.target = target or BucketedTable(spark, f"{folder}/airports", AIRPORT, "airport_id")
+        self._revisions = BucketedTable(spark, f"{folder}/revisions", _STORED_REVISION, "airport_id")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return airport_rows(messages).where("airport_id IS NOT NULL").writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
-        return self._table.read().selectExpr(*AIRPORT_COLUMNS)
+        return self.target.read()
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        self._table.add(batch_id, self._newest(rows))
-
-    @staticmethod
-    def _newest(rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("updated", instant_of("updated_at"))
-        return last_per_key(dated, ["airport_id"], ["updated", *LOG_ORDER])
+        dated, revision = rows.withColumn("updated", instant_of("updated_at")), F.struct(*_REVISION_ORDER)
+        with cached(last_per_key(dated, ["airport_id"], _REVISION_ORDER)) as newest:
+            stored = self._revisions.read_near(newest, ["airport_id"]).select("airport_id", revision.alias("stored"))
+            compared = newest.join(stored, "airport_id", "left")
+            changes, count = stage_counting(compared.where(F.isnull("stored") | (revision > F.col("stored"))))
+        if count:
+            self.target.upsert(changes, ["airport_id"])
+            self._revisions.upsert(changes, ["airport_id"])
 
 
 class ChangeFeed(StreamJob):
     """Each delivery of a document, marked as new, newer, a repeat or late against that airport's earlier ones.
 
-    Spark's state weeds out copies of a delivery. The newest time per airport is kept in a table instead, because
-    a stateful function would have to sort all of a busy airport's deliveries in one task.
+    Deliveries are taken in the order of their arrival, about ``batch_bytes`` at a time. The only state is the newest
+    time of each airport. Copies of an earlier delivery are found in the feed itself, among those of the same time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, batch_bytes: int | None = None):
         super().__init__(spark, folder)
-        self._feed = BatchLog(spark, f"{folder}/feed", _MARKED_DELIVERY, fold_after=None)
+        self.batch_bytes = batch_bytes
+        self._feed = BatchLog(spark, f"{folder}/feed", _MARKED_DELIVERY)
         self._newest = BatchLog(spark, f"{folder}/newest", _NEWEST_TIME, self._highest)
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
         identity = (F.col("doc._id").alias("airport_id"), instant_of("doc.updatedAt").alias("updated"))
-        rows = deliveries.select("delivery_id", "received_at", *identity)
-        return on_updates(track_keys(rows, rows.columns).where("is_new").drop("is_new"), self._apply)
+        rows = deliveries.select(*_ARRIVAL_ORDER, *identity)
+        return in_ordered_batches(rows, _ARRIVAL_ORDER, f"{self.folder}/batches", self._apply_unseen, self.batch_bytes)
 
     def result(self) -> DataFrame:
-        return self._feed.read()
+        return self._feed.read().drop("received_at")
+
+    def _apply_unseen(self, rows: DataFrame, batch_id: int) -> None:
+        known = within_times(self._feed.unmerged(before=batch_id), "received_at", rows, "received_at")
+        with cached(absent_from(rows.distinct(), known, ["delivery_id"])) as deliveries:
+            self._apply(deliveries, batch_id)
 
     def _apply(self, deliveries: DataFrame, batch_id: int) -> None:
         is_usable = F.isnotnull("airport_id") & F.isnotnull("updated")
@@ -89,8 +105,7 @@ class ChangeFeed(StreamJob):
         if not self._newest.is_empty(before=batch_id):
             earlier = narrow_to_batch(self._newest.unmerged(before=batch_id), usable, ["airport_id"])
             rows = union_all([usable, self._highest(earlier)])
-        arrival = ["received_at", "delivery_id"]
-        scanned = scan_in_order(rows, ["airport_id"], arrival, newest_before=highest_before(F.col("updated")))
+        scanned = scan_in_order(rows, ["airport_id"], _ARRIVAL_ORDER, newest_before=highest_before(F.col("updated")))
         return scanned.where("delivery_id IS NOT NULL")
 
     @staticmethod
@@ -104,7 +119,7 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.drain(stream_table(spark, data_dir, "airport_messages", in_any_order=True))
 
 
-def stream_revision_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_status(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
     """Derive a change feed from whole documents, telling real changes from repeats and stragglers."""
-    job = ChangeFeed(spark, scratch_path(spark, "change-feed"))
+    job = ChangeFeed(spark, scratch_path(spark, "change-feed"), batch_bytes)
     return job.drain(stream_table(spark, data_dir, "airport_documents"))

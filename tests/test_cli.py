@@ -8,12 +8,15 @@ from aerolake.catalog import all_jobs
 from aerolake.cli import main
 from aerolake.plans.dashboard import Dashboard
 from aerolake.schemas import AIRPORT, DELIVERY, RESPONSE
+from aerolake.sinks.bucketed_table import BucketedTable
 from aerolake.sinks.jdbc_table import embedded_database
 from aerolake.sinks.parquet_table import ParquetTable
 from aerolake.sources.web_api import Answer
+from aerolake.streaming.details import DetailLoader
 from aerolake.streaming.live_counts import LiveDashboard
 from aerolake.streaming.monitors import PublishLatency, TrafficMetrics
 from aerolake.streaming.revisions import ChangeFeed
+from aerolake.streaming.routing import DocumentRouter
 from tests.support.compare import values
 from tests.support.rows import FEED, add_file, at, document, page, response
 
@@ -96,6 +99,18 @@ def test_the_watchers_follow_the_same_topic(spark, run, tmp_path):
     assert values(ChangeFeed(spark, f"{tmp_path}/changes").result(), "status") == ["new"]
 
 
+def test_documents_reach_a_bucketed_table_the_detail_tables_and_their_routes(spark, run, tmp_path):
+    run("publish --responses ~/log --broker ~/topic --folder ~/work")
+    run("load --broker ~/topic --table ~/airports --bucketed --batch-bytes 1 --folder ~/work --drain")
+    run("merge --documents ~/archive --table ~/airports")
+    run("load-details --broker ~/topic --folder ~/details --drain")
+    run("route --broker ~/topic --folder ~/routes --drain")
+    table = BucketedTable(spark, f"{tmp_path}/airports", AIRPORT, "airport_id")
+    assert values(table.read(), "airport_id", "name") == [("a", None), ("b", "Bravo"), ("c", None)]
+    assert DetailLoader(spark, f"{tmp_path}/details").airports.count() == 3
+    assert values(DocumentRouter(spark, f"{tmp_path}/routes").result(), "airport_id") == list("abbc")
+
+
 def test_ready_made_jobs_are_listed_and_run(spark, run, given_dir, tmp_path, capsys):
     run("jobs")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())

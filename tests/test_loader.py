@@ -1,18 +1,25 @@
 """The loader stores each airport once, whatever happens between and during its batches."""
 
 import logging
+import os
+from itertools import batched
+from operator import itemgetter
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from aerolake.operators import joins
 from aerolake.schemas import AIRPORT, BATCH_ROW, MESSAGE
+from aerolake.sinks.bucketed_table import BucketedTable
 from aerolake.sinks.insert_if_absent import BatchCounts, insert_if_absent
 from aerolake.sinks.parquet_table import ParquetTable
-from aerolake.sources.replay import replay_in_order
-from aerolake.sources.tables import read_table, working_copy
+from aerolake.sources.tables import working_copy
 from aerolake.sources.topics import FolderTopic
+from aerolake.streaming.details import DetailLoader
+from aerolake.streaming.details_sql import STREAM_LOAD_DETAILS
 from aerolake.streaming.loader import Loader
 from aerolake.streaming.loader_sql import STREAM_INSERT_IF_ABSENT
 from tests.support.compare import assert_same_rows, run_sql, values
@@ -134,9 +141,66 @@ def test_with_an_interval_it_runs_until_stopped(loader, topic, send):
     assert values(loader.target.read(), "airport_id", "name") == [("a", "0"), ("b", "1")]
 
 
-def test_batch_boundaries_do_not_change_the_table(spark, odd_dir, tmp_path):
-    messages = read_table(spark, odd_dir, "airport_messages")
-    stream = replay_in_order(messages, ["msg_partition", "msg_offset"], str(tmp_path / "replay"), batches=4)
-    loader = Loader(working_copy(spark, odd_dir), str(tmp_path / "progress"))
-    assert len(loader.drain(stream)) == 4
+@pytest.fixture
+def payload_bytes(odd_rows, tmp_path):
+    """Fills the topic with the awkward messages, the later ones in the older files, and gives their size."""
+    messages = sorted(odd_rows["airport_messages"], key=itemgetter("msg_partition", "msg_offset"))
+    for some in batched(messages, len(messages) // 4):
+        add_file(tmp_path / "topic", some, MESSAGE)
+    for age, file in enumerate(sorted((tmp_path / "topic").iterdir())):
+        os.utime(file, (1e9 - age, 1e9 - age))
+    return sum(len(row["msg_value"] or b"") for row in messages)
+
+
+@pytest.mark.parametrize(("share", "batches"), [(2, 1), (0.6, 2), (0.3, 4)])
+def test_neither_batch_size_nor_file_times_change_the_table(
+    spark, odd_dir, tmp_path, topic, payload_bytes, share, batches
+):
+    loader = Loader(working_copy(spark, odd_dir), str(tmp_path / "progress"), batch_bytes=int(share * payload_bytes))
+    assert len(loader.drain(topic.stream())) == batches
     assert_same_rows(loader.target.read(), run_sql(STREAM_INSERT_IF_ABSENT, odd_dir))
+
+
+def test_a_restart_in_mid_backlog_goes_on_with_the_batch_that_failed(spark, odd_dir, tmp_path, topic, payload_bytes):
+    target, progress = working_copy(spark, odd_dir), str(tmp_path / "progress")
+    loader = Loader(target, progress, batch_bytes=int(0.3 * payload_bytes))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        loader.start(topic.stream(), None, Mock(side_effect=[None, OSError("power cut")])).awaitTermination()
+    resumed = Mock()
+    Loader(target, progress, batch_bytes=1).start(topic.stream(), None, resumed).awaitTermination()
+    assert [call.args[0] for call in resumed.call_args_list] == [1, 2, 3]
+    assert_same_rows(target.read(), run_sql(STREAM_INSERT_IF_ABSENT, odd_dir))
+
+
+def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path):
+    target = BucketedTable(spark, str(tmp_path), AIRPORT, "airport_id", rows_per_bucket=40)
+    insert(spark, target, [(str(n), "old") for n in range(500)])
+    needed = target.read_near(frame(spark, [{"airport_id": "7"}, {"airport_id": None}], AIRPORT), ["airport_id"])
+    unneeded = set(target.read().inputFiles()) - set(needed.inputFiles())
+    assert len(unneeded) >= 14
+    for name in unneeded:
+        # Corrupted for the test, so that reading the file would fail.
+        Path(urlsplit(name).path).write_text("not a Parquet file")
+    assert insert(spark, target, [("7", "new"), (None, "new")]) == BatchCounts(2, 2, 500, 1)
+
+
+@pytest.mark.parametrize("failing", ["frequencies", "airports"])
+def test_details_stay_with_their_airport_across_a_failure_between_the_writes(spark, tmp_path, topic, failing):
+    first = document("a", runways=[{"designator": 9, "meters": "long"}, None, {}], frequencies=[{"mhz": 118}] * 2)
+    later = document("a", runways=[{"meters": 5}] * 4, frequencies=[{"name": "Tower"}] * 3)
+    others = document(None, runways=[{}]), document("b", runways=[], frequencies="none"), {"_id": "c", "runways": [{}]}
+    add_file(tmp_path / "topic", [message(1, page(later)), message(0, page(first, *others))], MESSAGE)
+    broken, job = (DetailLoader(spark, str(tmp_path / "job"), batch_bytes=1) for _ in range(2))
+    getattr(broken, failing).append = Mock(side_effect=OSError("disk full"))
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        broken.drain(topic.stream())
+    assert values(job.drain(topic.stream())) == [
+        *(("a", "frequency", place, None, None, 118.0) for place in (0, 1)),
+        *(("a", "runway", place, label, None, None) for place, label in enumerate(["9", None, None])),
+    ]
+    assert values(job.airports.read(), "airport_id", "runway_count") == [("a", 3), ("b", 0)]
+
+
+def test_batch_size_does_not_change_the_details(spark, odd_dir, tmp_path, topic, payload_bytes):
+    job = DetailLoader(spark, str(tmp_path / "job"), batch_bytes=int(0.6 * payload_bytes))
+    assert_same_rows(job.drain(topic.stream()), run_sql(STREAM_LOAD_DETAILS, odd_dir))

@@ -1,19 +1,26 @@
 """Streaming jobs give the same result across batch boundaries, restarts and retried batches."""
 
+import json
+import re
+from collections import Counter
 from operator import itemgetter
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from aerolake.schemas import MESSAGE
+from aerolake.plans.batches import airport_database_table
+from aerolake.schemas import AIRPORT, MESSAGE
 from aerolake.sinks.batch_log import BatchLog
+from aerolake.sinks.bucketed_table import BucketedTable
+from aerolake.sinks.jdbc_table import embedded_database
 from aerolake.sources.tables import TABLES, stream_table
-from aerolake.streaming import archive_sql, live_counts_sql, monitors_sql, revisions_sql
+from aerolake.streaming import archive_sql, live_counts_sql, monitors_sql, revisions_sql, routing_sql
 from aerolake.streaming.archive import TopicArchive
 from aerolake.streaming.live_counts import LiveDashboard, SlidingCountryCounts, ThresholdAlerts
 from aerolake.streaming.monitors import FeedSessions, FeedVariety, PublishLatency, TrafficMetrics
 from aerolake.streaming.revisions import ChangeFeed, LatestRevisions
+from aerolake.streaming.routing import DocumentRouter
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.rows import add_file, at, document, message, page
 
@@ -49,16 +56,18 @@ def send(spark, tmp_path):
     return add
 
 
-def crash_after_first_write(job, stream):
-    add = BatchLog.add
+def crash_after_first_write(job, *streams):
+    def crashing_after(write):
+        def write_and_crash(*arguments):
+            write(*arguments)
+            raise OSError("power cut")
 
-    def add_and_crash(log, batch_id, rows):
-        add(log, batch_id, rows)
-        raise OSError("power cut")
+        return write_and_crash
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(BatchLog, "add", add_and_crash)
-        job.drain(stream)
+        patch.setattr(BatchLog, "add", crashing_after(BatchLog.add))
+        patch.setattr(BucketedTable, "upsert", crashing_after(BucketedTable.upsert))
+        job.drain(*streams)
 
 
 @pytest.mark.parametrize(
@@ -96,8 +105,73 @@ def test_the_archive_holds_each_message_once_under_its_own_date(spark, odd_dir,
 def test_pages_and_messages_meet_whichever_comes_first(spark, odd_dir, tmp_path, deliver):
     job = PublishLatency(spark, str(tmp_path / "job"))
     for part in range(PARTS):
-        job.drain(deliver("api_responses", part), deliver(TOPIC, part))
+        streams = deliver("api_responses", part), deliver(TOPIC, part)
+        if part == 1:
+            crash_after_first_write(job, *streams)
+        job.drain(*streams)
     assert_same_rows(job.result(), run_sql(monitors_sql.STREAM_PUBLISH_LATENCY, odd_dir))
+    stored = spark.read.parquet(f"{tmp_path}/job/events/*-batch-*").where("msg_offset IS NULL").select("request_id")
+    assert_same_rows(stored, run_sql("SELECT request_id FROM api_responses WHERE status_code = 200", odd_dir))
+
+
+def revision(offset, airport_id, day):
+    return message(offset, page(document(airport_id, name=str(offset), updatedAt=f"2025-01-0{day}T00:00:00Z")))
+
+
+def test_any_reader_sees_one_newest_row_per_airport_and_other_buckets_stay(spark, tmp_path, send):
+    target = BucketedTable(spark, str(tmp_path / "airports"), AIRPORT, "airport_id", rows_per_bucket=8)
+    job, names = LatestRevisions(spark, str(tmp_path / "job"), target), {f"id{n}": str(n) for n in range(10, 60)}
+
+    def assert_is_current():
+        rows = spark.read.parquet(*target.locations())
+        assert rows.columns == AIRPORT.names and values(rows, "airport_id", "name") == sorted(names.items())
+        return set(target.locations())
+
+    job.drain(send(*(revision(int(name), airport_id, 5) for airport_id, name in names.items())))
+    before = assert_is_current()
+    names["id20"] = "70"
+    stream = send(revision(70, "id20", 5), revision(71, "id21", 4), revision(0, "id22", 5))
+    crash_after_first_write(job, stream)
+    assert_is_current()
+    job.drain(stream)
+    assert (len(before), len(before & assert_is_current())) == (8, 7)
+
+
+def test_newest_revisions_can_be_kept_in_a_database(spark, tmp_path, send):
+    with embedded_database(spark) as database:
+        job = LatestRevisions(spark, str(tmp_path / "job"), airport_database_table(spark, database))
+        job.drain(send(revision(0, "a", 5), revision(1, "b", 5)))
+        rows = job.drain(send(revision(2, "a", 6), revision(3, "b", 4)))
+        assert values(rows, "airport_id", "name") == [("a", "2"), ("b", "1")]
+
+
+def test_a_clock_that_steps_back_changes_no_count(spark, tmp_path, send):
+    job, payload = ThresholdAlerts(spark, str(tmp_path / "job")), page(document("a"))
+    job.drain(send(message(0, payload)))
+    stream = send(message(1, payload))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(BatchLog, "add")
+        job.drain(stream)
+    # Spark notes the time of a batch before it runs. That of the failed batch is set to the time of the first.
+    first, second = (tmp_path / "job" / "progress" / "offsets" / name for name in "01")
+    stamp = re.compile(r'"batchTimestampMs":\d+')
+    second.write_text(stamp.sub(stamp.search(first.read_text())[0], second.read_text()))
+    second.with_name(".1.crc").unlink()
+    assert values(job.drain(stream), "total_airports") == [1]
+
+
+def test_every_document_is_routed_once_with_its_content(spark, odd_dir, odd_rows, tmp_path, deliver):
+    job = DocumentRouter(spark, str(tmp_path / "job"))
+    for part in range(PARTS):
+        job.drain(deliver(TOPIC, part))
+    assert_same_rows(job.result().drop("document"), run_sql(routing_sql.DOCUMENT_ROUTES, odd_dir))
+    payloads = {(row["msg_partition"], row["msg_offset"]): row["msg_value"] for row in odd_rows[TOPIC]}
+    rows = job.result().collect()
+    for row in filter(lambda row: row.item_pos >= 0, rows):
+        assert json.loads(row.document) == json.loads(payloads[row[:2]])["items"][row.item_pos]
+    rejected = values(spark.read.parquet(f"{tmp_path}/job/topics/topic=airports.rejected"), "value")
+    assert Counter(rejected) == Counter(payloads[row[:2]] for row in rows if row.document is None)
+    assert (tmp_path / "job" / "topics" / "topic=airports.heliport").is_dir()
 
 
 def test_distinct_estimates_survive_a_restart(spark, tmp_path, send):
