@@ -52,8 +52,8 @@ def test_purged_rows_are_archived_and_a_second_run_deletes_none(spark, odd_dir,
     assert_same_rows(table.read().union(side_table.read()), original)
 
 
-def test_nothing_is_deleted_if_the_archive_cannot_be_written(table, original):
-    full_disk = Mock(append=Mock(side_effect=OSError("disk full")))
+def test_nothing_is_deleted_if_the_archive_cannot_be_written(table, side_table, original):
+    full_disk = Mock(wraps=side_table, append=Mock(side_effect=OSError("disk full")))
     with pytest.raises(OSError):
         maintenance.purge(table, original.select("airport_id").distinct(), full_disk)
     with pytest.raises(OSError):
@@ -97,3 +97,15 @@ def test_the_preview_tells_a_missing_table_from_an_empty_one(side_table, caplog)
     side_table.reset()
     assert dashboard.preview(side_table).isEmpty()
     assert caplog.messages == ["the table is missing", "the table is empty"]
+
+
+def test_side_outputs_stay_true_when_the_table_cannot_be_written(spark, odd_dir, table, side_table, original, tmp_path):
+    full_disk = Mock(side_effect=OSError("disk full"))
+    failing = Mock(wraps=table, append=full_disk, replace=full_disk)
+    with pytest.raises(OSError):
+        maintenance.backfill(failing, read_table(spark, odd_dir, "airport_messages"), str(tmp_path))
+    assert not (tmp_path / "ledger").exists()
+    with pytest.raises(OSError):
+        maintenance.compact(failing, side_table)
+    maintenance.compact(table, side_table)
+    assert_same_rows(table.read().union(side_table.read()), original)
