@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,28 +20,28 @@ _TRAITS = {
     "runways": "least(runway_count, 6)",
     "iata": "iata != ''",
 }
-# A token gets a weight if it is among the commonest and occurs in this share of the train rows.
-_VOCABULARY_SIZE = 1000
-_MIN_TOKEN_SHARE = 0.001
+# Every token is hashed onto one of this many weights. More of them let fewer rare words share one.
+FEATURES = 2**14
 # The penalty on the weights counts as much as this many rows, and so fades as the table grows.
 _PRIOR_ROWS = 3
-_ITERATIONS = 15
+# The fit runs until its loss, or the gradient of that, has settled to this share.
+_TOLERANCE = 1e-3
 
 
-def learn_ownership(airports: DataFrame, model_path: str) -> Evaluation:
+def learn_ownership(airports: DataFrame, model_path: str, features: int = FEATURES) -> Evaluation:
     """Give every row ``p_private``, judged by its mean squared error against the overall private share."""
     rows = with_split(airports, F.col("is_private")).withColumn("category", category_of("airport_type"))
     tokens = _tokens(category="category", country="country")
     rows = rows.withColumns({"tokens": tokens, "label": F.col("actual").cast("int")})
     counts = _label_counts(rows)
-    scored = _with_chances(rows, counts, 2, model_path).selectExpr(
+    scored = _with_chances(rows, counts, 2, features, model_path).selectExpr(
         "airport_id", "split", "actual", "chances[1] AS p_private", "chances[1] >= 0.5 AS predicted"
     )
     truth, share = F.col("actual").cast("int"), counts.get(1, 0) / max(sum(counts.values()), 1)
     return evaluate(scored, "mean squared error", (F.col("p_private") - truth) ** 2, (share - truth) ** 2)
 
 
-def learn_category(airports: DataFrame, model_path: str) -> Evaluation:
+def learn_category(airports: DataFrame, model_path: str, features: int = FEATURES) -> Evaluation:
     """Give every row its likeliest category, judged by accuracy against the most frequent one.
 
     The saved model's classes are the categories in the order of ``CATEGORY_CODES``.
@@ -56,7 +56,7 @@ def learn_category(airports: DataFrame, model_path: str) -> Evaluation:
         for n in counts or [0]
     )
     scored = (
-        _with_chances(rows, counts, len(categories), model_path)
+        _with_chances(rows, counts, len(categories), features, model_path)
         .withColumn("best", F.array_max(F.array(*options)))
         .select("airport_id", "split", "actual", "best.predicted", "best.confidence")
     )
@@ -76,24 +76,25 @@ def _label_counts(rows: DataFrame) -> dict[int, int]:
     return dict(rows.where("split = 'train'").groupBy("label").count().collect())
 
 
-def _with_chances(rows: DataFrame, label_counts: dict[int, int], classes: int, model_path: str) -> DataFrame:
+def _with_chances(
+    rows: DataFrame, label_counts: dict[int, int], classes: int, features: int, model_path: str
+) -> DataFrame:
     """Add ``chances``, one for each class, learned from the ``tokens`` and ``label`` of the train rows."""
     if len(label_counts) < 2:
-        certain = [float(n in label_counts) if label_counts else 1 / classes for n in range(classes)]
-        return rows.withColumn("chances", F.lit(certain))
-    model = saved_copy(_fit(rows.where("split = 'train'"), sum(label_counts.values())), model_path)
+        certain = (f"{float(n in label_counts) if label_counts else 1 / classes}D" for n in range(classes))
+        constant = SQLTransformer(statement=f"SELECT *, array({', '.join(certain)}) AS chances FROM __THIS__")
+        return saved_copy(PipelineModel([constant]), model_path).transform(rows)
+    model = saved_copy(_fit(rows.where("split = 'train'"), sum(label_counts.values()), features), model_path)
     return model.transform(rows).withColumn("chances", vector_to_array(F.col("probability")))
 
 
-def _fit(train: DataFrame, train_rows: int) -> PipelineModel:
-    """Without their rare tokens most rows look alike, so the iterations run on one weighted row for each look."""
-    counts = train.select(F.explode_outer("tokens").alias("token")).groupBy("token").count()
-    common = counts.where(F.col("count") >= _MIN_TOKEN_SHARE * train_rows).orderBy(F.desc("count"), "token")
-    vocabulary = [row.token for row in common.take(_VOCABULARY_SIZE)]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features", binary=True)
+def _fit(train: DataFrame, train_rows: int, features: int) -> PipelineModel:
+    """Rows that look alike are counted, so the iterations run on one weighted row for each look."""
+    encoder = HashingTF(numFeatures=features, inputCol="tokens", outputCol="features", binary=True)
     looks = materialize(encoder.transform(train).groupBy("features", "label").count())
-    penalty = _PRIOR_ROWS / train_rows
-    regression = LogisticRegression(weightCol="count", maxIter=_ITERATIONS, regParam=penalty, standardization=False)
+    regression = LogisticRegression(
+        weightCol="count", tol=_TOLERANCE, maxIter=2**31 - 1, regParam=_PRIOR_ROWS / train_rows, standardization=False
+    )
     return PipelineModel([encoder, regression.fit(looks)])
 
 

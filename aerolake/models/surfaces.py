@@ -1,7 +1,9 @@
 """Estimating quantities that vary over the map, from position alone."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import PolynomialExpansion, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,50 +14,60 @@ from aerolake.operators.joins import join_by
 from aerolake.session import materialize, materialize_counting, scratch_path
 from aerolake.sources.tables import read_table
 from aerolake.spatial.nearest import nearest_neighbours
-from aerolake.spatial.sphere import AXES, POSITION, cube_indexes, with_xyz
+from aerolake.spatial.sphere import AXES, POSITION, chord_for, cube_indexes, with_xyz
 
 # Polynomials in x, y and z are redundant on a sphere; a slight ridge makes the fit unique.
 _RIDGE = 1e-4
-# About 47,000 cubes of this side, 130 km on the ground, meet the unit sphere. Declination is nearly linear in each.
-_PATCH_SIDE = 0.02
-# The terrain is modelled in spots about 100 m wide, so no number of rows can crowd the search.
-_SPOTS_PER_DEGREE = 1000
+# How often the fit is repeated with less weight on the patches that it misses by far more than is usual.
+_REFITS = 2
 # Neighbours closer than this count about equally.
 _SOFTENING_KM = 2
 
 
-def learn_declination(airports: DataFrame, model_path: str, degree: int = 6) -> Evaluation:
+def learn_declination(airports: DataFrame, model_path: str, degree: int = 6, patch_km: float = 130) -> Evaluation:
     """Fit magnetic declination as a polynomial on the unit sphere, and save the model at ``model_path``.
 
     Such polynomials span the spherical harmonics up to ``degree``, and have no seam at the date line. The fit sees
-    one weighted mean per patch of the map, so its cost does not depend on the size of the table.
+    one weighted median for each patch of ``patch_km``, about 47,000 at the default, so its cost does not depend on
+    the size of the table. Labels beyond 180 degrees are no angles and are not learned from, and a robust loss
+    (Huber's) keeps other wrong ones from bending the surface.
     """
     rows = with_xyz(with_split(airports.where(has_usable_position()), finite("mag_declination")))
-    means = (F.avg(name).alias(name) for name in (*AXES, "actual"))
+    centres = (F.avg(axis).alias(axis) for axis in AXES)
     patches, patch_count = materialize_counting(
-        rows.where("split = 'train'").groupBy(*cube_indexes(_PATCH_SIDE)).agg(*means, F.count("*").alias("weight"))
+        rows.where("split = 'train' AND abs(actual) <= 180")
+        .groupBy(*cube_indexes(chord_for(patch_km)))
+        .agg(*centres, F.percentile_approx("actual", 0.5).alias("actual"), F.count("*").alias("weight"))
     )
     median = train_median(rows)
     if not patch_count:
-        return evaluate_estimates(rows.withColumn("estimate", F.lit(median)), median)
-    stages = [
-        VectorAssembler(inputCols=list(AXES), outputCol="point"),
-        PolynomialExpansion(degree=degree, inputCol="point", outputCol="features"),
-        LinearRegression(labelCol="actual", weightCol="weight", predictionCol="estimate", regParam=_RIDGE),
-    ]
-    model = saved_copy(Pipeline(stages=stages).fit(patches), model_path)
-    return evaluate_estimates(model.transform(rows), median)
+        constant = SQLTransformer(statement=f"SELECT *, double({median}) AS estimate FROM __THIS__")
+        return evaluate_estimates(saved_copy(PipelineModel([constant]), model_path).transform(rows), median)
+    surface = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=list(AXES), outputCol="point"),
+            PolynomialExpansion(degree=degree, inputCol="point", outputCol="features"),
+            LinearRegression(labelCol="actual", weightCol="weight", predictionCol="estimate", regParam=_RIDGE),
+        ]
+    )
+    model = surface.fit(patches)
+    for _ in range(_REFITS):
+        missed = model.transform(patches).select(*patches.columns, F.expr("abs(estimate - actual) AS miss"))
+        usual = missed.agg(2 * F.percentile_approx("miss", 0.5)).first()[0] or math.inf
+        model = surface.fit(missed.withColumn("weight", F.col("weight") / F.greatest(F.col("miss") / usual, F.lit(1))))
+    return evaluate_estimates(saved_copy(model, model_path).transform(rows), median)
 
 
-def learn_elevation(airports: DataFrame, k: int = 5, max_km: float = 100) -> Evaluation:
+def learn_elevation(airports: DataFrame, k: int = 5, max_km: float = 100, spots_per_degree: int = 1000) -> Evaluation:
     """Estimate elevation as a median of the train positions at and nearest to each, weighted by their closeness.
 
     A median shrugs off the neighbours that were entered in feet. Up to ``k`` of them count. Without any within
-    ``max_km``, the estimate is the median of all train rows.
+    ``max_km``, the estimate is the median of all train rows. The terrain is modelled in spots, about 100 m wide at
+    the default ``spots_per_degree``, so no number of rows can crowd the search.
     """
     label = F.when(is_plausible_elevation("elevation_meters"), F.col("elevation_meters"))
     rows = with_split(airports.where(has_usable_position()), label)
-    spot = {f"spot_{name}": F.rint(F.col(name) * _SPOTS_PER_DEGREE) / _SPOTS_PER_DEGREE for name in POSITION}
+    spot = {f"spot_{name}": F.rint(F.col(name) * spots_per_degree) / spots_per_degree for name in POSITION}
     rows = rows.withColumns(spot)
     heights = rows.groupBy(*spot).agg(F.expr("avg(actual) FILTER (WHERE split = 'train')")).toDF(*POSITION, "height")
     places = materialize(heights.withColumn("node", F.monotonically_increasing_id()))

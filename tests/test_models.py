@@ -99,6 +99,19 @@ def test_declination_beats_the_median(with_odd_rows, model_path):
     assert_beats_the_median(learn_declination(airports, model_path), airports, 0.3)
 
 
+def test_wild_train_labels_do_not_bend_the_declination(spark, airports, model_path):
+    labels = enumerate([-9999, 3e38, -3e38, 179, -179] * 4)
+    wild = [{"longitude": 17 * n - 170, "latitude": 8 * n - 80, "mag_declination": label} for n, label in labels]
+    spoiled = airports.union(frame(spark, wild, AIRPORT))
+    assert_beats_the_median(learn_declination(spoiled, model_path), spoiled, 0.3)
+
+
+def test_a_token_is_learned_however_small_its_share_of_the_rows(spark, model_path):
+    rows = [{"airport_id": "a", "country": "AA" if n >= 30 else "ZZ", "is_private": n < 30} for n in range(60_000)]
+    predictions = learn_ownership(frame(spark, rows, AIRPORT), model_path).rows
+    assert predictions.where("predicted != actual").isEmpty()
+
+
 def test_elevation_beats_the_median(with_odd_rows):
     airports = with_odd_rows("elevation_meters").drop("hae", "geoid_height")
     assert_beats_the_median(learn_elevation(airports), airports, 0.6)
@@ -111,6 +124,7 @@ def test_nothing_is_learned_from_held_out_labels(spark, tmp_path):
     airports = frame(spark, rows, AIRPORT)
     assert set(values(learn_ownership(airports, f"{tmp_path}/ownership").rows, "p_private")) == {0}
     assert set(values(learn_category(airports, f"{tmp_path}/category").rows, "predicted")) == {"Héliport"}
+    assert all(PipelineModel.load(f"{tmp_path}/{name}").stages for name in ("ownership", "category"))
     assert values(learn_elevation(airports).rows, "estimate") == pytest.approx([5] * 27)
     assert values(learn_declination(airports, f"{tmp_path}/declination").rows, "estimate") == pytest.approx([5] * 27)
 
