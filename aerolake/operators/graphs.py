@@ -1,6 +1,6 @@
-"""Connected components and hop counts on graphs of any size and diameter.
+"""Connected components of graphs of any size and diameter.
 
-Both repeat two steps: tasks solve blocks of edges of bounded size, and Spark merges their findings by node.
+Two steps repeat: tasks solve blocks of edges of bounded size, and Spark merges their findings by node.
 """
 
 from collections.abc import Iterator
@@ -10,13 +10,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.operators.frames import as_other, union_all
+from aerolake.operators.frames import as_other
 from aerolake.operators.joins import join_by
-from aerolake.operators.skew import heaviest
 from aerolake.session import materialize, stage_counting
 
 BLOCK_EDGES = 500_000
-_UNREACHED = np.iinfo(np.int64).max
 
 
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -52,50 +50,6 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     return labels
 
 
-def fewest_hops(nodes: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """For each node that a source reaches: ``(node, hops, source)``, with the least source at that distance.
-
-    ``nodes`` are ``(area, node, source)``, where ``source`` is a text label or null. ``edges`` are directed
-    ``(area, node, other_node)`` and carry the area of their tail. Each pass follows the edges of an area as far as
-    they lead, and then wakes the areas into which it found a better way. Any choice of areas gives the same
-    result; the fewer paths cross them, the fewer passes run.
-    """
-    nodes, edges = _in_fitting_areas(nodes, edges, block_edges)
-    labels = nodes.selectExpr(
-        "area", "node", "if(source IS NULL, NULL, 0) AS hops", "source", "source IS NOT NULL AS wakes_area"
-    )
-    while True:
-        labels, waking = stage_counting(labels, F.col("wakes_area"))
-        reached = labels.where("source IS NOT NULL")
-        if not waking:
-            return reached.select("node", "hops", "source")
-        awake = labels.where("wakes_area").selectExpr("area AS awake").distinct()
-        paths, starts = (
-            rows.join(awake, F.expr("area = awake"), "left_semi").groupBy("area") for rows in (edges, reached)
-        )
-        offers = paths.cogroup(starts).applyInPandas(_relax, "node bigint, hops int, source string, found_in bigint")
-        # A node's present label has a null ``found_in``, so it wins against an offer that is no better.
-        best = F.expr("min(struct(hops, source, found_in)) FILTER (WHERE source IS NOT NULL) AS best")
-        labels = (
-            union_all([labels, offers])
-            .groupBy("node")
-            .agg(F.max("area").alias("area"), best)
-            .selectExpr("area", "node", "best.hops", "best.source", "best.found_in != area AS wakes_area")
-        )
-
-
-def _in_fitting_areas(nodes: DataFrame, edges: DataFrame, block_edges: int) -> list[DataFrame]:
-    """Split the areas that have more edges than a block, or join them all if together they fill half of one."""
-    edges, total = stage_counting(edges)
-    if total <= block_edges // 2:
-        return [rows.withColumn("area", F.lit(0).cast("bigint")) for rows in (nodes, edges)]
-    crowded = heaviest(edges.groupBy("area").count(), F.col("count"), above=block_edges)
-    if crowded is None:
-        return [nodes, edges]
-    part = F.expr(f"xxhash64(area, pmod(xxhash64(node), ceil(count / {block_edges})))")
-    return [rows.join(crowded, "area", "left").withColumn("area", part).drop("count") for rows in (nodes, edges)]
-
-
 def _simple(pairs: DataFrame) -> DataFrame:
     """Two columns as edges without loops, direction or repeats."""
     ends = pairs.toDF("a", "b").where("a != b")
@@ -141,32 +95,3 @@ def _local_roots(edges: pd.DataFrame) -> pd.DataFrame:
         apart = root[first] != root[second]
         first, second = root[first[apart]], root[second[apart]]
     return pd.DataFrame({"node": nodes[by_rank], "root": nodes[by_rank[root]], "rank": ranks[by_rank[root]]})
-
-
-def _relax(edges: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-    """The nodes to which one area's edges bring a better label, starting from its labelled nodes."""
-    edges = edges.sort_values("node")
-    mentioned = np.concatenate([edges["node"], edges["other_node"], starts["node"]])
-    nodes, places = np.unique(mentioned, return_inverse=True)
-    tails, heads, frontier = np.split(places, [len(edges), 2 * len(edges)])
-    first_edge = np.searchsorted(tails, np.arange(len(nodes) + 1))
-
-    # One integer orders labels by hops and then by source.
-    source_no, sources = pd.factorize(starts["source"], sort=True)
-    one_hop = len(sources)
-    label = np.full(len(nodes), _UNREACHED)
-    label[frontier] = starts["hops"].to_numpy(np.int64) * one_hop + source_no
-    initial = label.copy()
-
-    while len(frontier):
-        degrees = first_edge[frontier + 1] - first_edge[frontier]
-        leaving = np.repeat(first_edge[frontier + 1] - degrees.cumsum(), degrees) + np.arange(degrees.sum())
-        offer, target = label[tails[leaving]] + one_hop, heads[leaving]
-        better = offer < label[target]
-        np.minimum.at(label, target[better], offer[better])
-        frontier = np.unique(target[better])
-
-    changed = label < initial
-    hops, source_no = np.divmod(label[changed], one_hop)
-    found = {"node": nodes[changed], "hops": hops.astype(np.int32), "source": sources[source_no]}
-    return pd.DataFrame(found).assign(found_in=starts["area"].iloc[0])

@@ -13,16 +13,15 @@ from aerolake.operators.frames import union_all
 from aerolake.operators.fuzzy import edit_signatures
 from aerolake.operators.graphs import with_component
 from aerolake.operators.joins import join_by
-from aerolake.operators.keyed import last_known, top_per_key
-from aerolake.session import materialize, stage
+from aerolake.operators.keyed import last_known
+from aerolake.session import materialize
 from aerolake.sources.tables import read_table
+from aerolake.spatial.closest import closest_pairs
 from aerolake.spatial.grid import HOT_CELL, Grid
 from aerolake.spatial.linkage import spanning_links
-from aerolake.spatial.sphere import AXES, POSITION, chord_for, distance_km, with_xyz
+from aerolake.spatial.sphere import AXES, POSITION, chord_for, with_xyz
 
 MERGED_COLUMNS = ("name", "icao", "iata", "country", "airport_type", "elevation_meters", "is_private")
-# Each id that is set apart costs a copy of its cell. Any further ones stay in the cell, with the same result.
-_APART_PER_CELL = 4
 
 
 def similar_pairs(entries: DataFrame, grid: Grid, max_edits: int) -> DataFrame:
@@ -32,19 +31,16 @@ def similar_pairs(entries: DataFrame, grid: Grid, max_edits: int) -> DataFrame:
     """
     sides = [grid.at_home(entries), grid.nearby(entries)]
     if (hot_cells := grid.cells_above(sides[0], HOT_CELL)) is not None:
-        signed = (_with_signatures(side, hot_cells, max_edits) for side in sides)
-        sides = map(_split_by_signature, _set_busy_ids_apart(*signed))
+        sides = [_split_by_signature(side, hot_cells, max_edits) for side in sides]
     pairs = grid.join(*sides).where("node < other_node")
     return pairs.withColumn("name_edits", F.levenshtein("name", "other_name", max_edits)).where("name_edits >= 0")
 
 
 def candidate_pairs(airports: DataFrame, km: float = 2, max_edits: int = 2) -> DataFrame:
     """The pairs of ids with rows close together and nearly the same name, each with its best match."""
-    entries = materialize(_entries(airports).distinct())
-    matches = similar_pairs(entries, Grid.fit(entries, chord_for(km)), max_edits)
-    best = F.min(F.struct("name_edits", distance_km().alias("distance_km"))).alias("best")
-    pairs = matches.groupBy("node", "other_node").agg(best)
-    return pairs.selectExpr("node AS airport_id", "other_node AS other_id", "best.*")
+    find_pairs = partial(similar_pairs, max_edits=max_edits)
+    pairs = closest_pairs(_entries(airports), chord_for(km), ["name"], find_pairs, "name_edits")
+    return pairs.withColumnsRenamed({"node": "airport_id", "other_node": "other_id"})
 
 
 def resolve_groups(airports: DataFrame, km: float = 2, max_edits: int = 2) -> DataFrame:
@@ -86,27 +82,11 @@ def _entries(airports: DataFrame) -> DataFrame:
     return with_xyz(entries.where("node IS NOT NULL AND name != ''"))
 
 
-def _with_signatures(rows: DataFrame, hot_cells: DataFrame, max_edits: int) -> DataFrame:
-    """Add the ``signatures`` of the name to the rows in hot cells."""
+def _split_by_signature(rows: DataFrame, hot_cells: DataFrame, max_edits: int) -> DataFrame:
+    """Copy each row in a hot cell to one smaller cell for every signature of its name."""
     signatures = F.when(F.isnotnull("crowd"), edit_signatures("name", max_edits)).alias("signatures")
-    return materialize(join_by(rows, hot_cells, ["cell"], "left").select(*rows.columns, signatures))
-
-
-def _set_busy_ids_apart(at_home: DataFrame, nearby: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Move an id with many rows in one cell to a cell that only other ids visit, so that it never meets itself."""
-    sizes = nearby.where("signatures IS NOT NULL").groupBy("cell", "node").count().where(F.col("count") > HOT_CELL)
-    busiest = top_per_key(sizes, ["cell"], [F.desc("count"), "node"], _APART_PER_CELL)
-    hosts = stage(busiest.selectExpr("cell", "node", "xxhash64(cell, node) AS own_cell"))
-    visits = at_home.join(hosts.withColumnRenamed("node", "host"), "cell").where("node < host")
-    visitors, rehoused = (
-        rows.withColumn("cell", F.coalesce("own_cell", "cell")).select(*at_home.columns)
-        for rows in (visits, join_by(nearby, hosts, ["cell", "node"], "left"))
-    )
-    return at_home.union(visitors), rehoused
-
-
-def _split_by_signature(rows: DataFrame) -> DataFrame:
-    copies = rows.withColumn("signature", F.explode_outer("signatures"))
+    signed = materialize(join_by(rows, hot_cells, ["cell"], "left").select(*rows.columns, signatures))
+    copies = signed.withColumn("signature", F.explode_outer("signatures"))
     return copies.withColumn("cell", F.xxhash64("cell", "signature")).drop("signature", "signatures")
 
 

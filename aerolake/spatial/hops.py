@@ -1,64 +1,143 @@
-"""Fewest hops to a source, where a hop joins any two points within a radius."""
+"""Fewest hops to a source, where a hop joins any two points within a radius.
 
+The points are cut along a space-filling curve into blocks of bounded size. A task follows the paths in its block for
+as many hops as they go, on the geometry itself, so the edges of a crowd are never listed. Spark then carries the
+labels that changed to the blocks within their reach. The rounds follow how often a path changes its block, and not
+how many hops it has.
+"""
+
+from collections import defaultdict
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.operators.frames import union_all
-from aerolake.operators.graphs import fewest_hops
 from aerolake.operators.joins import join_by
-from aerolake.operators.keyed import top_per_key
-from aerolake.session import materialize, stage, stage_counting
-from aerolake.spatial.grid import SPARSE_CELL, Grid
-from aerolake.spatial.sphere import AXES, chord_for, cube_indexes
+from aerolake.operators.ordered import number_rows
+from aerolake.session import stage, stage_counting
+from aerolake.spatial.curve import CURVE_ORDER, with_curve_order
+from aerolake.spatial.grid import Grid
+from aerolake.spatial.sphere import AXES, chord_for
 
-# Paths are followed inside one task as long as they stay within an area this many hops wide.
-_AREA_IN_HOPS = 200
-_LEADERS_PER_CELL = 96
+BLOCK_POINTS = 100_000
 
+_UNREACHED = 2**31 - 1
+_FAN_OUT = 4
+_PAIRS_PER_STEP = 2**15
+# Multipliers that turn the three indexes of a cube into one key. Should two cubes share a key, more points are tried.
+_CUBE_KEY = np.array([2**42, 2**21, 1])
+_CUBES_AROUND = np.array(list(product((-1, 0, 1), repeat=3))) @ _CUBE_KEY
 
-def hops_to_source(points: DataFrame, km: float) -> DataFrame:
+
+def hops_to_source(points: DataFrame, km: float, block_points: int = BLOCK_POINTS) -> DataFrame:
     """``(node, hops, source)`` for each point ``(node, source, x, y, z)`` that can reach one with a ``source``.
 
-    While the map is crowded, the search advances one hop at a time on the geometry, without listing edges. Dense
-    areas are soon left behind. Once the rest has no more edges than a sparse map would, it is solved as a graph.
+    Of the sources at the fewest hops, the least is named.
     """
-    chord, hops, reached = chord_for(km), 0, []
-    grid = Grid.fit(points, chord)
-    affordable_pairs = SPARSE_CELL * grid.points
-    while grid.pairs > affordable_pairs:
-        frontier = points.where("source IS NOT NULL")
-        reached.append(frontier.selectExpr("node", f"{hops} AS hops", "source"))
-        waiting = points.where("source IS NULL")
-        points, advanced = stage_counting(_with_least_source(waiting, frontier, grid), F.isnotnull("source"))
-        if not advanced:
-            return union_all(reached)
-        hops, grid = hops + 1, Grid.fit(points, chord)
-
-    nodes = points.withColumn("area", F.xxhash64(*cube_indexes(_AREA_IN_HOPS * chord)))
-    pairs = grid.around(nodes.drop("source"), points.where("source IS NULL").select("node", *AXES))
-    rest = fewest_hops(nodes, pairs.where("node != other_node").select("area", "node", "other_node"))
-    return union_all([*reached, rest.withColumn("hops", F.col("hops") + hops)])
-
-
-def _with_least_source(waiting: DataFrame, frontier: DataFrame, grid: Grid) -> DataFrame:
-    """Add to each waiting point the least ``source`` among the frontier points within reach, if any.
-
-    Points first try the least sources that can reach their cell. They search the others only if one of those could
-    still be less than what they have found. What derives from the frontier is staged, so that Spark knows its size
-    and leaves the waiting points unshuffled when it is small.
+    grid = Grid(chord_for(km))
+
+    def follow_paths(block: pa.Table) -> pa.Table:
+        return _follow_paths(grid.chord, block)
+
+    ordered, _ = number_rows(with_curve_order(points), [*CURVE_ORDER, "node"], "place")
+    start = f"(place - 1) div {block_points} AS block", f"nvl2(source, 0, {_UNREACHED}) AS hops"
+    labelled = ordered.selectExpr("node", "place", *AXES, *start, "source")
+    sources = labelled.where("source IS NOT NULL")
+    work = labelled.selectExpr("*", "0L AS part", "true AS is_resident", "source IS NOT NULL AS spreads")
+    while True:
+        found = work.groupBy("block", "part").applyInArrow(follow_paths, "place bigint, hops int, source string")
+        better = stage(found.groupBy("place").agg(F.min(F.struct("hops", "source")).alias("better")))
+        updates = {name: F.coalesce(f"better.{name}", name) for name in ("hops", "source")}
+        updated = stage(labelled.join(better, "place", "left").withColumns(updates))
+        labelled, changed = updated.drop("better"), updated.where("better IS NOT NULL").drop("better")
+        offers, offer_count = stage_counting(_offers(changed.unionByName(sources), labelled, grid))
+        if not offer_count:
+            return labelled.where("source IS NOT NULL").select("node", "hops", "source")
+        work, sources = _visited_blocks(labelled, offers, block_points), sources.where("false")
+
+
+def _offers(changed: DataFrame, labelled: DataFrame, grid: Grid) -> DataFrame:
+    """Each changed point, moved into every other ``block`` that has a point near it which it might improve."""
+    worst = grid.at_home(labelled).groupBy("cell", "block").agg(F.max(F.struct("hops", "source")).alias("worst"))
+    near = join_by(grid.nearby(changed.withColumnRenamed("block", "own_block")), worst.hint("merge"), ["cell"])
+    useful = near.where("block != own_block AND struct(hops + 1 AS hops, source) < worst")
+    return useful.select(*labelled.columns).distinct()
+
+
+def _visited_blocks(labelled: DataFrame, offers: DataFrame, block_points: int) -> DataFrame:
+    """The offers with the residents of their blocks. A block with very many offers is worked on in several parts."""
+    parts = stage(offers.groupBy("block").agg(F.ceil(F.count("*") / block_points).alias("parts")))
+    residents = join_by(labelled, parts, ["block"]).selectExpr(
+        "*", "explode(sequence(0L, parts - 1)) AS part", "true AS is_resident", "false AS spreads"
+    )
+    visitors = join_by(offers, parts, ["block"]).selectExpr(
+        "*", "pmod(xxhash64(place), parts) AS part", "false AS is_resident", "true AS spreads"
+    )
+    return residents.unionByName(visitors)
+
+
+def _follow_paths(chord: float, block: pa.Table) -> pa.Table:
+    """The residents to which the spreading points bring a better label, through any number of other residents."""
+    block = block.sort_by("place")
+    xyz, names = np.column_stack([block[axis] for axis in AXES]), block["source"].drop_null().unique().sort()
+    labels = block["hops"], pc.index_in(block["source"], names).fill_null(_UNREACHED)
+    hops, rank = (column.to_numpy().copy() for column in labels)
+    is_improved = np.zeros(len(block), bool)
+
+    cube = np.floor(xyz / (chord * (1 + 1e-9))).astype(np.int64) @ _CUBE_KEY
+    residents = np.flatnonzero(block["is_resident"])
+    residents = residents[np.argsort(cube[residents])]
+    resident_cubes = cube[residents]
+
+    frontiers, spreading = defaultdict(list), np.flatnonzero(block["spreads"])
+    for level in np.unique(hops[spreading]).tolist():
+        frontiers[level].append(spreading[hops[spreading] == level])
+    while frontiers:
+        level = min(frontiers)
+        frontier = np.sort(np.concatenate(frontiers.pop(level)))
+        cubes = np.unique(np.unique(cube[frontier])[:, None] + _CUBES_AROUND)
+        first, end = (np.searchsorted(resident_cubes, cubes, side) for side in ("left", "right"))
+        near = residents[np.repeat(end - np.cumsum(end - first), end - first) + np.arange(np.sum(end - first))]
+        near = near[hops[near] > level]
+        so_far = np.where(hops[near] == level + 1, rank[near], _UNREACHED)
+        least = _least_within(xyz[near], so_far, xyz[frontier], rank[frontier], chord)
+        if len(reached := near[least < so_far]):
+            hops[reached], rank[reached], is_improved[reached] = level + 1, least[least < so_far], True
+            frontiers[level + 1].append(reached)
+    places = block["place"].filter(is_improved)
+    return pa.table({"place": places, "hops": hops[is_improved], "source": names.take(rank[is_improved])})
+
+
+def _least_within(
+    seekers: np.ndarray, so_far: np.ndarray, points: np.ndarray, ranks: np.ndarray, chord: float
+) -> np.ndarray:
+    """For each seeker, the least of ``so_far`` and the ranks of the ``points`` within reach, which are in curve order.
+
+    Runs of points form a tree of boxes, each with its least-ranked point as leader. A box is opened only if it is
+    within reach while its leader is not, and if that leader would be an improvement.
     """
+    by_rank = np.argsort(ranks)
+    levels = [(points, points, np.argsort(by_rank))]
+    while len(levels[-1][0]) > 1:
+        starts, merges = np.arange(0, len(levels[-1][0]), _FAN_OUT), (np.minimum, np.maximum, np.minimum)
+        levels.append(tuple(merge.reduceat(bound, starts) for merge, bound in zip(merges, levels[-1])))
 
-    def improved(rows: DataFrame, searchers: DataFrame, residents: DataFrame) -> DataFrame:
-        found = stage(grid.join(searchers, residents).groupBy("node").agg(F.min("other_source").alias("found")))
-        return rows.join(found, "node", "left").withColumn("source", F.least("source", "found")).drop("found")
-
-    sources, is_last = grid.nearby(frontier), F.col("rank") == _LEADERS_PER_CELL
-    least = top_per_key(sources, ["cell"], ["source", "node"], _LEADERS_PER_CELL)
-    leaders, full_cells = stage_counting(least, is_last)
-    approached = join_by(grid.at_home(waiting), leaders.where("rank = 1").select("cell"), ["cell"], "left_semi")
-    guessed = improved(waiting, approached, leaders)
-    if not full_cells:
-        return guessed
-    guessed, cutoffs = materialize(guessed), leaders.where(is_last).selectExpr("cell", "source AS cutoff")
-    unsure = join_by(grid.at_home(guessed), cutoffs, ["cell"]).where("source IS NULL OR source > cutoff")
-    return improved(guessed, materialize(unsure), join_by(sources, cutoffs, ["cell"], "left_semi"))
+    least = so_far.copy()
+    waiting = [(len(levels) - 1, np.arange(len(seekers)), np.zeros(len(seekers), np.intp))]
+    while waiting:
+        level, seeker, box = waiting.pop()
+        low, high, standing = levels[level]
+        leader, at = by_rank[standing[box]], seekers[seeker]
+        is_reached = np.square(at - points[leader]).sum(axis=1) <= chord * chord
+        np.minimum.at(least, seeker[is_reached], ranks[leader[is_reached]])
+        is_near = np.square(at - at.clip(low[box], high[box])).sum(axis=1) <= chord * chord
+        opened = np.flatnonzero(is_near & (ranks[leader] < least[seeker]))
+        for start in range(0, len(opened) if level else 0, _PAIRS_PER_STEP):
+            some = opened[start : start + _PAIRS_PER_STEP]
+            children = (box[some, None] * _FAN_OUT + np.arange(_FAN_OUT)).ravel()
+            exists = children < len(levels[level - 1][0])
+            waiting.append((level - 1, np.repeat(seeker[some], _FAN_OUT)[exists], children[exists]))
+    return least

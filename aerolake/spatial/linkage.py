@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from aerolake.operators.frames import as_other, union_all
 from aerolake.operators.joins import join_by
 from aerolake.session import materialize, stage, stage_counting
+from aerolake.spatial.boxes import SMALLEST_SIDE, boxed, extent, parent_box, squared_gap
 from aerolake.spatial.grid import Grid
-from aerolake.spatial.sphere import AXES, clique_side, cube_indexes, is_within
+from aerolake.spatial.sphere import AXES, clique_side, is_within
 
 PairFinder = Callable[[DataFrame, Grid], DataFrame]
 
 _EDGE = ["node", "other_node"]
 # Two boxes are compared point by point only if that takes no more tests than this.
 _DIRECT_TESTS = 4096
-# Boxes below this side, a few nanometres on the ground, cannot be told apart in double precision.
-_SMALLEST_SIDE = 1e-15
 
 
 def near_pairs(points: DataFrame, grid: Grid) -> DataFrame:
@@ -37,7 +36,7 @@ def spanning_links(
     if not grid.is_crowded:
         return find_pairs(points, grid).select(*_EDGE)
     side = clique_side(grid.chord)
-    members = _boxed(points, labels, side)
+    members = boxed(points, labels, side)
     boxes = materialize(_summaries(members))
     inside = join_by(members, boxes.selectExpr("box", "node AS other_node"), ["box"]).select(*_EDGE)
     middle = (f"(low.{axis} + high.{axis}) / 2 AS {axis}" for axis in AXES)
@@ -55,8 +54,9 @@ def _touching(
     Those that are left are split into pairs of smaller boxes, which face the same tests.
     """
     while True:
-        judged = stage(pairs.where(_may_touch(chord)).select(*_EDGE, "box", "other_box", _verdict(side, chord)))
-        members = _boxed(points, labels, side).select("box", *AXES)
+        near = pairs.where(squared_gap() <= chord * chord)
+        judged = stage(near.select(*_EDGE, "box", "other_box", _verdict(side, chord)))
+        members = boxed(points, labels, side).select("box", *AXES)
         compared = judged.where("verdict = 'compare'").join(members, "box").join(as_other(members), "other_box")
         proven = (judged.where("verdict = 'touch'"), compared.where(is_within(chord)))
         links = stage(union_all(part.select(*_EDGE) for part in proven).distinct())
@@ -66,36 +66,17 @@ def _touching(
         if not remaining:
             return
         side /= 2
-        halves = _summaries(_boxed(points, labels, side)).drop("node").withColumn("parent", _parent_box(labels))
+        halves = _summaries(boxed(points, labels, side)).drop("node").withColumn("parent", parent_box(labels))
         parents = unsettled.selectExpr(*_EDGE, "box AS parent", "other_box AS other_parent")
         pairs = parents.join(halves, "parent").join(as_other(halves), "other_parent")
 
 
-def _may_touch(chord: float) -> Column:
-    gaps = (f"greatest(low.{axis} - other_high.{axis}, other_low.{axis} - high.{axis}, 0)" for axis in AXES)
-    return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= chord * chord
-
-
 def _verdict(side: float, chord: float) -> Column:
-    is_small = (F.expr("double(size) * other_size") <= _DIRECT_TESTS) | F.lit(side < _SMALLEST_SIDE)
+    is_small = (F.expr("double(size) * other_size") <= _DIRECT_TESTS) | F.lit(side < SMALLEST_SIDE)
     samples_touch = is_within(chord, "sample.", "other_sample.")
     return F.when(samples_touch, "touch").when(is_small, "compare").otherwise("split").alias("verdict")
 
 
-def _boxed(points: DataFrame, labels: Sequence[str], side: float) -> DataFrame:
-    return points.withColumn("box", F.struct(*labels, *cube_indexes(side)))
-
-
-def _parent_box(labels: Sequence[str]) -> Column:
-    cubes = (F.shiftright(f"box.cube_{axis}", 1).alias(f"cube_{axis}") for axis in AXES)
-    return F.struct(*(F.col(f"box.{name}").alias(name) for name in labels), *cubes)
-
-
 def _summaries(members: DataFrame) -> DataFrame:
-    return members.groupBy("box").agg(
-        F.min("node").alias("node"),
-        F.count("*").alias("size"),
-        F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
-        F.min_by(F.struct(*AXES), F.xxhash64(*AXES)).alias("sample"),
-    )
+    sample = F.min_by(F.struct(*AXES), F.xxhash64(*AXES)).alias("sample")
+    return members.groupBy("box").agg(F.min("node").alias("node"), F.count("*").alias("size"), *extent(), sample)

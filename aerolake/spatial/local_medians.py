@@ -1,8 +1,17 @@
-"""Readings that stray from the exact median of the other readings around them."""
+"""Readings that stray from the exact median of the other readings around them.
 
-from dataclasses import replace
+A task gets whole cells of the map with all readings within their reach, and halves a cell's readings again and
+again. Whatever lies within reach of a whole group counts for all its members, and of those values only the middle
+ones can matter. Only the rim stays in doubt, and it thins out as the groups shrink, so the readings of a dense area
+are not paired with all their neighbours. Cells too crowded for a task are left to :mod:`.crowd_medians`.
+"""
 
-from pyspark.sql import DataFrame, GroupedData
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.operators.frames import union_all
@@ -11,36 +20,94 @@ from aerolake.spatial.crowd_medians import crowd_medians
 from aerolake.spatial.grid import Grid
 from aerolake.spatial.sphere import AXES, chord_for
 
-# Neighbours are listed one by one only in cells that no more readings than this can reach.
-_MOST_LISTED = 2048
+MOST_PER_CELL = 500_000
+_READINGS_PER_GROUP_OF_CELLS = 20_000
+# A group is compared with its rim directly once that takes no more tests than this.
+_DIRECT_TESTS = 2**16
+# A reading counts as on the rim unless it clears it by this much, which is far more than any rounding.
+_MARGIN = 1e-12
 
 
-def local_outliers(readings: DataFrame, km: float, tolerance: float, min_neighbours: int) -> DataFrame:
+def local_outliers(
+    readings: DataFrame, km: float, tolerance: float, min_neighbours: int, most_per_cell: int = MOST_PER_CELL
+) -> DataFrame:
     """The readings more than ``tolerance`` from ``local_median``, taken over their ``neighbours`` within ``km``.
 
     Readings have a unique ``node``, a finite double ``value`` and ``x, y, z``, and should be cheap to read.
+    ``most_per_cell`` bounds what one task holds, and never changes the result.
     """
     grid = Grid.fit(readings, chord_for(km))
     sides, judged = [grid.at_home(readings), grid.nearby(readings)], []
-    if (hot_cells := grid.cells_above(sides[1], _MOST_LISTED)) is not None:
+    if (hot_cells := grid.cells_above(sides[1], most_per_cell)) is not None:
         searchers, residents = (join_by(side, hot_cells, ["cell"], "left_semi").drop("cell") for side in sides)
         medians = crowd_medians(residents.distinct(), grid.chord, tolerance)
         judged.append(join_by(searchers, medians, [*AXES, "value"]))
         sides = [join_by(side, hot_cells, ["cell"], "left_anti") for side in sides]
-    judged.append(_listed_medians(*sides, replace(grid, has_hot_cells=False), tolerance))
+    judged.append(_medians_by_cell(*sides, grid, tolerance))
     outliers = union_all(judged).where(f"neighbours >= {min_neighbours} AND abs(value - local_median) > {tolerance}")
     return outliers.select("node", "value", "neighbours", "local_median")
 
 
-def _listed_medians(searchers: DataFrame, residents: DataFrame, grid: Grid, tolerance: float) -> DataFrame:
-    """The medians of the few searchers that have half of their neighbours too far below, or too far above.
+def _medians_by_cell(searchers: DataFrame, residents: DataFrame, grid: Grid, tolerance: float) -> DataFrame:
+    """``neighbours`` and ``local_median`` for each searcher that strays from that median."""
+
+    def judge(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("cell")
+        xyz, values = np.column_stack([rows[axis] for axis in AXES]), rows["value"].to_numpy()
+        is_searcher = rows["node"].is_valid().to_numpy()
+        neighbours, medians = np.zeros(len(rows), np.int64), values.copy()
+        for cell in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(rows["cell"])) + 1):
+            sides = cell[is_searcher[cell]], cell[~is_searcher[cell]]
+            for members, *found in _descend(xyz, values, *sides, grid.chord, tolerance):
+                neighbours[members], medians[members] = found
+        result = {"node": rows["node"], "value": values, "neighbours": neighbours, "local_median": medians}
+        return pa.table(result).filter(np.abs(values - medians) > tolerance)
+
+    node = searchers.schema["node"].dataType.simpleString()
+    group = F.pmod("cell", math.ceil(grid.points / _READINGS_PER_GROUP_OF_CELLS))
+    grouped = union_all([searchers, residents.drop("node")]).withColumn("group", group).groupBy("group")
+    return grouped.applyInArrow(judge, f"node {node}, value double, neighbours bigint, local_median double")
+
 
-    Both joins and both aggregations go by cell, so they share one shuffle.
+def _descend(
+    xyz: np.ndarray, values: np.ndarray, searchers: np.ndarray, residents: np.ndarray, chord: float, tolerance: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Groups of searchers with their neighbour counts and medians, leaving out some that surely do not stray.
+
+    Of the values that are ``sure`` to be within reach, equally many can be ``trimmed`` from both ends.
     """
+    waiting = [(searchers, residents, values[:0], 0)] if len(searchers) else []
+    while waiting:
+        group, rim, sure, trimmed = waiting.pop()
+        low, high = xyz[group].min(axis=0), xyz[group].max(axis=0)
+        centre, radius = (low + high) / 2, math.dist(low, high) / 2 + _MARGIN
+        beyond = np.linalg.norm(xyz[rim] - centre, axis=1) - chord
+        rim, sure = rim[np.abs(beyond) <= radius], np.sort(np.concatenate([sure, values[rim[beyond < -radius]]]))
+        if (surplus := (len(sure) - len(rim) - 3) // 2) >= 0:
+            sure, trimmed = sure[surplus : len(sure) - surplus], trimmed + 2 * surplus
+            group = group[(values[group] - sure[0] > tolerance) | (sure[-1] - values[group] > tolerance)]
+        if len(group) > 1 and len(group) * (len(rim) + len(sure)) > _DIRECT_TESTS:
+            halves = np.array_split(group[np.argsort(xyz[group, np.argmax(high - low)])], 2)
+            waiting += [(half, rim, sure, trimmed) for half in halves]
+        elif len(group):
+            # At the centre, the sure values are within reach of every member.
+            around, places = np.concatenate([values[rim], sure]), np.pad(xyz[rim] - centre, [(0, len(sure)), (0, 0)])
+            order = np.argsort(around)
+            count, median = _compare(xyz[group] - centre, values[group], places[order], around[order], chord)
+            yield group, count + trimmed, median
+
+
+def _compare(
+    own_places: np.ndarray, own: np.ndarray, places: np.ndarray, ascending: np.ndarray, chord: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each searcher, the number and the median of the values within reach, less its ``own``."""
+    slack = chord * chord - np.square(own_places).sum(axis=1, keepdims=True)
+    is_near = np.square(places).sum(axis=1) - 2 * own_places @ places.T <= slack
+    near, counts = np.flatnonzero(is_near), np.count_nonzero(is_near, axis=1)
+    first = np.cumsum(counts) - counts
 
-    def surroundings(rows: DataFrame) -> GroupedData:
-        return grid.join(rows, residents).where("node != other_node").groupBy(*searchers.columns)
+    def other(rank: np.ndarray) -> np.ndarray:
+        here, following = (ascending[near[first + (rank + step).clip(0, counts - 1)] % len(places)] for step in (0, 1))
+        return np.where(here < own, here, following)
 
-    far_off = f"greatest(count_if(value - other_value > {tolerance}), count_if(other_value - value > {tolerance}))"
-    suspects = surroundings(searchers).agg(F.expr(f"2 * {far_off} >= count(*) AS suspect")).where("suspect")
-    return surroundings(suspects).agg(F.count("*").alias("neighbours"), F.median("other_value").alias("local_median"))
+    return counts - 1, (other((counts - 2) // 2) + other((counts - 1) // 2)) / 2

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from aerolake.operators.keyed import top_per_key
 from aerolake.schemas import DOUBLE, record
 from aerolake.session import materialize
+from aerolake.spatial.curve import CURVE_ORDER, with_curve_order
 from aerolake.spatial.grid import NARROWEST, Grid, in_cells_around, in_own_cell
 from aerolake.spatial.sphere import AXES, POSITION, chord_for, distance_km, squared_chord, with_xyz
 
@@ -28,15 +29,6 @@ _GRIDS_OF_AN_EVEN_MAP = 3
 _FEW_SEARCHERS = 20_000
 # Added to every bound, so that rounding cannot hide a neighbour. It is under a tenth of a millimetre.
 _MARGIN = 1e-11
-# The shifts and masks that move 21 bits three places apart.
-_CURVE_BITS = 21
-_SPREADING = {
-    32: 0x001F00000000FFFF,
-    16: 0x001F0000FF0000FF,
-    8: 0x100F00F00F00F00F,
-    4: 0x10C30C30C30C30C3,
-    2: 0x1249249249249249,
-}
 
 
 def nearest_neighbours(
@@ -81,7 +73,8 @@ def _in_searched_cells(residents: DataFrame, searchers: DataFrame, searchers_by_
 def _with_reach_and_side(points: DataFrame, k: int, chord: float) -> DataFrame:
     """Add the ``reach`` within which a point's ``k`` nearest lie, and the ``side`` of the cells that it searches."""
     schema = StructType([*points.schema, *record(bound=DOUBLE, spacing=DOUBLE)])
-    measured = _along_curve(points).mapInArrow(partial(_measure_along_curve, k=k), schema)
+    along_curve = with_curve_order(points).orderBy(*CURVE_ORDER, "node").drop(*CURVE_ORDER)
+    measured = along_curve.mapInArrow(partial(_measure_along_curve, k=k), schema)
     reach = f"least(bound, {chord}D) + {_MARGIN}D"
     # A chance clump of k points is no reason to open a finer grid, so the wider spacing has a say.
     level = f"greatest(int(log({_REFINE_BY}, {chord}D / greatest({reach}, spacing / 2))), 0)"
@@ -89,19 +82,6 @@ def _with_reach_and_side(points: DataFrame, k: int, chord: float) -> DataFrame:
     return measured.selectExpr(*points.columns, f"{reach} AS reach", f"{side} AS side")
 
 
-def _along_curve(points: DataFrame) -> DataFrame:
-    """The points in Z-order, which interleaves the bits of the axes. Two words of them resolve a few micrometres."""
-    steps = {axis: f"floor(({axis} + 1) * {2 ** (2 * _CURVE_BITS - 1) - 1}D)" for axis in AXES}
-    digits = {f"coarse_{axis}": f"{step} >> {_CURVE_BITS}" for axis, step in steps.items()}
-    digits |= {f"fine_{axis}": f"{step} % {2**_CURVE_BITS}" for axis, step in steps.items()}
-    rows = points.withColumns({name: F.expr(bits) for name, bits in digits.items()})
-    for shift, mask in _SPREADING.items():
-        spread = (f"({name} | ({name} << {shift})) & {mask} AS {name}" for name in digits)
-        rows = rows.selectExpr(*points.columns, *spread)
-    words = (f"4 * {word}_x + 2 * {word}_y + {word}_z AS {word}" for word in ("coarse", "fine"))
-    return rows.selectExpr(*points.columns, *words).orderBy("coarse", "fine", "node").select(*points.columns)
-
-
 def _measure_along_curve(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Among the 4k valued points before each point and the 4k after it, the k-th and the 4k-th least chord."""
     steps = np.arange(4 * k)

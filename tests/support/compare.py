@@ -1,7 +1,8 @@
 """Comparing results as unordered collections of rows, with each other and with DuckDB."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict, deque
+from collections.abc import Hashable, Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import datetime
 from importlib import import_module
@@ -56,6 +57,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_is_close, got, want)), f"unexpected: {got}\nmissing: {want}"
 
 
+def breadth_first(edges: Iterable[tuple], sources: Mapping[Hashable, str]) -> dict[Hashable, tuple[int, str]]:
+    """The ``(hops, source)`` of each node that can be reached from ``sources``, a mapping of nodes to labels."""
+    onward = defaultdict(list)
+    for a, b in edges:
+        onward[a].append(b)
+    labels = {node: (0, sources[node]) for node in sorted(sources, key=sources.get)}
+    queue = deque(labels)
+    while queue:
+        node = queue.popleft()
+        for other in onward[node]:
+            if other not in labels:
+                labels[other] = (labels[node][0] + 1, labels[node][1])
+                queue.append(other)
+    return labels
+
+
 def _counted(table: pa.Table) -> Counter:
     return Counter(zip(*([_comparable(value) for value in column.to_pylist()] for column in table.columns)))
 

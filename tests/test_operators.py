@@ -1,6 +1,6 @@
 """The general operators against plain Python, with limits so low that their paths for hot keys run."""
 
-from collections import defaultdict, deque
+from collections import defaultdict
 from datetime import timedelta
 from random import Random
 from statistics import median
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from aerolake.operators import joins
 from aerolake.operators.frames import repeat_rows
 from aerolake.operators.fuzzy import edit_signatures
-from aerolake.operators.graphs import connected_components, fewest_hops
+from aerolake.operators.graphs import connected_components
 from aerolake.operators.medians import exact_median
 from aerolake.operators.ordered import highest_before, number_rows, previous, scan_in_order, total_before
 from aerolake.operators.sessions import label_sessions
 from aerolake.operators.skew import block_join
-from tests.support.compare import assert_same_rows, plan_of, values
+from tests.support.compare import assert_same_rows, breadth_first, plan_of, values
 from tests.support.rows import at, tuples
 
 
@@ -115,22 +115,6 @@ def chain_hub_and_scraps():
     return draw.sample([(names[a], names[b]) for a, b in edges if a != b] * 2, 2 * sum(a != b for a, b in edges))
 
 
-def breadth_first(edges, sources):
-    """The ``(hops, source)`` of each node that can be reached from ``sources``, a mapping of nodes to labels."""
-    onward = defaultdict(list)
-    for a, b in edges:
-        onward[a].append(b)
-    labels = {node: (0, sources[node]) for node in sorted(sources, key=sources.get)}
-    queue = deque(labels)
-    while queue:
-        node = queue.popleft()
-        for other in onward[node]:
-            if other not in labels:
-                labels[other] = (labels[node][0] + 1, labels[node][1])
-                queue.append(other)
-    return labels
-
-
 @pytest.mark.parametrize("block_edges", [50, 100_000])
 def test_components_follow_chains_of_any_length(spark, configure, block_edges):
     edges = chain_hub_and_scraps()
@@ -142,14 +126,3 @@ def test_components_follow_chains_of_any_length(spark, configure, block_edges):
     both_ways = edges + [(b, a) for a, b in edges]
     assert sum(map(len, groups.values())) == len({node for node, _ in both_ways})
     assert groups == {component: sorted(breadth_first(both_ways, {component: ""})) for component in groups}
-
-
-@pytest.mark.parametrize("block_edges", [150, 400, 100_000])
-def test_hops_are_exact_across_areas(spark, block_edges):
-    draw, sources = Random(0), {0: "b", 150: "a", 151: "c"}
-    tangle = [(draw.randrange(150, 200), draw.randrange(150, 230)) for _ in range(150)]
-    edges = [(n, n + 1) for n in range(150)] + tangle
-    nodes = tuples(spark, [(n // 100, n, sources.get(n)) for n in range(240)], "area long, node long, source string")
-    paths = tuples(spark, [(a // 100, a, b) for a, b in edges], "area long, node long, other_node long")
-    expected = sorted((node, *label) for node, label in breadth_first(edges, sources).items())
-    assert values(fewest_hops(nodes, paths, block_edges)) == expected

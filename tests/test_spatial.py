@@ -2,17 +2,24 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import combinations
 from random import Random
 from statistics import median
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from aerolake.plans.duplicates import duplicate_candidates, duplicate_groups
+from aerolake.plans.duplicates import candidate_pairs, duplicate_candidates, duplicate_groups
 from aerolake.plans.proximity import density_clusters, elevation_outliers, legs_to_served_airport, nearest_airports
+from aerolake.spatial import closest, hops
 from aerolake.spatial.crowd_medians import crowd_medians
+from aerolake.spatial.local_medians import local_outliers
 from aerolake.spatial.nearest import nearest_neighbours
-from aerolake.spatial.sphere import AXES, chord_for, with_xyz
-from tests.support.compare import assert_same_rows, run_sql, sql_of, values
+from aerolake.spatial.sphere import AXES, EARTH_RADIUS_KM, chord_for, with_xyz
+from tests.support.compare import assert_same_rows, breadth_first, run_sql, sql_of, values
 from tests.support.rows import tuples, write_data_folder
 
 JOBS = (nearest_airports, elevation_outliers, legs_to_served_airport, duplicate_candidates, duplicate_groups)
@@ -93,6 +100,14 @@ def test_medians_in_a_crowd_are_exact_for_ties_twins_and_extreme_values(spark):
             expected.add((*place, value, len(around), median(around)))
     found = crowd_medians(readings, chord, tolerance).where(f"abs(value - local_median) > {tolerance}")
     assert values(found, *AXES, "value", "neighbours", "local_median") == sorted(expected)
+    in_tasks = local_outliers(readings.withColumn("node", F.monotonically_increasing_id()), 10, tolerance, 1)
+    assert set(values(in_tasks, "value", "neighbours", "local_median")) == {row[3:] for row in expected}
+
+
+def test_outliers_are_the_same_where_a_cell_is_too_crowded_for_a_task(spark, crowded_dir, results, monkeypatch):
+    expected = results[elevation_outliers].result()
+    monkeypatch.setattr("aerolake.plans.proximity.local_outliers", partial(local_outliers, most_per_cell=2048))
+    assert_same_rows(elevation_outliers(spark, crowded_dir), expected)
 
 
 def test_nearest_neighbours_do_not_depend_on_how_the_curve_is_cut(spark, configure):
@@ -104,3 +119,37 @@ def test_nearest_neighbours_do_not_depend_on_how_the_curve_is_cut(spark, configu
     whole = nearest_neighbours(points, 3, 100, value="label").toArrow()
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     assert_same_rows(nearest_neighbours(points, 3, 100, value="label"), whole)
+
+
+@pytest.mark.parametrize(("block_points", "most_rounds"), [(hops.BLOCK_POINTS, 1), (700, 8)])
+def test_rounds_on_a_dense_strip_follow_its_blocks_and_not_its_hops(spark, monkeypatch, block_points, most_rounds):
+    draw, sources = Random(4), {0: "b", 1: "a", 2: "c"}
+    places = sorted((draw.uniform(1, 9), draw.uniform(1, 1.05)) for _ in range(2500)) + [(50, 50)]
+    rows = ((n, sources.get(n), *place) for n, place in enumerate(places))
+    points = with_xyz(tuples(spark, rows, "node bigint, source string, longitude double, latitude double"))
+    xyz = np.array(values(points, "node", *AXES))[:, 1:]
+    edges = np.argwhere(np.square(xyz[:, None] - xyz).sum(axis=2) <= chord_for(10) ** 2).tolist()
+    expected = sorted((node, *label) for node, label in breadth_first(edges, sources).items())
+    monkeypatch.setattr(hops, "stage_counting", rounds := Mock(wraps=hops.stage_counting))
+    assert values(hops.hops_to_source(points, 10, block_points)) == expected
+    assert rounds.call_count <= most_rounds and expected[-1][1] > 80
+
+
+def test_much_saved_airports_are_matched_without_pairing_their_rows(spark, monkeypatch):
+    draw, ids, saves, compared = Random(5), "abcdef", 2000, []
+    centres = [(key, 7 + 0.002 * n * n) for n, key in enumerate(ids)] * saves
+    rows = [(key, "Robot Strip", draw.gauss(longitude, 0.001), draw.gauss(7, 0.001)) for key, longitude in centres]
+    airports = tuples(spark, rows, "airport_id string, name string, longitude double, latitude double")
+    xyz = np.array([row[1:] for row in values(with_xyz(airports), "airport_id", *AXES)]).reshape(len(ids), saves, -1)
+    chords = {(a, b): np.linalg.norm(p[:, None] - q, axis=2).min() for (a, p), (b, q) in combinations(zip(ids, xyz), 2)}
+    expected = {pair: chord * EARTH_RADIUS_KM for pair, chord in chords.items() if chord <= chord_for(2)}
+
+    def stage_and_count(*arguments, stage_counting=closest.stage_counting):
+        staged, counted = stage_counting(*arguments)
+        compared.append(staged.count())
+        return staged, counted
+
+    monkeypatch.setattr(closest, "stage_counting", stage_and_count)
+    found = {(a, b): km for a, b, _, km in values(candidate_pairs(airports))}
+    assert found == pytest.approx(expected, abs=1e-7) and 0 < len(found) < len(chords)
+    assert sum(compared) < 3 * len(rows)
