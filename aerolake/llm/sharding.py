@@ -58,7 +58,7 @@ def communication_matrix(senders: DataFrame, total: int, last_sender: int, shard
     """
     spark = senders.sparkSession
     sizes = f"transform(sequence(0, {shards - 1}), shard -> {total // shards}L + int(shard < {total % shards}))"
-    nodes = spark.range(1, numPartitions=1).selectExpr("0 AS node", f"{sizes} AS quota")
+    nodes = spark.range(1, numPartitions=1).selectExpr("int(id) AS node", f"{sizes} AS quota")
     for level in reversed(range(last_sender.bit_length())):
         in_lower_half = F.getbit("sender", F.lit(level)) == 0
         halves = senders.groupBy(F.shiftright("sender", level + 1).alias("node")).agg(
