@@ -3,17 +3,17 @@
 import logging
 import math
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.numbers import clamp, finite, has_usable_position
-from aerolake.operators.keyed import top_per_key
-from aerolake.session import scratch_path
+from aerolake.session import scratch_path, stage
 from aerolake.sinks.parquet_table import write_table
 from aerolake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+_BUCKETS_PER_DRAW = 100
 _FEATURE = """geometry struct<coordinates: array<double>>,
               properties struct<airport_id: string, name: string, icao: string, elevation_meters: float>"""
 
@@ -55,24 +55,37 @@ def tile_pyramid(airports: DataFrame, max_zoom: int = 10) -> DataFrame:
 def sample_by_cell(airports: DataFrame, per_cell: int = 10, cell_degrees: float = 10, seed: int = 0) -> DataFrame:
     """Draw up to ``per_cell`` usable rows from each cell of the map, with the ``weight`` that each stands for.
 
-    Each row waits an exponential time that is hashed from its values and the seed, and the first to finish are
-    drawn, so the sample does not depend on how the table is split. Equal rows would hash alike. They are counted
-    instead, and their times are generated in order: with n still waiting, the next comes n times as fast.
+    Each cell draws places in a fixed order of its rows, by a hashed bucket and then by value, so the sample does not
+    depend on how the table is split. Counts tell which buckets hold those places, and only their rows are shuffled.
     """
     shown = ("airport_id", "name", "longitude", "latitude", "elevation_meters")
     axes = {"cell_x": "longitude", "cell_y": "latitude"}
     cell = {name: F.floor(F.col(degrees) / cell_degrees).cast("int") for name, degrees in axes.items()}
-    usable = airports.where(has_usable_position())
-    variants = usable.groupBy(*shown).agg(F.first(F.struct(*shown)).alias("row"), F.count("*").alias("copies"))
-
-    uniform = f"(shiftrightunsigned(xxhash64({seed}L, step, row), 11) + 1) / {2**53}D"
-    finish = f"aggregate(sequence(0L, copy_no), 0D, (time, step) -> time - ln({uniform}) / (copies - step))"
-    racers = variants.withColumn("copy_no", F.expr(f"explode(sequence(0L, least(copies, {per_cell}) - 1))"))
-    timed = racers.selectExpr("row.*", f"{finish} AS finish").withColumns(cell)
-    drawn = top_per_key(timed, list(cell), ["finish", *shown], per_cell, rank_as="pick_no")
-    sizes = usable.withColumns(cell).groupBy(*cell).agg(F.count("*").alias("cell_rows"))
-    weight = f"cell_rows / least(cell_rows, {per_cell}) AS weight"
-    return drawn.join(sizes, list(cell)).selectExpr(*cell, "pick_no", "cell_rows", weight, *shown)
+    bucket = cell | {"bucket": F.pmod(F.xxhash64(*shown), _BUCKETS_PER_DRAW * per_cell)}
+    usable = airports.where(has_usable_position()).withColumns(bucket)
+
+    # Floyd's way to draw distinct places: where a place has been drawn already, the highest one so far is taken.
+    place = f"pmod(xxhash64({seed}L, cell_x, cell_y, top), top + 1)"
+    places = f"""aggregate(sequence(greatest(cell_rows - {per_cell}, 0), cell_rows - 1), cast(array() AS array<bigint>),
+                           (drawn, top) -> array_append(drawn, if(array_contains(drawn, {place}), top, {place})))"""
+    in_cell, rows = Window.partitionBy(*cell), F.sum("count")
+    sizes = {"cell_rows": rows.over(in_cell), "before": rows.over(in_cell.orderBy("bucket")) - F.col("count")}
+    picks = stage(
+        usable.groupBy(*bucket)
+        .count()
+        .withColumns(sizes)
+        .selectExpr("*", f"posexplode({places}) AS (pick, place)")
+        .where("place - before BETWEEN 0 AND count - 1")
+        .selectExpr(*bucket, "pick + 1 AS pick_no", "cell_rows", "place - before AS place")
+    )
+    variants = (
+        usable.join(picks, list(bucket), "left_semi")
+        .groupBy(*bucket, *shown)
+        .agg(F.first(F.struct(*shown)).alias("row"), F.count("*").alias("count"))
+        .withColumn("through", rows.over(Window.partitionBy(*bucket).orderBy(*shown)))
+    )
+    drawn = variants.join(picks, list(bucket)).where("place BETWEEN through - count AND through - 1")
+    return drawn.selectExpr(*cell, "pick_no", "cell_rows", f"cell_rows / least(cell_rows, {per_cell}) weight", "row.*")
 
 
 def write_features(airports: DataFrame, path: str) -> int:
