@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, models):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            jobs.update(inspect.getmembers(import_module(module.name), _is_job))
+            jobs.update(jobs_in(import_module(module.name)))
     return dict(sorted(jobs.items()))
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs of one module, in the order of their names."""
+    return dict(inspect.getmembers(module, _is_job))
+
+
 def purpose_of(function: Callable) -> str:
     """The first line of a docstring."""
     return inspect.getdoc(function).splitlines()[0]
