@@ -23,15 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.arrays import distinct_per_run, matches_in, offsets_of, scramble, window_hashes
-from aerolake.llm.corpus import drop_documents, text_key
-from aerolake.llm.words import map_texts, plain_texts, readable, spaced_words
+from aerolake.llm.words import map_texts, per_text, plain_texts, readable, spaced_words
 from aerolake.operators.frames import union_all
 from aerolake.operators.joins import join_by
 from aerolake.session import stage
 
-_MATCH = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "text_key", "item", "shared", "item_shingles", "first_word", "end_word")]
-)
+_MATCH = ("item", "shared", "item_shingles", "first_word", "end_word")
 # A partition's sieve has this many cells for each of its hashes, so that few others pass it.
 _SIEVE_CELLS_PER_HASH = 32
 _MAX_SIEVE_CELLS = 2**24
@@ -84,30 +81,32 @@ class ContainmentSearch:
         The columns are ``doc_id``, ``item_id``, the exact ``containment``, and ``first_word`` and ``end_word``: the
         half-open range of the document's words in which the item's shingles lie.
         """
-        matches, texts = self._search(docs, items)
+        numbered = self._numbered(items)
+        rows = docs.select(F.col("doc_id").cast("bigint"), "text")
+        columns = ", ".join(f"{name} bigint" for name in ("doc_id", *_MATCH))
+        searches = (partial(map, partial(self._matches_in, index)) for index in self._indexes(numbered))
+        matches = union_all(stage(map_texts(rows, search, columns)) for search in searches)
         ids = items.select("item_id", readable("text").alias("text")).distinct()
-        named = join_by(matches, join_by(ids, texts, ["text"]).drop("text"), ["item"])
+        named = join_by(matches, join_by(ids, numbered, ["text"]).drop("text"), ["item"])
         return named.selectExpr("doc_id", "item_id", "shared / item_shingles AS containment", "first_word", "end_word")
 
     def decontaminate(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        """The documents that contain no item, with all their columns."""
-        matches, _ = self._search(docs, items)
-        return drop_documents(docs, matches.select("text_key"))
-
-    def _search(self, docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The matches, and the distinct item texts under the numbers by which the matches know them."""
+        """The documents that contain no item, with all their columns. They are filtered where they lie."""
+        for block, index in enumerate(self._indexes(self._numbered(items))):
+            docs = (stage(docs) if block else docs).where(per_text(partial(self._is_clean, index), "boolean", "text"))
+        return docs
+
+    @staticmethod
+    def _numbered(items: DataFrame) -> DataFrame:
+        """The distinct item texts, each with a number as ``item``."""
         distinct = items.select(readable("text").alias("text")).distinct()
-        texts = stage(distinct.withColumn("item", F.monotonically_increasing_id()))
-        weight = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + self.hashes))).first()[0]
-        blocks = max(math.ceil(weight / self.block_bytes), 1)
-        rows = docs.select(F.col("doc_id").cast("bigint"), text_key(), "text")
-        columns = ", ".join(f"{name} bigint" for name in _MATCH.names)
-
-        def search_block(block: int) -> DataFrame:
-            index = self._index(texts.where(F.pmod(F.xxhash64("text"), blocks) == block).toArrow())
-            return stage(map_texts(rows, partial(map, partial(self._matches, index)), columns))
+        return stage(distinct.withColumn("item", F.monotonically_increasing_id()))
 
-        return union_all(map(search_block, range(blocks))), texts
+    def _indexes(self, numbered: DataFrame) -> Iterator[_Index]:
+        weight = numbered.agg(F.zeroifnull(F.sum(F.octet_length("text") + self.hashes))).first()[0]
+        blocks = max(math.ceil(weight / self.block_bytes), 1)
+        for block in range(blocks):
+            yield self._index(numbered.where(F.pmod(F.xxhash64("text"), blocks) == block).toArrow())
 
     def _index(self, items: pa.Table) -> _Index:
         texts = plain_texts(items["text"].combine_chunks(), digits=True)
@@ -148,8 +147,18 @@ class ContainmentSearch:
             values += shift
             yield values
 
-    def _matches(self, index: _Index, batch: pa.RecordBatch) -> pa.RecordBatch:
-        plain, found = plain_texts(batch["text"], digits=True), []
+    def _matches_in(self, index: _Index, batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, *figures = np.array(list(self._verified(index, batch["text"])), np.int64).reshape(-1, 1 + len(_MATCH)).T
+        return pa.record_batch([batch["doc_id"].take(rows), *figures], ["doc_id", *_MATCH])
+
+    def _is_clean(self, index: _Index, texts: pa.Array) -> pa.Array:
+        is_clean = np.ones(len(texts), bool)
+        is_clean[[row for row, *_ in self._verified(index, texts)]] = False
+        return pa.array(is_clean)
+
+    def _verified(self, index: _Index, texts: pa.Array) -> Iterator[tuple[int, ...]]:
+        """The row and the figures of each candidate that truly contains its item."""
+        plain = plain_texts(texts, digits=True)
         for row, candidates in groupby(self._candidates(index, *self._shingles(plain)), lambda pair: pair[0]):
             shingles = self._spelled_shingles(plain[row].as_py())
             last_at = {shingle: at for at, shingle in enumerate(shingles)}
@@ -159,9 +168,7 @@ class ContainmentSearch:
                 shared = [shingle for shingle in wanted if shingle in last_at]
                 if 100 * len(shared) >= self.percent * len(wanted):
                     span = min(map(first_at.get, shared)), max(map(last_at.get, shared)) + self.shingle_words
-                    identity = batch["doc_id"][row].as_py(), batch["text_key"][row].as_py()
-                    found.append((*identity, index.numbers[item], len(shared), len(wanted), *span))
-        return pa.RecordBatch.from_pylist([dict(zip(_MATCH.names, match)) for match in found], _MATCH)
+                    yield row, index.numbers[item], len(shared), len(wanted), *span
 
     def _spelled_shingles(self, plain: str) -> list[tuple[str, ...]]:
         words = plain.split()

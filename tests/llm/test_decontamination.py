@@ -28,8 +28,10 @@ def corpus():
 def test_matches_are_those_of_all_pairs(spark, corpus, block_bytes):
     docs, items = ([(key, plain_shingles(text)) for key, text in rows] for rows in corpus)
     shares = ((doc, item, len(a & b) / len(b)) for doc, a in docs for item, b in items if b)
-    found = ContainmentSearch(block_bytes=block_bytes).find(documents(spark, corpus[0]), tuples(spark, corpus[1], ITEM))
-    assert values(found, "doc_id", "item_id", "containment") == [row for row in shares if row[2] >= 0.8]
+    expected, search = [row for row in shares if row[2] >= 0.8], ContainmentSearch(block_bytes=block_bytes)
+    tables = documents(spark, corpus[0]), tuples(spark, corpus[1], ITEM)
+    assert values(search.find(*tables), "doc_id", "item_id", "containment") == expected
+    assert set(values(search.decontaminate(*tables), "doc_id")) == dict(docs).keys() - {row[0] for row in expected}
 
 
 def test_odd_rows_and_the_span_of_a_match(spark):
