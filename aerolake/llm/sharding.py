@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from aerolake.operators.frames import ROW_IN_TASK
 from aerolake.session import stage
 
+# Drawing a row of the matrix takes time by the square of its length.
+MAX_SHARDS = 2**12
 # These bound the two broadcasts, to about 64 MB each: the matrix in cells, and the segments of all shards in rows.
 MAX_MATRIX_CELLS = 2**23
 MAX_SEGMENTS = 2**20
@@ -30,8 +32,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     No value is ever looked at, so nulls, ties and repeated rows are rows like any other, and no key can be hot.
     Columns called ``shard`` or ``slot`` are replaced. With fewer rows than shards, the last shards stay empty.
     """
-    if not 0 < shards <= MAX_SEGMENTS:
-        raise ValueError(f"the number of shards must be 1 to {MAX_SEGMENTS}")
+    if not 0 < shards <= MAX_SHARDS:
+        raise ValueError(f"the number of shards must be 1 to {MAX_SHARDS}")
     carried = {f"c{place}": name for place, name in enumerate(rows.columns) if name.lower() not in ("shard", "slot")}
     anonymous = rows.toDF(*(f"c{place}" for place in range(len(rows.columns)))).select(*carried)
 

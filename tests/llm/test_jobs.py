@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from aerolake.llm import jobs, jobs_sql
+from aerolake.llm.__main__ import main
 from aerolake.session import stage
 from tests.llm.conftest import write_corpus
 from tests.llm.support import SYLLABLES, Writer, documents, plain_shingles, run_sql
@@ -82,6 +83,12 @@ def test_leaks_are_those_of_all_pairs(outcomes):
     assert {(row["doc_id"], row["item_id"]) for row in outcomes.of(jobs.benchmark_leaks).to_pylist()} == expected
 
 
+def test_packing_covers_every_document_and_the_pipeline_some(outcomes):
+    ids = {row["doc_id"] for row in outcomes.table("documents")}
+    packed, kept = (set(outcomes.of(job)["doc_id"].to_pylist()) for job in (jobs.packed_sequences, corpus_pipeline.run))
+    assert packed == ids >= kept and bool(kept) == bool(ids)
+
+
 def test_shards_describe_their_texts(outcomes):
     texts = {row["doc_id"]: (row["text"] or "").encode() for row in outcomes.table("documents")}
     for row in outcomes.of(jobs.document_shards).to_pylist():
@@ -133,3 +140,8 @@ def test_each_stage_drops_its_own_kind_of_document_and_keeps_all_columns(spark,
         assert docs.columns == columns
         assert Counter(values(docs, "doc_id")) == Counter(row[0] for row in sum(dropped.values(), clean))
     assert set(values(pack(spark, docs, data_dir), "doc_id")) == set(range(len(clean)))
+
+
+def test_a_job_runs_from_the_command_line(spark, odd_corpus, tmp_path):
+    main(["benchmark_leaks", "--data", odd_corpus, "--output", str(tmp_path / "leaks")])
+    assert values(spark.read.parquet(str(tmp_path / "leaks")), "doc_id", "item_id") == [(-2, 0), (-1, None)]
