@@ -28,6 +28,8 @@ BLOCK_WEIGHT = 2**18
 BRANCH_BLOCKS = 256
 _LEAST_WEIGHT = 256
 _BLOCK_BITS = 2**16
+# An order that gives the nodes of a tree few tokens and narrow ranges of sizes.
+_LEAF_ORDER = ("settled", "locality", "shared", "size", "set_id")
 
 
 def similar_sets(
@@ -125,14 +127,14 @@ def _neighbourhoods(shared: DataFrame, percent: int) -> DataFrame:
 
 
 def _weighed(members: DataFrame, shared: DataFrame) -> DataFrame:
-    traits = shared.selectExpr("set_id", "shared", "locality", f"greatest(shared, {_LEAST_WEIGHT}) AS weight")
+    traits = shared.selectExpr("set_id", "size", "shared", "locality", f"greatest(shared, {_LEAST_WEIGHT}) AS weight")
     return join_by(members, traits, ["set_id"])
 
 
 def _filled_blocks(placed: DataFrame, shared: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each block, with its ``sets`` in an order that keeps similar ones together."""
+    """One row for each block, with its ``sets`` in the order of its leaves."""
     filled = join_by(placed.select(*keys, "set_id", "settled"), shared.hint("merge"), ["set_id"])
-    one_set = F.struct("settled", "locality", "shared", "set_id", "size", "tokens")
+    one_set = F.struct(*_LEAF_ORDER, "tokens")
     return filled.groupBy(*keys).agg(F.sort_array(F.collect_list(one_set)).alias("sets"))
 
 
@@ -168,8 +170,7 @@ def _promising_tiles(
     members: DataFrame, shared: DataFrame, percent: int, block_weight: int, branch_blocks: int
 ) -> DataFrame:
     """Traverse the upper levels of the trees: the pairs of blocks that may hold a link, each with both blocks."""
-    order = ["settled", "locality", "shared", "set_id"]
-    lined_up = scan_in_order(_weighed(members, shared), ["anchor"], order, before=total_before(F.col("weight")))
+    lined_up = scan_in_order(_weighed(members, shared), ["anchor"], _LEAF_ORDER, before=total_before(F.col("weight")))
     placed = lined_up.withColumn("block", F.expr(f"before div {block_weight}"))
     blocks = stage(_filled_blocks(placed, shared, ["anchor", "block"]))
 
@@ -182,6 +183,8 @@ def _promising_tiles(
     branches = stage(
         signatures.groupBy("anchor", F.expr(f"block div {branch_blocks}").alias("branch")).agg(
             F.sort_array(F.collect_list(F.struct("block", *Nodes._fields))).alias("nodes"),
+            F.min("least_size").alias("least_size"),
+            F.max("most_tokens").alias("most_tokens"),
             F.bool_and("settled").alias("settled"),
         )
     )
@@ -194,13 +197,27 @@ def _promising_tiles(
             anchor = np.full(once.sum(), pair["anchor"].as_py())
             yield {"anchor": anchor, "block": numbers[i][once], "other_block": other_numbers[j][once]}
 
-    # Unsettled branches come first, so the first of two that have to meet is never settled.
-    meeting = F.expr("anchor = other_anchor AND branch <= other_branch")
-    branch_pairs = branches.where("NOT settled").join(as_other(branches).hint("merge"), meeting)
+    branch_pairs = _with_both(_promising_branches(branches.drop("nodes"), percent), branches, "branch", "nodes")
     tiles = _per_row(branch_pairs, block_pairs, "anchor bigint, block bigint, other_block bigint")
-    other_blocks = blocks.toDF("anchor", "other_block", "other_sets")
-    half_filled = join_by(tiles, other_blocks.hint("merge"), ["anchor", "other_block"])
-    return join_by(half_filled, blocks.hint("merge"), ["anchor", "block"])
+    return _with_both(tiles, blocks, "block", "sets")
+
+
+def _promising_branches(branches: DataFrame, percent: int) -> DataFrame:
+    """The pairs of a tree's branches whose size ranges allow a link. At this level, bitmaps would be full."""
+    overlap = "least(most_tokens, other_most_tokens)"
+    union = f"(greatest(least_size, {overlap}) + greatest(other_least_size, {overlap}) - {overlap})"
+    meeting = F.expr(f"anchor = other_anchor AND branch <= other_branch AND 100 * {overlap} >= {percent} * {union}")
+    # Unsettled branches come first, so the first of two that have to meet is never settled.
+    pairs = branches.where("NOT settled").join(as_other(branches), meeting)
+    return pairs.select("anchor", "branch", "other_branch")
+
+
+def _with_both(pairs: DataFrame, parts: DataFrame, number: str, content: str) -> DataFrame:
+    """Add to each pair of a tree's parts the ``content`` of the one and that of the ``other_``."""
+    own = parts.select("anchor", number, content)
+    other = own.toDF("anchor", f"other_{number}", f"other_{content}")
+    half_filled = join_by(pairs, other.hint("merge"), ["anchor", f"other_{number}"])
+    return join_by(half_filled, own.hint("merge"), ["anchor", number])
 
 
 def _per_row(rows: DataFrame, compute: Callable[[dict], Iterator[dict]], returns: str) -> DataFrame:
