@@ -1,15 +1,9 @@
 """Data folders with an awkward corpus and with an empty one."""
 
-from collections.abc import Sequence
-from pathlib import Path
-
 import pytest
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
-from aerolake.llm.corpus import TABLES
-from tests.llm.support import ODD_TEXTS, SYLLABLES, Writer
-from tests.support.rows import add_file
+from tests.llm.support import ODD_TEXTS, SYLLABLES, Writer, write_corpus
 
 ODD_URLS = [
     None,
@@ -28,13 +22,6 @@ ODD_URLS = [
 ]
 
 
-def write_corpus(folder: Path, **tables: Sequence[tuple]) -> str:
-    for name, columns in TABLES.items():
-        schema = StructType.fromDDL(columns)
-        add_file(folder / f"{name}.parquet", (dict(zip(schema.names, row)) for row in tables.get(name, ())), schema)
-    return str(folder)
-
-
 @pytest.fixture(scope="session")
 def odd_corpus(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     writer = Writer(0)

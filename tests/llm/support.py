@@ -10,9 +10,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerolake.llm.corpus import TABLES
-from tests.support.rows import tuples
+from tests.support.rows import add_file, tuples
 
 ODD_TEXTS = [
     None,
@@ -65,6 +66,14 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame.coalesce(3).withColumns({name: F.lit(name) for name in CLASHING})
 
 
+def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
+    """A data folder with the given tables; all others are empty."""
+    for name, columns in TABLES.items():
+        schema = StructType.fromDDL(columns)
+        add_file(folder / f"{name}.parquet", (dict(zip(schema.names, row)) for row in tables.get(name, ())), schema)
+    return str(folder)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -11,8 +11,7 @@ import corpus_pipeline
 from aerolake.llm import jobs, jobs_sql
 from aerolake.llm.__main__ import main
 from aerolake.session import stage
-from tests.llm.conftest import write_corpus
-from tests.llm.support import SYLLABLES, Writer, documents, plain_shingles, run_sql
+from tests.llm.support import SYLLABLES, Writer, documents, plain_shingles, run_sql, write_corpus
 from tests.support.compare import assert_same_rows, values
 
 PER_DOCUMENT = (
