@@ -139,22 +139,20 @@ def learn_references(docs: DataFrame, common_words: int = 20) -> dict[str, Refer
     count for none; only if no row has one, all make up one reference. Ties among the ``common_words`` go by
     alphabet. Copies count as often as they occur, unless they would dominate the corpus.
     """
-    columns = "lang string, kind string, item string, count bigint"
+    columns = "lang string, kind string, step bigint, word string, count bigint"
     counted = map_texts(_without_dominant_copies(docs), _count_items, columns)
-    totals = counted.groupBy("lang", "kind", "item").agg(F.sum("count").alias("count"))
-    order = [F.desc("count"), "item"]
-    leading = stage(top_per_key(totals, ["lang", "kind"], order, max(common_words, _SHARE_STEPS + 1)))
+    totals = counted.groupBy("lang", "kind", "step", "word").agg(F.sum("count").alias("count"))
+    leading = stage(top_per_key(totals, ["lang", "kind", "step"], [F.desc("count"), "word"], common_words))
     found = {lang: defaultdict(dict) for lang in languages_of(leading, "lang")}
-    for row in sorted(leading.collect(), key=lambda row: row["rank"]):
-        found[row["lang"]][row["kind"]][row["item"]] = row["count"]
+    for lang, kind, step, word, count, _ in sorted(leading.collect(), key=lambda row: row["rank"]):
+        found[lang][kind][word or step] = count
     if len(found) > 1:
         found.pop("", None)
 
-    def reference(counts: dict[str, dict[str, int]]) -> Reference:
+    def reference(counts: dict[str, dict]) -> Reference:
         classes = np.array([_median_step(counts[name]) for name in CLASSES]) + 1 / _SHARE_STEPS
-        common = list(counts["word"])[:common_words]
-        usage, total = [counts["word"][word] for word in common], counts["total"]["words"]
-        return Reference(classes / classes.sum(), common, np.array([*usage, total - sum(usage)]) / total)
+        usage, total = list(counts["word"].values()), counts["total"][None]
+        return Reference(classes / classes.sum(), list(counts["word"]), np.array([*usage, total - sum(usage)]) / total)
 
     return {lang: reference(counts) for lang, counts in found.items()}
 
@@ -177,6 +175,7 @@ def _without_dominant_copies(docs: DataFrame) -> DataFrame:
 
 
 def _count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per language: the uses of each word, their total, and for each class the documents at each step of its share."""
     for batch in batches:
         words, classes = spaced_words(batch["text"]), _class_counts(batch["text"])
         passes = ~_fails_base_rules(words.counts, _repeated_words(words))
@@ -186,22 +185,22 @@ def _count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts_here = passes & (langs == lang)
             usage = np.bincount(form_of_word[np.repeat(counts_here, words.counts)], minlength=len(forms.dictionary))
             used = np.flatnonzero(usage * pc.binary_length(forms.dictionary).to_numpy())
-            yield _items(lang, "word", forms.dictionary.take(used), usage[used])
-            yield _items(lang, "total", pa.array(["words"]), usage.sum(keepdims=True))
+            yield _items(lang, "word", usage[used], word=forms.dictionary.take(used))
+            yield _items(lang, "total", usage.sum(keepdims=True))
             shares = classes[counts_here].T / classes[counts_here].sum(axis=1)
-            for name, steps in zip(CLASSES, np.rint(shares * _SHARE_STEPS).astype(int)):
+            for name, steps in zip(CLASSES, np.rint(shares * _SHARE_STEPS).astype(np.int64)):
                 steps, documents = np.unique(steps, return_counts=True)
-                yield _items(lang, name, pa.array(steps.astype(str)), documents)
+                yield _items(lang, name, documents, step=steps)
 
 
-def _median_step(documents: dict[str, int]) -> float:
-    return np.quantile(list(map(int, documents)), 0.5, method="inverted_cdf", weights=list(documents.values()))
+def _items(lang: str, kind: str, counts: np.ndarray, **counted: pa.Array | np.ndarray) -> pa.RecordBatch:
+    rows = len(counts)
+    items = {"step": pa.nulls(rows, pa.int64()), "word": pa.nulls(rows, pa.string())} | counted
+    return pa.record_batch({"lang": pa.repeat(lang, rows), "kind": pa.repeat(kind, rows), **items, "count": counts})
 
 
-def _items(lang: str, kind: str, items: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        {"lang": pa.repeat(lang, len(items)), "kind": pa.repeat(kind, len(items)), "item": items, "count": counts}
-    )
+def _median_step(documents: dict[int, int]) -> float:
+    return np.quantile(list(documents), 0.5, method="inverted_cdf", weights=list(documents.values()))
 
 
 def _word_forms(words: Words) -> pa.Array:
