@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working arrays take some tens of bytes for each byte of text, so a task handles this much text at a time.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 # An odd multiplier with well spread bits: 2^64 divided by the golden ratio.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)

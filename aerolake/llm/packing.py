@@ -77,6 +77,7 @@ class Packer:
                 placed = np.array(sorted(self.place(counts.tolist())))
                 yield from self._pieces(placed, doc_ids, ids, counts, task * _SEQUENCES_PER_TASK + used)
                 used += int(placed[-1, 0]) + 1
+                del ids
 
         rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.spark_partition_id().alias("task"))
         return map_texts(rows, pack_task, _PIECE)

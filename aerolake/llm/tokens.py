@@ -15,7 +15,7 @@ from aerolake.llm.words import spaced_words
 
 ID_BYTES = 4
 # A remembered word takes about 150 bytes.
-_MAX_REMEMBERED_WORDS = 600_000
+_MAX_REMEMBERED_WORDS = 300_000
 
 # The letters of ASCII and Latin-1, and the ASCII punctuation that cannot begin a contraction.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
