@@ -46,6 +46,7 @@ def test_accuracies_and_a_dependency_are_recovered_without_labels(spark):
     assert echoed == pytest.approx(alone, abs=0.05) and confirmed > 0.9
 
 
+# The abuse in these texts is made up for the test.
 @pytest.mark.parametrize(
     ("text", "voters"),
     [
