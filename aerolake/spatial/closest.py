@@ -32,23 +32,26 @@ def closest_pairs(
     keys, side = ["node", *labels], clique_side(chord) / 2
     members = boxed(points, keys, side)
     boxes = stage(_sampled(members))
-    pairs = find_pairs(boxes.select("*", *(f"box.{key}" for key in keys)), Grid.fit(boxes, 2 * chord))
+    near = find_pairs(boxes.select("*", *(f"box.{key}" for key in keys)), Grid.fit(boxes, 2 * chord))
+    pairs = near.drop("cell").distinct().withColumn("to_beat", F.lit(chord * chord))
     match = F.struct(grade, squared_chord().alias("apart"), distance_km().alias("distance_km"))
     found = []
     while True:
-        measured = pairs.where(squared_gap() <= chord * chord).select(
-            *(*_PAIR, grade, "box", "other_box"),
+        measured = pairs.where(squared_gap() <= F.col("to_beat")).select(
+            *(*_PAIR, grade, "to_beat", "box", "other_box"),
             F.when(is_within(chord), match).alias("match"),
             F.when(squared_gap() < squared_chord(), squared_gap()).alias("gap"),
         )
-        measured, unsure = stage_counting(measured.distinct(), F.isnotnull("gap"))
+        measured, unsure = stage_counting(measured, F.isnotnull("gap"))
         found.append(measured.select(*_PAIR, "match"))
         best = union_all(found).groupBy(*_PAIR).agg(F.min("match").alias("best")).where("best IS NOT NULL")
         if unsure:
-            hopeful = f"best IS NULL OR struct({grade}, gap AS apart) < struct(best.{grade}, best.apart)"
-            rivals = join_by(measured.where("gap IS NOT NULL"), best, _PAIR, "left").where(hopeful)
-            rivals = rivals.selectExpr(*_PAIR, grade, "box AS parent", "other_box AS other_parent")
-            rivals, unsure = stage_counting(rivals)
+            rivals, unsure = stage_counting(
+                join_by(measured.where("gap IS NOT NULL"), best, _PAIR, "left")
+                .where(f"best IS NULL OR struct({grade}, gap AS apart) < struct(best.{grade}, best.apart)")
+                .withColumn("to_beat", F.expr(f"if({grade} = best.{grade}, best.apart, to_beat)"))
+                .selectExpr(*_PAIR, grade, "to_beat", "box AS parent", "other_box AS other_parent")
+            )
         if not unsure or side < SMALLEST_SIDE:
             return best.select(*_PAIR, f"best.{grade}", "best.distance_km")
 

@@ -18,10 +18,11 @@ from aerolake.operators.frames import union_all
 from aerolake.operators.joins import join_by
 from aerolake.spatial.crowd_medians import crowd_medians
 from aerolake.spatial.grid import Grid
-from aerolake.spatial.sphere import AXES, chord_for
+from aerolake.spatial.sphere import AXES, chord_for, cube_indexes
 
 MOST_PER_CELL = 500_000
-_READINGS_PER_GROUP_OF_CELLS = 20_000
+_READINGS_PER_TASK = 20_000
+_PATCHES_PER_RADIUS = 8
 # A group is compared with its rim directly once that takes no more tests than this.
 _DIRECT_TESTS = 2**16
 # A reading counts as on the rim unless it clears it by this much, which is far more than any rounding.
@@ -38,16 +39,27 @@ def local_outliers(
     """
     grid = Grid.fit(readings, chord_for(km))
     sides, judged = [grid.at_home(readings), grid.nearby(readings)], []
-    if (hot_cells := grid.cells_above(sides[1], most_per_cell)) is not None:
-        searchers, residents = (join_by(side, hot_cells, ["cell"], "left_semi").drop("cell") for side in sides)
-        medians = crowd_medians(residents.distinct(), grid.chord, tolerance)
-        judged.append(join_by(searchers, medians, [*AXES, "value"]))
-        sides = [join_by(side, hot_cells, ["cell"], "left_anti") for side in sides]
+    if (busy_cells := grid.cells_above(sides[1], min(_READINGS_PER_TASK, most_per_cell))) is not None:
+        sides, is_hot = [join_by(side, busy_cells, ["cell"], "left") for side in sides], f"crowd > {most_per_cell}"
+        if not busy_cells.where(is_hot).isEmpty():
+            searchers, residents = (side.where(is_hot).select(*readings.columns) for side in sides)
+            medians = crowd_medians(residents.distinct(), grid.chord, tolerance)
+            judged.append(join_by(searchers, medians, [*AXES, "value"]))
+        sides = _shared_out(*(side.where(f"({is_hot}) IS NOT TRUE") for side in sides), grid.chord)
     judged.append(_medians_by_cell(*sides, grid, tolerance))
     outliers = union_all(judged).where(f"neighbours >= {min_neighbours} AND abs(value - local_median) > {tolerance}")
     return outliers.select("node", "value", "neighbours", "local_median")
 
 
+def _shared_out(searchers: DataFrame, residents: DataFrame, chord: float) -> list[DataFrame]:
+    """Deal the searchers of a busy cell, patch by patch, to several cells that each get all its residents."""
+    parts = F.coalesce(F.ceil(F.col("crowd") / _READINGS_PER_TASK), F.lit(1))
+    own_part = F.pmod(F.xxhash64(*cube_indexes(chord / _PATCHES_PER_RADIUS)), parts)
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    sides = searchers.withColumn("part", own_part), residents.withColumn("part", every_part)
+    return [side.withColumn("cell", F.xxhash64("cell", "part")).drop("crowd", "part") for side in sides]
+
+
 def _medians_by_cell(searchers: DataFrame, residents: DataFrame, grid: Grid, tolerance: float) -> DataFrame:
     """``neighbours`` and ``local_median`` for each searcher that strays from that median."""
 
@@ -64,7 +76,7 @@ def _medians_by_cell(searchers: DataFrame, residents: DataFrame, grid: Grid, tol
         return pa.table(result).filter(np.abs(values - medians) > tolerance)
 
     node = searchers.schema["node"].dataType.simpleString()
-    group = F.pmod("cell", math.ceil(grid.points / _READINGS_PER_GROUP_OF_CELLS))
+    group = F.pmod("cell", math.ceil(grid.points / _READINGS_PER_TASK))
     grouped = union_all([searchers, residents.drop("node")]).withColumn("group", group).groupBy("group")
     return grouped.applyInArrow(judge, f"node {node}, value double, neighbours bigint, local_median double")
 

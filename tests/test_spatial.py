@@ -110,6 +110,12 @@ def test_outliers_are_the_same_where_a_cell_is_too_crowded_for_a_task(spark, cro
     assert_same_rows(elevation_outliers(spark, crowded_dir), expected)
 
 
+def test_outliers_are_the_same_where_several_tasks_share_a_cell(spark, crowded_dir, results, monkeypatch):
+    expected = results[elevation_outliers].result()
+    monkeypatch.setattr("aerolake.spatial.local_medians._READINGS_PER_TASK", 500)
+    assert_same_rows(elevation_outliers(spark, crowded_dir), expected)
+
+
 def test_nearest_neighbours_do_not_depend_on_how_the_curve_is_cut(spark, configure):
     draw = Random(3)
     spots = [(draw.choice([180, -180, 3]), 90) for _ in range(20)] + [(7, 7)] * 30
