@@ -69,6 +69,9 @@ class BucketedTable(Table):
         buckets, _ = self._layout()
         self._publish(buckets, self._write(rows, buckets))
 
+    def reset(self) -> None:
+        self._publish(self._layout()[0], [])
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         buckets, parts = self._layout()
         touched = self._touched(rows, keys, buckets)
