@@ -77,4 +77,7 @@ def test_a_few_labels_add_insults_that_no_lexicon_has(spark):
     unseen = [*labelled(Writer(17), 150, LISTED), *labelled(Writer(18), 150, UNLISTED[4:])]
     assert mistakes(spark, model, unseen + odd) <= 3
     report = {line["voter"]: line for line in model.report()}
-    assert report["mined (marked)"]["accuracy"] > 0.95 and report["mined (marked)"]["depends_on"] == "mined (trace)"
+    assert report["mined (marked)"]["accuracy"] > 0.95
+    trace, marked = (list(report).index(f"mined ({grade})") for grade in ("trace", "marked"))
+    assert model.label_model.correlations()[trace, marked] > 0.3
+    assert report["insults (marked)"]["depends_on"] == "insults (trace)"
