@@ -44,19 +44,19 @@ class Packer:
     """The packing's settings.
 
     The default costs are those of a transformer of width 2,048, whose attention takes ``n / (12 * width)`` of the
-    other work. ``spare`` is the share of padding that is spent so that the last documents of a pool need not be cut
-    into crumbs. ``pool_tokens`` bounds a task's memory, at some ten bytes a token.
+    other work. No cut leaves a crumb of under ``min_cut`` tokens; a gap that only a crumb could fill is padded.
+    ``pool_tokens`` bounds a task's memory, at some ten bytes a token.
     """
 
     capacity: int = 2048
     linear_cost: float = 1.0
     quadratic_cost: float = 1 / (12 * 2048)
-    spare: float = 0.002
+    min_cut: int = 16
     pool_tokens: int = 2**22
 
     def __post_init__(self) -> None:
-        if self.capacity < 1 or self.spare < 0:
-            raise ValueError("sequences need room for a token at least, and the spare share cannot be negative")
+        if not 1 <= self.min_cut <= self.capacity // 2:
+            raise ValueError("the shortest cut must lie between one token and half the capacity")
 
     def pack(self, docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         """One row for each piece of each document, which is the ids of its ``text`` followed by ``end_id``.
@@ -85,11 +85,10 @@ class Packer:
     def place(self, counts: Sequence[int]) -> Iterator[tuple[int, int, int, int, int]]:
         """Pack documents of these lengths: ``(sequence, offset, document, start, length)`` for each piece.
 
-        Only as many sequences are opened as the tokens need. A document that fits none of them fills the roomiest,
-        and its rest waits for its turn among the shorter ones.
+        As many sequences are opened as the tokens need. A document that fits none of them is cut for the roomiest,
+        and its rest waits for its turn among the shorter ones. One more is opened where no cut is possible.
         """
-        total = sum(counts)
-        sequences = max(math.ceil(total / self.capacity), math.floor(total * (1 + self.spare) / self.capacity))
+        sequences = math.ceil(sum(counts) / self.capacity)
         waiting = [(-count, document, 0) for document, count in enumerate(counts)]
         heapq.heapify(waiting)
         # Sequences wait by cost while they may have room for the piece at hand, and by room once they have not.
@@ -106,11 +105,16 @@ class Packer:
                 heapq.heappush(by_room, (-room, cost, sequence))
             if by_cost:
                 cost, sequence, room = heapq.heappop(by_cost)
-            else:
+            elif by_room and min(-by_room[0][0], length - self.min_cut) >= self.min_cut:
                 minus_room, cost, sequence = heapq.heappop(by_room)
                 room = -minus_room
-                heapq.heappush(waiting, (room - length, document, start + room))
-                length = room
+            else:
+                cost, sequence, room = 0.0, sequences, self.capacity
+                sequences += 1
+            if length > room:
+                head = min(room, length - self.min_cut)
+                heapq.heappush(waiting, (head - length, document, start + head))
+                length = head
             yield sequence, self.capacity - room, document, start, length
             if room > length:
                 heapq.heappush(by_cost, (cost + self.cost(length), sequence, room - length))

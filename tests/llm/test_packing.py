@@ -42,7 +42,7 @@ def test_the_encoder_agrees_with_the_tokenizer(encoders, texts):
 @settings(deadline=None, database=None, derandomize=True)
 @given(counts=st.lists(st.integers(1, 70), min_size=1))
 def test_each_piece_goes_to_the_cheapest_sequence_with_room(counts):
-    packer = Packer(capacity=32, quadratic_cost=0.125, spare=0)
+    packer = Packer(capacity=32, quadratic_cost=0.125, min_cut=1)
     sequences = range(-(-sum(counts) // 32))
     used, cost, done = Counter(), Counter(), Counter()
     for sequence, offset, document, start, length in packer.place(counts):
@@ -57,6 +57,14 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room(counts):
     assert max(used.values()) <= 32 and [done[n] for n in range(len(counts))] == counts
 
 
+def test_no_crumb_is_cut_off_and_padding_stays_small():
+    counts = np.random.default_rng(1).lognormal(6.3, 1, 3000).astype(int).tolist()
+    placed = list(Packer().place(counts))
+    assert sum(length for *_, length in placed) == sum(counts)
+    assert all(length >= 16 or length == counts[document] for _, _, document, _, length in placed)
+    assert sum(counts) > 0.995 * 2048 * len({sequence for sequence, *_ in placed})
+
+
 def test_costs_are_more_even_than_when_only_tokens_are_balanced():
     counts = np.random.default_rng(0).lognormal(5, 1, 3000).clip(1, 1200).astype(int).tolist()
 
@@ -100,6 +108,6 @@ def test_pieces_add_up_to_their_documents_and_their_sequences(spark):
 def test_repeated_rows_are_all_packed_and_pools_share_no_sequence(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
     docs = documents(spark, [(7, "one two three")] * 60)
-    pieces = Packer(capacity=8, pool_tokens=16).pack(docs, tokenizer_file(VOCABULARY), END_ID).collect()
+    pieces = Packer(capacity=8, min_cut=1, pool_tokens=16).pack(docs, tokenizer_file(VOCABULARY), END_ID).collect()
     assert [piece.length for piece in pieces] == [4] * 60
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == 60
