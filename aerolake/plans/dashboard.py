@@ -1,15 +1,18 @@
-"""The dashboard's panels, and the job that refreshes all of them from one state of the table."""
+"""The dashboard's panels, and the job that refreshes all of them from one state of the table.
+
+The panels that count take an optional ``weight``: a column that says how many airports each row stands for.
+"""
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.labels import band_of, category_of, ownership_of
 from aerolake.functions.numbers import bucket_start, finite
-from aerolake.operators.frames import empty_frame, union_all
+from aerolake.operators.frames import cached, empty_frame, union_all
 from aerolake.operators.keyed import top_rows
 from aerolake.schemas import AIRPORT
 from aerolake.session import scratch_path
@@ -20,10 +23,13 @@ from aerolake.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
+BUCKET_METERS = 250
+
 
-def count_airports(airports: DataFrame) -> DataFrame:
+def count_airports(airports: DataFrame, weight: str | None = None) -> DataFrame:
     """The number of rows that have an id, with its colour."""
-    return airports.agg(F.count("airport_id").alias("total_airports")).withColumn("band", band_of("total_airports"))
+    total = airports.agg(_count("airport_id", weight).alias("total_airports"))
+    return total.withColumn("band", band_of("total_airports"))
 
 
 def count_countries(airports: DataFrame) -> DataFrame:
@@ -31,24 +37,25 @@ def count_countries(airports: DataFrame) -> DataFrame:
     return airports.agg(F.count_distinct("country").alias("countries")).withColumn("band", band_of("countries"))
 
 
-def count_by_ownership(airports: DataFrame) -> DataFrame:
+def count_by_ownership(airports: DataFrame, weight: str | None = None) -> DataFrame:
     """The rows per ownership status that occurs, with their colour."""
-    return airports.groupBy(ownership_of("is_private").alias("status")).count().withColumn("band", band_of("count"))
+    counts = airports.groupBy(ownership_of("is_private").alias("status")).agg(_count("*", weight).alias("count"))
+    return counts.withColumn("band", band_of("count"))
 
 
-def count_by_country(airports: DataFrame) -> DataFrame:
+def count_by_country(airports: DataFrame, weight: str | None = None) -> DataFrame:
     """The rows that have an id, per country as stored; null is a country."""
-    return airports.groupBy("country").agg(F.count("airport_id").alias("total_airports"))
+    return airports.groupBy("country").agg(_count("airport_id", weight).alias("total_airports"))
 
 
-def rank_countries(airports: DataFrame, k: int = 10) -> DataFrame:
+def rank_countries(airports: DataFrame, k: int = 10, weight: str | None = None) -> DataFrame:
     """The ``k`` countries with the most airports; ties go by code, with null last."""
-    return top_rows(count_by_country(airports), [F.desc("total_airports"), F.asc_nulls_last("country")], k)
+    return top_rows(count_by_country(airports, weight), [F.desc("total_airports"), F.asc_nulls_last("country")], k)
 
 
-def share_by_category(airports: DataFrame) -> DataFrame:
+def share_by_category(airports: DataFrame, weight: str | None = None) -> DataFrame:
     """The rows per category, with share and rank. The windows see one row for each of the seven labels at most."""
-    totals = airports.groupBy(category_of("airport_type").alias("category")).agg(F.count("*").alias("total"))
+    totals = airports.groupBy(category_of("airport_type").alias("category")).agg(_count("*", weight).alias("total"))
     percent = 100 * F.col("total") / F.sum("total").over(Window.partitionBy())
     rank = F.row_number().over(Window.orderBy(F.desc("total"), "category"))
     return totals.withColumn("percent", percent).withColumn("rank", rank)
@@ -59,9 +66,12 @@ def elevations(airports: DataFrame) -> DataFrame:
     return airports.select("elevation_meters")
 
 
-def histogram(rows: DataFrame, column: str = "elevation_meters", width: float = 250) -> DataFrame:
+def histogram(
+    rows: DataFrame, column: str = "elevation_meters", width: float = BUCKET_METERS, weight: str | None = None
+) -> DataFrame:
     """The finite values per bucket of the given width, anchored at 0. Empty buckets are left out."""
-    counts = rows.select(bucket_start(column, width).alias("bucket_start")).dropna().groupBy("bucket_start").count()
+    buckets = rows.groupBy(bucket_start(column, width).alias("bucket_start"))
+    counts = buckets.agg(_count("*", weight).alias("count")).dropna()
     return counts.select("bucket_start", (F.col("bucket_start") + width).alias("bucket_end"), "count")
 
 
@@ -92,6 +102,21 @@ def preview(table: Table, n: int = 5) -> DataFrame:
     return first.selectExpr("row_no", f"{table_rows}L AS table_rows", *columns)
 
 
+def condense(airports: DataFrame) -> DataFrame:
+    """One row for each group of airports that no counting panel tells apart, with their number as ``weight``."""
+    has_id = F.when(F.isnotnull("airport_id"), "any").alias("airport_id")
+    bucket = bucket_start("elevation_meters", BUCKET_METERS).alias("bucket")
+    groups = airports.groupBy(has_id, "country", "is_private", "airport_type", bucket)
+    return groups.agg(F.min("elevation_meters").alias("elevation_meters"), F.count("*").alias("weight")).drop("bucket")
+
+
+def _count(column: str, weight: str | None) -> Column:
+    """SQL's ``count(column)``, with each row taken ``weight`` times."""
+    if weight is None:
+        return F.count(column)
+    return F.zeroifnull(F.sum(weight if column == "*" else F.when(F.isnotnull(column), F.col(weight))))
+
+
 PANELS = {
     "total_airports": count_airports,
     "countries_covered": count_countries,
@@ -104,6 +129,16 @@ PANELS = {
     "map_points_elevation": markers,
 }
 
+# The panels that can be computed from the condensed table, with the arguments that this takes.
+_FROM_CONDENSED = {
+    "total_airports": {"weight": "weight"},
+    "countries_covered": {},
+    "ownership_breakdown": {"weight": "weight"},
+    "top_countries": {"weight": "weight"},
+    "category_breakdown": {"weight": "weight"},
+    "elevation_histogram": {"weight": "weight"},
+}
+
 # The label and the figure that each panel contributes to the overview.
 _FIGURES = {
     "total_airports": ("'all'", "total_airports"),
@@ -124,14 +159,18 @@ class Dashboard:
         self._versions = FolderSeries(spark, path)
 
     def refresh(self, table: Table) -> None:
-        """Recompute every panel from one snapshot of ``table``. Each reads only its own columns, side by side."""
+        """Recompute every panel from one snapshot of ``table``, side by side.
+
+        One grouped pass feeds all panels that count. Those that list rows read only their own columns.
+        """
         airports, version = table.snapshot(), self._versions.next_version()
 
-        def write(name: str) -> None:
-            (version / name).write_parquet(PANELS[name](airports))
+        def write(name: str, condensed: DataFrame) -> None:
+            source = condensed if name in _FROM_CONDENSED else airports
+            (version / name).write_parquet(PANELS[name](source, **_FROM_CONDENSED.get(name, {})))
 
-        with ThreadPoolExecutor(len(PANELS)) as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in PANELS]
+        with cached(condense(airports)) as condensed, ThreadPoolExecutor(len(PANELS)) as pool:
+            writes = [pool.submit(inheritable_thread_target(self.spark)(write), name, condensed) for name in PANELS]
         for finished in writes:
             finished.result()
         version.mark_complete()

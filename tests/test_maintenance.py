@@ -7,7 +7,7 @@ import pytest
 from aerolake.plans import dashboard, maintenance, quality
 from aerolake.plans.polls import delisted_ids, read_polls
 from aerolake.schemas import AIRPORT, MESSAGE
-from aerolake.sinks.parquet_table import ParquetTable
+from aerolake.sinks.parquet_table import ParquetTable, write_table
 from aerolake.sources.tables import read_table, working_copy
 from aerolake.streaming.loader_sql import STREAM_INSERT_IF_ABSENT
 from tests.support.compare import assert_same_rows, run_sql, values
@@ -92,6 +92,15 @@ def test_a_dashboard_refresh_replaces_all_panels_or_none(spark, table, original,
     assert values(board.panel("total_airports")) == [(1, "green")]
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir", "given_dir"])
+def test_refreshed_panels_equal_those_computed_one_by_one(spark, folder, request, tmp_path):
+    airports = read_table(spark, request.getfixturevalue(folder), "airports")
+    board = dashboard.Dashboard(spark, f"{tmp_path}/board")
+    board.refresh(write_table(airports, f"{tmp_path}/airports"))
+    for name, panel in dashboard.PANELS.items():
+        assert_same_rows(board.panel(name), panel(airports))
+
+
 def test_the_preview_tells_a_missing_table_from_an_empty_one(side_table, caplog):
     assert dashboard.preview(side_table).isEmpty()
     side_table.reset()
