@@ -25,6 +25,8 @@ _READINGS_PER_TASK = 20_000
 _PATCHES_PER_RADIUS = 8
 # A group is compared with its rim directly once that takes no more tests than this.
 _DIRECT_TESTS = 2**16
+# Halving a group of so few members costs more than it saves, so it may take many more tests.
+_FEW_MEMBERS, _TESTS_FOR_FEW = 128, 2**22
 # A reading counts as on the rim unless it clears it by this much, which is far more than any rounding.
 _MARGIN = 1e-12
 
@@ -39,13 +41,13 @@ def local_outliers(
     """
     grid = Grid.fit(readings, chord_for(km))
     sides, judged = [grid.at_home(readings), grid.nearby(readings)], []
-    if (busy_cells := grid.cells_above(sides[1], min(_READINGS_PER_TASK, most_per_cell))) is not None:
-        sides, is_hot = [join_by(side, busy_cells, ["cell"], "left") for side in sides], f"crowd > {most_per_cell}"
-        if not busy_cells.where(is_hot).isEmpty():
-            searchers, residents = (side.where(is_hot).select(*readings.columns) for side in sides)
-            medians = crowd_medians(residents.distinct(), grid.chord, tolerance)
-            judged.append(join_by(searchers, medians, [*AXES, "value"]))
-        sides = _shared_out(*(side.where(f"({is_hot}) IS NOT TRUE") for side in sides), grid.chord)
+    if (hot_cells := grid.cells_above(sides[1], most_per_cell)) is not None:
+        searchers, residents = (join_by(side, hot_cells, ["cell"], "left_semi").drop("cell") for side in sides)
+        medians = crowd_medians(residents.distinct(), grid.chord, tolerance)
+        judged.append(join_by(searchers, medians, [*AXES, "value"]))
+        sides = [join_by(side, hot_cells, ["cell"], "left_anti") for side in sides]
+    if (busy_cells := grid.cells_above(sides[0], _READINGS_PER_TASK)) is not None:
+        sides = _shared_out(*(join_by(side, busy_cells, ["cell"], "left") for side in sides), grid.chord)
     judged.append(_medians_by_cell(*sides, grid, tolerance))
     outliers = union_all(judged).where(f"neighbours >= {min_neighbours} AND abs(value - local_median) > {tolerance}")
     return outliers.select("node", "value", "neighbours", "local_median")
@@ -64,7 +66,7 @@ def _medians_by_cell(searchers: DataFrame, residents: DataFrame, grid: Grid, tol
     """``neighbours`` and ``local_median`` for each searcher that strays from that median."""
 
     def judge(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("cell")
+        rows = rows.sort_by([("cell", "ascending"), ("value", "ascending")])
         xyz, values = np.column_stack([rows[axis] for axis in AXES]), rows["value"].to_numpy()
         is_searcher = rows["node"].is_valid().to_numpy()
         neighbours, medians = np.zeros(len(rows), np.int64), values.copy()
@@ -86,40 +88,58 @@ def _descend(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Groups of searchers with their neighbour counts and medians, leaving out some that surely do not stray.
 
-    Of the values that are ``sure`` to be within reach, equally many can be ``trimmed`` from both ends.
+    The ``residents`` ascend by value. Of the values that are ``sure`` to be within reach, equally many can be
+    ``trimmed`` from both ends.
     """
     waiting = [(searchers, residents, values[:0], 0)] if len(searchers) else []
     while waiting:
         group, rim, sure, trimmed = waiting.pop()
         low, high = xyz[group].min(axis=0), xyz[group].max(axis=0)
         centre, radius = (low + high) / 2, math.dist(low, high) / 2 + _MARGIN
-        beyond = np.linalg.norm(xyz[rim] - centre, axis=1) - chord
+        beyond = np.sqrt(_squares(xyz.take(rim, axis=0) - centre)) - chord
         rim, sure = rim[np.abs(beyond) <= radius], np.sort(np.concatenate([sure, values[rim[beyond < -radius]]]))
         if (surplus := (len(sure) - len(rim) - 3) // 2) >= 0:
             sure, trimmed = sure[surplus : len(sure) - surplus], trimmed + 2 * surplus
             group = group[(values[group] - sure[0] > tolerance) | (sure[-1] - values[group] > tolerance)]
-        if len(group) > 1 and len(group) * (len(rim) + len(sure)) > _DIRECT_TESTS:
+        most_tests = _TESTS_FOR_FEW if len(group) <= _FEW_MEMBERS else _DIRECT_TESTS
+        if len(group) > 1 and len(group) * (len(rim) + len(sure)) > most_tests:
             halves = np.array_split(group[np.argsort(xyz[group, np.argmax(high - low)])], 2)
             waiting += [(half, rim, sure, trimmed) for half in halves]
         elif len(group):
-            # At the centre, the sure values are within reach of every member.
-            around, places = np.concatenate([values[rim], sure]), np.pad(xyz[rim] - centre, [(0, len(sure)), (0, 0)])
-            order = np.argsort(around)
-            count, median = _compare(xyz[group] - centre, values[group], places[order], around[order], chord)
-            yield group, count + trimmed, median
-
-
-def _compare(
-    own_places: np.ndarray, own: np.ndarray, places: np.ndarray, ascending: np.ndarray, chord: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each searcher, the number and the median of the values within reach, less its ``own``."""
-    slack = chord * chord - np.square(own_places).sum(axis=1, keepdims=True)
-    is_near = np.square(places).sum(axis=1) - 2 * own_places @ places.T <= slack
-    near, counts = np.flatnonzero(is_near), np.count_nonzero(is_near, axis=1)
-    first = np.cumsum(counts) - counts
-
-    def other(rank: np.ndarray) -> np.ndarray:
-        here, following = (ascending[near[first + (rank + step).clip(0, counts - 1)] % len(places)] for step in (0, 1))
-        return np.where(here < own, here, following)
-
-    return counts - 1, (other((counts - 2) // 2) + other((counts - 1) // 2)) / 2
+            is_near = _in_reach(xyz[group] - centre, xyz.take(rim, axis=0) - centre, chord)
+            counts, middle = _middle_values(is_near, values[rim], sure)
+            # Leaving out a member's own value moves every greater one down by a place.
+            lower, upper = np.where(middle[:-1] < values[group], middle[:-1], middle[1:])
+            yield group, counts + trimmed - 1, np.where(counts % 2, (lower + upper) / 2, lower)
+
+
+def _in_reach(own_places: np.ndarray, places: np.ndarray, chord: float) -> np.ndarray:
+    """A row for each of ``own_places`` that says which ``places`` lie within ``chord`` of it."""
+    own, others = np.column_stack([own_places, np.ones(len(own_places))]), np.vstack([-2 * places.T, _squares(places)])
+    return own @ others <= (chord * chord - _squares(own_places))[:, None]
+
+
+def _middle_values(is_near: np.ndarray, rim: np.ndarray, sure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each searcher, how many values are ``sure`` or near, and three successive ones from the middle of those.
+
+    Both arrays ascend. Where the sure values outnumber the rim, the middle lies among them, and the rim values
+    beyond their range need only be counted.
+    """
+    counts = _row_counts(is_near) + len(sure)
+    first, last = np.searchsorted(rim, sure[[0, -1]]) if len(sure) >= len(rim) + 3 else (0, len(rim))
+    ranks = (counts // 2 + np.arange(-1, 2)[:, None]).clip(0, counts - 1) - _row_counts(is_near[:, :first])
+    skipped = max(ranks.min() - (last - first), 0)
+    around = np.concatenate([rim[first:last], sure[skipped : ranks.max() + 1]])
+    reached = np.ones((len(is_near), len(around)), bool)
+    reached[:, : last - first] = is_near[:, first:last]
+    order, sizes = np.argsort(around, kind="stable"), _row_counts(reached)
+    places = np.flatnonzero(reached.take(order, axis=1))[np.cumsum(sizes) - sizes + ranks - skipped]
+    return counts, around[order[places % len(around)]]
+
+
+def _row_counts(flags: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(np.packbits(flags, axis=1)).sum(axis=1, dtype=np.int64)
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)

@@ -104,6 +104,22 @@ def test_medians_in_a_crowd_are_exact_for_ties_twins_and_extreme_values(spark):
     assert set(values(in_tasks, "value", "neighbours", "local_median")) == {row[3:] for row in expected}
 
 
+@pytest.mark.parametrize(("slope", "levels"), [(0, 10**6), (0, 3), (20_000, 50)], ids=["scattered", "tied", "hillside"])
+def test_medians_in_a_dense_town_are_those_of_all_pairs(spark, slope, levels):
+    draw = Random(levels)
+    spots = [(draw.gauss(7, 0.04), draw.gauss(45, 0.03)) for _ in range(6000)]
+    rows = ((n, float(int(slope * spot[0]) + draw.randrange(levels)), *spot) for n, spot in enumerate(spots))
+    readings = with_xyz(tuples(spark, rows, "node bigint, value double, longitude double, latitude double"))
+    table = np.array(values(readings, "node", "value", *AXES))
+    heights, xyz, expected = table[:, 1], table[:, 2:], []
+    for node, height in enumerate(heights):
+        is_near = np.square(xyz - xyz[node]).sum(axis=1) <= chord_for(10) ** 2
+        is_near[node] = False
+        if is_near.any() and abs(height - (middle := np.median(heights[is_near]))) > 0.5:
+            expected.append((node, height, is_near.sum(), middle))
+    assert values(local_outliers(readings.select("node", "value", *AXES), 10, 0.5, 1)) == expected
+
+
 def test_outliers_are_the_same_where_a_cell_is_too_crowded_for_a_task(spark, crowded_dir, results, monkeypatch):
     expected = results[elevation_outliers].result()
     monkeypatch.setattr("aerolake.plans.proximity.local_outliers", partial(local_outliers, most_per_cell=2048))
