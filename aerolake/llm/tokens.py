@@ -16,6 +16,8 @@ from aerolake.llm.words import spaced_words
 ID_BYTES = 4
 # A remembered word takes about 150 bytes.
 _MAX_REMEMBERED_WORDS = 600_000
+# Longer words hardly ever recur, and in a script without spaces they are whole paragraphs.
+_MAX_REMEMBERED_CHARACTERS, _MAX_REMEMBERED_IDS = 48, 24
 
 # The letters of ASCII and Latin-1, and the ASCII punctuation that cannot begin a contraction.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -68,7 +70,8 @@ class _WordIds(dict):
         else:
             spelled = word if word.isascii() else word.translate(self._spelling)
             ids = _packed([token.id for token in self._model.tokenize(spelled)])
-        self[word] = ids
+        if len(ids) <= _MAX_REMEMBERED_IDS * ID_BYTES and len(word) <= _MAX_REMEMBERED_CHARACTERS:
+            self[word] = ids
         return ids
 
 

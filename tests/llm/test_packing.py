@@ -1,5 +1,6 @@
 """Every token lies in exactly one piece, sequences are nearly full, and their costs are even."""
 
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -39,6 +40,19 @@ def test_the_encoder_agrees_with_the_tokenizer(encoders, texts):
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_the_encoder_does_not_hold_on_to_texts_without_spaces(encoders):
+    _, encoder = encoders
+    encoder.encode(pa.array(["a first text loads whatever is loaded on demand"]))
+    texts = pa.array([f"{number}{'空港' * 500}" for number in range(100)])
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < texts.nbytes / 10
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(counts=st.lists(st.integers(1, 70), min_size=1))
 def test_each_piece_goes_to_the_cheapest_sequence_with_room(counts):
