@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.arrays import code_points, hash_strings, map_characters, offsets_of, run_totals, slices
-
-# Spark's own limit is 64 MB a batch, and an executor holds each batch several times over, outside its heap.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
+from aerolake.session import prefer_small_batches
 
 
 class Words(NamedTuple):
@@ -68,7 +66,7 @@ def per_text(compute: Callable[..., pa.Array], returns: str, text: Column | str,
     def over_slices(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in slices(columns[0])])
 
-    _prefer_small_batches(SparkSession.active())
+    prefer_small_batches(SparkSession.active())
     # Spark would otherwise evaluate the function once more for every filter on its result.
     return F.arrow_udf(over_slices, returns).asNondeterministic()(readable(text), *others)
 
@@ -81,11 +79,5 @@ def map_texts(
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compute(batch[part] for batch in batches for part in slices(batch["text"]))
 
-    _prefer_small_batches(rows.sparkSession)
+    prefer_small_batches(rows.sparkSession)
     return rows.withColumn("text", readable("text")).mapInArrow(over_slices, returns)
-
-
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Unless the session has a limit of its own. Spark reads it when a query runs, so it has to stay set."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

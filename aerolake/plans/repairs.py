@@ -9,7 +9,7 @@ from aerolake.functions.payloads import json_object
 from aerolake.functions.text import normal_code
 from aerolake.plans.ingest import MESSAGE_PLACE, airport_rows, parse_messages
 from aerolake.plans.quality import METERS_PER_FOOT
-from aerolake.session import scratch_path, stage_counting
+from aerolake.session import prefer_small_batches, scratch_path, stage_counting
 from aerolake.sinks.parquet_table import write_table
 from aerolake.sinks.table import Table
 from aerolake.sources.tables import read_table, working_copy
@@ -53,6 +53,7 @@ def apply_repairs(table: Table, repaired: DataFrame, log_path: str) -> DataFrame
 
 def salvaged_rows(messages: DataFrame) -> DataFrame:
     """The flat rows of the complete documents in pages that break off, which the loader skips as a whole."""
+    prefer_small_batches(messages.sparkSession)
     corrupt = parse_messages(messages).where("status = 'corrupt'")
     items = F.array_join(split_object(F.col("msg_value"), (), "items")["items"], ",")
     closed = json_object(items=F.concat(F.lit("["), items, F.lit("]")))

@@ -12,7 +12,7 @@ from aerolake.functions.labels import CATEGORY_CODES, UNKNOWN, category_of
 from aerolake.operators.json_objects import parse_objects
 from aerolake.plans.ingest import MESSAGE_PLACE
 from aerolake.schemas import INT, LOG_ORDER, TEXT, record
-from aerolake.session import scratch_path
+from aerolake.session import prefer_small_batches, scratch_path
 from aerolake.sources.tables import stream_table
 from aerolake.sources.topics import DEFAULT_TOPIC, KafkaTopic, number_in_header, numbers_as_headers
 from aerolake.streaming.jobs import StreamJob
@@ -28,6 +28,7 @@ def route_documents(messages: DataFrame) -> DataFrame:
 
     A message that is not a page goes whole to the route ``rejected``, without a key and with ``item_pos`` -1.
     """
+    prefer_small_batches(messages.sparkSession)
     pages = messages.select(*MESSAGE_PLACE, "msg_value", split_object(F.col("msg_value"), (), "items").alias("page"))
     is_page = "page.is_complete AND page.items IS NOT NULL"
     items = pages.selectExpr(
