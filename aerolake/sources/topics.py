@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators.frames import ROW_IN_TASK, empty_frame
 from aerolake.schemas import MESSAGE
+from aerolake.session import SMALL_ROW_GROUPS
 from aerolake.sinks.folders import Folder
 from aerolake.sources.tables import stream_parquet
 
@@ -88,7 +89,7 @@ class FolderTopic(Topic):
             "timestamp AS msg_time",
             "request_id",
             "value AS msg_value",
-        ).write.mode("append").parquet(self.path)
+        ).write.mode("append").options(**SMALL_ROW_GROUPS).parquet(self.path)
 
 
 class KafkaTopic(Topic):

@@ -18,12 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from aerolake.operators.frames import repeat_rows
 from aerolake.schemas import INSTANT, INT, LONG, RESPONSE, TEXT, record
-from aerolake.session import stage
+from aerolake.session import SMALL_ROW_GROUPS, stage
 
 _ATTEMPT = record(
     poll_id=LONG, feed_url=TEXT, page_no=INT, attempt=INT, fetched_at=INSTANT, status_code=INT, body=TEXT, pages=INT
 )
 _ATTEMPTS_PER_BATCH = 32
+_CHARACTERS_PER_BATCH = 2**20
 # Client errors that may pass on their own: request timeout and too many requests.
 _PASSING_CLIENT_ERRORS = (408, 429)
 
@@ -76,7 +77,7 @@ class ApiClient:
     def fetch_in_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Request one task's pages in turn, and yield a row for every attempt."""
         attempts = self._attempts(page for batch in batches for page in batch.to_pylist())
-        while some := list(islice(attempts, _ATTEMPTS_PER_BATCH)):
+        while some := _next_batch(attempts):
             yield pa.RecordBatch.from_pylist(some, to_arrow_schema(_ATTEMPT))
 
     def _attempts(self, pages: Iterator[dict]) -> Iterator[dict]:
@@ -116,7 +117,18 @@ def poll_feeds(feeds: DataFrame, client: ApiClient) -> DataFrame:
 
 def _fetch(pages: DataFrame, client: ApiClient) -> DataFrame:
     dealt = pages.repartitionByRange(client.workers, *pages.columns).sortWithinPartitions(*pages.columns)
-    return stage(dealt.mapInArrow(client.fetch_in_task, _ATTEMPT))
+    return stage(dealt.mapInArrow(client.fetch_in_task, _ATTEMPT), SMALL_ROW_GROUPS)
+
+
+def _next_batch(attempts: Iterator[dict]) -> list[dict]:
+    """The next few attempts, and fewer if their bodies are long."""
+    some, characters = [], 0
+    for attempt in islice(attempts, _ATTEMPTS_PER_BATCH):
+        some.append(attempt)
+        characters += len(attempt["body"] or "")
+        if characters >= _CHARACTERS_PER_BATCH:
+            break
+    return some
 
 
 def _stated_pages(body: str | None) -> int | None:

@@ -6,9 +6,12 @@ import urllib.error
 import urllib.request
 from datetime import timedelta
 from io import BytesIO
+from random import Random
 from unittest.mock import Mock
 from urllib.response import addinfourl
 
+import pyarrow as pa
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -40,6 +43,11 @@ def feeds(spark):
     return frame(spark, [{"poll_id": 1, "feed_url": FEED}], record(poll_id=LONG, feed_url=TEXT))
 
 
+def largest_row_group(rows):
+    files = (file for path in rows.inputFiles() for file in ds.dataset(path).get_fragments())
+    return max(group.total_byte_size for file in files for group in file.row_groups)
+
+
 def usable_page(row):
     try:
         body = json.loads(row["body"] or "")
@@ -77,6 +85,18 @@ def test_unusable_responses_are_set_aside_with_their_status(spark, topic, reject
     assert values(rejects.read(), "request_id", "status_code", "body") == [(2, 503, page()), (3, 200, "{}")]
 
 
+def test_payloads_wait_for_the_topic_outside_memory(spark, rejects):
+    def held():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return {stored.id(): stored.memSize() for stored in context.getRDDStorageInfo()}
+
+    before, sizes = held(), []
+    topic = Mock(publish=lambda messages: sizes.extend(size for key, size in held().items() if key not in before))
+    assert publish_responses(frame(spark, [response(1, page(document("a")))], RESPONSE), topic, rejects) == (1, 0)
+    assert sizes == [0]
+
+
 def test_packed_pages_parse_back_to_the_archived_documents(spark, odd_dir):
     deliveries = read_table(spark, odd_dir, "airport_documents").where("doc IS NOT NULL")
     numbered = deliveries.dropDuplicates(["delivery_id"]).selectExpr("rank() OVER (ORDER BY delivery_id) AS n", "doc")
@@ -104,6 +124,13 @@ def test_later_messages_get_higher_offsets(spark, topic):
     assert [value for *_, value in places] == [b"early"] * 20 + [b"late"] * 20
 
 
+def test_large_messages_are_stored_in_small_row_groups(spark, topic):
+    sent = [{"request_id": number, "value": Random(number).randbytes(500_000)} for number in range(60)]
+    topic.publish(frame(spark, sent, RECORD).coalesce(1))
+    assert values(topic.read(), "request_id", "msg_value") == [tuple(row.values()) for row in sent]
+    assert largest_row_group(topic.read()) < 16 * 2**20
+
+
 def test_kafka_records_carry_the_request_id_and_the_time_in_headers(spark):
     sent = frame(spark, [{"key": "AA", "value": b"{}", "request_id": 2**40}], RECORD)
     records = to_kafka_records(sent.withColumns({"topic": F.lit("airports"), "timestamp": F.lit(at(0))}))
@@ -156,6 +183,27 @@ def test_the_wait_that_a_server_asks_for_is_kept(feeds):
     assert answered - refused >= timedelta(seconds=0.5)
 
 
+def test_large_answers_leave_a_worker_in_small_batches():
+    body = page(document("a", name="x" * 500_000))
+    client = ApiClient(lambda url: Answer(200, body), requests_per_second=1e6)
+    wanted = pa.RecordBatch.from_pylist([{"poll_id": 1, "feed_url": FEED, "page_no": no} for no in range(1, 42)])
+    batches = list(client.fetch_in_task(iter([wanted])))
+    fetched = pa.Table.from_batches(batches).select(["page_no", "body"]).to_pydict()
+    assert fetched == {"page_no": list(range(1, 42)), "body": [body] * 41}
+    assert max(batch.nbytes for batch in batches) < 3 * 2**20
+
+
+def test_large_answers_after_small_ones_are_stored_in_small_row_groups(feeds):
+    def answer(url):
+        page_no = int(url.rpartition("=")[2])
+        name = Random(page_no).randbytes(250_000 if page_no > 120 else 5).hex()
+        return Answer(200, json.dumps({"totalPages": 180, "items": [{"name": name}]}))
+
+    log = poll_feeds(feeds, ApiClient(answer, workers=1, requests_per_second=1e6))
+    assert values(log, "page_no", "body") == [(no, answer(f"{FEED}&page={no}").body) for no in range(1, 181)]
+    assert largest_row_group(log) < 16 * 2**20
+
+
 @pytest.mark.parametrize(
     ("outcome", "answer"),
     [
