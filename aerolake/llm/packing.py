@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.arrays import offsets_of, ranges
+from aerolake.llm.arrays import offsets_of
 from aerolake.llm.tokens import ID_BYTES, TextEncoder
 from aerolake.llm.words import map_texts
 
@@ -45,7 +45,7 @@ class Packer:
 
     The default costs are those of a transformer of width 2,048, whose attention takes ``n / (12 * width)`` of the
     other work. No cut leaves a crumb of under ``min_cut`` tokens; a gap that only a crumb could fill is padded.
-    ``pool_tokens`` bounds a task's memory, at some ten bytes a token.
+    ``pool_tokens`` bounds a task's memory, at some five bytes a token.
     """
 
     capacity: int = 2048
@@ -127,19 +127,22 @@ class Packer:
         self, batches: Iterator[pa.RecordBatch], definition: str, end_id: int
     ) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
         """The task's number, and for each pool of its documents their ids, their tokens and their lengths."""
-        encoder, task, pool = None, 0, []
+        encoder, task, pool, tokens = None, 0, [], bytearray()
 
         def drain() -> tuple[int, pa.Array, np.ndarray, np.ndarray]:
-            doc_ids, ids, counts = zip(*pool)
+            nonlocal tokens
+            doc_ids, counts = zip(*pool)
+            ids, tokens = np.frombuffer(tokens, np.uint32), bytearray()
             pool.clear()
-            return task, pa.concat_arrays(doc_ids), np.concatenate(ids), np.concatenate(counts)
+            return task, pa.concat_arrays(doc_ids), ids, np.concatenate(counts)
 
         for batch in batches:
             encoder, task = encoder or TextEncoder(definition), batch["task"][0].as_py()
             ids, counts = encoder.encode(batch["text"])
+            tokens += np.insert(ids, np.cumsum(counts), end_id).data
             # A copy of the ids lets go of the buffer that they share with the texts.
-            pool.append((pa.concat_arrays([batch["doc_id"]]), np.insert(ids, np.cumsum(counts), end_id), counts + 1))
-            if sum(len(ids) for _, ids, _ in pool) >= self.pool_tokens:
+            pool.append((pa.concat_arrays([batch["doc_id"]]), counts + 1))
+            if len(tokens) >= self.pool_tokens * ID_BYTES:
                 yield drain()
         if pool:
             yield drain()
@@ -151,7 +154,8 @@ class Packer:
         first_ids = offsets_of(counts)
         for at in range(0, len(placed), _PIECES_PER_BATCH):
             sequence, offset, document, start, length = placed[at : at + _PIECES_PER_BATCH].T
-            content = ids[ranges(first_ids[document] + start, length)].astype("<u4", copy=False)
+            spans = zip((first_ids[document] + start).tolist(), length.tolist())
+            content = np.concatenate([ids[first : first + count] for first, count in spans], dtype="<u4")
             bounds = (offsets_of(length) * ID_BYTES).astype(np.int32)
             token_ids = pa.Array.from_buffers(pa.binary(), len(length), [None, *map(pa.py_buffer, (bounds, content))])
             yield pa.record_batch(

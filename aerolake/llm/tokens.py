@@ -3,18 +3,18 @@
 import re
 import string
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from aerolake.llm.arrays import strings
+from aerolake.llm.arrays import flags, hash_strings, matches_in, strings
 from aerolake.llm.words import spaced_words
 
 ID_BYTES = 4
-# A remembered word takes about 150 bytes.
+# A remembered word takes about 50 bytes.
 _MAX_REMEMBERED_WORDS = 600_000
 # Longer words hardly ever recur, and in a script without spaces they are whole paragraphs.
 _MAX_REMEMBERED_CHARACTERS, _MAX_REMEMBERED_IDS = 48, 24
@@ -22,7 +22,8 @@ _MAX_REMEMBERED_CHARACTERS, _MAX_REMEMBERED_IDS = 48, 24
 # The letters of ASCII and Latin-1, and the ASCII punctuation that cannot begin a contraction.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PUNCTUATION = string.punctuation.replace("'", "").replace("<", "")
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_PUNCTUATION)}]*)")
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[{re.escape(_PUNCTUATION)}]*)$"
+_ONLY_LETTERS = re.compile(f"[{_LETTERS}]+")
 _PROBE = " ".join([f" It's  12\n{_LETTERS}\tword", *_LETTERS, *(f"Word{mark}" for mark in _PUNCTUATION), ""])
 
 
@@ -37,42 +38,93 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = _WordIds(self._tokenizer)
-        self.by_word = b"".join(self._words[word] for word in _PROBE.split()) == _encode(self._tokenizer, _PROBE)
+        self._model, splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        self._spelling = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LETTERS if splitter}
+        self._words = _WordIds()
+        probed = self._encode_words(pa.array(_PROBE.split()))
+        self.by_word = b"".join(probed.to_pylist()) == _encode(self._tokenizer, _PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if not self.by_word:
             encoded = pa.array([_encode(self._tokenizer, text) for text in strings(texts)], pa.large_binary())
             return _joined_ids(encoded), pc.binary_length(encoded).to_numpy() // ID_BYTES
-        if len(self._words) > _MAX_REMEMBERED_WORDS:
-            self._words.clear()
         words = spaced_words(texts)
-        encoded = pa.array(list(map(self._words.__getitem__, strings(words.vocabulary))), pa.large_binary())
+        encoded = self._encode_words(words.vocabulary)
         return _joined_ids(encoded.take(words.codes)), words.totals(pc.binary_length(encoded).to_numpy() // ID_BYTES)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. A plain word has two parts: its letters in lower case, and its punctuation."""
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        parts = pa.concat_arrays([pc.coalesce(pc.utf8_lower(letters), words), marks.fill_null("")]).dictionary_encode()
+        ids = self._words.look_up(parts.dictionary, self._encode_part).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], pa.scalar(b"", ids.type))
 
-class _WordIds(dict):
-    """The packed ids of words. A plain word goes straight to the tokenizer's model, past its costly first steps."""
+    def _encode_part(self, part: str) -> bytes:
+        """Letters go straight to the tokenizer's model, past its costly first steps."""
+        if not _ONLY_LETTERS.fullmatch(part):
+            return _encode(self._tokenizer, part)
+        spelled = part if part.isascii() else part.translate(self._spelling)
+        return _packed([token.id for token in self._model.tokenize(spelled)])
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        splitter = tokenizer.pre_tokenizer
-        self._spelling = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LETTERS if splitter}
 
-    def __missing__(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if plain is None:
-            ids = _encode(self._tokenizer, word)
-        elif word != (letters := plain[1].lower()):
-            ids = self[letters] + self[plain[2]]
-        else:
-            spelled = word if word.isascii() else word.translate(self._spelling)
-            ids = _packed([token.id for token in self._model.tokenize(spelled)])
-        if len(ids) <= _MAX_REMEMBERED_IDS * ID_BYTES and len(word) <= _MAX_REMEMBERED_CHARACTERS:
-            self[word] = ids
-        return ids
+class _WordIds:
+    """The packed ids of words that were encoded before.
+
+    They lie in flat arrays. As Python objects they would take several times the memory, and a worker would keep
+    much of that after its task. A word is found by its hash and then compared, so equal hashes do no harm.
+    """
+
+    def __init__(self) -> None:
+        self._forget()
+
+    def look_up(self, words: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+        """The ids of distinct ``words``. Only those that are not remembered go through ``encode``."""
+        if len(self._words) > _MAX_REMEMBERED_WORDS:
+            self._forget()
+        hashes = hash_strings(words).astype(np.uint32)
+        by_hash = np.argsort(hashes)
+        asked, matches = matches_in(self._hashes, hashes[by_hash])
+        known, places = by_hash[asked], self._places[matches]
+        is_same = flags(pc.equal(words.take(known), self._words.take(places)))
+        known, places = known[is_same], places[is_same]
+        new = by_hash[~np.isin(by_hash, known)]
+        new_ids = pa.array(map(encode, strings(words.take(new))), pa.large_binary(), size=len(new))
+        self._remember(words.take(new), new_ids, hashes[new])
+        return pa.concat_arrays([self._ids.take(places), new_ids]).take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, words: pa.Array, ids: pa.Array, hashes: np.ndarray) -> None:
+        """Add the short ones among ``words``, which come in the order of their ``hashes``."""
+        is_short = pc.utf8_length(words).to_numpy() <= _MAX_REMEMBERED_CHARACTERS
+        is_short &= pc.binary_length(ids).to_numpy() <= _MAX_REMEMBERED_IDS * ID_BYTES
+        at = np.searchsorted(self._hashes, hashes[is_short])
+        self._hashes = np.insert(self._hashes, at, hashes[is_short])
+        self._places = np.insert(self._places, at, len(self._words) + np.arange(len(at)))
+        self._words.extend(words.filter(is_short))
+        self._ids.extend(ids.filter(is_short))
+
+    def _forget(self) -> None:
+        self._words, self._ids = _GrowingArray(pa.large_string()), _GrowingArray(pa.large_binary())
+        self._hashes, self._places = np.empty(0, np.uint32), np.empty(0, np.int32)
+
+
+class _GrowingArray:
+    """Arrow's large strings or binaries, grown in place. A concatenation would hold everything twice."""
+
+    def __init__(self, kind: pa.DataType):
+        self._kind, self._offsets, self._content = kind, array("q", [0]), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    def extend(self, values: pa.Array) -> None:
+        ends = len(self._content) + np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)
+        self._offsets.frombytes(ends.tobytes())
+        self._content += b"".join(strings(values.cast(pa.large_binary())))
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._content)]
+        return pa.Array.from_buffers(self._kind, len(self), buffers).take(places)
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> bytes:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.arrays import code_points, hash_strings, map_characters, offsets_of, run_totals, slices
-from aerolake.session import prefer_small_batches
+from aerolake.session import prefer_sequential_reads, prefer_small_batches
 
 
 class Words(NamedTuple):
@@ -66,7 +66,7 @@ def per_text(compute: Callable[..., pa.Array], returns: str, text: Column | str,
     def over_slices(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in slices(columns[0])])
 
-    prefer_small_batches(SparkSession.active())
+    _prefer_small_buffers(SparkSession.active())
     # Spark would otherwise evaluate the function once more for every filter on its result.
     return F.arrow_udf(over_slices, returns).asNondeterministic()(readable(text), *others)
 
@@ -79,5 +79,11 @@ def map_texts(
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compute(batch[part] for batch in batches for part in slices(batch["text"]))
 
-    prefer_small_batches(rows.sparkSession)
+    _prefer_small_buffers(rows.sparkSession)
     return rows.withColumn("text", readable("text")).mapInArrow(over_slices, returns)
+
+
+def _prefer_small_buffers(spark: SparkSession) -> None:
+    """Limit what an executor holds outside its heap while text passes from the files to Python."""
+    prefer_sequential_reads(spark)
+    prefer_small_batches(spark)

@@ -3,7 +3,7 @@
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
 from statistics import pstdev
 
 import numpy as np
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from aerolake.llm.jobs import END_ID, VOCABULARY, pack_documents
 from aerolake.llm.packing import Packer, assemble_sequences, tokenizer_file
-from aerolake.llm.tokens import TextEncoder
+from aerolake.llm.tokens import ID_BYTES, TextEncoder
 from tests.llm.support import ODD_TEXTS, Writer, documents
 from tests.support.compare import plan_of
 
@@ -53,6 +53,54 @@ def test_the_encoder_does_not_hold_on_to_texts_without_spaces(encoders):
     assert held < texts.nbytes / 10
 
 
+def memory_of(work):
+    """The bytes that ``work`` leaves allocated, and its peak outside Arrow."""
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        work()
+        held, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    return held + pa.total_allocated_bytes() - in_arrow, peak
+
+
+def test_remembered_words_take_little_memory(encoders):
+    _, encoder = encoders
+    encoder.encode(pa.array(["a first text loads whatever is loaded on demand"]))
+    words = list(map("".join, product("aeioklmst", repeat=5)))
+    texts = pa.array([" ".join(words)])
+    held, _ = memory_of(lambda: encoder.encode(texts))
+    assert held < 60 * len(words)
+
+
+def test_a_pool_holds_its_tokens_only_once():
+    packer, definition = Packer(), Tokenizer.from_file(tokenizer_file(VOCABULARY)).to_str()
+    batch = pa.record_batch({"doc_id": range(16), "text": ["one " * 2047] * 16, "task": [0] * 16})
+    lengths = []
+
+    def pack():
+        for _, doc_ids, ids, counts in packer._pools([batch] * 128, definition, END_ID):
+            placed = np.array(sorted(packer.place(counts.tolist())))
+            for pieces in packer._pieces(placed, doc_ids, ids, counts, 0):
+                lengths.extend(pieces["length"].to_pylist())
+
+    _, peak = memory_of(pack)
+    assert sum(lengths) == packer.pool_tokens
+    assert peak < 2 * ID_BYTES * packer.pool_tokens
+
+
+@pytest.mark.parametrize("remembered", [0, 1000])
+def test_neither_equal_hashes_nor_forgetting_change_any_id(encoders, monkeypatch, remembered):
+    monkeypatch.setattr("aerolake.llm.tokens.hash_strings", lambda words: np.zeros(len(words), np.uint64))
+    monkeypatch.setattr("aerolake.llm.tokens._MAX_REMEMBERED_WORDS", remembered)
+    tokenizer, shared = encoders
+    encoder = TextEncoder(tokenizer.to_str())
+    assert encoder.by_word == shared.by_word
+    for text in ["Runway 27, cleared.", "", "cleared: runway École 空港", f"{'long' * 20} Runway 27,"] * 2:
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(counts=st.lists(st.integers(1, 70), min_size=1))
 def test_each_piece_goes_to_the_cheapest_sequence_with_room(counts):
